@@ -1,0 +1,55 @@
+"""Newton's method for the strengths of one series of checked size, run inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+SCHEMA = "series_id bigint, driver string, strength double"
+
+MOST_STEPS = 200
+SETTLED_STEP = 1e-9
+
+
+def fit_series(entries: pa.Table) -> pa.Table:
+    """From a series' rows of race, driver and position to the strength of each of its drivers."""
+    entries = entries.sort_by([("season", "ascending"), ("round_number", "ascending")])
+    drivers = entries["driver"].combine_chunks().dictionary_encode()
+    seats, positions = drivers.indices.to_numpy(), entries["finish_position"].to_numpy()
+    races = np.column_stack([entries["season"], entries["round_number"]])
+    race_starts = np.flatnonzero((races[1:] != races[:-1]).any(axis=1)) + 1
+    roster = len(drivers.dictionary)
+    beaten = np.zeros((roster, roster))
+    for field, order in zip(np.split(seats, race_starts), np.split(positions, race_starts)):
+        beaten[np.ix_(field, field)] += order[:, None] < order
+    return pa.table(
+        {
+            "series_id": pa.repeat(entries["series_id"][0], roster),
+            "driver": drivers.dictionary,
+            "strength": np.exp(_log_strengths(beaten)),
+        }
+    )
+
+
+def _log_strengths(beaten: np.ndarray) -> np.ndarray:
+    """Solve for expected wins equal to actual wins, with one win and loss against strength 1."""
+    duels, wins = beaten + beaten.T, beaten.sum(axis=1) + 1
+
+    def surplus_and_curvature(rating: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        chance = (1 + np.tanh((rating[:, None] - rating) / 2)) / 2
+        anchor = (1 + np.tanh(rating / 2)) / 2
+        coupling = duels * chance * chance.T
+        curvature = np.diag(coupling.sum(axis=1) + 2 * anchor * (1 - anchor)) - coupling
+        return wins - (duels * chance).sum(axis=1) - 2 * anchor, curvature
+
+    rating = np.zeros(len(wins))
+    for _ in range(MOST_STEPS):
+        surplus, curvature = surplus_and_curvature(rating)
+        step = np.linalg.solve(curvature, surplus)
+        # Curvature changes by a factor of at most e per unit of rating difference, so a step
+        # shortened like this always gains likelihood, and is all but whole near the solution.
+        reach = max(np.ptp(step), np.abs(step).max())
+        if reach < SETTLED_STEP:
+            return rating + step
+        rating += step * np.log1p(reach) / reach
+    raise ArithmeticError(f"the strengths did not settle in {MOST_STEPS} steps")
