@@ -25,6 +25,11 @@ def labelled(rows: DataFrame, **labels: str) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def with_blank_row(rows: DataFrame, **labels: str) -> DataFrame:
+    """Add a row that is null but for the labels, so that a grand total exists even without data."""
+    return stack([rows, labelled(rows.sparkSession.range(1, numPartitions=1), **labels).drop("id")])
+
+
 def group_ignoring_case(rows: DataFrame, label: str, *measures: Column) -> DataFrame:
     """Aggregate by a label regardless of case, showing the smallest spelling of each group."""
     grouped = rows.groupBy(F.lower(label).alias("folded_label"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
@@ -40,9 +40,25 @@ def so_far(series: WindowSpec) -> WindowSpec:
     return series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def moving_average(amount: ColumnOrName, frame: WindowSpec) -> Column:
-    """The frame's mean amount, rounded once to cents. A short frame gives a value too."""
-    return rounded_ratio(F.sum(amount).over(frame), F.count(amount).over(frame), 2)
+def exact_mean(amount: ColumnOrName, frame: WindowSpec) -> Column:
+    """The frame's mean as a fraction of ``total`` over ``rows``. A short frame gives one too.
+
+    Add it as a column and pass that column on. Spark evaluates a window expression anew for every
+    mention, and exact rounding mentions its operands several times.
+    """
+    return F.struct(
+        F.sum(amount).over(frame).alias("total"), F.count(amount).over(frame).alias("rows")
+    )
+
+
+def in_cents(mean: str) -> Column:
+    """An ``exact_mean`` column rounded once to cents."""
+    return rounded_ratio(f"{mean}.total", f"{mean}.rows", 2)
+
+
+def days_of_cover(stock: ColumnOrName, mean_use: str) -> Column:
+    """Stock over an ``exact_mean`` column of daily use, to a tenth; null if nothing is used."""
+    return rounded_ratio(as_column(stock) * F.col(f"{mean_use}.rows"), f"{mean_use}.total", 1)
 
 
 def full_moving_average(value: ColumnOrName, series: WindowSpec, rows: int) -> Column:
@@ -57,20 +73,19 @@ def full_moving_stddev(value: ColumnOrName, series: WindowSpec, rows: int) -> Co
     return F.when(F.count(value).over(frame) == rows, F.stddev_samp(value).over(frame))
 
 
-def days_of_cover(stock: ColumnOrName, daily_use: ColumnOrName, frame: WindowSpec) -> Column:
-    """Stock over the frame's unrounded mean daily use, to a tenth; null if nothing is used."""
-    days = F.count(daily_use).over(frame)
-    return rounded_ratio(as_column(stock) * days, F.sum(daily_use).over(frame), 1)
+def rows_earlier(value: ColumnOrName, series: WindowSpec, rows: int) -> Column:
+    """The value that many rows earlier, however many days that is."""
+    return F.lag(value, rows).over(series)
 
 
-def growth_over_rows(amount: ColumnOrName, series: WindowSpec, rows: int) -> Column:
-    """Growth against the amount ``rows`` rows earlier; null if that is missing or 0."""
-    return growth(amount, F.lag(amount, rows).over(series))
+def days_earlier(value: ColumnOrName, calendar: WindowSpec, days: int) -> Column:
+    """The value exactly that many days earlier; null if that day has no row."""
+    return F.max(value).over(calendar.rangeBetween(-days, -days))
 
 
-def growth_over_days(amount: ColumnOrName, calendar: WindowSpec, days: int) -> Column:
-    """Growth against the amount exactly ``days`` days earlier; null if that is missing or 0."""
-    return growth(amount, F.max(amount).over(calendar.rangeBetween(-days, -days)))
+def with_growth(rows: DataFrame, amount: str, **earlier: Column) -> DataFrame:
+    """Add the amount's growth against each earlier value; null if that is missing or 0."""
+    return rows.withColumns(earlier).withColumns({name: growth(amount, name) for name in earlier})
 
 
 def carry_forward(value: ColumnOrName, series: WindowSpec) -> Column:

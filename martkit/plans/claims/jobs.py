@@ -33,7 +33,7 @@ def _raw_tables(spark: SparkSession, data_dir: str) -> cleaning.RawTables:
 def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Cleaning, strict: bool
 ) -> Loaded:
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     return table.load(read_table(spark, data_dir, table.raw), folder, strict)
 
 
@@ -115,7 +115,7 @@ def claims_cleaning_run(
     The key reports go to ``reports`` in the output folder. Each table's raw rows add up to its
     loaded, rejected and repeated ones. Tables are replaced, so a rerun loads no row twice.
     """
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     key_checks = (claims_null_ids, claims_duplicate_ids, claims_keys_with_spaces)
     deliver(spark, folder, {check.__name__: check(spark, data_dir) for check in key_checks})
 
@@ -144,7 +144,7 @@ def claims_reporting_run(
 
     Without ``clean_dir`` the tables that it needs are first loaded into the output folder.
     """
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     if clean_dir is None:
         side_by_side(
             spark,

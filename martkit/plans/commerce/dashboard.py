@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import ColumnOrName, as_column
 from martkit.functions.numbers import as_percent, money_total
-from martkit.operators.windows import growth_over_rows, in_order
+from martkit.operators.windows import in_order, rows_earlier, with_growth
 from martkit.plans.commerce.mart import STORE_BACK
 
 # The status flags, and the return rate and days of stock beyond which they are raised.
@@ -45,11 +45,11 @@ def dashboard(mart: DataFrame, products: DataFrame) -> DataFrame:
     Labels are joined after the window, so that long names are not sorted with every row.
     """
     series = in_order(["product_id"], "metric_date")
-    grown = mart.withColumns(
-        {
-            name: growth_over_rows("gross_revenue", series, rows).cast("decimal(18,6)")
-            for name, rows in {"wow_growth": WEEK_ROWS, "yoy_growth": YEAR_ROWS}.items()
-        }
+    grown = with_growth(
+        mart,
+        "gross_revenue",
+        wow_growth=rows_earlier("gross_revenue", series, WEEK_ROWS),
+        yoy_growth=rows_earlier("gross_revenue", series, YEAR_ROWS),
     )
     return with_labels(grown, products).select(
         "product_id",
@@ -61,8 +61,8 @@ def dashboard(mart: DataFrame, products: DataFrame) -> DataFrame:
         as_percent("return_rate").cast("decimal(5,2)").alias("return_pct"),
         "inventory_days",
         status_flag("return_rate", "inventory_days").alias("status_flag"),
-        "wow_growth",
-        "yoy_growth",
+        F.col("wow_growth").cast("decimal(18,6)"),
+        F.col("yoy_growth").cast("decimal(18,6)"),
     )
 
 

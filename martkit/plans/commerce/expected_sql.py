@@ -174,6 +174,14 @@ ORDER_ITEM_ORPHANS = """
 _ATTRIBUTES = "product_name, category, price, cost, current_inventory, supplier_id"
 _VALID_UPDATES = f"SELECT DISTINCT * FROM product_updates WHERE {_VALID_PRODUCT}"
 
+PRODUCT_UPDATE_REJECTS = """
+    SELECT *, CASE WHEN product_name IS NULL OR category IS NULL OR price IS NULL
+                       THEN 'missing_value'
+                   WHEN price <= 0 THEN 'price_positive'
+                   WHEN length(product_name) > 255 THEN 'name_length'
+                   WHEN length(category) > 100 THEN 'category_length' END AS reason
+    FROM product_updates WHERE reason IS NOT NULL"""
+
 PRODUCT_DIMENSION_HISTORY = f"""
     WITH feed AS (
         SELECT *, to_json(row({_ATTRIBUTES}))::VARCHAR AS state

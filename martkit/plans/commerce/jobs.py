@@ -7,7 +7,7 @@ the shop tables if none is given.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from martkit.operators.reuse import materialize
 from martkit.operators.sketches import frequent_values
 from martkit.operators.validation import LoadRefused, accepted, rejected, with_reason
 from martkit.plans.commerce import dashboard, dimension, integrity, mart, models, reports, trends
+from martkit.plans.commerce.mart_loads import MartLoader
 from martkit.plans.commerce.sales import Shop, daily_totals
 from martkit.plans.commerce.schema import (
     AUDITED_MART,
@@ -29,14 +30,14 @@ from martkit.plans.commerce.schema import (
 )
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.csv_files import read_csv, write_csv
-from martkit.sources.folders import output_folder
-from martkit.sources.ledger import Ledger
+from martkit.sources.folders import output_folder, same_folder
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.tables import Table, store
 
 # Unless told otherwise, jobs run for the close of the 2024 business year.
 YEAR_END = date(2024, 12, 31)
 
+DATABASE = "shop_warehouse"
 DASHBOARD_VIEW = "vw_product_dashboard"
 LAST_WEEK_VIEW = "vw_product_performance_7d"
 
@@ -46,7 +47,7 @@ def commerce_warehouse_build(
     data_dir: str,
     output_dir: str | None = None,
     run_date: date = YEAR_END,
-    database: str = "shop_warehouse",
+    database: str = DATABASE,
     strict: bool = False,
 ) -> DataFrame:
     """Set up the warehouse: validated tables, the first daily mart load and the dashboard view.
@@ -55,15 +56,26 @@ def commerce_warehouse_build(
     ``strict``, a table that has a rejected row is not loaded at all. The mart is only a week old
     afterwards, so the returned dashboard has no yearly growth.
     """
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
+    if same_folder(spark, data_dir, folder):
+        raise ValueError("the warehouse would replace the raw tables; choose another output folder")
     shop = integrity.load_shop(spark, Shop.read(spark, data_dir), folder, strict)
-    table = Table(spark, folder, MART)
-    table.clear()
-    table.upsert(mart.daily_run_rows(shop, run_date))
-    for spec in (PRODUCTS, ORDERS, ORDER_ITEMS, MART):
-        register_table(spark, database, folder, spec)
-    board = dashboard.dashboard(table.read(), shop.products)
-    return publish_view(board.drop("yoy_growth"), DASHBOARD_VIEW)
+    loader = MartLoader(spark, folder)
+    loader.table.clear()
+    loader.load_week(shop, run_date)
+    return commerce_warehouse_publish(spark, folder, database).drop("yoy_growth")
+
+
+def commerce_warehouse_publish(
+    spark: SparkSession, data_dir: str, database: str = DATABASE
+) -> DataFrame:
+    """Enter a built warehouse's four tables in the catalog and publish its dashboard view.
+
+    Run this after a load, so that SQL clients see the new files.
+    """
+    for spec in (PRODUCTS, ORDERS, ORDER_ITEMS, AUDITED_MART):
+        register_table(spark, database, data_dir, spec)
+    return product_dashboard(spark, data_dir, mart_dir=data_dir)
 
 
 def commerce_constraint_report(
@@ -104,7 +116,7 @@ def product_performance_backfill(
     shop = Shop.read(spark, data_dir)
     if loaded_before is not None:
         shop = shop.loaded_before(loaded_before)
-    return store(spark, output_folder(spark, data_dir, output_dir), MART, mart.full_mart(shop))
+    return store(spark, output_folder(spark, output_dir), MART, mart.full_mart(shop))
 
 
 def product_performance_daily_load(
@@ -115,18 +127,18 @@ def product_performance_daily_load(
     Older rows stay even if late lines have arrived for them, and no row is deleted even if its
     orders were cancelled since. ``mart_drift_audit`` shows what that leaves behind.
     """
-    table = Table(spark, output_folder(spark, data_dir, output_dir), MART)
-    table.upsert(mart.daily_run_rows(Shop.read(spark, data_dir), run_date))
-    return table.read()
+    folder = output_folder(spark, output_dir)
+    MartLoader(spark, folder).load_week(Shop.read(spark, data_dir), run_date)
+    return read_table(spark, folder, MART)
 
 
 def product_performance_yesterday_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = YEAR_END
 ) -> DataFrame:
     """Upsert only the day before the run date into the stored mart, and return the whole mart."""
-    table = Table(spark, output_folder(spark, data_dir, output_dir), MART)
-    table.upsert(mart.yesterday_rows(Shop.read(spark, data_dir), run_date))
-    return table.read()
+    folder = output_folder(spark, output_dir)
+    MartLoader(spark, folder).load_yesterday(Shop.read(spark, data_dir), run_date)
+    return read_table(spark, folder, MART)
 
 
 def product_performance_catch_up(
@@ -139,25 +151,12 @@ def product_performance_catch_up(
 ) -> DataFrame:
     """Make up for missed daily loads in date order, and return the mart with ``last_run_date``.
 
-    Each run sees only the lines that had arrived by its date. The shop tables are scanned once for
-    the whole range. ``runs_per_step`` runs then share one upsert, after which their dates are
-    recorded as finished, so a stopped job resumes at the first date that is not.
+    Each run sees only the lines that had arrived by its date. Finished dates are recorded after
+    every ``runs_per_step`` runs, and a stopped job resumes at the first date that is not.
     """
-    folder = output_folder(spark, data_dir, output_dir)
-    table = Table(spark, folder, AUDITED_MART)
-    finished = Ledger(spark, f"{table.path}/_finished_runs")
-    while first_run <= last_run and first_run in finished:
-        first_run += timedelta(days=1)
-    pending = [first_run + timedelta(days=n) for n in range((last_run - first_run).days + 1)]
-    if pending:
-        shop = Shop.read(spark, data_dir)
-        arrivals = materialize(mart.totals_by_arrival(shop, first_run, last_run))
-        for start in range(0, len(pending), runs_per_step):
-            run_dates = pending[start : start + runs_per_step]
-            table.upsert(mart.replay_runs(arrivals, shop.products, run_dates))
-            for run_date in run_dates:
-                finished.record(run_date)
-    return table.read()
+    loader = MartLoader(spark, output_folder(spark, output_dir))
+    loader.catch_up(Shop.read(spark, data_dir), first_run, last_run, runs_per_step)
+    return loader.table.read()
 
 
 def product_performance_by_units(
@@ -214,10 +213,10 @@ def dashboard_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
 ) -> DataFrame:
     """Export the labelled mart as CSV in place of an earlier extract, and read it back."""
-    path = table_path(output_folder(spark, data_dir, output_dir), DASHBOARD_EXTRACT, "csv")
+    path = table_path(output_folder(spark, output_dir), DASHBOARD_EXTRACT, "csv")
     products = read_table(spark, data_dir, PRODUCTS)
     labelled = dashboard.with_labels(_mart(spark, data_dir, mart_dir), products)
-    write_csv(DASHBOARD_EXTRACT.conform(labelled), path)
+    write_csv(DASHBOARD_EXTRACT.conform(labelled), path, mode="overwrite")
     return read_csv(spark, path, DASHBOARD_EXTRACT, line_breaks=True)
 
 
@@ -227,10 +226,15 @@ def _judged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_products(spark: SparkSession, data_dir: str, folder: str) -> Table:
     table = Table(spark, folder, PRODUCTS)
-    table.seed(read_table(spark, data_dir, PRODUCTS))
+    table.seed_from(data_dir)
     return table
 
 
+def product_update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the product changes that a merge would reject, to correct them beforehand."""
+    return rejected(_judged_updates(spark, data_dir))
+
+
 def product_dimension_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -238,7 +242,7 @@ def product_dimension_merge(
 
     The first run starts from the products in ``data_dir``. Invalid updates are quarantined.
     """
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     updates = _judged_updates(spark, data_dir)
     store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(updates))
     table = _stored_products(spark, data_dir, folder)
@@ -252,7 +256,7 @@ def product_dimension_history(
     """Store every version of each product, so that earlier prices and stock can be looked up."""
     updates = accepted(_judged_updates(spark, data_dir))
     versions = dimension.history(read_table(spark, data_dir, PRODUCTS), updates)
-    return store(spark, output_folder(spark, data_dir, output_dir), PRODUCT_HISTORY, versions)
+    return store(spark, output_folder(spark, output_dir), PRODUCT_HISTORY, versions)
 
 
 def product_insert_defaults(
@@ -262,7 +266,7 @@ def product_insert_defaults(
     load_time: datetime = datetime(2025, 2, 1),
 ) -> DataFrame:
     """Append the feed's new products with labels, price and cost; the rest gets defaults."""
-    table = _stored_products(spark, data_dir, output_folder(spark, data_dir, output_dir))
+    table = _stored_products(spark, data_dir, output_folder(spark, output_dir))
     additions = dimension.new_products(table.read(), accepted(_judged_updates(spark, data_dir)))
     table.append(additions.drop("current_inventory", "supplier_id"), load_time)
     return table.read()

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import start_of_day
-from martkit.functions.numbers import MONEY_TOTAL, clamp, money_total, rounded_ratio
-from martkit.operators.windows import days_of_cover, in_order, last_rows, moving_average
+from martkit.functions.numbers import MONEY_TOTAL, cast_or_fail, clamp, money_total, rounded_ratio
+from martkit.operators.windows import days_of_cover, exact_mean, in_cents, in_order, last_rows
 from martkit.plans.commerce.sales import (
     Shop,
     countable_lines,
@@ -42,12 +42,17 @@ def with_metrics(daily: DataFrame, products: DataFrame, within: Sequence[str] =
         "product_id", (F.col("current_inventory") * list_price).alias("stock_value")
     )
     week = last_rows(in_order(["product_id", *within], "metric_date"), AVERAGE_ROWS)
-    measured = daily.join(stock, "product_id").withColumns(
-        {
-            "avg_7d_revenue": moving_average("gross_revenue", week),
-            "return_rate": rounded_ratio("returned_units", "total_units", 4),
-            "inventory_days": days_of_cover("stock_value", "gross_revenue", week),
-        }
+    measured = (
+        daily.join(stock, "product_id")
+        .withColumn("gross_revenue", cast_or_fail("gross_revenue", "decimal(12,2)"))
+        .withColumn("mean_revenue", exact_mean("gross_revenue", week))
+        .withColumns(
+            {
+                "avg_7d_revenue": in_cents("mean_revenue"),
+                "return_rate": rounded_ratio("returned_units", "total_units", 4),
+                "inventory_days": days_of_cover("stock_value", "mean_revenue"),
+            }
+        )
     )
     return measured.withColumn("inventory_days", clamp("inventory_days", LONGEST_COVER))
 
@@ -108,15 +113,17 @@ def performance_by_units(shop: Shop, run_date: date) -> DataFrame:
         .agg(*sales_measures(), F.count_distinct("order_id").alias("order_count"))
     )
     week = last_rows(in_order(["product_id"], "metric_date"), AVERAGE_ROWS)
-    cover = days_of_cover("current_inventory", "total_units", week)
-    return daily.join(shop.products, "product_id").select(
+    averaged = daily.join(shop.products, "product_id").withColumns(
+        {"revenue": exact_mean("gross_revenue", week), "units": exact_mean("total_units", week)}
+    )
+    return averaged.select(
         "product_id",
         "metric_date",
         "gross_revenue",
         "order_count",
         "returned_units",
-        moving_average("gross_revenue", week).cast(MONEY_TOTAL).alias("avg_7d_revenue"),
-        cover.cast("decimal(12,1)").alias("inventory_days"),
+        in_cents("revenue").cast(MONEY_TOTAL).alias("avg_7d_revenue"),
+        days_of_cover("current_inventory", "units").cast("decimal(12,1)").alias("inventory_days"),
     )
 
 
@@ -127,7 +134,7 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     def prefixed(mart: DataFrame, side: str) -> DataFrame:
         return mart.select(*MART.key, *(F.col(name).alias(f"{side}_{name}") for name in measures))
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         return ~F.col(f"stored_{name}").eqNullSafe(F.col(f"rebuilt_{name}"))
 
     finding = (

@@ -14,9 +14,9 @@ from martkit.operators.learning import assign_segments, fit_logistic, group_effe
 from martkit.operators.reuse import materialize
 from martkit.plans.commerce.sales import Shop, daily_totals, line_value, sale_lines, with_category
 
-# The forecast takes its level from the last eight weeks and its weekly rhythm from the last 26.
-LEVEL_DAYS = 8 * 7
-RHYTHM_DAYS = 26 * 7
+# The forecast takes its level from the middle one of five weeks, and its rhythm from half a year.
+LEVEL_WEEKS = 5
+RHYTHM_WEEKS = 26
 # A category's rhythm is trusted by half once it has this many lines in those weeks.
 RHYTHM_PRIOR_LINES = 140
 
@@ -27,9 +27,8 @@ DISCOUNT_STEP = 0.02
 def forecast_revenue(shop: Shop, learn_through: date, days: int) -> DataFrame:
     """Each category's forecast and actual revenue for the days after ``learn_through``.
 
-    A forecast is the category's recent mean revenue times the weekday's share of its lines. Lines
-    are a steadier measure of the rhythm than revenue, which one costly sale can sway, and a
-    category with few lines is drawn towards a flat week.
+    A forecast is the revenue of the category's median recent week times the weekday's share of its
+    lines, so one costly sale sways neither. A category with few lines is drawn to a flat week.
     """
     first_day, last_day = learn_through + timedelta(days=1), learn_through + timedelta(days=days)
     orders = shop.ordered_before(last_day + timedelta(days=1)).orders
@@ -38,23 +37,23 @@ def forecast_revenue(shop: Shop, learn_through: date, days: int) -> DataFrame:
         .groupBy("category", "metric_date")
         .agg(money_total(line_value()).alias("revenue"), F.count("*").alias("lines"))
     )
-    age = F.datediff(F.lit(learn_through), "metric_date")
-    lines_by_weekday = [
-        sum_where((age < RHYTHM_DAYS) & (F.weekday("metric_date") == weekday), "lines")
-        for weekday in range(7)
-    ]
+    week = F.floor(F.datediff(F.lit(learn_through), "metric_date") / 7)
+    weekday = F.weekday("metric_date")
+    weekly_revenue = [sum_where(week == number, "revenue") for number in range(LEVEL_WEEKS)]
+    weekday_lines = [sum_where((week < RHYTHM_WEEKS) & (weekday == n), "lines") for n in range(7)]
     profiles = (
-        daily.where(age >= 0)
+        daily.where(week >= 0)
         .groupBy("category")
         .agg(
-            ratio(sum_where(age < LEVEL_DAYS, "revenue"), F.lit(LEVEL_DAYS)).alias("level"),
-            sum_where(age < RHYTHM_DAYS, "lines").alias("all_lines"),
-            F.array(*lines_by_weekday).alias("weekday_lines"),
+            F.sort_array(F.array(*weekly_revenue))[LEVEL_WEEKS // 2].alias("usual_week"),
+            sum_where(week < RHYTHM_WEEKS, "lines").alias("all_lines"),
+            F.array(*weekday_lines).alias("weekday_lines"),
         )
     )
     horizon = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
-    on_weekday = F.get("weekday_lines", F.weekday("metric_date"))
-    rhythm = (7 * on_weekday + RHYTHM_PRIOR_LINES) / (F.col("all_lines") + RHYTHM_PRIOR_LINES)
+    share = (F.get("weekday_lines", weekday) + RHYTHM_PRIOR_LINES / 7) / (
+        F.col("all_lines") + RHYTHM_PRIOR_LINES
+    )
     return (
         profiles.withColumn("metric_date", horizon)
         .join(daily, ["category", "metric_date"], "left")
@@ -62,7 +61,7 @@ def forecast_revenue(shop: Shop, learn_through: date, days: int) -> DataFrame:
             "category",
             F.col("metric_date").alias("forecast_date"),
             F.zeroifnull("revenue").cast(MONEY_TOTAL).alias("actual_revenue"),
-            (F.col("level") * rhythm).alias("forecast_revenue"),
+            (F.col("usual_week") * share).alias("forecast_revenue"),
         )
     )
 
@@ -73,7 +72,8 @@ def _return_features(shop: Shop) -> DataFrame:
         "product_id", F.lower("category").alias("category"), F.col("price").alias("list_price")
     )
     lines = sale_lines(shop.orders, shop.items).where(F.col("returned").isNotNull())
-    paid_share = F.when(F.col("list_price") > 0, ratio("price", "list_price"))
+    # A free line is a gift rather than the deepest of discounts.
+    paid_share = F.when(F.least("price", "list_price") > 0, ratio("price", "list_price"))
     discount = F.greatest(1 - paid_share, F.lit(0.0))
     return lines.join(catalogue, "product_id").select(
         "order_item_id",

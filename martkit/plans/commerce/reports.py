@@ -9,7 +9,7 @@ from martkit.functions.dates import start_of_month, year_month
 from martkit.functions.numbers import MONEY_TOTAL, money_total, ratio
 from martkit.functions.text import folded_label
 from martkit.operators.sketches import distinct_sketch, estimate_distinct
-from martkit.operators.summaries import with_share
+from martkit.operators.summaries import with_blank_row, with_share
 from martkit.plans.commerce.sales import (
     Shop,
     countable_lines,
@@ -68,20 +68,30 @@ def return_reasons(shop: Shop) -> DataFrame:
 
 
 def category_rollup(shop: Shop) -> DataFrame:
-    """Revenue, distinct orders and return rate by category and month, by category, and overall."""
-    grain = F.get(F.lit(["month", "category", "total"]), F.bit_count(F.grouping_id()))
-    totals = (
+    """Revenue, distinct orders and return rate by category and month, by category, and overall.
+
+    An order has one month but can span categories. So only the months and the grand total count
+    distinct orders in the lines, and a category adds up its months.
+    """
+    counted = (
         _category_lines(shop)
-        .rollup("category", "month")
-        .agg(grain.alias("grain"), *sales_measures(), F.count_distinct("order_id").alias("orders"))
+        .groupingSets([["category", "month"], []], "category", "month")
+        .agg(*sales_measures(), F.count_distinct("order_id").alias("orders"))
     )
-    return totals.select(
-        "grain",
-        "category",
-        year_month("month").alias("yr_mo"),
-        "gross_revenue",
-        F.col("orders").alias("order_count"),
-        ratio("returned_units", "total_units").alias("return_rate"),
+    month_and_subtotal = F.array_distinct(F.array(year_month("month"), F.lit(None)))
+    grain = (
+        F.when(F.col("category").isNull(), "total")
+        .when(F.col("yr_mo").isNull(), "category")
+        .otherwise("month")
+    )
+    return (
+        with_blank_row(counted.withColumn("yr_mo", F.explode(month_and_subtotal)))
+        .groupBy(grain.alias("grain"), "category", "yr_mo")
+        .agg(
+            money_total("gross_revenue").alias("gross_revenue"),
+            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            ratio(F.sum("returned_units"), F.sum("total_units")).alias("return_rate"),
+        )
     )
 
 

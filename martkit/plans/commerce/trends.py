@@ -7,47 +7,49 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numbers import MONEY_TOTAL, ratio
 from martkit.operators.windows import (
-    growth_over_days,
-    growth_over_rows,
+    days_earlier,
+    exact_mean,
+    in_cents,
     in_order,
     last_days,
-    moving_average,
     on_calendar,
+    rows_earlier,
+    with_growth,
 )
 
 SERIES_COLUMNS = ("product_id", "metric_date", "gross_revenue")
 
-# How many calendar days each comparison looks back.
-CALENDAR_OFFSETS = {"dod_growth": 1, "wow_growth": 7, "yoy_growth": 365}
-
 
 def growth_by_selling_day(daily: DataFrame) -> DataFrame:
     """Growth against the product's preceding selling day, however far back that is."""
     series = in_order(["product_id"], "metric_date")
-    return daily.select(
-        *SERIES_COLUMNS,
-        F.lag("metric_date").over(series).alias("previous_date"),
-        growth_over_rows("gross_revenue", series, 1).alias("dod_growth"),
+    previous_date = rows_earlier("metric_date", series, 1).alias("previous_date")
+    return with_growth(
+        daily.select(*SERIES_COLUMNS, previous_date),
+        "gross_revenue",
+        dod_growth=rows_earlier("gross_revenue", series, 1),
     )
 
 
 def growth_by_calendar(daily: DataFrame) -> DataFrame:
     """Growth against exactly a day, a week and a year earlier. No nearby day stands in."""
     calendar = on_calendar(["product_id"], "metric_date")
-    comparisons = (
-        growth_over_days("gross_revenue", calendar, days).alias(name)
-        for name, days in CALENDAR_OFFSETS.items()
+    return with_growth(
+        daily.select(*SERIES_COLUMNS),
+        "gross_revenue",
+        dod_growth=days_earlier("gross_revenue", calendar, 1),
+        wow_growth=days_earlier("gross_revenue", calendar, 7),
+        yoy_growth=days_earlier("gross_revenue", calendar, 365),
     )
-    return daily.select(*SERIES_COLUMNS, *comparisons)
 
 
 def calendar_week_average(daily: DataFrame) -> DataFrame:
     """The mean revenue of the selling days among the last seven calendar days."""
     week = last_days(on_calendar(["product_id"], "metric_date"), 7)
-    return daily.select(
+    return daily.withColumn("mean", exact_mean("gross_revenue", week)).select(
         *SERIES_COLUMNS,
-        F.count("gross_revenue").over(week).cast("int").alias("selling_days"),
-        moving_average("gross_revenue", week).cast(MONEY_TOTAL).alias("avg_7d_revenue"),
+        F.col("mean.rows").cast("int").alias("selling_days"),
+        in_cents("mean").cast(MONEY_TOTAL).alias("avg_7d_revenue"),
     )
 
 

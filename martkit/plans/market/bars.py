@@ -29,9 +29,9 @@ def distinct_bars(raw: DataFrame) -> DataFrame:
 
     Copies collapse before the shuffle, and what is left of a ticker is bounded by the calendar.
     """
-    return raw.withColumn("close_price", finite_or_null("close_price")).groupBy(
-        "ticker", "trade_date"
-    ).agg(F.max("close_price").alias("close_price"), F.max("volume").alias("volume"))
+    return raw.groupBy("ticker", "trade_date").agg(
+        F.max(finite_or_null("close_price")).alias("close_price"), F.max("volume").alias("volume")
+    )
 
 
 def read_bars(
@@ -59,11 +59,11 @@ def priced(bars: DataFrame) -> DataFrame:
 
 def fill_closes(bars: DataFrame) -> DataFrame:
     """Give a bar without a usable close the ticker's latest earlier one, however old."""
-    close_date = carry_forward(F.when(usable_close().isNotNull(), F.col("trade_date")), by_ticker())
-    return bars.withColumns(
+    day = F.col("trade_date")
+    filled = bars.withColumns(
         {
             "close_price": carry_forward(usable_close(), by_ticker()),
-            "close_date": close_date,
-            "is_filled": F.coalesce(close_date < F.col("trade_date"), F.lit(False)),
+            "close_date": carry_forward(F.when(usable_close().isNotNull(), day), by_ticker()),
         }
     )
+    return filled.withColumn("is_filled", F.coalesce(F.col("close_date") < day, F.lit(False)))

@@ -31,7 +31,7 @@ def price_bars_clean_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one bar per ticker and day with missing closes carried forward, and return them."""
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     return store(spark, folder, CLEAN_BARS, fill_closes(read_bars(spark, data_dir)))
 
 

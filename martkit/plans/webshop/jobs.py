@@ -32,7 +32,7 @@ def online_sales_import(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the lines of the CSV files in ``data_dir`` as the table that the other jobs read."""
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     return store(spark, folder, EXPORT_LINES, exports.read_export_lines(spark, data_dir))
 
 
@@ -40,7 +40,7 @@ def online_sales_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the well-formed lines as typed transactions and quarantine the malformed ones."""
-    folder = output_folder(spark, data_dir, output_dir)
+    folder = output_folder(spark, output_dir)
     with cached(_screened(spark, data_dir)) as screened:
         store(spark, folder, EXPORT_LINES.quarantine, rejected(screened))
         return store(spark, folder, TRANSACTIONS, exports.transactions(screened))

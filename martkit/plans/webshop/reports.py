@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import start_of_month, year_month
 from martkit.functions.numbers import money_total, ratio, rounded_ratio
 from martkit.functions.text import folded_label
-from martkit.operators.summaries import first_per_group, stack, with_share
+from martkit.operators.summaries import first_per_group, with_blank_row, with_share
 from martkit.operators.windows import in_order
 
 KPI_DIMENSIONS = ("product_category", "payment_method")
@@ -62,14 +62,13 @@ def key_figures(sales: DataFrame) -> DataFrame:
         *_measures(), F.count("total_revenue").alias("priced")
     )
     labels = {"all": F.lit(None).cast("string"), **{name: F.col(name) for name in KPI_DIMENSIONS}}
-    slices = F.array(
-        *(F.struct(F.lit(name).alias("dimension"), label.alias("label")) for name, label in labels.items())
-    )
-    # The overall row is there even without a single transaction.
-    overall = sales.sparkSession.range(1).select(F.lit("all").alias("dimension"))
+    slices = [
+        F.struct(F.lit(name).alias("dimension"), label.alias("label"))
+        for name, label in labels.items()
+    ]
     mean = rounded_ratio(F.sum("revenue"), F.sum("priced"), 2)
     return (
-        stack([cells.select("*", F.inline(slices)), overall])
+        with_blank_row(cells.select("*", F.inline(F.array(*slices))), dimension="all")
         .groupBy("dimension", "label")
         .agg(
             F.zeroifnull(F.sum("transactions")).alias("transactions"),

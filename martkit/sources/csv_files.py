@@ -22,10 +22,10 @@ DIALECT = {
 RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier one."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write a folder of CSV files, each with a header. ``mode`` is Spark's save mode."""
     writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.mode(mode).csv(path)
 
 
 def read_csv(

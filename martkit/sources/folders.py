@@ -94,10 +94,11 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     folder._files.delete(folder._hadoop_path, True)
 
 
-def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its tables: ``output_dir``, or a scratch folder for a trial run."""
-    if output_dir is None:
-        return scratch_folder(spark, "output")
-    if Location(spark, output_dir).uri == Location(spark, data_dir).uri:
-        raise ValueError(f"the output folder must not be the input folder: {output_dir}")
-    return str(output_dir)
+    return scratch_folder(spark, "output") if output_dir is None else str(output_dir)
+
+
+def same_folder(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same folder."""
+    return Location(spark, one).uri == Location(spark, other).uri

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from martkit.operators.merging import upsert_rows
 from martkit.operators.reuse import cached, side_by_side
-from martkit.sources.folders import Location, staging_folder
-from martkit.sources.readers import table_path
+from martkit.sources.folders import Location, same_folder, staging_folder
+from martkit.sources.readers import read_table, table_path
 from martkit.sources.spec import TableSpec
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -56,10 +56,13 @@ class Table:
         """Replace the table with an empty one."""
         self.replace(self.spark.range(0).drop("id"))
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store the rows, unless the table has been written completely before."""
-        if not (self._location / COMPLETE).exists():
-            self.replace(rows)
+    def seed_from(self, folder: str) -> None:
+        """Start as a copy of the same table in another folder, unless this one was written before."""
+        if (self._location / COMPLETE).exists():
+            return
+        if same_folder(self.spark, folder, self.folder):
+            raise ValueError(f"{self.path} holds raw input; choose another output folder")
+        self.replace(read_table(self.spark, folder, self.spec))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall in."""

@@ -119,7 +119,7 @@ def stream_product_dimension(
     """
     initial = read_table(spark, shop_dir or data_dir, PRODUCTS)
     products = Table(spark, output_dir, PRODUCTS)
-    products.seed(initial)
+    products.seed_from(shop_dir or data_dir)
 
     def merge(batch: Batch) -> None:
         batch.quarantine(output_dir, PRODUCT_UPDATES, rejected(batch.rows))

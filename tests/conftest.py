@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import data_folder, start_session
+from tests.odd_tables import TABLES, write_odd_tables
+from tests.support import add_file, data_folder, start_session
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +26,16 @@ def small_data() -> str:
 @pytest.fixture(scope="session")
 def large_data() -> str:
     return data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for spec in TABLES:
+        add_file(folder, spec, [])
+    return str(folder)
