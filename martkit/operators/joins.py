@@ -1,4 +1,9 @@
-"""Many-to-one joins that hold up when one key has a large share of the rows."""
+"""Many-to-one joins that hold up when one key has a large share of the rows.
+
+Adaptive execution splits the partition of a hot key, but only if both sides of the join come
+straight from a shuffle and the next step does not rely on the join's partitioning. These operators
+see to that. Whether to broadcast is always left to Spark's own size check.
+"""
 
 from __future__ import annotations
 
@@ -10,23 +15,25 @@ from pyspark.sql import functions as F
 from martkit.operators.windows import carry_forward, in_order
 
 
+def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows, but Spark no longer counts on their being partitioned by the keys."""
+    return rows.withColumns({key: F.greatest(key, key) for key in keys})
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join facts to a dimension that was aggregated to one row per key.
 
-    Adaptive execution splits the partition of a hot key only if both sides of the join come
-    straight from a shuffle. A dimension that was just grouped by the key would be joined in place
-    instead, with all facts of the hot key in one task. Passing its key through ``greatest``
-    changes no value but has it shuffled afresh. Whether to broadcast is left to Spark's size check.
+    A plain join would leave the dimension where it was aggregated, and send all facts of a hot key
+    to that one task.
     """
-    rekeyed = dimension.withColumns({key: F.greatest(key, key) for key in keys})
-    return facts.join(rekeyed, list(keys), how)
+    return facts.join(unpinned(dimension, keys), list(keys), how)
 
 
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in ``other``, fit to be grouped by a hot key next."""
+    return unpinned(lookup(rows, other.select(*keys).distinct(), keys, "left_semi"), keys)
 
 
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -212,7 +212,8 @@ def denial_rates_by_segment(
     spark: SparkSession, data_dir: str, clean_dir: str | None = None
 ) -> DataFrame:
     """Compare approvals, denials and amounts across age bands, states and plans."""
-    return patients.denial_rates(_enriched(spark, data_dir, clean_dir))
+    tables = (_clean(spark, data_dir, clean_dir, table) for table in (CLAIMS, DEMOGRAPHICS))
+    return patients.denial_rates(*tables)
 
 
 def claim_denial_model(

@@ -65,19 +65,34 @@ def enriched_claims(claims: DataFrame, demographics: DataFrame) -> DataFrame:
     )
 
 
-def denial_rates(enriched: DataFrame) -> DataFrame:
-    """Approvals, denials and amounts per age band, state and plan."""
-    segments = enriched.groupBy(
-        "age_band", F.lower("state").alias("state"), F.lower("medicare_plan").alias("medicare_plan")
+def denial_rates(claims: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Approvals, denials and amounts per age band, state and plan.
+
+    A patient belongs to one segment, so the claims are summed per patient before the join.
+    """
+    per_claim = {
+        "claims": F.lit(1),
+        "approved_claims": is_approved("approved_amount", "claim_status"),
+        "denied_claims": is_denied("approved_amount", "claim_status"),
+        "billed": F.col("billed_amount"),
+        "approved": F.col("approved_amount"),
+    }
+    per_patient = claims.groupBy("patient_id").agg(
+        *(F.sum(value).alias(name) for name, value in per_claim.items())
+    )
+    segments = per_patient.join(demographics, "patient_id", "left").groupBy(
+        age_band("age").alias("age_band"),
+        F.lower("state").alias("state"),
+        F.lower("medicare_plan").alias("medicare_plan"),
     )
     return segments.agg(
-        F.count("*").alias("claims"),
-        F.count_distinct("patient_id").alias("patients"),
-        F.sum("is_approved").alias("approved_claims"),
-        F.sum("is_denied").alias("denied_claims"),
-        ratio(F.sum("is_denied"), F.count("*")).alias("denial_rate"),
-        money_total("billed_amount").alias("billed_total"),
-        money_total("approved_amount").alias("approved_total"),
+        F.sum("claims").alias("claims"),
+        F.count("*").alias("patients"),
+        F.sum("approved_claims").alias("approved_claims"),
+        F.sum("denied_claims").alias("denied_claims"),
+        ratio(F.sum("denied_claims"), F.sum("claims")).alias("denial_rate"),
+        money_total("billed").alias("billed_total"),
+        money_total("approved").alias("approved_total"),
     )
 
 

@@ -7,7 +7,7 @@ the shop tables if none is given.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,15 +120,22 @@ def product_performance_backfill(
 
 
 def product_performance_daily_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = YEAR_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = YEAR_END,
+    read_days: int = mart.READ_BACK.days,
+    store_days: int = mart.STORE_BACK.days,
 ) -> DataFrame:
     """Recompute the last week, upsert it into the stored mart, and return the whole mart.
 
     Older rows stay even if late lines have arrived for them, and no row is deleted even if its
-    orders were cancelled since. ``mart_drift_audit`` shows what that leaves behind.
+    orders were cancelled since. The averages see only the ``read_days`` before the run date, so
+    the oldest stored days get shortened ones. ``mart_drift_audit`` shows what that leaves behind.
     """
     folder = output_folder(spark, output_dir)
-    MartLoader(spark, folder).load_week(Shop.read(spark, data_dir), run_date)
+    shop = Shop.read(spark, data_dir)
+    MartLoader(spark, folder).load_week(shop, run_date, timedelta(read_days), timedelta(store_days))
     return read_table(spark, folder, MART)
 
 

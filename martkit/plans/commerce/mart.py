@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import start_of_day
 from martkit.functions.numbers import MONEY_TOTAL, cast_or_fail, clamp, money_total, rounded_ratio
+from martkit.operators.joins import unpinned
 from martkit.operators.windows import days_of_cover, exact_mean, in_cents, in_order, last_rows
 from martkit.plans.commerce.sales import (
     Shop,
@@ -31,6 +32,11 @@ ONE_DAY = timedelta(days=1)
 LONGEST_COVER = Decimal("9999.9")
 
 
+def selling_week(*within: str) -> WindowSpec:
+    """The frame of a product's row and its up to six preceding selling days."""
+    return last_rows(in_order(["product_id", *within], "metric_date"), AVERAGE_ROWS)
+
+
 def with_metrics(daily: DataFrame, products: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add the mart's measures to daily totals, dropping the rows of unknown products.
 
@@ -41,11 +47,10 @@ def with_metrics(daily: DataFrame, products: DataFrame, within: Sequence[str] =
     stock = products.select(
         "product_id", (F.col("current_inventory") * list_price).alias("stock_value")
     )
-    week = last_rows(in_order(["product_id", *within], "metric_date"), AVERAGE_ROWS)
     measured = (
         daily.join(stock, "product_id")
         .withColumn("gross_revenue", cast_or_fail("gross_revenue", "decimal(12,2)"))
-        .withColumn("mean_revenue", exact_mean("gross_revenue", week))
+        .withColumn("mean_revenue", exact_mean("gross_revenue", selling_week(*within)))
         .withColumns(
             {
                 "avg_7d_revenue": in_cents("mean_revenue"),
@@ -62,10 +67,12 @@ def full_mart(shop: Shop) -> DataFrame:
     return MART.conform(with_metrics(daily_totals(shop.orders, shop.items), shop.products))
 
 
-def daily_run_rows(shop: Shop, run_date: date) -> DataFrame:
-    """What one daily run stores. Its averages see no day before the lookback."""
-    recent = full_mart(shop.ordered_from(run_date - READ_BACK))
-    return recent.where(F.col("metric_date") >= run_date - STORE_BACK)
+def daily_run_rows(
+    shop: Shop, run_date: date, read_back: timedelta = READ_BACK, store_back: timedelta = STORE_BACK
+) -> DataFrame:
+    """What one daily run stores. Its averages see no day before those that it reads."""
+    recent = full_mart(shop.ordered_from(run_date - read_back))
+    return recent.where(F.col("metric_date") >= run_date - store_back)
 
 
 def yesterday_rows(shop: Shop, run_date: date) -> DataFrame:
@@ -106,13 +113,11 @@ def replay_runs(arrivals: DataFrame, products: DataFrame, run_dates: Sequence[da
 def performance_by_units(shop: Shop, run_date: date) -> DataFrame:
     """Last week's metrics over orders of every status, with the stock measured in units."""
     orders = shop.ordered_from(run_date - STORE_BACK).orders
-    daily = (
-        countable_lines(shop.items)
-        .join(orders, "order_id")
-        .groupBy("product_id", start_of_day("order_date").alias("metric_date"))
-        .agg(*sales_measures(), F.count_distinct("order_id").alias("order_count"))
+    lines = unpinned(countable_lines(shop.items).join(orders, "order_id"), ["order_id"])
+    daily = lines.groupBy("product_id", start_of_day("order_date").alias("metric_date")).agg(
+        *sales_measures(), F.count_distinct("order_id").alias("order_count")
     )
-    week = last_rows(in_order(["product_id"], "metric_date"), AVERAGE_ROWS)
+    week = selling_week()
     averaged = daily.join(shop.products, "product_id").withColumns(
         {"revenue": exact_mean("gross_revenue", week), "units": exact_mean("total_units", week)}
     )

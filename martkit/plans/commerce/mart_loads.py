@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,15 @@ class MartLoader:
         self.table = Table(spark, folder, AUDITED_MART)
         self.finished_runs = Ledger(spark, f"{self.table.path}/_finished_runs")
 
-    def load_week(self, shop: Shop, run_date: date) -> None:
-        """The daily run: store the rows from seven days back on."""
-        self._upsert(mart.daily_run_rows(shop, run_date), run_date)
+    def load_week(
+        self,
+        shop: Shop,
+        run_date: date,
+        read_back: timedelta = mart.READ_BACK,
+        store_back: timedelta = mart.STORE_BACK,
+    ) -> None:
+        """The daily run: store the rows from ``store_back`` before the run date on."""
+        self._upsert(mart.daily_run_rows(shop, run_date, read_back, store_back), run_date)
         self.finished_runs.record(run_date)
 
     def load_yesterday(self, shop: Shop, run_date: date) -> None:

@@ -66,39 +66,38 @@ def forecast_revenue(shop: Shop, learn_through: date, days: int) -> DataFrame:
     )
 
 
-def _return_features(shop: Shop) -> DataFrame:
-    """The sale lines whose outcome is known, with what the model may see of them."""
-    catalogue = shop.products.select(
-        "product_id", F.lower("category").alias("category"), F.col("price").alias("list_price")
-    )
-    lines = sale_lines(shop.orders, shop.items).where(F.col("returned").isNotNull())
-    # A free line is a gift rather than the deepest of discounts.
+def _settled_lines(shop: Shop) -> DataFrame:
+    """The sale lines of which it is known whether they came back."""
+    lines = sale_lines(shop.orders, shop.items).dropna(subset=["returned"])
+    return lines.withColumn("payment_method", folded_label("payment_method"))
+
+
+def _with_offer(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Add the product's columns and the discount. A free line is a gift rather than a discount."""
     paid_share = F.when(F.least("price", "list_price") > 0, ratio("price", "list_price"))
-    discount = F.greatest(1 - paid_share, F.lit(0.0))
-    return lines.join(catalogue, "product_id").select(
-        "order_item_id",
-        "returned",
-        "product_id",
-        "category",
-        folded_label("payment_method").alias("payment_method"),
-        (F.rint(discount / DISCOUNT_STEP) * DISCOUNT_STEP).alias("discount"),
-    )
+    steps = F.rint(F.greatest(1 - paid_share, F.lit(0.0)) / DISCOUNT_STEP)
+    offers = lookup(lines, catalogue, ["product_id"], "inner")
+    return offers.withColumn("discount", steps * DISCOUNT_STEP)
 
 
 def return_risk(shop: Shop, score_from: date) -> DataFrame:
     """Learn from the orders before ``score_from`` and score the lines of the later ones.
 
-    A logistic regression covers category, payment method and discount. What a product's own
-    history adds to that is kept as a table and joined, so the model does not grow with the catalogue.
+    A logistic regression covers category, payment method and discount. What a product's own history
+    adds to that is kept as a table, so the fitted model does not grow with the catalogue.
     """
-    features = ("product_id", "category", "payment_method", "discount")
-    past = _return_features(shop.ordered_before(score_from))
-    cases = materialize(past.groupBy(*features, "returned").agg(F.count("*").alias("cases")))
-    model = fit_logistic(cases, "returned", "cases", ["category", "payment_method"], ["discount"])
-    effects = group_effects(model.with_log_odds(cases), "product_id", "returned", "cases")
-    scored = model.with_log_odds(_return_features(shop.ordered_from(score_from)))
+    catalogue = shop.products.select(
+        "product_id", F.lower("category").alias("category"), F.col("price").alias("list_price")
+    )
+    past = _settled_lines(shop.ordered_before(score_from))
+    alike = past.groupBy("product_id", "price", "payment_method", "returned").count()
+    cases = materialize(_with_offer(alike, catalogue))
+    model = fit_logistic(cases, "returned", "count", ["category", "payment_method"], ["discount"])
+    effects = group_effects(model.with_log_odds(cases), "product_id", "returned", "count")
+    rated_catalogue = catalogue.join(effects, "product_id", "left")
+    later = _with_offer(_settled_lines(shop.ordered_from(score_from)), rated_catalogue)
     risk = probability(F.col("log_odds") + F.zeroifnull("effect"))
-    return lookup(scored, effects, ["product_id"]).select(
+    return model.with_log_odds(later).select(
         "order_item_id", "returned", risk.alias("return_probability")
     )
 

@@ -21,17 +21,16 @@ from martkit.operators.joins import lookup
 from martkit.operators.learning import probability
 from martkit.operators.reuse import materialize
 from martkit.operators.windows import in_order
-from martkit.plans.racing import dense_fit
+from martkit.plans.racing import series_fit
 
 # The solver travels with its tasks, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(dense_fit)
+cloudpickle.register_pickle_by_value(series_fit)
 
 EVENT = ["series_id", "season", "round_number"]
 RATED = ["series_id", "driver"]
 
-# A series within both limits fits in a task with about 100 MB of memory.
-TASK_DRIVERS = 1_000
-TASK_RESULTS = 500_000
+# A series' size is the sum of its races' squared fields. Up to this it needs some 300 MB in a task.
+TASK_SIZE = 10_000_000
 
 # With this spacing and these margins the integral in ``_surplus_wins`` is exact to about 1e-12.
 GRID_SPACING = 0.3
@@ -40,27 +39,25 @@ MOST_PASSES = 2_000
 SETTLED_SURPLUS = 1e-10
 
 
-def strengths(results: DataFrame, task_drivers: int = TASK_DRIVERS) -> DataFrame:
+def strengths(results: DataFrame, task_size: int = TASK_SIZE) -> DataFrame:
     """Duels, duels won and strength per series and driver, from the distinct results of races."""
     entries = materialize(_with_duels(results.dropna(subset=["finish_position"])))
     records = entries.groupBy(*RATED).agg(
-        F.sum("duels").alias("duels"),
-        F.sum("duels_won").alias("duels_won"),
-        F.count("*").alias("results"),
+        F.sum("duels").alias("duels"), F.sum("duels_won").alias("duels_won")
     )
-    fits_task = (F.count("*") <= task_drivers) & (F.sum("results") <= TASK_RESULTS)
-    large = records.groupBy("series_id").agg(fits_task.alias("fits")).where("NOT fits")
+    sizes = entries.groupBy("series_id").agg(F.sum("field").alias("size"))
+    large = sizes.where(F.col("size") > task_size)
     if large.isEmpty():
         fitted = _fit_in_tasks(entries)
     else:
         fitted = _fit_in_tasks(lookup(entries, large, ["series_id"], "left_anti")).unionByName(
             _fit_across_tasks(materialize(lookup(entries, large, ["series_id"], "left_semi")))
         )
-    return records.drop("results").join(fitted, RATED)
+    return records.join(fitted, RATED)
 
 
 def _with_duels(results: DataFrame) -> DataFrame:
-    """The results that involve a duel, with the number of duels fought and won in that race."""
+    """The results that involve a duel, with the size of the field and the duels fought and won."""
     places = results.groupBy(*EVENT, "finish_position").agg(F.count("*").alias("tied"))
     from_last = in_order(EVENT, F.desc("finish_position"))
     field = from_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -68,16 +65,17 @@ def _with_duels(results: DataFrame) -> DataFrame:
     counted = places.select(
         *EVENT,
         "finish_position",
-        (F.sum("tied").over(field) - F.col("tied")).alias("duels"),
+        "tied",
+        F.sum("tied").over(field).alias("field"),
         F.zeroifnull(F.sum("tied").over(behind)).alias("duels_won"),
-    )
+    ).withColumn("duels", F.col("field") - F.col("tied"))
     entries = results.select(*EVENT, "driver", "finish_position")
     return lookup(entries, counted.where("duels > 0"), [*EVENT, "finish_position"], "inner")
 
 
 def _fit_in_tasks(entries: DataFrame) -> DataFrame:
     by_series = entries.select(*EVENT, "driver", "finish_position").groupBy("series_id")
-    return by_series.applyInArrow(dense_fit.fit_series, dense_fit.SCHEMA)
+    return by_series.applyInArrow(series_fit.fit_series, series_fit.SCHEMA)
 
 
 def _fit_across_tasks(entries: DataFrame) -> DataFrame:

@@ -1,0 +1,74 @@
+"""Newton's method for the strengths of one series of checked size, run inside a task."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+SCHEMA = "series_id bigint, driver string, strength double"
+
+MOST_STEPS = 1_000
+SETTLED_STEP = 1e-8
+
+
+def fit_series(entries: pa.Table) -> pa.Table:
+    """From a series' rows of race, driver and position to the strength of each of its drivers."""
+    entries = entries.sort_by([("season", "ascending"), ("round_number", "ascending")])
+    drivers = entries["driver"].combine_chunks().dictionary_encode()
+    roster = len(drivers.dictionary)
+    races = np.column_stack([entries["season"], entries["round_number"]])
+    starts = np.flatnonzero((races[1:] != races[:-1]).any(axis=1)) + 1
+    fields = np.split(drivers.indices.to_numpy().astype(np.int64), starts)
+    orders = np.split(entries["finish_position"].to_numpy(), starts)
+    outcomes = [
+        (field[:, None] * roster + field)[order[:, None] < order]
+        for field, order in zip(fields, orders, strict=True)
+    ]
+    cells, counts = np.unique(np.concatenate(outcomes), return_counts=True)
+    ratings = _WinTable(roster, cells // roster, cells % roster, counts).log_strengths()
+    series = pa.repeat(entries["series_id"][0], roster)
+    return pa.table([series, drivers.dictionary, np.exp(ratings)], ["series_id", "driver", "strength"])
+
+
+class _WinTable:
+    """How often each driver beat each other one, as a sparse matrix."""
+
+    def __init__(self, roster: int, winners: np.ndarray, losers: np.ndarray, counts: np.ndarray):
+        self.roster, self.winners, self.losers, self.counts = roster, winners, losers, counts
+
+    def log_strengths(self) -> np.ndarray:
+        """The ratings at which expected wins equal actual wins, the imaginary duels included."""
+        ratings = np.zeros(self.roster)
+        for _ in range(MOST_STEPS):
+            upset = (1 - np.tanh(self._lead(ratings) / 2)) / 2
+            pull = np.tanh(ratings / 2)
+            surplus = self._credit(self.counts * upset) - pull
+            step = self._solve(self.counts * upset * (1 - upset), (1 - pull**2) / 2, surplus)
+            reach = max(np.abs(self._lead(step)).max(), np.abs(step).max())
+            if reach < SETTLED_STEP:
+                return ratings + step
+            # Curvature changes by a factor of at most e per unit of lead, so a step shortened like
+            # this always gains likelihood, and is all but whole near the solution.
+            ratings += step * np.log1p(reach) / reach
+        raise ArithmeticError(f"the strengths did not settle in {MOST_STEPS} steps")
+
+    def _lead(self, ratings: np.ndarray) -> np.ndarray:
+        return ratings[self.winners] - ratings[self.losers]
+
+    def _credit(self, amounts: np.ndarray, to_losers: int = -1) -> np.ndarray:
+        won = np.bincount(self.winners, amounts, self.roster)
+        return won + to_losers * np.bincount(self.losers, amounts, self.roster)
+
+    def _solve(self, coupling: np.ndarray, anchoring: np.ndarray, surplus: np.ndarray) -> np.ndarray:
+        """The Newton step to three digits, by conjugate gradients scaled with the diagonal."""
+        diagonal = self._credit(coupling, to_losers=1) + anchoring
+        step, residual, direction = np.zeros(self.roster), surplus.copy(), surplus / diagonal
+        error = first_error = residual @ direction
+        while error > 1e-6 * first_error:
+            response = self._credit(coupling * self._lead(direction)) + anchoring * direction
+            length = error / (direction @ response)
+            step += length * direction
+            residual -= length * response
+            error, last_error = residual @ (residual / diagonal), error
+            direction = residual / diagonal + error / last_error * direction
+        return step

@@ -31,6 +31,8 @@ def register_table(spark: SparkSession, database: str, folder: str, spec: TableS
     )
     layout = f"PARTITIONED BY ({spec.partitioning.column} bigint)" if spec.partitioning else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(root)}")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table, so replacing it would destroy it")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet {layout} "

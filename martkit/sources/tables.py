@@ -9,12 +9,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.merging import upsert_rows
+from martkit.operators.merging import upsert_rows, without_keys
 from martkit.operators.reuse import cached, side_by_side
+from martkit.operators.summaries import stack
 from martkit.sources.folders import Location, same_folder, staging_folder
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.spec import TableSpec
@@ -72,13 +74,22 @@ class Table:
         """Add rows by column name; omitted columns get their defaults."""
         self._write(self._laid_out(rows, load_time), self.path, mode="append")
 
-    def upsert(self, updates: DataFrame) -> None:
+    def upsert(self, updates: DataFrame, deletions: DataFrame | None = None) -> None:
         """Insert new keys and overwrite the supplied columns of known ones, even with null.
 
-        Nothing is deleted, and repeating an upsert changes nothing. A key must always fall in the
-        same partition.
+        Only the stored rows given as ``deletions`` are taken out. Repeating an upsert changes
+        nothing. A key must always fall in the same partition.
         """
-        self.merge(updates, lambda stored, changes: upsert_rows(stored, changes, self.spec))
+        if deletions is None:
+            self.merge(updates, partial(upsert_rows, spec=self.spec))
+            return
+
+        def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            is_update = F.col("is_deleted").isNull()
+            remaining = without_keys(stored, changes.where(~is_update), self.spec.key)
+            return upsert_rows(remaining, changes.where(is_update)[updates.columns], self.spec)
+
+        self.merge(stack([updates, deletions.withColumn("is_deleted", F.lit(True))]), apply)
 
     def merge(self, changes: DataFrame, merge: Merge) -> None:
         """Rewrite the partitions that ``changes`` fall in as ``merge(stored rows, changes)``.

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import with_keys_in
-from martkit.operators.merging import LAST_BATCH, without_keys
-from martkit.operators.reuse import cached
+from martkit.operators.merging import LAST_BATCH
+from martkit.operators.reuse import cached, materialize
 from martkit.operators.summaries import stack
 from martkit.operators.validation import CONFLICTING_ID, accepted, reject_keys, settle_copies
 from martkit.plans.claims.cleaning import CLAIMS, PAYMENTS
@@ -21,6 +21,7 @@ from martkit.streaming.intake import LAST_BATCH_FIELD, Batch, take_in
 
 # A stored claim never changes, so it keeps its month, and most months see no new claims.
 STREAMED_CLAIMS = replace(CLAIMS.clean, partitioning=by_month("service_date"))
+CLAIM_KEY = list(STREAMED_CLAIMS.key)
 
 PAYMENT_TOTALS = TableSpec(
     name="payment_totals",
@@ -43,29 +44,28 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
     A claim that is contradicted by a later row leaves the clean table for good, and its earlier raw
     rows follow that row into the quarantine.
     """
-    claims, key = Table(spark, output_dir, STREAMED_CLAIMS), list(STREAMED_CLAIMS.key)
-
-    def apply_verdicts(stored: DataFrame, verdicts: DataFrame) -> DataFrame:
-        return stack([without_keys(stored, verdicts, key), verdicts.where("NOT in_conflict")])
+    claims = Table(spark, output_dir, STREAMED_CLAIMS)
 
     def merge(batch: Batch) -> None:
-        resent = with_keys_in(accepted(batch.earlier_rows), accepted(batch.rows), key)
-        with cached(resent):
-            before = settle_copies(CLAIMS.clean.conform(resent), key)
-            now = settle_copies(CLAIMS.clean.conform(stack([resent, accepted(batch.rows)])), key)
-            with cached(now):
-                conflicts = now.where("in_conflict").select(*key)
-                withdrawn = before.where("NOT in_conflict").join(conflicts, key, "left_semi")
-                recalled = with_keys_in(resent, withdrawn, key)
-                rejects = reject_keys(stack([batch.rows, recalled]), conflicts, CONFLICTING_ID)
-                batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(rejects))
-                verdicts = [now.where("NOT in_conflict"), withdrawn.withColumn("in_conflict", F.lit(True))]
-                claims.merge(stack(verdicts), apply_verdicts)
+        fresh = accepted(batch.rows)
+        sent_before = materialize(with_keys_in(accepted(batch.earlier_rows), fresh, CLAIM_KEY))
+        with cached(_settle(sent_before.unionByName(fresh))) as settled:
+            conflicts = settled.where("in_conflict").select(*CLAIM_KEY)
+            stored_before = _settle(sent_before).where("NOT in_conflict")
+            withdrawn = stored_before.join(conflicts, CLAIM_KEY, "left_semi")
+            recalled = with_keys_in(sent_before, withdrawn, CLAIM_KEY)
+            judged = reject_keys(stack([batch.rows, recalled]), conflicts, CONFLICTING_ID)
+            batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(judged))
+            claims.upsert(settled.where("NOT in_conflict"), deletions=withdrawn)
 
     take_in(CLAIMS.screen(read_arrivals(spark, data_dir, CLAIMS.raw)), claims, merge)
     return claims.read()
 
 
+def _settle(screened: DataFrame) -> DataFrame:
+    return settle_copies(CLAIMS.clean.conform(screened), CLAIM_KEY)
+
+
 def stream_payment_totals(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep the number of payments and the patients' share per payer and month current."""
     totals = Table(spark, output_dir, PAYMENT_TOTALS)

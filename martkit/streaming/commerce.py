@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import with_keys_in
-from martkit.operators.merging import LAST_BATCH
+from martkit.operators.merging import LAST_BATCH, add_totals
 from martkit.operators.summaries import labelled, stack
 from martkit.operators.validation import accepted, rejected, with_reason
-from martkit.operators.windows import in_order, last_rows
 from martkit.plans.commerce.dimension import merged_products
-from martkit.plans.commerce.mart import AVERAGE_ROWS, with_metrics
+from martkit.plans.commerce.mart import selling_week, with_metrics
 from martkit.plans.commerce.sales import countable_lines, daily_totals
 from martkit.plans.commerce.schema import (
     MART,
@@ -29,6 +28,12 @@ from martkit.sources.spec import Field, TableSpec, by_month
 from martkit.sources.tables import Table
 from martkit.streaming.intake import LAST_BATCH_FIELD, Batch, take_in
 
+UNIT_TOTALS = (
+    Field("total_units", "bigint", "Returned units included"),
+    Field("returned_units", "bigint", "The units that came back"),
+    LAST_BATCH_FIELD,
+)
+
 DAILY_SALES = TableSpec(
     name="daily_sales",
     comment="Running sales totals per product and day",
@@ -36,14 +41,14 @@ DAILY_SALES = TableSpec(
         PRODUCT_ID,
         METRIC_DATE,
         Field("gross_revenue", "decimal(28,2)", "Returned lines included"),
-        Field("total_units", "bigint", "Returned units included"),
-        Field("returned_units", "bigint", "The units that came back"),
-        LAST_BATCH_FIELD,
+        *UNIT_TOTALS,
     ),
     key=("product_id", "metric_date"),
     partitioning=by_month("metric_date"),
 )
-MART_TOTALS = replace(DAILY_SALES, name=f"{MART.name}_totals")
+
+# With the units beside the revenue, a mart row holds all that is needed to add a late line to it.
+STREAMED_MART = MART.with_fields(*UNIT_TOTALS)
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "price", "returned")
 WAITING_LINES = TableSpec(
@@ -91,21 +96,24 @@ def stream_mart_refresh(
     """Keep the mart current as order lines arrive, late ones included.
 
     Orders and products are complete tables in ``shop_dir``, by default ``data_dir``. Each batch is
-    added to unrounded daily totals, so earlier lines are never read again. The days that it touched
-    and the six selling days after each are then upserted into the mart.
+    added to the stored totals of its products, so earlier lines are never read again. The days that
+    it touched and the six selling days after each are then upserted.
     """
-    orders, products = (read_table(spark, shop_dir or data_dir, spec) for spec in (ORDERS, PRODUCTS))
-    mart, totals = Table(spark, output_dir, MART), Table(spark, output_dir, MART_TOTALS)
+    orders = read_table(spark, shop_dir or data_dir, ORDERS)
+    products = read_table(spark, shop_dir or data_dir, PRODUCTS)
+    mart = Table(spark, output_dir, STREAMED_MART)
 
     def merge(batch: Batch) -> None:
-        batch.add_to(totals, daily_totals(orders, batch.rows))
-        week = last_rows(in_order(["product_id"], "metric_date"), AVERAGE_ROWS)
-        series = with_keys_in(totals.read(), batch.rows, ["product_id"])
-        rows = with_metrics(series, products).withColumn("affected_by", F.max(LAST_BATCH).over(week))
-        mart.upsert(MART.conform(rows.where(F.col("affected_by") == batch.number)))
+        streamed = mart.read().dropna(subset=[LAST_BATCH]).select(*DAILY_SALES.columns)
+        sold = batch.rows.select("product_id").distinct()
+        stored = streamed.join(sold, "product_id", "left_semi")
+        totals = add_totals(stored, batch.stamp(daily_totals(orders, batch.rows)), DAILY_SALES.key)
+        is_affected = F.max(LAST_BATCH).over(selling_week()) == batch.number
+        rows = with_metrics(totals, products).withColumn("is_affected", is_affected)
+        mart.upsert(STREAMED_MART.conform(rows.where("is_affected")))
 
     take_in(_arriving_lines(spark, data_dir), mart, merge)
-    return mart.read()
+    return mart.read().select(*MART.columns)
 
 
 def stream_product_dimension(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,12 +47,13 @@ class Batch:
         """The rows of this batch and all before it."""
         return self.journal.where(F.col(BATCH) <= self.number).drop(BATCH)
 
+    def stamp(self, additions: DataFrame) -> DataFrame:
+        """Mark sums as this batch's, for ``add_totals``."""
+        return additions.withColumn(LAST_BATCH, F.lit(self.number))
+
     def add_to(self, totals: Table, additions: DataFrame) -> None:
         """Add this batch's sums to a table of running totals, unless it has them already."""
-        totals.merge(
-            additions.withColumn(LAST_BATCH, F.lit(self.number)),
-            lambda stored, changes: add_totals(stored, changes, totals.spec.key),
-        )
+        totals.merge(self.stamp(additions), partial(add_totals, key=totals.spec.key))
 
     def quarantine(self, folder: str, source: TableSpec, rejects: DataFrame) -> None:
         """Store rejected rows in this batch's own partition of the source's quarantine table."""

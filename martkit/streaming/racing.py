@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import duration_seconds
-from martkit.operators.joins import with_keys_in
 from martkit.operators.windows import in_order
 from martkit.plans.racing.laps import is_timed
 from martkit.plans.racing.schema import ENTRANT, ENTRANT_FIELDS, LAPS, SESSION
@@ -51,7 +50,8 @@ def stream_lap_leaderboard(spark: SparkSession, data_dir: str, output_dir: str)
 
     def merge(batch: Batch) -> None:
         seen.merge(_unite(batch.rows), lambda stored, new: _unite(stored.unionByName(new)))
-        leaderboard.upsert(_rank(with_keys_in(seen.read(), batch.rows, SESSION)))
+        sessions = batch.rows.select(*SESSION).distinct()
+        leaderboard.upsert(_rank(seen.read().join(sessions, list(SESSION), "left_semi")))
 
     laps = read_arrivals(spark, data_dir, LAPS).where(is_timed())
     marks = laps.select(

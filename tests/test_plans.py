@@ -72,8 +72,10 @@ def test_export_lines_are_split_only_once(spark, tiny_data):
 @pytest.fixture(scope="module")
 def skewed_data(spark, small_data, tmp_path_factory) -> str:
     """The tables in several files, with one key on every other row."""
+    completed = read_table(spark, small_data, ORDERS).where("status = 'completed'")
+    (latest_order,) = completed.agg(F.max_by("order_id", "order_date")).first()
     hot_values = {
-        ORDER_ITEMS: {"order_id": 1, "product_id": 1},
+        ORDER_ITEMS: {"order_id": latest_order, "product_id": 1},
         CLAIMS_RAW: {"patient_id": "MB000000000002", "service_date": "2024-01-01"},
         PAYMENTS_RAW: {"claim_id": "CL000000000003"},
         **dict.fromkeys((ORDERS, PRODUCTS, DEMOGRAPHICS_RAW, DIAGNOSES_RAW), {}),
@@ -95,9 +97,10 @@ def skewed_data(spark, small_data, tmp_path_factory) -> str:
         (commerce.daily_sales, 1),
         (commerce.category_revenue_rollup, 2),
         (commerce.order_item_orphans, 2),
+        (commerce.product_performance_by_units, 1),
+        (commerce.return_risk_model, 2),
         (commerce.commerce_constraint_report, 2),
         (claims.claims_demographics, 1),
-        (claims.denial_rates_by_segment, 1),
         (claims.claims_latest_diagnosis, 1),
         (claims.payer_payment_delay, 1),
     ],
@@ -108,3 +111,10 @@ def test_the_partition_of_a_hot_key_is_split(spark, skewed_data, job, hot_joins)
         rows = job(spark, skewed_data)
         rows.collect()
     assert plan_of(rows).count("Join(skew=true)") == hot_joins
+
+
+def test_a_hot_patient_is_summed_up_before_any_shuffle_by_patient(spark, skewed_data):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(claims.denial_rates_by_segment(spark, skewed_data))
+    shuffled = re.findall(r"Exchange hashpartitioning\(patient_id.*\n(.*)", plan)
+    assert len(shuffled) == 2 and all("partial_" in step for step in shuffled)

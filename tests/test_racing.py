@@ -87,5 +87,5 @@ def test_a_series_too_large_for_one_task_is_solved_across_tasks(spark):
         for place, code in enumerate(order)
     ]
     raw = frame(spark, RESULTS, rows)
-    rated = ratings.strengths(distinct_results(raw), task_drivers=2)
+    rated = ratings.strengths(distinct_results(raw), task_size=12)
     assert_expected_wins_equal_actual_wins(rated, raw)

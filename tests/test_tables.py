@@ -95,9 +95,10 @@ def test_upsert_refuses_a_key_that_comes_twice(spark, stock):
     assert counts(stock) == before
 
 
-def test_a_merge_can_empty_a_partition(spark, stock):
-    stock.merge(frame(spark, STOCK, [(MARCH, "a")]), lambda stored, _: stored.where("false"))
-    assert counts(stock) == [(APRIL, "a", 4)]
+def test_deletions_can_empty_a_partition(spark, stock):
+    march = frame(spark, STOCK, [(MARCH, item) for item in "abc"])
+    stock.upsert(frame(spark, STOCK, [(APRIL, "b", 5)]), deletions=march)
+    assert counts(stock) == [(APRIL, "a", 4), (APRIL, "b", 5)]
 
 
 def test_an_update_that_dies_while_replacing_files_is_finished_on_opening(spark, stock, monkeypatch):
@@ -217,6 +218,13 @@ def test_a_registered_table_has_its_rows_and_comments(spark, stock):
     assert spark.catalog.listColumns("counts.stock")[0].description == "When it was counted"
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock):
+    spark.range(3).write.saveAsTable("default.stock")
+    with pytest.raises(ValueError, match="not an external table"):
+        register_table(spark, "default", stock.folder, STOCK)
+    assert spark.table("default.stock").count() == 3
+
+
 def test_a_view_replaces_an_earlier_one_for_all_sessions(spark):
     publish_view(spark.range(1), "numbers")
     publish_view(spark.range(3), "numbers")
