@@ -64,8 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martkit", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:

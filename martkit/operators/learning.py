@@ -73,8 +73,8 @@ def fit_logistic(
 def group_effects(scored: DataFrame, key: str, outcome: str, weight: str) -> DataFrame:
     """Per key, the ``effect`` to add to a model's log-odds, shrunk to 0 where cases are few.
 
-    The effect is the logarithm of observed over expected odds, with a prior number of outcomes added
-    to both that reflects ``GROUP_EFFECT_SPREAD``.
+    The effect is the logarithm of observed over expected odds, with a prior number of outcomes
+    added to both that reflects ``GROUP_EFFECT_SPREAD``.
     """
     cases, prior = F.col(weight), 1 / GROUP_EFFECT_SPREAD**2
     observed = F.sum(cases * F.col(outcome).cast("int"))

@@ -12,10 +12,16 @@ from martkit.sources.spec import TableSpec
 LAST_BATCH = "last_batch"
 
 
+def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on a key whose null parts equal each other."""
+    renamed = {name: f"other_{name}" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``other``. Null key parts equal each other."""
-    unwanted = other.select(F.struct(*key).alias("unwanted_key"))
-    return rows.join(unwanted, F.struct(*key) == F.col("unwanted_key"), "left_anti")
+    """The rows whose key is not in ``other``."""
+    return _join_on_key(rows, other.select(*key), key, "left_anti")
 
 
 def upsert_rows(stored: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
@@ -24,11 +30,11 @@ def upsert_rows(stored: DataFrame, updates: DataFrame, spec: TableSpec) -> DataF
     A column that the updates omit keeps its stored value, or gets its default in a new row.
     """
     untouched = without_keys(stored, updates, spec.key)
-    omitted = [name for name in spec.columns if name not in updates.columns]
+    supplied = {name.lower() for name in updates.columns}
+    omitted = [name for name in spec.columns if name not in supplied]
     if not omitted:
         return untouched.unionByName(spec.conform(updates))
-    kept = stored.select(F.struct(*spec.key).alias("stored_key"), *omitted)
-    changed = updates.join(kept, F.struct(*spec.key) == F.col("stored_key"))
+    changed = _join_on_key(updates, stored.select(*spec.key, *omitted), spec.key, "inner")
     inserted = without_keys(updates, stored, spec.key)
     return untouched.unionByName(spec.conform(changed)).unionByName(spec.conform(inserted))
 

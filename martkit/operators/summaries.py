@@ -56,7 +56,7 @@ def first_per_group(
 ) -> DataFrame:
     """Each group's first ``count`` rows, numbered from 1 in the column ``number``.
 
-    Spark applies such a limit in every task before the shuffle too, so groups may be of any size.
+    Spark applies a limit of up to 1000 in every task before the shuffle, so no group is too large.
     """
     numbered = rows.withColumn(number, F.row_number().over(in_order(keys, *order)))
     return numbered.where(F.col(number) <= count)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from martkit.operators.joins import flag_matches
 from martkit.operators.profiling import repeated_keys
-from martkit.sources.spec import REASON, Check, Rule, TableSpec
+from martkit.sources.spec import REASON, Check, Rule, TableSpec, not_null
 
 Parents = Mapping[str, DataFrame]
 
+MISSING_KEY = "missing_key"
 OUT_OF_RANGE = "out_of_range"
 REPEATED_KEY = "repeated_key"
 CONFLICTING_ID = "conflicting_id"
@@ -28,7 +29,7 @@ class LoadRefused(ValueError):
 
 
 def row_rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
-    """All that a single row must meet: required columns, declared rules, and fitting the types."""
+    """All that a single row must meet: required and key columns, declared rules, and the types."""
     supplied = dict(rows.dtypes)
     fits = [
         f"({field.name} IS NULL OR try_cast({field.name} AS {field.type}) IS NOT NULL)"
@@ -36,8 +37,9 @@ def row_rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
         if supplied.get(field.name, field.type) != field.type
     ]
     required = [spec.required] if spec.required else []
+    keyed = [not_null(MISSING_KEY, *spec.key)] if spec.key else []
     bounds = [Check(OUT_OF_RANGE, " AND ".join(fits))] if fits else []
-    return [*required, *spec.rules, *bounds]
+    return [*required, *keyed, *spec.rules, *bounds]
 
 
 def _evaluate(

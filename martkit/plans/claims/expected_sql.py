@@ -1,4 +1,4 @@
-"""What the claims jobs return with their default arguments, stated independently in DuckDB SQL."""
+"""What the claims jobs return by default, stated independently in DuckDB SQL."""
 
 
 def _text(*columns: str) -> str:
@@ -47,8 +47,8 @@ _VALID_DEMOGRAPHICS = f"""
     SELECT * REPLACE (age::SMALLINT AS age)
     FROM (SELECT {_text("patient_id")}, {_AGE} AS age, {_text("gender", "state", "medicare_plan")}
           FROM demographics_raw r)
-    WHERE length(patient_id) <= 64 AND NOT coalesce(
-        age > 255 OR length(gender) > 6 OR length(state) > 3 OR length(medicare_plan) > 10, false)"""
+    WHERE length(patient_id) <= 64 AND coalesce(age, 0) <= 255 AND NOT coalesce(
+        length(gender) > 6 OR length(state) > 3 OR length(medicare_plan) > 10, false)"""
 DEMOGRAPHICS_CLEAN_LOAD = f"""
     FROM (SELECT DISTINCT * FROM ({_VALID_DEMOGRAPHICS}))
     QUALIFY count(*) OVER (PARTITION BY patient_id) = 1"""

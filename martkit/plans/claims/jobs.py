@@ -49,7 +49,7 @@ def claims_keys_with_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claims_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw claims without an id: the quickest check of a delivery, with no shuffle of ids."""
+    """Count the raw claims without an id, which is the quickest check of a delivery."""
     return count_null_keys(read_table(spark, data_dir, CLAIMS.raw), "claim_id")
 
 

@@ -46,7 +46,9 @@ def claims_per_service(claims: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("claims"), "service_type")
 
 
-def costliest_procedures(claims: DataFrame, count: int = 10, status: str | None = None) -> DataFrame:
+def costliest_procedures(
+    claims: DataFrame, count: int = 10, status: str | None = None
+) -> DataFrame:
     """The procedures with the largest approved total, over all claims or those of one status."""
     if status is not None:
         claims = claims.where(is_any_of("claim_status", status))

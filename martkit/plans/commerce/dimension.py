@@ -22,15 +22,19 @@ def _versions(products: DataFrame, updates: DataFrame) -> DataFrame:
     return effective_changes(feed, "product_id", FEED_ORDER, ATTRIBUTES)
 
 
+def mentioned(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """The products that the updates refer to. Only these need to go through a merge."""
+    return products.join(updates.select("product_id").distinct(), "product_id", "left_semi")
+
+
 def merged_products(products: DataFrame, updates: DataFrame) -> DataFrame:
-    """The final rows of the products that the updates mention.
+    """The products after all the updates.
 
     An unknown product is created by its first update. ``updated_at`` is the time of the last update
     that really changed an attribute, and stays as it was if none did.
     """
-    mentioned = products.join(updates.select("product_id").distinct(), "product_id", "left_semi")
     outcome = (
-        _versions(mentioned, updates)
+        _versions(products, updates)
         .groupBy("product_id")
         .agg(
             F.max_by(F.struct(*ATTRIBUTES), F.struct(*FEED_ORDER)).alias("final"),

@@ -1,4 +1,4 @@
-"""What the shop jobs return with their default arguments, stated independently in DuckDB SQL."""
+"""What the shop jobs return by default, stated independently in DuckDB SQL."""
 
 
 def _rounded(numerator: str, denominator: str, scale: int) -> str:

@@ -1,8 +1,8 @@
 """Entry points of the shop warehouse.
 
 Each reads its tables from ``data_dir``. Jobs that store tables do so in ``output_dir``, or in a
-scratch folder if none is given. Jobs that read the mart take it from ``mart_dir``, or derive it from
-the shop tables if none is given.
+scratch folder if none is given. Jobs that read the mart take it from ``mart_dir``, or derive it
+from the shop tables if none is given.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.reuse import materialize
 from martkit.operators.sketches import frequent_values
 from martkit.operators.validation import LoadRefused, accepted, rejected, with_reason
 from martkit.plans.commerce import dashboard, dimension, integrity, mart, models, reports, trends
@@ -250,10 +249,10 @@ def product_dimension_merge(
     The first run starts from the products in ``data_dir``. Invalid updates are quarantined.
     """
     folder = output_folder(spark, output_dir)
-    updates = _judged_updates(spark, data_dir)
-    store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(updates))
-    table = _stored_products(spark, data_dir, folder)
-    table.upsert(dimension.merged_products(table.read(), accepted(updates)))
+    judged = _judged_updates(spark, data_dir)
+    store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(judged))
+    table, updates = _stored_products(spark, data_dir, folder), accepted(judged)
+    table.upsert(dimension.merged_products(dimension.mentioned(table.read(), updates), updates))
     return table.read()
 
 

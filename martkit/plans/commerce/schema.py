@@ -28,6 +28,7 @@ PRODUCT_ATTRIBUTES = (
     Field("current_inventory", "int", "Units in stock now", default=0),
     Field("supplier_id", "bigint", "Who delivers the product"),
 )
+PRODUCT_ESSENTIALS = ("product_id", "product_name", "category", "price")
 
 PRODUCTS = TableSpec(
     name="products",
@@ -39,7 +40,7 @@ PRODUCTS = TableSpec(
         Field("updated_at", "timestamp_ntz", "When an attribute last changed, if ever"),
     ),
     key=("product_id",),
-    required=not_null("missing_value", "product_id", "product_name", "category", "price"),
+    required=not_null("missing_value", *PRODUCT_ESSENTIALS),
     rules=(
         Check("price_positive", "price > 0"),
         max_length("name_length", product_name=255),
@@ -57,9 +58,7 @@ PRODUCT_UPDATES = TableSpec(
         *PRODUCT_ATTRIBUTES,
         Field("changed_at", "timestamp_ntz", "When the change was made"),
     ),
-    required=not_null(
-        "missing_value", "update_id", "product_id", "product_name", "category", "price", "changed_at"
-    ),
+    required=not_null("missing_value", "update_id", "changed_at", *PRODUCT_ESSENTIALS),
     rules=PRODUCTS.rules,
 )
 

@@ -41,7 +41,7 @@ def read_bars(
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
-    """The distinct bars of the tickers from ``start`` up to but excluding ``end``; None means all."""
+    """The tickers' distinct bars from ``start`` up to but excluding ``end``; None means all."""
     raw = read_table(spark, folder, PRICE_BARS)
     if tickers is not None:
         raw = raw.where(F.col("ticker").isin(list(tickers)))

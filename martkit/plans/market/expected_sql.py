@@ -1,4 +1,4 @@
-"""What the price jobs return with their default arguments, stated independently in DuckDB SQL."""
+"""What the price jobs return by default, stated independently in DuckDB SQL."""
 
 _BARS = """(
     SELECT DISTINCT ticker, trade_date, if(isfinite(close_price), close_price, NULL) AS close_price,

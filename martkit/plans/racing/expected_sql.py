@@ -1,4 +1,4 @@
-"""What the racing jobs return with their default arguments, stated independently in DuckDB SQL."""
+"""What the racing jobs return by default, stated independently in DuckDB SQL."""
 
 _SESSION = "series_id, season, round_number, session_type"
 _ENTRANT = f"{_SESSION}, driver"

@@ -33,7 +33,8 @@ def _results(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
 
 
 def _performance(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    return results.performance(_results(spark, data_dir, **wanted), _laps(spark, data_dir, **wanted))
+    finishers = _results(spark, data_dir, **wanted)
+    return results.performance(finishers, _laps(spark, data_dir, **wanted))
 
 
 def _of_drivers(rows: DataFrame, drivers: Sequence[str] | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Bradley-Terry strengths from finishing orders.
 
 Any two drivers with different positions in a race fight a duel, which a driver of strength ``a``
-is expected to win against strength ``b`` with probability ``a / (a + b)``. Each driver also wins one
-duel and loses one against an imaginary rival of strength 1, which makes the solution finite and
+is expected to win against strength ``b`` with probability ``a / (a + b)``. Each driver also wins
+one duel and loses one against an imaginary rival of strength 1, which makes the solution finite and
 unique. The strengths are those at which everybody's expected wins equal the actual wins.
 
 Duels never become rows. They are counted from ranks; a series of checked size is then solved in one

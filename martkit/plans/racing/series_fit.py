@@ -25,9 +25,9 @@ def fit_series(entries: pa.Table) -> pa.Table:
         for field, order in zip(fields, orders, strict=True)
     ]
     cells, counts = np.unique(np.concatenate(outcomes), return_counts=True)
-    ratings = _WinTable(roster, cells // roster, cells % roster, counts).log_strengths()
+    strengths = np.exp(_WinTable(roster, cells // roster, cells % roster, counts).log_strengths())
     series = pa.repeat(entries["series_id"][0], roster)
-    return pa.table([series, drivers.dictionary, np.exp(ratings)], ["series_id", "driver", "strength"])
+    return pa.table({"series_id": series, "driver": drivers.dictionary, "strength": strengths})
 
 
 class _WinTable:
@@ -59,7 +59,9 @@ class _WinTable:
         won = np.bincount(self.winners, amounts, self.roster)
         return won + to_losers * np.bincount(self.losers, amounts, self.roster)
 
-    def _solve(self, coupling: np.ndarray, anchoring: np.ndarray, surplus: np.ndarray) -> np.ndarray:
+    def _solve(
+        self, coupling: np.ndarray, anchoring: np.ndarray, surplus: np.ndarray
+    ) -> np.ndarray:
         """The Newton step to three digits, by conjugate gradients scaled with the diagonal."""
         diagonal = self._credit(coupling, to_losers=1) + anchoring
         step, residual, direction = np.zeros(self.roster), surplus.copy(), surplus / diagonal

@@ -1,4 +1,4 @@
-"""What the web shop jobs return with their default arguments, stated independently in DuckDB SQL."""
+"""What the web shop jobs return by default, stated independently in DuckDB SQL."""
 
 _NAMES = ["id", "day", "category", "name", "units", "price", "total", "region", "method"]
 _RECORD = "(?s)^" + ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(_NAMES)) + "$"

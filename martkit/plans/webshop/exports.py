@@ -25,8 +25,8 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line_text"),
     )
-    in_file_order = pieces.orderBy("file_path", "piece", "place_in_piece")
-    return EXPORT_LINES.conform(in_file_order.withColumn("line_id", F.monotonically_increasing_id()))
+    in_order = pieces.orderBy("file_path", "piece", "place_in_piece")
+    return EXPORT_LINES.conform(in_order.withColumn("line_id", F.monotonically_increasing_id()))
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:

@@ -1,21 +1,20 @@
 """Entry points for the web shop's exports.
 
 Each reads the export lines from ``data_dir``. Loads store their tables in ``output_dir``, or in a
-scratch folder if none is given. Reports read the loaded transactions from ``sales_dir``, or parse the
-lines on the way if none is given.
+scratch folder if none is given. Reports read the loaded transactions from ``sales_dir``, or parse
+the lines on the way if none is given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.operators.reuse import cached
 from martkit.operators.validation import rejected
 from martkit.plans.webshop import exports, reports
 from martkit.plans.webshop.schema import EXPORT_LINES, TRANSACTIONS
 from martkit.sources.folders import output_folder
 from martkit.sources.readers import read_table
-from martkit.sources.tables import store
+from martkit.sources.tables import store, store_together
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +39,10 @@ def online_sales_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the well-formed lines as typed transactions and quarantine the malformed ones."""
-    folder = output_folder(spark, output_dir)
-    with cached(_screened(spark, data_dir)) as screened:
-        store(spark, folder, EXPORT_LINES.quarantine, rejected(screened))
-        return store(spark, folder, TRANSACTIONS, exports.transactions(screened))
+    lines = _screened(spark, data_dir)
+    tables = {TRANSACTIONS: exports.transactions(lines), EXPORT_LINES.quarantine: rejected(lines)}
+    sales, _ = store_together(spark, output_folder(spark, output_dir), tables)
+    return sales
 
 
 def online_sales_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.reuse import cached, materialize
+from martkit.operators.merging import without_keys
+from martkit.operators.reuse import materialize
 from martkit.operators.summaries import stack
 from martkit.operators.validation import (
     CONFLICTING_ID,
@@ -22,7 +23,7 @@ from martkit.operators.validation import (
     with_reason,
 )
 from martkit.sources.spec import REASON, TableSpec
-from martkit.sources.tables import store
+from martkit.sources.tables import store, store_together
 
 RAW = "raw"
 
@@ -39,11 +40,14 @@ def load_validated(
     With ``strict``, a single rejected row raises ``LoadRefused`` and nothing is written.
     """
     spark = rows.sparkSession
-    with cached(judge_table(rows, spec, parents)) as judged:
-        if strict:
-            refuse_rejects(spec.name, rejected(judged))
-        store(spark, folder, spec.quarantine.typed_like(judged), rejected(judged))
-        return store(spark, folder, spec, accepted(judged))
+    judged = judge_table(rows, spec, parents)
+    if strict:
+        refuse_rejects(spec.name, rejected(judged))
+    quarantine = store(spark, folder, spec.quarantine.typed_like(judged), rejected(judged))
+    if parents and spec.key:
+        # One join with the few rejected keys is cheaper than joining all parents a second time.
+        return store(spark, folder, spec, without_keys(rows, quarantine, spec.key))
+    return store(spark, folder, spec, accepted(judged))
 
 
 @dataclass(frozen=True)
@@ -71,8 +75,8 @@ class Loaded:
 class Cleaning:
     """How an all-text staging table becomes a typed one.
 
-    ``typed_columns`` gives an expression for each column of ``clean``. If that table has a key, rows
-    that are equal after cleaning count once, and different rows with one key are all rejected.
+    ``typed_columns`` gives an expression for each column of ``clean``. If that table has a key,
+    rows that are equal after cleaning count once, and different rows with one key are all rejected.
     """
 
     raw: TableSpec
@@ -116,5 +120,6 @@ class Cleaning:
             rows = copies = settled.where("NOT in_conflict")
         if strict:
             refuse_rejects(self.clean.name, self.rejects(screened))
-        quarantine = store(spark, folder, self.raw.quarantine, self.rejects(screened))
-        return Loaded(raw_rows, store(spark, folder, self.clean, rows), quarantine, copies)
+        tables = {self.clean: rows, self.raw.quarantine: self.rejects(screened)}
+        clean, quarantine = store_together(spark, folder, tables)
+        return Loaded(raw_rows, clean, quarantine, copies)

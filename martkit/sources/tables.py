@@ -59,7 +59,7 @@ class Table:
         self.replace(self.spark.range(0).drop("id"))
 
     def seed_from(self, folder: str) -> None:
-        """Start as a copy of the same table in another folder, unless this one was written before."""
+        """Start as a copy of the table in another folder, unless this one was written before."""
         if (self._location / COMPLETE).exists():
             return
         if same_folder(self.spark, folder, self.folder):
@@ -175,6 +175,13 @@ def store(spark: SparkSession, folder: str, spec: TableSpec, rows: DataFrame) ->
     return table.read()
 
 
+def store_together(
+    spark: SparkSession, folder: str, tables: Mapping[TableSpec, DataFrame]
+) -> list[DataFrame]:
+    """``store`` a few independent tables at once."""
+    return side_by_side(spark, lambda spec: store(spark, folder, spec, tables[spec]), tables)
+
+
 def deliver(
     spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:

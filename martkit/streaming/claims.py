@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.operators.joins import with_keys_in
 from martkit.operators.merging import LAST_BATCH

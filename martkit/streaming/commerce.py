@@ -11,7 +11,7 @@ from martkit.operators.joins import with_keys_in
 from martkit.operators.merging import LAST_BATCH, add_totals
 from martkit.operators.summaries import labelled, stack
 from martkit.operators.validation import accepted, rejected, with_reason
-from martkit.plans.commerce.dimension import merged_products
+from martkit.plans.commerce.dimension import mentioned, merged_products
 from martkit.plans.commerce.mart import selling_week, with_metrics
 from martkit.plans.commerce.sales import countable_lines, daily_totals
 from martkit.plans.commerce.schema import (
@@ -121,9 +121,9 @@ def stream_product_dimension(
 ) -> DataFrame:
     """Keep the product dimension current from late and repeated changes.
 
-    The dimension starts as the products in ``shop_dir``, by default ``data_dir``, which have to stay
-    as they are. A late change can move a product's timestamps, so the products that a batch mentions
-    are merged anew from that start and all their changes so far.
+    The dimension starts as the products in ``shop_dir``, by default ``data_dir``, which must stay
+    as they are. A late change can move a product's timestamps, so the products that a batch
+    mentions are merged anew from that start and all their changes so far.
     """
     initial = read_table(spark, shop_dir or data_dir, PRODUCTS)
     products = Table(spark, output_dir, PRODUCTS)
@@ -131,8 +131,9 @@ def stream_product_dimension(
 
     def merge(batch: Batch) -> None:
         batch.quarantine(output_dir, PRODUCT_UPDATES, rejected(batch.rows))
-        changes = with_keys_in(accepted(batch.rows_so_far), accepted(batch.rows), PRODUCTS.key)
-        products.upsert(merged_products(initial, changes))
+        fresh = accepted(batch.rows)
+        changes = with_keys_in(accepted(batch.rows_so_far), fresh, PRODUCTS.key)
+        products.upsert(merged_products(mentioned(initial, fresh), changes))
 
     updates = read_arrivals(spark, data_dir, PRODUCT_UPDATES)
     take_in(with_reason(updates, PRODUCT_UPDATES), products, merge)

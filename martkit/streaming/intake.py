@@ -11,12 +11,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.merging import LAST_BATCH, add_totals
-from martkit.sources.folders import Location
 from martkit.sources.ledger import Ledger
 from martkit.sources.spec import Field, Partitioning, TableSpec
 from martkit.sources.tables import Table
@@ -30,13 +30,9 @@ class Batch:
     """The rows that one call took in. Batches are numbered from 1 and merged in that order."""
 
     number: int
+    rows: DataFrame
     journal: DataFrame
 
-    @property
-    def rows(self) -> DataFrame:
-        """This batch's rows."""
-        return self.journal.where(F.col(BATCH) == self.number).drop(BATCH)
-
     @property
     def earlier_rows(self) -> DataFrame:
         """The rows of all batches before this one."""
@@ -70,32 +66,53 @@ def take_in(
     again first, with the same number and rows, so ``merge`` has to be safe to repeat. ``split_by``
     names columns that divide the journal further.
     """
-    spark = stream.sparkSession
-    state = Location(spark, f"{table.folder}/{table.spec.name}.intake")
-    journal = state / "journal"
-    received, merged = (Ledger(spark, (state / name).path) for name in ("received", "merged"))
-
-    def numbered(number: int) -> DataFrame:
-        return stream.withColumn(BATCH, F.lit(number))
-
-    def merge_batch(number: int) -> None:
-        merge(Batch(number, spark.read.schema(numbered(number).schema).parquet(journal.path)))
-        merged.record(number)
-
+    spark, state = stream.sparkSession, f"{table.folder}/{table.spec.name}.intake"
+    journal = _Journal(stream, state, split_by)
+    received, merged = Ledger(spark, f"{state}/received"), Ledger(spark, f"{state}/merged")
     number = len(merged) + 1
     if number in received:
-        merge_batch(number)
+        merge(journal.batch(number))
+        merged.record(number)
         number += 1
-    query = (
-        numbered(number)
-        .writeStream.partitionBy(BATCH, *split_by)
-        .trigger(availableNow=True)
-        .start(journal.path, format="parquet", checkpointLocation=(state / "checkpoint").path)
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if (journal / f"{BATCH}={number}").exists():
+    journal.receive(number)
+    if batch := journal.batch(number):
         received.record(number)
-        merge_batch(number)
+        merge(batch)
+        merged.record(number)
+
+
+class _Journal:
+    """All rows that a stream has delivered, in one partition per batch."""
+
+    def __init__(self, stream: DataFrame, state: str, split_by: Sequence[str]):
+        self._stream, self._split_by = stream, split_by
+        self._path, self._checkpoint = f"{state}/journal", f"{state}/checkpoint"
+
+    def receive(self, number: int) -> None:
+        """Run the stream from its checkpoint until it has added all new files to the batch."""
+        writer = self._numbered(number).writeStream.partitionBy(BATCH, *self._split_by)
+        query = writer.trigger(availableNow=True).start(
+            self._path, format="parquet", checkpointLocation=self._checkpoint
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def batch(self, number: int) -> Batch | None:
+        """The committed rows of a batch, if it has any.
+
+        They are read from their own files, so that Spark knows their true size. It can then
+        broadcast a small batch, and merely scan the large table that the batch is joined to.
+        """
+        spark, schema = self._stream.sparkSession, self._numbered(number).schema
+        everything = spark.read.schema(schema).parquet(self._path)
+        marker = f"/journal/{BATCH}={number}/"
+        files = [unquote(file) for file in everything.inputFiles() if marker in file]
+        if not files:
+            return None
+        rows = spark.read.schema(schema).option("basePath", self._path).parquet(*files)
+        return Batch(number, rows.drop(BATCH), everything)
+
+    def _numbered(self, number: int) -> DataFrame:
+        return self._stream.withColumn(BATCH, F.lit(number))

@@ -22,7 +22,7 @@ LATEST_TREND = TableSpec(
     comment="Each ticker's latest bar and moving averages",
     fields=(
         *PRICE_BARS.fields,
-        *(Field(f"sma{n}", "double", f"Mean close of the latest {n} bars") for n in AVERAGE_LENGTHS),
+        *(Field(f"sma{n}", "double", f"The mean of {n} closes") for n in AVERAGE_LENGTHS),
         Field(
             "recent_bars",
             "array<struct<trade_date:date,close_price:double,volume:bigint>>",
@@ -46,7 +46,8 @@ def stream_price_trend(spark: SparkSession, data_dir: str, output_dir: str) -> D
 
 
 def _recent_bars(raw: DataFrame) -> DataFrame:
-    latest = first_per_group(distinct_bars(raw), ["ticker"], [F.desc("trade_date")], BARS_KEPT, "age")
+    newest_first = [F.desc("trade_date")]
+    latest = first_per_group(distinct_bars(raw), ["ticker"], newest_first, BARS_KEPT, "age")
     bar = F.struct("trade_date", "close_price", "volume")
     return latest.groupBy("ticker").agg(F.collect_list(bar).alias("new_bars"))
 

@@ -45,7 +45,7 @@ LEADERBOARD = TableSpec(
 
 
 def stream_lap_leaderboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Keep each session's fastest-lap table current. Only sessions with new laps are ranked anew."""
+    """Keep each session's fastest-lap table current, ranking only sessions with new laps anew."""
     leaderboard, seen = Table(spark, output_dir, LEADERBOARD), Table(spark, output_dir, LAPS_SEEN)
 
     def merge(batch: Batch) -> None:

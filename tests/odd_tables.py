@@ -60,7 +60,7 @@ def _attributes(rng: Random) -> tuple:
 
 def _products(rng: Random) -> list[tuple]:
     stamps = ("2020-01-01", "2030-01-01", None)
-    return [(key, *_attributes(rng), rng.choice(stamps), rng.choice(stamps)) for key in range(-2, 30)]
+    return [(key, *_attributes(rng), *rng.choices(stamps, k=2)) for key in range(-2, 30)]
 
 
 def _product_updates(rng: Random) -> list[tuple]:
@@ -169,7 +169,11 @@ def _payments(rng: Random) -> list[tuple]:
 
 
 def _price_bars(rng: Random) -> list[tuple]:
-    listings = {"A": (date(2019, 12, 1), 400), "a": (date(2024, 9, 1), 140), "": (date(2021, 1, 1), 1)}
+    listings = {
+        "A": (date(2019, 12, 1), 400),
+        "a": (date(2024, 9, 1), 140),
+        "": (date(2021, 1, 1), 1),
+    }
     rows = [("NIL", date(2022, 1, day), nan, None) for day in range(1, 25)]
     for ticker, (first_day, days) in listings.items():
         close = 20.0
@@ -177,8 +181,8 @@ def _price_bars(rng: Random) -> list[tuple]:
             close += rng.choice((0, 0.25, -0.25, 0.1, -0.1))
             spoiled = rng.choice((None, nan, inf, -inf, 0.0, -0.0, -3.0))
             volume = rng.choice((100, 100, 100, 300, 301, 0, -5, None, 2**55 if day == 70 else 90))
-            is_spoiled = rng.random() < (0.3 if day < 30 else 0.005)
-            rows.append((ticker, first_day + timedelta(day), spoiled if is_spoiled else close, volume))
+            quoted = spoiled if rng.random() < (0.3 if day < 30 else 0.005) else close
+            rows.append((ticker, first_day + timedelta(day), quoted, volume))
     return _with_repeats(rng, rows)
 
 

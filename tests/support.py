@@ -129,9 +129,9 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
             files = f"{table}/**/*.parquet" if table.is_dir() else table
             connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
         result = connection.sql(sql)
-        types = (str(data_type).lower() for data_type in result.types)
-        columns = [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
-        return columns, result.fetchall()
+        names = (str(data_type).lower() for data_type in result.types)
+        types = (DUCKDB_TYPES.get(name, name) for name in names)
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(rows: DataFrame, folder: str, sql: str) -> None:

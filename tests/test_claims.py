@@ -34,8 +34,8 @@ def test_copies_count_once_and_contradictions_reject_the_whole_id(spark, tmp_pat
 
 
 def test_a_strict_load_keeps_the_earlier_table(spark, odd_data, tmp_path):
-    out = str(tmp_path / "out")
-    jobs.claims_clean_load(spark, add_file(tmp_path, CLAIMS_RAW, [("C", "P")] * 2), out, strict=True)
+    faultless, out = add_file(tmp_path, CLAIMS_RAW, [("C", "P")] * 2), str(tmp_path / "out")
+    jobs.claims_clean_load(spark, faultless, out, strict=True)
     with pytest.raises(LoadRefused, match="conflicting_id"):
         jobs.claims_quarantine(spark, odd_data, out, strict=True)
     assert plain(read_table(spark, out, CLAIMS), "claim_id") == [("C",)]
@@ -54,9 +54,11 @@ def test_payments_without_an_amount_column_total_to_null(spark, tmp_path):
 
 
 def test_age_bands_include_their_bounds(spark):
-    ages = spark.createDataFrame([(a,) for a in (None, 17, 18, 34, 35, 49, 50, 64, 65)], "age short")
-    bands = [band for (band,) in plain(ages.select(patients.age_band("age")))]
-    assert bands == ["Unknown", "00-17", "18-34", "18-34", "35-49", "35-49", "50-64", "50-64", "65+"]
+    bounds = {"00-17": (0, 17), "18-34": (18, 34), "35-49": (35, 49), "50-64": (50, 64)}
+    cases = [(age, band) for band, ages in bounds.items() for age in ages]
+    cases += [(65, "65+"), (None, "Unknown")]
+    rows = spark.createDataFrame(cases, "age short, band string")
+    assert plain(rows.select("age", patients.age_band("age"))) == cases
 
 
 def test_approved_and_denied_are_not_opposites(spark):
@@ -70,7 +72,7 @@ def test_approved_and_denied_are_not_opposites(spark):
         (-5, "approved"): (0, 0),
     }
     rows = spark.createDataFrame(list(cases), "amount int, status string")
-    flags = rows.select(*(f("amount", "status") for f in (patients.is_approved, patients.is_denied)))
+    flags = rows.select(patients.is_approved(*rows.columns), patients.is_denied(*rows.columns))
     assert plain(flags) == list(cases.values())
 
 

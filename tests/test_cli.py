@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -27,7 +29,8 @@ def test_help_lists_every_job():
 
 def test_a_result_is_shown_or_saved(spark, tiny_data, tmp_path, capsys):
     def run_with(*options):
-        run(spark, build_parser().parse_args(["top_procedures", tiny_data, "--count", "3", *options]))
+        words = ["top_procedures", tiny_data, "--count", "3", *options]
+        run(spark, build_parser().parse_args(words))
 
     run_with()
     assert "approved_total" in capsys.readouterr().out
@@ -35,3 +38,8 @@ def test_a_result_is_shown_or_saved(spark, tiny_data, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 3
     run_with("--save", str(tmp_path / "top.csv"))
     assert spark.read.csv(str(tmp_path / "top.csv"), header=True).count() == 3
+
+
+def test_the_documentation_lists_every_job():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", text, re.MULTILINE) == list(all_jobs())

@@ -47,8 +47,15 @@ def averages(mart):
 def test_the_daily_load_shortens_averages_and_the_audit_finds_them(spark, ramp, tmp_path):
     out = str(tmp_path / "out")
     full = averages(jobs.product_performance_backfill(spark, ramp, out))
-    assert [full[day] for day in (1, 2, 7, 10)] == ["10.00 100.0", "15.00 66.7", "40.00 25.0", "70.00 14.3"]
-    shortened = {3: "25.00 40.0", 4: "30.00 33.3", 5: "35.00 28.6", 6: "40.00 25.0", 7: "45.00 22.2"}
+    assert (full[1], full[2]) == ("10.00 100.0", "15.00 66.7")
+    assert (full[7], full[10]) == ("40.00 25.0", "70.00 14.3")
+    shortened = {
+        3: "25.00 40.0",
+        4: "30.00 33.3",
+        5: "35.00 28.6",
+        6: "40.00 25.0",
+        7: "45.00 22.2",
+    }
     for _ in range(2):
         loaded = jobs.product_performance_daily_load(spark, ramp, out, MARCH_10)
         assert averages(loaded) == full | shortened
@@ -73,7 +80,8 @@ def test_growth_counts_rows_and_reaches_behind_the_view(spark, tmp_path):
         ("2024-03-08", "0.017857", "10.735294"),
     ]
     jobs.product_performance_7d(spark, data, run_date=MARCH_10)
-    assert plain(spark.sql(f"SELECT count(*), count(yoy_growth) FROM {jobs.LAST_WEEK_VIEW}")) == [(4, 4)]
+    counts = spark.sql(f"SELECT count(*), count(yoy_growth) FROM {jobs.LAST_WEEK_VIEW}")
+    assert plain(counts) == [(4, 4)]
 
 
 def test_status_flags_go_by_urgency(spark):
@@ -98,7 +106,9 @@ def test_a_revenue_too_large_for_the_mart_stops_the_backfill(spark, tmp_path):
 
 
 @pytest.mark.parametrize("runs_per_step", [1, 4])
-def test_catch_up_resumes_at_the_first_unfinished_run(spark, odd_data, tmp_path, monkeypatch, runs_per_step):
+def test_catch_up_resumes_at_the_first_unfinished_run(
+    spark, odd_data, tmp_path, monkeypatch, runs_per_step
+):
     recorded, record = [], Ledger.record
 
     def record_but_die_once(ledger, run_date):
@@ -108,7 +118,9 @@ def test_catch_up_resumes_at_the_first_unfinished_run(spark, odd_data, tmp_path,
         record(ledger, run_date)
 
     def catch_up():
-        return jobs.product_performance_catch_up(spark, odd_data, str(tmp_path), runs_per_step=runs_per_step)
+        return jobs.product_performance_catch_up(
+            spark, odd_data, str(tmp_path), runs_per_step=runs_per_step
+        )
 
     monkeypatch.setattr(Ledger, "record", record_but_die_once)
     with pytest.raises(InterruptedError):
@@ -128,7 +140,8 @@ def test_the_warehouse_accounts_for_every_row_and_can_be_rebuilt(spark, odd_data
         loaded = spark.table(f"{jobs.DATABASE}.{spec.name}").select(*spec.columns)
         set_aside = read_table(spark, out, spec.quarantine).drop("reason")
         assert listed(loaded.union(set_aside)) == listed(read_table(spark, odd_data, spec))
-    assert spark.table(jobs.DASHBOARD_VIEW).count() == spark.table(f"{jobs.DATABASE}.{MART.name}").count()
+    mart = spark.table(f"{jobs.DATABASE}.{MART.name}")
+    assert spark.table(jobs.DASHBOARD_VIEW).count() == mart.count()
 
 
 def test_strict_checks_refuse_violations_and_pass_clean_tables(spark, odd_data, ramp):

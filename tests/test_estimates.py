@@ -70,7 +70,8 @@ def test_denial_probabilities_ignore_approved_amounts_and_later_outcomes(spark,
             **dict.fromkeys(["approved_amount", "is_approved", "is_denied"], F.lit(0)),
         }
     )
-    assert_same_rows(*(patients.denial_risk(rows, JULY).drop("denied").collect() for rows in (enriched, altered)))
+    scores = (patients.denial_risk(rows, JULY).drop("denied") for rows in (enriched, altered))
+    assert_same_rows(*(scored.collect() for scored in scores))
 
 
 def test_return_probabilities_ignore_reasons_and_later_outcomes(spark, tiny_data):
@@ -80,7 +81,8 @@ def test_return_probabilities_ignore_reasons_and_later_outcomes(spark, tiny_data
         {"returned": F.col("returned") != is_later, "return_reason": F.lit("broken")}
     )
     altered = Shop(shop.orders, items.select(*shop.items.columns), shop.products)
-    assert_same_rows(*(models.return_risk(one, JULY).drop("returned").collect() for one in (shop, altered)))
+    scores = (models.return_risk(tables, JULY).drop("returned") for tables in (shop, altered))
+    assert_same_rows(*(scored.collect() for scored in scores))
 
 
 def test_without_any_past_a_claim_is_as_likely_denied_as_not(spark, tiny_data):
@@ -151,7 +153,8 @@ def test_up_to_five_distinct_points_get_a_segment_each(spark, values):
 @ANY_DATA
 def test_buyer_estimates_are_within_five_percent(spark, folder):
     exact = {row[:2]: row[2:] for row in run_sql(folder, commerce_sql.EXACT_BUYERS_BY_CATEGORY)[1]}
-    found = {row[:2]: row[2:] for row in commerce.approx_buyers_by_category(spark, folder).collect()}
+    estimates = commerce.approx_buyers_by_category(spark, folder).collect()
+    found = {row[:2]: row[2:] for row in estimates}
     assert found.keys() == exact.keys()
     for key, (lines, buyers) in exact.items():
         assert found[key] == (lines, pytest.approx(buyers, rel=0.05, abs=2))
@@ -162,7 +165,8 @@ def test_frequent_products_are_found(spark, folder):
     exact = dict(run_sql(folder, "SELECT product_id, count(*) FROM order_items GROUP BY ALL")[1])
     total = sum(exact.values())
     found = commerce.approx_frequent_products(spark, folder).collect()
-    assert {key for key, lines in exact.items() if lines >= 0.005 * total} <= {row[0] for row in found}
+    frequent = {key for key, lines in exact.items() if lines >= 0.005 * total}
+    assert frequent <= {row.product_id for row in found}
     for product_id, approx_lines, total_lines in found:
         assert total_lines == total and exact[product_id] >= 0.004 * total
         assert abs(approx_lines - exact[product_id]) <= 0.001 * total
@@ -174,9 +178,10 @@ def test_billed_percentiles_are_amounts_of_about_the_right_rank(spark, folder):
                 FROM ({claims_sql.CLAIMS_CLEAN_LOAD}) WHERE billed_amount IS NOT NULL GROUP BY 1"""
     exact = dict(run_sql(folder, bills)[1])
     found = claims.approx_claim_amount_percentiles(spark, folder).collect()
-    assert {row[0]: row[1] for row in found} == {key: len(amounts) for key, amounts in exact.items()}
+    assert {row[0]: row[1] for row in found} == {key: len(exact[key]) for key in exact}
     for service_type, size, *estimates in found:
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):
-            below, through = (find(exact[service_type], estimate) for find in (bisect_left, bisect_right))
+            below = bisect_left(exact[service_type], estimate)
+            through = bisect_right(exact[service_type], estimate)
             assert below < through
             assert below <= (level + 0.002) * size and through >= (level - 0.002) * size

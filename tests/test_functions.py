@@ -56,8 +56,8 @@ def test_money_keeps_digits_dots_and_minus_signs(spark):
 
 
 def test_unsigned_numbers_keep_digits_only(spark):
-    cases = {"67 yrs": 67, "-5": 5, "45.0": 450, "0" * 30 + "7": 7, "9" * 24: 2**63 - 1, "n/a": None}
-    check(spark, numbers.parse_unsigned, cases)
+    cases = {"67 yrs": 67, "-5": 5, "45.0": 450, "n/a": None}
+    check(spark, numbers.parse_unsigned, cases | {"0" * 30 + "7": 7, "9" * 24: 2**63 - 1})
 
 
 def test_nan_and_infinities_become_null(spark):

@@ -39,7 +39,8 @@ def test_missing_closes_are_carried_forward_but_never_back(spark, tmp_path):
 
 def test_runs_join_up_and_the_drawdown_starts_from_a_high(spark, tmp_path):
     data = bars(tmp_path, [2.0, 4.0, nan, 8.0, 8.0, 2.0, 3.0])
-    assert listed(jobs.trend_periods(spark, data), "start_date", "direction", "moves", "total_change") == [
+    runs = jobs.trend_periods(spark, data)
+    assert listed(runs, "start_date", "direction", "moves", "total_change") == [
         ("2024-01-01", "up", 2, 3.0),
         ("2024-01-04", "flat", 1, 0.0),
         ("2024-01-05", "down", 1, -0.75),
@@ -51,7 +52,8 @@ def test_runs_join_up_and_the_drawdown_starts_from_a_high(spark, tmp_path):
 
 def test_a_flat_price_has_no_volatility_and_no_crossing(spark, tmp_path):
     data = bars(tmp_path, [0.1] * 80)
-    assert listed(jobs.price_volatility(spark, data), "volatility") == [(None,)] * 20 + [(0.0,)] * 60
+    volatility = listed(jobs.price_volatility(spark, data), "volatility")
+    assert volatility == [(None,)] * 20 + [(0.0,)] * 60
     assert jobs.sma_crossovers(spark, data).isEmpty()
 
 

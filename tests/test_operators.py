@@ -21,7 +21,8 @@ DAY_ONE = date(2024, 3, 1)
 def test_full_moving_average_agrees_with_pandas(spark):
     rng = Random(1)
     values = [None if rng.random() < 0.05 else rng.uniform(1, 9) for _ in range(200)]
-    rows = spark.createDataFrame([("k", *pair) for pair in enumerate(values)], "k string, n int, x double")
+    numbered = [("k", n, value) for n, value in enumerate(values)]
+    rows = spark.createDataFrame(numbered, "k string, n int, x double")
     series = windows.in_order(["k"], "n")
     found = rows.select(
         "n", windows.full_moving_average("x", series, 5), windows.full_moving_stddev("x", series, 5)
@@ -42,31 +43,34 @@ def test_row_frames_reach_across_gaps_and_calendar_frames_do_not(spark):
         windows.exact_mean("x", windows.last_rows(series, 7)).alias("by_rows"),
         windows.exact_mean("x", windows.last_days(calendar, 7)).alias("by_days"),
     )
-    assert plain(means.select(windows.in_cents("by_rows"), windows.days_of_cover(F.lit(5), "by_days"))) == [
-        ("10.00", "0.5"),
-        ("55.00", "0.1"),
-        ("36.67", None),
-    ]
+    rounded = means.select(windows.in_cents("by_rows"), windows.days_of_cover(F.lit(5), "by_days"))
+    assert plain(rounded) == [("10.00", "0.5"), ("55.00", "0.1"), ("36.67", None)]
     grown = windows.with_growth(
-        rows, "x", last=windows.rows_earlier("x", series, 1), week=windows.days_earlier("x", calendar, 7)
+        rows,
+        "x",
+        last=windows.rows_earlier("x", series, 1),
+        week=windows.days_earlier("x", calendar, 7),
     )
     assert plain(grown, "last", "week") == [(None, None), ("9.000000", None), ("-1.000000",) * 2]
 
 
 def test_lookup_as_of_agrees_with_brute_force(spark):
     rng = Random(2)
-    keys, days = ["hot", "hot", "a", "b", None], [None, *(DAY_ONE + timedelta(n) for n in range(25))]
+    keys = ["hot", "hot", "a", "b", None]
+    days = [None, *(DAY_ONE + timedelta(n) for n in range(25))]
     facts = [(n, rng.choice(keys), rng.choice(days)) for n in range(300)]
     events = {(rng.choice(keys), rng.choice(days)): rng.choice("xyz") for _ in range(20)}
     events["a", days[5]] = None
 
     def latest(key, day):
-        known = [when for who, when in events if key and who == key and when and day and when <= day]
+        dated = [when for who, when in events if key and who == key and when]
+        known = [when for when in dated if day and when <= day]
         return (max(known), events[key, max(known)]) if known else (None, None)
 
+    event_rows = [(*at, value) for at, value in events.items()]
     found = joins.lookup_as_of(
         spark.createDataFrame(facts, "n int, key string, day date"),
-        spark.createDataFrame([(*at, x) for at, x in events.items()], "key string, since date, x string"),
+        spark.createDataFrame(event_rows, "key string, since date, x string"),
         "key",
         "day",
         "since",
@@ -83,10 +87,8 @@ def test_flag_matches_never_multiplies_rows(spark):
 
 def test_versions_of_a_hot_key_are_right_across_many_stretches(spark):
     rng = Random(3)
-    feed = [
-        (rng.choice((0, 0, rng.randrange(9))), at, "same" if 100 < at < 400 else rng.choice(("a", None)))
-        for at in range(600)
-    ]
+    states = ["same" if 100 < at < 400 else rng.choice(("a", None)) for at in range(600)]
+    feed = [(rng.choice((0, 0, rng.randrange(9))), at, state) for at, state in enumerate(states)]
     expected = []
     for key, rows in groupby(sorted(feed), lambda row: row[0]):
         starts = [next(run) for _, run in groupby(rows, lambda row: row[2])]
@@ -127,7 +129,7 @@ def test_shares_are_null_where_the_whole_is_zero(spark):
 
 
 def test_key_profiling_takes_ids_as_they_were_typed(spark):
-    ids = spark.createDataFrame([(x,) for x in ("A", " A", "B", "B", "", " ", None, "C\t")], "id string")
+    ids = spark.createDataFrame(["A", " A", "B", "B", "", " ", None, "C\t"], "string").toDF("id")
     assert listed(profiling.keys_with_spaces(ids, ["id"])) == [(" ",), (" A",)]
     assert plain(profiling.count_null_keys(ids, "id")) == [(1,)]
     assert plain(profiling.repeated_keys(ids, ["id"])) == [("B", 2)]

@@ -125,17 +125,19 @@ def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     # The claim is made up for the test.
     first, contradiction = ("C", "P", "2024-01-05"), ("C", "P", "2024-02-05")
     landing, out = tmp_path / "landing", str(tmp_path / "out")
-    for row, stored, set_aside in ((first, 1, 0), (first, 1, 0), (contradiction, 0, 3), (first, 0, 4)):
+    steps = ((first, 1, 0), (first, 1, 0), (contradiction, 0, 3), (first, 0, 4))
+    for row, stored, set_aside in steps:
         clean = claims.stream_claims_intake(spark, add_file(landing, CLAIMS_RAW, [row]), out)
         quarantine = read_table(spark, out, CLAIMS_RAW.quarantine)
         assert (clean.count(), quarantine.count()) == (stored, set_aside)
 
 
 def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, tmp_path):
-    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    landing, out = tmp_path / "landing", str(tmp_path / "out put é 100%")
     market.stream_price_trend(spark, add_file(landing, PRICE_BARS, [("new", "2024-01-05")]), out)
     known = set(landing.rglob("*/*.parquet"))
     add_file(landing, PRICE_BARS, [("old", "2020-01-05")])
     (late,) = set(landing.rglob("*/*.parquet")) - known
     os.utime(late, (10**9, 10**9))
-    assert listed(market.stream_price_trend(spark, str(landing), out), "ticker") == [("new",), ("old",)]
+    trend = market.stream_price_trend(spark, str(landing), out)
+    assert listed(trend, "ticker") == [("new",), ("old",)]

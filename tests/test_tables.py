@@ -101,7 +101,7 @@ def test_deletions_can_empty_a_partition(spark, stock):
     assert counts(stock) == [(APRIL, "a", 4), (APRIL, "b", 5)]
 
 
-def test_an_update_that_dies_while_replacing_files_is_finished_on_opening(spark, stock, monkeypatch):
+def test_an_update_that_died_halfway_is_finished_on_opening(spark, stock, monkeypatch):
     def lose_partition_and_die(*_):
         frame(spark, STOCK, []).write.mode("overwrite").parquet(f"{stock.path}/day_month=202403")
         raise InterruptedError
@@ -126,14 +126,19 @@ def test_append_goes_by_name_rounds_and_fills_only_omitted_columns(spark, stock)
 
 
 def test_literal_rows_get_defaults(spark):
-    rows = table_from_rows(spark, STOCK, [("a", Decimal(2))], ["item", "value"], datetime(2025, 1, 1))
+    seed = [("a", Decimal(2))]
+    rows = table_from_rows(spark, STOCK, seed, ["item", "value"], datetime(2025, 1, 1))
     assert plain(rows) == [(None, "a", 0, "2.00", "2025-01-01 00:00:00")]
 
 
 def test_totals_that_have_seen_a_batch_do_not_take_it_again(spark):
     schema = "key string, total bigint, last_batch int"
-    stored = spark.createDataFrame([("seen", 5, 2), ("due", 5, 1), (None, None, 1), ("old", 1, 1)], schema)
-    additions = spark.createDataFrame([("seen", 3, 2), ("due", 3, 2), (None, 3, 2), ("new", None, 2)], schema)
+    stored = spark.createDataFrame(
+        [("seen", 5, 2), ("due", 5, 1), (None, None, 1), ("old", 1, 1)], schema
+    )
+    additions = spark.createDataFrame(
+        [("seen", 3, 2), ("due", 3, 2), (None, 3, 2), ("new", None, 2)], schema
+    )
     assert listed(add_totals(stored, additions, ["key"])) == [
         (None, 3, 2),
         ("due", 8, 2),
@@ -163,7 +168,7 @@ def parents(spark):
     return {"items": spark.createDataFrame([("A",), ("b",), ("c",)], "item string")}
 
 
-def test_every_row_is_loaded_or_quarantined_with_its_first_reason(spark, tmp_path, delivery, parents):
+def test_every_row_is_loaded_or_quarantined_with_a_reason(spark, tmp_path, delivery, parents):
     assert listed(load_validated(delivery, STOCK, str(tmp_path), parents), "item") == [("A",)]
     quarantine = spark.read.parquet(f"{tmp_path}/stock_quarantine.parquet")
     assert listed(quarantine, "value", "reason") == [
@@ -197,7 +202,7 @@ def test_a_row_counts_under_every_rule_that_it_breaks(delivery, parents):
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path):
     spec = text_table("names", "", "first", "last")
-    names = [*AWKWARD_NAMES, None, "\r", "\n", "nul\0", "﻿mark"]
+    names = [*AWKWARD_NAMES, None, "\r", "\n", "nul\0", "\ufeffmark"]
     rows = frame(spark, spec, [(first, last) for first in names for last in names])
     write_csv(rows, str(tmp_path / "out"))
     assert listed(read_csv(spark, str(tmp_path / "out"), spec, line_breaks=True)) == listed(rows)
@@ -206,7 +211,8 @@ def test_csv_round_trip_changes_nothing(spark, tmp_path):
 def test_a_table_can_be_delivered_as_csv(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_table(spark, str(tmp_path), STOCK)
-    (tmp_path / "stock.csv").write_text('Day,Item Name,N,Value,At\r\n2024-03-01,"é, ""x""",,5.5,\r\n')
+    text = 'Day,Item Name,N,Value,At\r\n2024-03-01,"é, ""x""",,5.5,\r\n'
+    (tmp_path / "stock.csv").write_text(text, encoding="utf-8")
     assert plain(read_table(spark, str(tmp_path), STOCK)) == [(MARCH, 'é, "x"', None, "5.50", None)]
 
 

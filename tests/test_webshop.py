@@ -9,9 +9,11 @@ HEADER = "Transaction ID,Date,Category,Name,Units,Price,Total,Region,Method"
 
 
 def test_files_are_imported_loaded_and_audited(spark, tmp_path):
+    sale = '1,2024-01-31,Toys,"Kite, 12""",2,5,10,North,Card'
+    refund = "1,2024-03-01,Décor,Vase,-1,2.5,-5, NORTH ,"
     files = {
-        "a.csv": [HEADER, '1,2024-01-31,Toys,"Kite, 12""",2,5,10,North,Card', "", "2,2024-02-30,,,,,,,"],
-        "b.csv": [HEADER, "1,2024-03-01,Décor,Vase,-1,2.5,-5, NORTH ,", '3,"open', "4,short"],
+        "a.csv": [HEADER, sale, "", "2,2024-02-30,,,,,,,"],
+        "b.csv": [HEADER, refund, '3,"open', "4,short"],
     }
     (tmp_path / "exports").mkdir()
     for name, lines in files.items():
