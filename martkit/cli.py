@@ -51,8 +51,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     if kind is bool:
         parser.add_argument(flag, action="store_true")
         return
-    is_list = typing.get_origin(kind) is Sequence
-    reading = {"nargs": "+"} if is_list else {"type": TEXT_READERS.get(kind, kind)}
+    if typing.get_origin(kind) is Sequence:
+        reading = {"nargs": "*", "type": typing.get_args(kind)[0]}
+    else:
+        reading = {"type": TEXT_READERS.get(kind, kind)}
     if parameter.default is parameter.empty:
         parser.add_argument(flag, required=True, **reading)
     else:

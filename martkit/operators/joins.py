@@ -16,7 +16,10 @@ from martkit.operators.windows import carry_forward, in_order
 
 
 def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The same rows, but Spark no longer counts on their being partitioned by the keys."""
+    """The same rows, but Spark no longer counts on their being partitioned by the keys.
+
+    The greater of a key and itself is the key, yet to the planner it is a new column.
+    """
     return rows.withColumns({key: F.greatest(key, key) for key in keys})
 
 

@@ -11,35 +11,32 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.sources.folders import scratch_folder
+from martkit.sources.folders import scratch_folder, staging_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def _stored_copy(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back.
+    """Write rows to the shared folder, for as long as the application runs, and read them back.
 
     The copy outlives lost executors, and Spark knows its true size when it chooses between
     broadcasting and shuffling it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_copy(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Their lineage stays, so lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the copy is removed at the end of the block."""
+    with staging_folder(rows.sparkSession) as folder:
+        yield _stored_copy(rows, folder)
 
 
 def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -131,6 +131,17 @@ APPROVED_BY_SERVICE = f"""
 MONTHLY_CLAIMS = f"""
     SELECT left(service_date::VARCHAR, 7) AS yr_mo, count(*) AS claims FROM {_CLAIMS} GROUP BY 1"""
 
+_MONTHLY_GROWTH = ", ".join(
+    f"""(SELECT (2000000 * m.claims + e.claims) // (2 * e.claims) * 0.000001 - 1 FROM months e
+         WHERE e.number = m.number - {offset})::DECIMAL(28,6) AS {name}"""
+    for name, offset in (("mom_growth", 1), ("yoy_growth", 12))
+)
+MONTHLY_CLAIMS_GROWTH = f"""
+    WITH months AS (
+        SELECT *, yr_mo[:4]::INT * 12 + yr_mo[6:]::INT AS number FROM ({MONTHLY_CLAIMS})
+    )
+    SELECT yr_mo, claims, {_MONTHLY_GROWTH} FROM months m WHERE yr_mo IS NOT NULL"""
+
 SERVICE_MIX = f"""
     SELECT min(service_type) AS service_type, count(*) AS claims
     FROM {_CLAIMS} c GROUP BY lower(c.service_type)"""

@@ -17,12 +17,13 @@ from martkit.operators.reuse import side_by_side
 from martkit.operators.summaries import labelled, stack
 from martkit.plans.claims import cleaning, patients, reconciliation, reports
 from martkit.plans.claims.cleaning import CLAIMS, DEMOGRAPHICS, DIAGNOSES, PAYMENTS
-from martkit.sources.catalog import publish_view
+from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.folders import output_folder
 from martkit.sources.loads import Cleaning, Loaded
 from martkit.sources.readers import read_table
 from martkit.sources.tables import deliver
 
+DATABASE = "claims_warehouse"
 ENRICHED_VIEW = "vw_claims_demographics"
 
 
@@ -108,12 +109,13 @@ def payments_clean_load(
 
 
 def claims_cleaning_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str = DATABASE
 ) -> DataFrame:
     """The whole cleaning job: report on the claim keys, load all four tables, and account for them.
 
-    The key reports go to ``reports`` in the output folder. Each table's raw rows add up to its
-    loaded, rejected and repeated ones. Tables are replaced, so a rerun loads no row twice.
+    The key reports go to ``reports`` in the output folder, and SQL clients find the clean tables in
+    ``database``. Each table's raw rows add up to its loaded, rejected and repeated ones. Tables are
+    replaced, so a rerun loads no row twice.
     """
     folder = output_folder(spark, output_dir)
     key_checks = (claims_null_ids, claims_duplicate_ids, claims_keys_with_spaces)
@@ -123,7 +125,10 @@ def claims_cleaning_run(
         loaded = _load(spark, data_dir, folder, table, strict=False)
         return labelled(loaded.account(), table_name=table.clean.name)
 
-    return stack(side_by_side(spark, load, cleaning.ALL))
+    accounts = side_by_side(spark, load, cleaning.ALL)
+    for table in cleaning.ALL:
+        register_table(spark, database, folder, table.clean)
+    return stack(accounts)
 
 
 def deliver_claim_reports(
@@ -166,6 +171,13 @@ def monthly_claims(spark: SparkSession, data_dir: str, clean_dir: str | None = N
     return reports.claims_per_month(_clean(spark, data_dir, clean_dir, CLAIMS))
 
 
+def monthly_claims_growth(
+    spark: SparkSession, data_dir: str, clean_dir: str | None = None
+) -> DataFrame:
+    """How the number of claims changes from one calendar month to the next, and over a year."""
+    return reports.growth_per_month(_clean(spark, data_dir, clean_dir, CLAIMS))
+
+
 def service_mix(spark: SparkSession, data_dir: str, clean_dir: str | None = None) -> DataFrame:
     """Count claims per service type, to show what drives volume."""
     return reports.claims_per_service(_clean(spark, data_dir, clean_dir, CLAIMS))

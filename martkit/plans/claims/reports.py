@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import start_of_month, year_month
-from martkit.functions.numbers import money_total
+from martkit.functions.numbers import growth, money_total
 from martkit.functions.text import is_any_of
 from martkit.operators.sketches import money_quantiles
 from martkit.operators.summaries import group_ignoring_case, labelled, stack
 
+GROWTH_MONTHS = {"mom_growth": 1, "yoy_growth": 12}
 BILLED_LEVELS = {"p50_billed": 0.5, "p90_billed": 0.9, "p99_billed": 0.99}
 
 # The columns of the digest that the reports' own columns go to.
@@ -40,6 +41,18 @@ def claims_per_month(claims: DataFrame) -> DataFrame:
     return months.select(year_month("month"), "count").toDF("yr_mo", "claims").orderBy("yr_mo")
 
 
+def growth_per_month(claims: DataFrame) -> DataFrame:
+    """Dated claims per month, with growth on the month and the year before where those had any."""
+    dated = claims.dropna(subset=["service_date"])
+    months = dated.groupBy(start_of_month("service_date").alias("month")).count()
+    trend = months.withColumnRenamed("count", "claims")
+    for name, offset in GROWTH_MONTHS.items():
+        earlier = months.select(F.add_months("month", offset), "count").toDF("month", name)
+        trend = trend.join(earlier, "month", "left").withColumn(name, growth("claims", name))
+    by_label = trend.select(year_month("month").alias("yr_mo"), "claims", *GROWTH_MONTHS)
+    return by_label.orderBy("yr_mo")
+
+
 def claims_per_service(claims: DataFrame) -> DataFrame:
     """The number of claims per service type, largest first."""
     counts = group_ignoring_case(claims, "service_type", F.count("*").alias("claims"))

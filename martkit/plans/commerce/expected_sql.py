@@ -164,6 +164,31 @@ COMMERCE_CONSTRAINT_VIOLATIONS = " UNION ALL ".join(
     for rule, broken in rules.items()
 )
 
+COMMERCE_TABLES_LOAD = f"""
+    WITH p AS (
+        SELECT *, CASE WHEN price <= 0 THEN 'price_positive'
+                       WHEN length(product_name) > 255 THEN 'name_length'
+                       WHEN length(category) > 100 THEN 'category_length'
+                       ELSE 'loaded' END AS outcome FROM products
+    ), o AS (
+        SELECT *, CASE WHEN NOT {_ALLOWED_STATUS} THEN 'status_allowed'
+                       WHEN length(payment_method) > 50 THEN 'method_length'
+                       ELSE 'loaded' END AS outcome FROM shop_orders
+    ), i AS (
+        SELECT CASE WHEN quantity <= 0 THEN 'quantity_positive'
+                    WHEN order_items.price < 0 THEN 'price_not_negative'
+                    WHEN length(return_reason) > 100 THEN 'reason_length'
+                    WHEN o.outcome IS DISTINCT FROM 'loaded' THEN 'order_exists'
+                    WHEN p.outcome IS DISTINCT FROM 'loaded' THEN 'product_exists'
+                    ELSE 'loaded' END AS outcome
+        FROM order_items LEFT JOIN o USING (order_id) LEFT JOIN p USING (product_id)
+    )
+    SELECT *, count(*) AS row_count
+    FROM (SELECT 'products' AS table_name, outcome FROM p
+          UNION ALL SELECT 'shop_orders', outcome FROM o
+          UNION ALL SELECT 'order_items', outcome FROM i)
+    GROUP BY ALL"""
+
 ORDER_ITEM_ORPHANS = """
     SELECT order_item_id, order_id, product_id,
            order_id NOT IN (SELECT order_id FROM shop_orders) AS missing_order,

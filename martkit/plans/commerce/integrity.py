@@ -12,8 +12,10 @@ from martkit.operators.summaries import labelled, stack
 from martkit.operators.validation import offending_rows, violation_counts
 from martkit.plans.commerce.sales import Shop, line_value
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
+from martkit.sources.folders import same_folder
 from martkit.sources.loads import load_validated
-from martkit.sources.spec import TableSpec
+from martkit.sources.readers import read_table
+from martkit.sources.spec import REASON, TableSpec
 
 
 def _tables(shop: Shop) -> dict[TableSpec, DataFrame]:
@@ -60,11 +62,14 @@ def orphan_lines(shop: Shop) -> DataFrame:
     )
 
 
-def load_shop(spark: SparkSession, raw: Shop, folder: str, strict: bool = False) -> Shop:
+def load_shop(spark: SparkSession, data_dir: str, folder: str, strict: bool = False) -> Shop:
     """Store the valid rows of the three tables, and quarantine the others.
 
     Parents come first, because a line is valid only if its order and its product were loaded.
     """
+    if same_folder(spark, data_dir, folder):
+        raise ValueError("the load would replace the raw tables; choose another output folder")
+    raw = Shop.read(spark, data_dir)
     orders, products = side_by_side(
         spark,
         lambda spec: load_validated(_tables(raw)[spec], spec, folder, strict=strict),
@@ -72,3 +77,16 @@ def load_shop(spark: SparkSession, raw: Shop, folder: str, strict: bool = False)
     )
     items = load_validated(raw.items, ORDER_ITEMS, folder, _parents(orders, products), strict)
     return Shop(orders, items, products)
+
+
+def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each table a warehouse holds as loaded, or in quarantine for each reason."""
+    outcomes = stack(
+        labelled(rows, table_name=spec.name)
+        for spec in (PRODUCTS, ORDERS, ORDER_ITEMS)
+        for rows in (
+            read_table(spark, folder, spec).select(F.lit("loaded").alias("outcome")),
+            read_table(spark, folder, spec.quarantine).select(F.col(REASON).alias("outcome")),
+        )
+    )
+    return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))

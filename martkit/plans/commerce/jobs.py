@@ -29,7 +29,7 @@ from martkit.plans.commerce.schema import (
 )
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.csv_files import read_csv, write_csv
-from martkit.sources.folders import output_folder, same_folder
+from martkit.sources.folders import output_folder
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.tables import Table, store
 
@@ -56,9 +56,7 @@ def commerce_warehouse_build(
     afterwards, so the returned dashboard has no yearly growth.
     """
     folder = output_folder(spark, output_dir)
-    if same_folder(spark, data_dir, folder):
-        raise ValueError("the warehouse would replace the raw tables; choose another output folder")
-    shop = integrity.load_shop(spark, Shop.read(spark, data_dir), folder, strict)
+    shop = integrity.load_shop(spark, data_dir, folder, strict)
     loader = MartLoader(spark, folder)
     loader.table.clear()
     loader.load_week(shop, run_date)
@@ -77,6 +75,18 @@ def commerce_warehouse_publish(
     return product_dashboard(spark, data_dir, mart_dir=data_dir)
 
 
+def commerce_tables_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Reload the warehouse's products, orders and lines, and count their rows by outcome.
+
+    Unlike a build this leaves the mart as it is. An outcome is ``loaded`` or the broken rule.
+    """
+    folder = output_folder(spark, output_dir)
+    integrity.load_shop(spark, data_dir, folder, strict)
+    return integrity.load_outcomes(spark, folder)
+
+
 def commerce_constraint_report(
     spark: SparkSession, data_dir: str, strict: bool = False
 ) -> DataFrame:
@@ -158,7 +168,8 @@ def product_performance_catch_up(
     """Make up for missed daily loads in date order, and return the mart with ``last_run_date``.
 
     Each run sees only the lines that had arrived by its date. Finished dates are recorded after
-    every ``runs_per_step`` runs, and a stopped job resumes at the first date that is not.
+    every ``runs_per_step`` runs, and a stopped job resumes at the first date that is not. Earlier
+    runs overwrite later ones, so let the range reach to the latest date that has been loaded.
     """
     loader = MartLoader(spark, output_folder(spark, output_dir))
     loader.catch_up(Shop.read(spark, data_dir), first_run, last_run, runs_per_step)

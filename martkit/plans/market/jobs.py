@@ -41,12 +41,13 @@ def price_trend(
     tickers: Sequence[str] | None = None,
     start: date = START,
     end: date = END,
+    lengths: Sequence[int] = prices.AVERAGE_LENGTHS,
 ) -> DataFrame:
     """Closing price, volume and the 20- and 50-bar moving averages, for all or some tickers.
 
     The range applies first, so the averages warm up inside it.
     """
-    return prices.with_moving_averages(read_bars(spark, data_dir, tickers, start, end))
+    return prices.with_moving_averages(read_bars(spark, data_dir, tickers, start, end), lengths)
 
 
 def sma_crossovers(

@@ -6,44 +6,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martkit.plans.racing import laps, ratings, results
-from martkit.plans.racing.schema import LAPS, RACE, RESULTS
-from martkit.sources.readers import read_table
-from martkit.sources.spec import TableSpec
+from martkit.plans.racing.archive import Archive
+from martkit.plans.racing.schema import RACE
 
 log = logging.getLogger(__name__)
 
 
-def _read(spark: SparkSession, data_dir: str, spec: TableSpec, **wanted: object) -> DataFrame:
-    """The raw rows whose columns have the wanted values. The scan applies the comparisons."""
-    rows = read_table(spark, data_dir, spec)
-    for name, value in wanted.items():
-        rows = rows.where(F.col(name) == value)
-    return rows
-
-
-def _laps(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    return laps.distinct_laps(_read(spark, data_dir, LAPS, **wanted))
-
-
-def _results(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    return results.distinct_results(_read(spark, data_dir, RESULTS, **wanted))
-
-
-def _performance(spark: SparkSession, data_dir: str, **wanted: object) -> DataFrame:
-    finishers = _results(spark, data_dir, **wanted)
-    return results.performance(finishers, _laps(spark, data_dir, **wanted))
-
-
-def _of_drivers(rows: DataFrame, drivers: Sequence[str] | None) -> DataFrame:
-    return rows if drivers is None else rows.where(F.col("driver").isin(list(drivers)))
-
-
 def race_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing position, points and each lap's time in seconds, for every race and driver."""
-    return _performance(spark, data_dir, session_type=RACE)
+    races = Archive.read(spark, data_dir).races()
+    return results.performance(races.results, races.laps)
 
 
 def race_session_driver_laps(
@@ -58,51 +32,48 @@ def race_session_driver_laps(
 
     If nothing matches, that is logged and no rows are returned.
     """
-    wanted = {
-        "season": season,
-        "round_number": round_number,
-        "session_type": session_type,
-        "driver": driver,
-    }
-    if all(_read(spark, data_dir, spec, **wanted).isEmpty() for spec in (RESULTS, LAPS)):
-        log.warning("No data found for %s", wanted)
-    return _performance(spark, data_dir, **wanted).drop(*wanted)
+    session = Archive.read(spark, data_dir).session(season, round_number, session_type)
+    found = session.of_drivers([driver])
+    if found.is_empty():
+        log.warning("No data found for %s in %s/%s/%s", driver, season, round_number, session_type)
+    report = results.performance(found.results, found.laps)
+    return report.drop("season", "round_number", "session_type", "driver")
 
 
 def session_classification(
     spark: SparkSession, data_dir: str, drivers: Sequence[str] | None = None
 ) -> DataFrame:
     """Position and points in sessions of every type, for all or some drivers."""
-    return results.classification(_of_drivers(_results(spark, data_dir), drivers))
+    return results.classification(Archive.read(spark, data_dir).of_drivers(drivers).results)
 
 
 def lap_time_series(
     spark: SparkSession, data_dir: str, drivers: Sequence[str] | None = None
 ) -> DataFrame:
     """Lap times in seconds in sessions of every type, for all or some drivers, as chart input."""
-    return laps.lap_times(_of_drivers(_laps(spark, data_dir), drivers))
+    return laps.lap_times(Archive.read(spark, data_dir).of_drivers(drivers).laps)
 
 
 def lap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast and how evenly each driver lapped in each session."""
-    return laps.consistency(_laps(spark, data_dir))
+    return laps.consistency(Archive.read(spark, data_dir).laps)
 
 
 def lap_pace_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each driver's pace with the rest of the field, lap by lap."""
-    return laps.pace_against_field(_laps(spark, data_dir))
+    return laps.pace_against_field(Archive.read(spark, data_dir).laps)
 
 
 def position_by_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each driver's position and gap to the leader after every lap of a race."""
-    return laps.track_positions(_laps(spark, data_dir, session_type=RACE))
+    return laps.track_positions(Archive.read(spark, data_dir).races().laps)
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add results up to a points table per series and season."""
-    return results.standings(_results(spark, data_dir))
+    return results.standings(Archive.read(spark, data_dir).results)
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every driver against the others in the series from all head-to-head race results."""
-    return ratings.strengths(_results(spark, data_dir, session_type=RACE))
+    return ratings.strengths(Archive.read(spark, data_dir).races().results)

@@ -14,11 +14,6 @@ from martkit.operators.windows import in_order, so_far
 from martkit.plans.racing.schema import ENTRANT, SESSION
 
 
-def distinct_laps(raw: DataFrame) -> DataFrame:
-    """One row per session, driver and lap. Copies collapse before the shuffle."""
-    return raw.groupBy(*ENTRANT, "lap_number").agg(F.max("lap_time_us").alias("lap_time_us"))
-
-
 def is_timed() -> Column:
     """Whether a lap has a time above 0."""
     return F.col("lap_time_us") > 0

@@ -1,24 +1,17 @@
-"""Finishing positions and points, beside the laps or added up over a season."""
+"""Finishing positions and points, beside the laps or over a season. All take distinct results."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.numbers import finite_or_null
 from martkit.operators.windows import in_order
 from martkit.plans.racing.laps import lap_times
 from martkit.plans.racing.schema import ENTRANT, RACE
 
 
-def distinct_results(raw: DataFrame) -> DataFrame:
-    """One row per session and driver, with a position and points that are finite or null."""
-    measures = (F.max(finite_or_null(name)).alias(name) for name in ("finish_position", "points"))
-    return raw.groupBy(*ENTRANT).agg(*measures)
-
-
 def classification(results: DataFrame) -> DataFrame:
-    """Distinct results with the position as a whole number."""
+    """The results with the position as a whole number."""
     return results.withColumn("finish_position", F.col("finish_position").try_cast("int"))
 
 

@@ -87,11 +87,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession) -> Iterator[str]:
-    """A new folder in the shared folder: removed if the block succeeds, else kept for recovery."""
+def staging_folder(spark: SparkSession, keep_on_failure: bool = False) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed at the end of the block."""
     folder = _new_folder(spark, "staging")
-    yield folder.path
-    folder._files.delete(folder._hadoop_path, True)
+    keep = keep_on_failure
+    try:
+        yield folder.path
+        keep = False
+    finally:
+        if not keep:
+            folder._files.delete(folder._hadoop_path, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.merging import upsert_rows, without_keys
-from martkit.operators.reuse import cached, side_by_side
+from martkit.operators.reuse import materialized, side_by_side
 from martkit.operators.summaries import stack
 from martkit.sources.folders import Location, same_folder, staging_folder
 from martkit.sources.readers import read_table, table_path
@@ -99,7 +99,7 @@ class Table:
         """
         if not (self.spec.key and self.spec.partitioning):
             raise ValueError(f"{self.spec.name} needs a key and a partitioning to be updated")
-        with cached(changes):
+        with materialized(changes) as changes:
             partitions = self._partitions_of(changes)
             if not partitions:
                 return
@@ -108,7 +108,7 @@ class Table:
             if not any(self._partition(self.path, value).exists() for value in partitions):
                 self.replace_partitions(merged)
                 return
-            with staging_folder(self.spark) as staged:
+            with staging_folder(self.spark, keep_on_failure=True) as staged:
                 self._write(self._laid_out(merged), staged)
                 self._unfinished.write_text(json.dumps({"staged": staged, "values": partitions}))
                 self._publish(staged, partitions)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.joins import with_keys_in
 from martkit.operators.merging import LAST_BATCH
-from martkit.operators.reuse import cached, materialize
+from martkit.operators.reuse import materialized
 from martkit.operators.summaries import stack
 from martkit.operators.validation import CONFLICTING_ID, accepted, reject_keys, settle_copies
 from martkit.plans.claims.cleaning import CLAIMS, PAYMENTS
@@ -47,8 +47,11 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     def merge(batch: Batch) -> None:
         fresh = accepted(batch.rows)
-        sent_before = materialize(with_keys_in(accepted(batch.earlier_rows), fresh, CLAIM_KEY))
-        with cached(_settle(sent_before.unionByName(fresh))) as settled:
+        earlier = with_keys_in(accepted(batch.earlier_rows), fresh, CLAIM_KEY)
+        with (
+            materialized(earlier) as sent_before,
+            materialized(_settle(sent_before.unionByName(fresh))) as settled,
+        ):
             conflicts = settled.where("in_conflict").select(*CLAIM_KEY)
             stored_before = _settle(sent_before).where("NOT in_conflict")
             withdrawn = stored_before.join(conflicts, CLAIM_KEY, "left_semi")

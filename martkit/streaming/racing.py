@@ -1,4 +1,8 @@
-"""A live fastest-lap table for every session, kept current from arriving laps."""
+"""A live fastest-lap table for every session, kept current from arriving laps.
+
+A lap travels as a mark: one bit in a block of 64 lap numbers, and its time. Marks are united with
+OR and MIN, so a lap that comes again changes nothing, and earlier laps are never read again.
+"""
 
 from __future__ import annotations
 
@@ -14,21 +18,6 @@ from martkit.sources.spec import Field, Partitioning, TableSpec
 from martkit.sources.tables import Table
 from martkit.streaming.intake import Batch, take_in
 
-BY_SEASON = Partitioning("season_folder", "season")
-
-LAPS_SEEN = TableSpec(
-    name="laps_seen",
-    comment="Which timed laps have arrived, as one bit each, so that a repeat sets nothing new",
-    fields=(
-        *ENTRANT_FIELDS,
-        Field("lap_block", "int", "A block of 64 lap numbers"),
-        Field("lap_bits", "bigint", "One bit per lap of the block"),
-        Field("best", "struct<lap_time_us:bigint,lap_number:int>", "The block's fastest lap"),
-    ),
-    key=(*ENTRANT, "lap_block"),
-    partitioning=BY_SEASON,
-)
-
 LEADERBOARD = TableSpec(
     name="lap_leaderboard",
     comment="Each driver's fastest lap and place in each session",
@@ -38,46 +27,49 @@ LEADERBOARD = TableSpec(
         Field("best_seconds", "double", "The shortest of them"),
         Field("best_lap_number", "int", "The lowest lap number with that time"),
         Field("place", "int", "Drivers with equal times share a place"),
+        Field("best", "struct<lap_time_us:bigint,lap_number:int>", "The best lap, exactly"),
+        Field("laps_seen", "array<struct<block:int,bits:bigint>>", "One bit per timed lap"),
     ),
     key=ENTRANT,
-    partitioning=BY_SEASON,
+    partitioning=Partitioning("season_folder", "season"),
 )
 
 
 def stream_lap_leaderboard(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Keep each session's fastest-lap table current, ranking only sessions with new laps anew."""
-    leaderboard, seen = Table(spark, output_dir, LEADERBOARD), Table(spark, output_dir, LAPS_SEEN)
+    leaderboard = Table(spark, output_dir, LEADERBOARD)
 
     def merge(batch: Batch) -> None:
-        seen.merge(_unite(batch.rows), lambda stored, new: _unite(stored.unionByName(new)))
         sessions = batch.rows.select(*SESSION).distinct()
-        leaderboard.upsert(_rank(seen.read().join(sessions, list(SESSION), "left_semi")))
+        stored = leaderboard.read().join(sessions, list(SESSION), "left_semi")
+        stored_marks = stored.select(*ENTRANT, F.inline("laps_seen"), "best")
+        leaderboard.upsert(_rank(stored_marks.unionByName(batch.rows)))
 
-    laps = read_arrivals(spark, data_dir, LAPS).where(is_timed())
-    marks = laps.select(
-        *ENTRANT,
-        F.shiftright("lap_number", 6).alias("lap_block"),
-        F.expr("shiftleft(1L, lap_number & 63)").alias("lap_bits"),
-        F.struct("lap_time_us", "lap_number").alias("best"),
-    )
-    take_in(marks, leaderboard, merge)
-    return leaderboard.read()
+    take_in(_marks(read_arrivals(spark, data_dir, LAPS)), leaderboard, merge)
+    return leaderboard.read().drop("best", "laps_seen")
 
 
-def _unite(marks: DataFrame) -> DataFrame:
-    return marks.groupBy(*LAPS_SEEN.key).agg(
-        F.bit_or("lap_bits").alias("lap_bits"), F.min("best").alias("best")
+def _marks(laps: DataFrame) -> DataFrame:
+    return laps.where(is_timed()).select(
+        *ENTRANT,
+        F.shiftright("lap_number", 6).alias("block"),
+        F.expr("shiftleft(1L, lap_number & 63)").alias("bits"),
+        F.struct("lap_time_us", "lap_number").alias("best"),
     )
 
 
-def _rank(seen: DataFrame) -> DataFrame:
-    drivers = seen.groupBy(*ENTRANT).agg(
-        F.sum(F.bit_count("lap_bits")).alias("timed_laps"), F.min("best").alias("best")
+def _rank(marks: DataFrame) -> DataFrame:
+    best = F.min("best").alias("best")
+    blocks = marks.groupBy(*ENTRANT, "block").agg(F.bit_or("bits").alias("bits"), best)
+    drivers = blocks.groupBy(*ENTRANT).agg(
+        F.sum(F.bit_count("bits")).alias("timed_laps"),
+        F.collect_list(F.struct("block", "bits")).alias("laps_seen"),
+        best,
     )
-    return drivers.select(
-        *ENTRANT,
-        "timed_laps",
-        duration_seconds("best.lap_time_us").alias("best_seconds"),
-        F.col("best.lap_number").alias("best_lap_number"),
-        F.rank().over(in_order(SESSION, "best.lap_time_us")).alias("place"),
+    return drivers.withColumns(
+        {
+            "best_seconds": duration_seconds("best.lap_time_us"),
+            "best_lap_number": F.col("best.lap_number"),
+            "place": F.rank().over(in_order(SESSION, "best.lap_time_us")),
+        }
     )

@@ -99,6 +99,8 @@ def test_cleaning_can_be_rerun_and_reporting_works_from_its_tables(spark, odd_da
     for _ in range(2):
         account = jobs.claims_cleaning_run(spark, odd_data, out)
         assert_matches_sql(account, odd_data, expected_sql.CLAIMS_CLEANING_RUN)
+    catalogued = spark.table(f"{jobs.DATABASE}.{CLAIMS.name}")
+    assert_matches_sql(catalogued, odd_data, expected_sql.CLAIMS_CLEAN_LOAD)
     digest = jobs.claims_reporting_run(spark, "no raw tables needed", out, clean_dir=out)
     assert_matches_sql(digest, odd_data, expected_sql.CLAIMS_REPORTING_RUN)
     assert_matches_sql(spark.table(jobs.ENRICHED_VIEW), odd_data, expected_sql.CLAIMS_DEMOGRAPHICS)

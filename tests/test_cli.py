@@ -13,6 +13,7 @@ def test_parameters_become_typed_options():
     parsed = build_parser().parse_args("price_trend in --tickers A B --start 2023-01-02".split())
     assert (parsed.data_dir, parsed.tickers) == ("in", ["A", "B"])
     assert (parsed.start, parsed.end) == (date(2023, 1, 2), date(2024, 12, 31))
+    assert build_parser().parse_args("price_trend in --lengths 5 200".split()).lengths == [5, 200]
     assert build_parser().parse_args("claims_clean_load in --strict".split()).strict
 
 

@@ -13,6 +13,7 @@ from martkit.plans.commerce import jobs as commerce
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from martkit.plans.market import jobs as market
 from martkit.plans.racing import jobs as racing
+from martkit.plans.racing.schema import LAPS, RESULTS
 from martkit.plans.webshop import jobs as webshop
 from martkit.sources.readers import read_table, table_path
 from tests.support import settings
@@ -59,6 +60,14 @@ def test_filters_and_columns_reach_the_scans(spark, tiny_data):
     assert lookup.count("EqualTo(driver,QIL)") == 2
 
 
+def test_a_partitioned_archive_is_pruned(spark, tiny_data, tmp_path):
+    for spec in (RESULTS, LAPS):
+        writer = read_table(spark, tiny_data, spec).write.partitionBy("season")
+        writer.parquet(table_path(str(tmp_path), spec))
+    plan = plan_of(racing.race_session_driver_laps(spark, str(tmp_path)))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*season#\d+ = 2024", plan)) == 2
+
+
 def test_the_dashboard_shuffles_its_rows_by_product_only_once(spark, tiny_data):
     plan = plan_of(commerce.product_dashboard(spark, tiny_data))
     assert len(re.findall(r"Exchange hashpartitioning\(product_id#\d+L, \d+\)", plan)) == 1

@@ -7,7 +7,7 @@ from math import isfinite
 import pytest
 
 from martkit.plans.racing import jobs, ratings
-from martkit.plans.racing.results import distinct_results
+from martkit.plans.racing.archive import distinct_results
 from martkit.plans.racing.schema import LAPS, RESULTS
 from martkit.sources.readers import read_table
 from tests.support import add_file, frame, listed
