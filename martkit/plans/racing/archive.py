@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martkit.functions.numbers import finite_or_null
 from martkit.plans.racing.schema import ENTRANT, LAPS, RACE, RESULTS
 from martkit.sources.readers import read_table
+from martkit.sources.spec import TableSpec
 
 
 def distinct_results(raw: DataFrame) -> DataFrame:
@@ -26,25 +27,21 @@ def distinct_laps(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Archive:
-    """Results and laps as downloaded. Narrowing reaches the scans, and prunes their partitions."""
+    """The results and laps in a folder. Narrowing reaches the scans and prunes their partitions."""
 
-    raw_results: DataFrame
-    raw_laps: DataFrame
-
-    @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Archive:
-        """Read both tables with their declared schemas."""
-        return cls(read_table(spark, folder, RESULTS), read_table(spark, folder, LAPS))
+    spark: SparkSession
+    folder: str
+    conditions: tuple[Column, ...] = ()
 
     @property
     def results(self) -> DataFrame:
         """The distinct results."""
-        return distinct_results(self.raw_results)
+        return distinct_results(self._read(RESULTS))
 
     @property
     def laps(self) -> DataFrame:
         """The distinct laps."""
-        return distinct_laps(self.raw_laps)
+        return distinct_laps(self._read(LAPS))
 
     def races(self) -> Archive:
         """Only the races, without sprints and qualifying."""
@@ -64,7 +61,13 @@ class Archive:
 
     def is_empty(self) -> bool:
         """Whether there is neither a result nor a lap."""
-        return self.raw_results.isEmpty() and self.raw_laps.isEmpty()
+        return self._read(RESULTS).isEmpty() and self._read(LAPS).isEmpty()
 
     def _where(self, condition: Column) -> Archive:
-        return Archive(self.raw_results.where(condition), self.raw_laps.where(condition))
+        return replace(self, conditions=(*self.conditions, condition))
+
+    def _read(self, spec: TableSpec) -> DataFrame:
+        rows = read_table(self.spark, self.folder, spec)
+        for condition in self.conditions:
+            rows = rows.where(condition)
+        return rows

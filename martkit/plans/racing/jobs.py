@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def race_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finishing position, points and each lap's time in seconds, for every race and driver."""
-    races = Archive.read(spark, data_dir).races()
+    races = Archive(spark, data_dir).races()
     return results.performance(races.results, races.laps)
 
 
@@ -32,7 +32,7 @@ def race_session_driver_laps(
 
     If nothing matches, that is logged and no rows are returned.
     """
-    session = Archive.read(spark, data_dir).session(season, round_number, session_type)
+    session = Archive(spark, data_dir).session(season, round_number, session_type)
     found = session.of_drivers([driver])
     if found.is_empty():
         log.warning("No data found for %s in %s/%s/%s", driver, season, round_number, session_type)
@@ -44,36 +44,36 @@ def session_classification(
     spark: SparkSession, data_dir: str, drivers: Sequence[str] | None = None
 ) -> DataFrame:
     """Position and points in sessions of every type, for all or some drivers."""
-    return results.classification(Archive.read(spark, data_dir).of_drivers(drivers).results)
+    return results.classification(Archive(spark, data_dir).of_drivers(drivers).results)
 
 
 def lap_time_series(
     spark: SparkSession, data_dir: str, drivers: Sequence[str] | None = None
 ) -> DataFrame:
     """Lap times in seconds in sessions of every type, for all or some drivers, as chart input."""
-    return laps.lap_times(Archive.read(spark, data_dir).of_drivers(drivers).laps)
+    return laps.lap_times(Archive(spark, data_dir).of_drivers(drivers).laps)
 
 
 def lap_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how fast and how evenly each driver lapped in each session."""
-    return laps.consistency(Archive.read(spark, data_dir).laps)
+    return laps.consistency(Archive(spark, data_dir).laps)
 
 
 def lap_pace_vs_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each driver's pace with the rest of the field, lap by lap."""
-    return laps.pace_against_field(Archive.read(spark, data_dir).laps)
+    return laps.pace_against_field(Archive(spark, data_dir).laps)
 
 
 def position_by_lap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each driver's position and gap to the leader after every lap of a race."""
-    return laps.track_positions(Archive.read(spark, data_dir).races().laps)
+    return laps.track_positions(Archive(spark, data_dir).races().laps)
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add results up to a points table per series and season."""
-    return results.standings(Archive.read(spark, data_dir).results)
+    return results.standings(Archive(spark, data_dir).results)
 
 
 def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every driver against the others in the series from all head-to-head race results."""
-    return ratings.strengths(Archive.read(spark, data_dir).races().results)
+    return ratings.strengths(Archive(spark, data_dir).races().results)

@@ -1,0 +1,120 @@
+"""The strengths of series too large for one task, by Spark jobs that are linear in the results.
+
+Each pass moves every rating, the logarithm of a strength, by its surplus of wins over its
+curvature, and shifts each series as a whole against the imaginary rival. Steps are scaled as
+Barzilai and Borwein (1988) propose. A series whose drivers mix well settles in about ten passes.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martkit.operators.joins import lookup
+from martkit.operators.reuse import materialize
+from martkit.plans.racing.schema import EVENT, PERSON
+
+# With this spacing and these margins the integral in ``_expected_wins`` is exact to about 1e-12.
+GRID_SPACING = 0.3
+GRID_BELOW, GRID_ABOVE = 29.0, 3.5
+
+LONGEST_STEP = 1.0
+MOST_PASSES = 2_000
+SETTLED_SURPLUS = 1e-10
+
+
+def fit_large_series(entries: DataFrame) -> DataFrame:
+    """Each driver's ``strength``, from stored results with their duel counts."""
+    won, lost = F.sum("duels_won"), F.sum("duels") - F.sum("duels_won")
+    state = entries.groupBy(*PERSON).agg(
+        won.alias("wins"),
+        F.log((won + 1) / (lost + 1)).alias("rating"),
+        *(F.lit(0.0).alias(name) for name in ("last_step", "last_scale", "last_surplus")),
+    )
+    (widest,) = state.agg(F.max(F.abs("rating"))).first()
+    for _ in range(MOST_PASSES):
+        state = materialize(_with_surplus(state, _expected_wins(entries, state, widest)))
+        worst, widest = state.agg(
+            F.max(F.abs("surplus") / (1 + F.col("curvature"))),
+            F.max(F.abs("rating")) + LONGEST_STEP,
+        ).first()
+        if worst < SETTLED_SURPLUS:
+            return state.select(*PERSON, F.exp("rating").alias("strength"))
+        state = _stepped(state)
+    raise ArithmeticError(f"the strengths did not settle in {MOST_PASSES} passes")
+
+
+def _expected_wins(entries: DataFrame, state: DataFrame, widest: float) -> DataFrame:
+    """The mean and variance of each driver's wins, for ratings no further than ``widest`` from 0.
+
+    ``a / (a + b)`` is the chance that an exponential clock of rate ``a`` rings before one of rate
+    ``b``: the integral over time of the first ringing while the second is still silent. Summing the
+    silent clocks of a pool of drivers once per tick of log-time therefore serves all of its duels.
+    A driver's rivals are the pool of the whole race minus the pool of those in the same position.
+    """
+    pools = F.array(
+        F.struct(F.lit(math.inf).alias("pool"), F.lit(1).alias("sign")),
+        F.struct(F.col("finish_position").alias("pool"), F.lit(-1).alias("sign")),
+    )
+    first_tick = F.lit(math.floor(-(widest + GRID_BELOW) / GRID_SPACING))
+    last_tick = F.lit(math.ceil((widest + GRID_ABOVE) / GRID_SPACING))
+    exposure = F.exp(F.col("rating") + F.col("tick") * GRID_SPACING)
+    clocks = (
+        lookup(entries, state, PERSON, "inner")
+        .select(*EVENT, "driver", "rating", F.inline(pools))
+        .withColumn("tick", F.explode(F.sequence(first_tick, last_tick)))
+        .withColumns({"silent": F.exp(-exposure), "ringing": exposure * F.exp(-exposure)})
+    )
+    pool_tick = [*EVENT, "pool", "tick"]
+    sums = clocks.groupBy(*pool_tick).agg(
+        F.sum("silent").alias("all_silent"), F.sum("ringing").alias("all_ringing")
+    )
+    weight = F.col("sign") * F.col("ringing") * GRID_SPACING
+    return (
+        lookup(clocks, sums, pool_tick, "inner")
+        .groupBy(*PERSON)
+        .agg(
+            F.sum(weight * F.col("all_silent")).alias("expected"),
+            F.sum(weight * F.col("all_ringing")).alias("variance"),
+        )
+    )
+
+
+def _with_surplus(state: DataFrame, expectations: DataFrame) -> DataFrame:
+    """Add actual minus expected wins, and how fast that falls, the imaginary duels included."""
+    pull = F.tanh(F.col("rating") / 2)
+    anchoring = (1 - pull * pull) / 2
+    return state.join(expectations, list(PERSON)).withColumns(
+        {
+            "pull": pull,
+            "anchoring": anchoring,
+            "surplus": F.col("wins") - F.col("expected") - pull,
+            "curvature": F.col("variance") + anchoring,
+        }
+    )
+
+
+def _stepped(state: DataFrame) -> DataFrame:
+    """The state after one more step."""
+    surplus, last_surplus, last_step = map(F.col, ("surplus", "last_surplus", "last_step"))
+    own_move = surplus / F.col("curvature")
+    shift = -F.sum("pull") / F.sum("anchoring")
+    gain = F.max("last_scale") * F.try_divide(
+        F.sum(last_step * last_surplus), F.sum(last_step * (last_surplus - surplus))
+    )
+    longest_move = F.greatest(F.max(own_move) + shift, -F.min(own_move) - shift)
+    scale = F.least(
+        F.when(gain > 0, gain).otherwise(1.0), F.try_divide(F.lit(LONGEST_STEP), longest_move)
+    )
+    per_series = state.groupBy("series_id").agg(shift.alias("shift"), scale.alias("scale"))
+    step = F.col("scale") * (own_move + F.col("shift"))
+    return lookup(state, per_series, ["series_id"]).select(
+        *PERSON,
+        "wins",
+        (F.col("rating") + step).alias("rating"),
+        step.alias("last_step"),
+        F.col("scale").alias("last_scale"),
+        surplus.alias("last_surplus"),
+    )

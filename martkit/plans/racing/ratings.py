@@ -11,38 +11,28 @@ task, and a larger one by Spark jobs whose work is linear in its results.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import lookup
-from martkit.operators.learning import probability
 from martkit.operators.reuse import materialize
 from martkit.operators.windows import in_order
 from martkit.plans.racing import series_fit
+from martkit.plans.racing.large_series_fit import fit_large_series
+from martkit.plans.racing.schema import EVENT, PERSON
 
 # The solver travels with its tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(series_fit)
 
-EVENT = ["series_id", "season", "round_number"]
-RATED = ["series_id", "driver"]
-
 # A series' size is the sum of its races' squared fields. Up to this it needs some 300 MB in a task.
 TASK_SIZE = 10_000_000
 
-# With this spacing and these margins the integral in ``_surplus_wins`` is exact to about 1e-12.
-GRID_SPACING = 0.3
-GRID_BELOW, GRID_ABOVE = 29.0, 3.5
-MOST_PASSES = 2_000
-SETTLED_SURPLUS = 1e-10
-
 
 def strengths(results: DataFrame, task_size: int = TASK_SIZE) -> DataFrame:
     """Duels, duels won and strength per series and driver, from the distinct results of races."""
     entries = materialize(_with_duels(results.dropna(subset=["finish_position"])))
-    records = entries.groupBy(*RATED).agg(
+    records = entries.groupBy(*PERSON).agg(
         F.sum("duels").alias("duels"), F.sum("duels_won").alias("duels_won")
     )
     sizes = entries.groupBy("series_id").agg(F.sum("field").alias("size"))
@@ -51,9 +41,9 @@ def strengths(results: DataFrame, task_size: int = TASK_SIZE) -> DataFrame:
         fitted = _fit_in_tasks(entries)
     else:
         fitted = _fit_in_tasks(lookup(entries, large, ["series_id"], "left_anti")).unionByName(
-            _fit_across_tasks(materialize(lookup(entries, large, ["series_id"], "left_semi")))
+            fit_large_series(materialize(lookup(entries, large, ["series_id"], "left_semi")))
         )
-    return records.join(fitted, RATED)
+    return records.join(fitted, list(PERSON))
 
 
 def _with_duels(results: DataFrame) -> DataFrame:
@@ -76,86 +66,3 @@ def _with_duels(results: DataFrame) -> DataFrame:
 def _fit_in_tasks(entries: DataFrame) -> DataFrame:
     by_series = entries.select(*EVENT, "driver", "finish_position").groupBy("series_id")
     return by_series.applyInArrow(series_fit.fit_series, series_fit.SCHEMA)
-
-
-def _fit_across_tasks(entries: DataFrame) -> DataFrame:
-    """Raise each log-strength by its surplus of wins over its curvature until none is left.
-
-    Each series scales its steps as Barzilai and Borwein (1988) propose, which speeds up the slow
-    drift of whole groups of drivers against the imaginary rival.
-    """
-    # A driver's rivals are the members of the race minus those in the same position.
-    pools = F.array(
-        F.struct(F.lit(float("inf")).alias("pool"), F.lit(1).alias("sign")),
-        F.struct(F.col("finish_position").alias("pool"), F.lit(-1).alias("sign")),
-    )
-    members = entries.select(*EVENT, "driver", F.inline(pools))
-    won, lost = F.sum("duels_won"), F.sum("duels") - F.sum("duels_won")
-    state = entries.groupBy(*RATED).agg(
-        (won + 1).alias("wins"),
-        F.log((won + 1) / (lost + 1)).alias("rating"),
-        F.lit(0.0).alias("last_step"),
-        F.lit(0.0).alias("last_surplus"),
-    )
-    surplus, curvature, last_step = F.col("surplus"), F.col("curvature"), F.col("last_step")
-    widest = state.agg(F.max(F.abs("rating"))).first()[0]
-    for _ in range(MOST_PASSES):
-        state = materialize(_surplus_wins(state, members, widest))
-        worst, widest = state.agg(
-            F.max(F.abs(surplus) / (1 + curvature)), F.max(F.abs("rating")) + 1
-        ).first()
-        if worst < SETTLED_SURPLUS:
-            return state.select(*RATED, F.exp("rating").alias("strength"))
-        gain = F.try_divide(
-            F.sum(curvature * last_step * last_step),
-            F.sum(last_step * (F.col("last_surplus") - surplus)),
-        )
-        # No rating moves by more than 1 in a pass.
-        longest = F.try_divide(F.lit(1.0), F.max(F.abs(surplus / curvature)))
-        scale = F.least(F.when(gain > 0, gain).otherwise(1.0), longest)
-        scales = state.groupBy("series_id").agg(scale.alias("scale"))
-        step = F.col("scale") * surplus / curvature
-        state = lookup(state, scales, ["series_id"]).select(
-            *RATED,
-            "wins",
-            (F.col("rating") + step).alias("rating"),
-            step.alias("last_step"),
-            surplus.alias("last_surplus"),
-        )
-    raise ArithmeticError(f"the strengths did not settle in {MOST_PASSES} passes")
-
-
-def _surplus_wins(state: DataFrame, members: DataFrame, widest: float) -> DataFrame:
-    """Add actual minus expected wins as ``surplus``, and how fast that falls as ``curvature``.
-
-    ``a / (a + b)`` is the chance that an exponential clock of rate ``a`` rings before one of rate
-    ``b``: the integral over time of the first ringing while the second is still silent. Summing the
-    silent clocks of a pool once per point in log-time therefore serves all of its duels.
-    """
-    first = math.floor(-(widest + GRID_BELOW) / GRID_SPACING)
-    last = math.ceil((widest + GRID_ABOVE) / GRID_SPACING)
-    exposure = F.exp(F.col("rating") + F.col("tick") * GRID_SPACING)
-    clocks = (
-        members.join(state.select(*RATED, "rating"), RATED)
-        .withColumn("tick", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        .withColumns({"silent": F.exp(-exposure), "ringing": exposure * F.exp(-exposure)})
-    )
-    pool_tick = [*EVENT, "pool", "tick"]
-    pools = clocks.groupBy(*pool_tick).agg(
-        F.sum("silent").alias("all_silent"), F.sum("ringing").alias("all_ringing")
-    )
-    weight = F.col("sign") * F.col("ringing") * GRID_SPACING
-    duelled = (
-        lookup(clocks, pools, pool_tick, "inner")
-        .groupBy(*RATED)
-        .agg(
-            F.sum(weight * F.col("all_silent")).alias("expected"),
-            F.sum(weight * F.col("all_ringing")).alias("variance"),
-        )
-    )
-    anchor = probability(F.col("rating"))
-    return state.join(duelled, RATED).select(
-        *state.columns,
-        (F.col("wins") - F.col("expected") - 2 * anchor).alias("surplus"),
-        (F.col("variance") + 2 * anchor * (1 - anchor)).alias("curvature"),
-    )

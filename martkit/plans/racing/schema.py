@@ -4,8 +4,11 @@ from martkit.sources.spec import Field, TableSpec
 
 RACE = "R"
 
-SESSION = ("series_id", "season", "round_number", "session_type")
+# The columns that identify an event, one of its sessions, a driver in that, and a driver as such.
+EVENT = ("series_id", "season", "round_number")
+SESSION = (*EVENT, "session_type")
 ENTRANT = (*SESSION, "driver")
+PERSON = ("series_id", "driver")
 
 ENTRANT_FIELDS = (
     Field("series_id", "bigint", "The championship"),

@@ -11,6 +11,8 @@ from martkit.operators.reuse import with_computed_once
 from martkit.plans.webshop.schema import EXPORT_LINES, HEADER_START, RECORD_FIELDS, TRANSACTIONS
 from martkit.sources.spec import REASON
 
+EXPORT_FILES = "*.{csv,CSV,csv.gz}"
+
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the CSV files below a path, numbered upwards through each file.
@@ -18,7 +20,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     Large files are split across tasks. The numbers have gaps and can differ from one evaluation to
     the next, so store the lines before using them.
     """
-    pieces = spark.read.text(path, recursiveFileLookup=True).select(
+    pieces = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=EXPORT_FILES).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("place_in_piece"),

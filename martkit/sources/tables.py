@@ -99,12 +99,14 @@ class Table:
         """
         if not (self.spec.key and self.spec.partitioning):
             raise ValueError(f"{self.spec.name} needs a key and a partitioning to be updated")
-        with materialized(changes) as changes:
-            partitions = self._partitions_of(changes)
+        if self._location.holds("*.parquet"):
+            raise ValueError(f"{self.path} was stored without partitions and cannot be updated")
+        with materialized(changes) as fixed_changes:
+            partitions = self._partitions_of(fixed_changes)
             if not partitions:
                 return
             touched = self._scan(self.path).where(F.col(self._partition_column).isin(partitions))
-            merged = merge(touched.select(*self.spec.columns), changes)
+            merged = merge(touched.select(*self.spec.columns), fixed_changes)
             if not any(self._partition(self.path, value).exists() for value in partitions):
                 self.replace_partitions(merged)
                 return
@@ -193,6 +195,7 @@ def deliver(
     def write(name: str) -> DataFrame:
         path = f"{folder}/reports/{name}.parquet"
         reports[name].write.mode("overwrite").parquet(path)
-        return spark.read.schema(reports[name].schema).parquet(path)
+        stored = spark.read.schema(reports[name].schema).parquet(path)
+        return stored.orderBy("_metadata.file_name", "_metadata.row_index")
 
     return dict(zip(reports, side_by_side(spark, write, reports), strict=True))

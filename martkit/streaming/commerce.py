@@ -80,8 +80,9 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) -> D
 
     def merge(batch: Batch) -> None:
         known_orders = batch.rows_so_far.where(F.col("side") == "order").select(*orders.columns)
-        new_lines = batch.rows.where(F.col("side") == "line").select(*LINE_COLUMNS)
-        open_lines = new_lines.unionByName(waiting_after(batch.number - 1).read())
+        open_lines = batch.rows.where(F.col("side") == "line").select(*LINE_COLUMNS)
+        if batch.number > 1:
+            open_lines = open_lines.unionByName(waiting_after(batch.number - 1).read())
         batch.add_to(totals, daily_totals(known_orders, open_lines))
         waiting_after(batch.number).replace(open_lines.join(known_orders, "order_id", "left_anti"))
 

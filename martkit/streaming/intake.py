@@ -62,15 +62,17 @@ def take_in(
 ) -> None:
     """Journal all that has arrived on a stream as one batch, and pass it to ``merge``.
 
-    Journal and progress are kept beside ``table``. A batch whose merge was interrupted is passed
-    again first, with the same number and rows, so ``merge`` has to be safe to repeat. ``split_by``
-    names columns that divide the journal further.
+    The journal lies beside ``table``, which itself notes the batches that it includes. Any that it
+    lacks, because a merge was interrupted or the table was replaced, are passed again first with
+    the same number and rows, so ``merge`` has to be safe to repeat. ``split_by`` names columns that
+    divide the journal further.
     """
     spark, state = stream.sparkSession, f"{table.folder}/{table.spec.name}.intake"
     journal = _Journal(stream, state, split_by)
-    received, merged = Ledger(spark, f"{state}/received"), Ledger(spark, f"{state}/merged")
+    received = Ledger(spark, f"{state}/received")
+    merged = Ledger(spark, f"{table.path}/_merged_batches")
     number = len(merged) + 1
-    if number in received:
+    while number in received:
         merge(journal.batch(number))
         merged.record(number)
         number += 1

@@ -99,10 +99,13 @@ def test_status_flags_go_by_urgency(spark):
     assert flags == [(flag,) for flag in cases.values()]
 
 
-def test_a_revenue_too_large_for_the_mart_stops_the_backfill(spark, tmp_path):
+def test_a_revenue_too_large_stops_the_backfill_and_spares_the_mart(spark, ramp, tmp_path):
+    out = str(tmp_path / "out")
+    before = listed(jobs.product_performance_backfill(spark, ramp, out))
     data = shop_selling(tmp_path, {MARCH_10: 101}, price="99999999.99")
     with pytest.raises(PySparkException, match="gross_revenue does not fit"):
-        jobs.product_performance_backfill(spark, data)
+        jobs.product_performance_backfill(spark, data, out)
+    assert listed(read_table(spark, out, MART)) == before
 
 
 @pytest.mark.parametrize("runs_per_step", [1, 4])

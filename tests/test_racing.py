@@ -7,7 +7,7 @@ from math import isfinite
 import pytest
 
 from martkit.plans.racing import jobs, ratings
-from martkit.plans.racing.archive import distinct_results
+from martkit.plans.racing.archive import Archive, distinct_results
 from martkit.plans.racing.schema import LAPS, RESULTS
 from martkit.sources.readers import read_table
 from tests.support import add_file, frame, listed
@@ -89,3 +89,10 @@ def test_a_series_too_large_for_one_task_is_solved_across_tasks(spark):
     raw = frame(spark, RESULTS, rows)
     rated = ratings.strengths(distinct_results(raw), task_size=12)
     assert_expected_wins_equal_actual_wins(rated, raw)
+
+
+def test_both_solvers_find_the_same_strengths(spark, small_data):
+    results = Archive(spark, small_data).races().results
+    in_tasks = listed(ratings.strengths(results))
+    across_tasks = listed(ratings.strengths(results, task_size=0))
+    assert across_tasks == [(*row[:-1], pytest.approx(row[-1], rel=1e-7)) for row in in_tasks]

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martkit.plans.claims import expected_sql as claims_sql
+from martkit.plans.claims.jobs import claims_clean_load
 from martkit.plans.claims.schema import CLAIMS_RAW, PAYMENTS_RAW
 from martkit.plans.commerce import expected_sql as commerce_sql
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
@@ -21,6 +22,7 @@ from martkit.plans.webshop.schema import EXPORT_LINES
 from martkit.sources.ledger import Ledger
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.spec import TableSpec
+from martkit.sources.tables import Table
 from martkit.streaming import claims, commerce, market, racing, webshop
 from tests.support import add_file, assert_matches_sql, listed
 
@@ -121,6 +123,22 @@ def test_stream_without_rows_gives_an_empty_table(spark, empty_data, tmp_path, c
     assert_matches_sql(case.job(spark, empty_data, str(tmp_path)), empty_data, case.sql)
 
 
+def test_a_cleared_table_is_rebuilt_from_the_journal(spark, odd_data, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for orders, lines in zip(deal(odd_data, ORDERS, 3), deal(odd_data, ORDER_ITEMS, 3)):
+        add_file(landing, ORDERS, orders)
+        add_file(landing, ORDER_ITEMS, lines)
+        Table(spark, out, commerce.DAILY_SALES).clear()
+        totals = commerce.stream_daily_sales(spark, landing, out)
+    assert_matches_sql(totals, odd_data, commerce_sql.DAILY_SALES)
+
+
+def test_the_claims_stream_refuses_a_table_of_the_batch_load(spark, odd_data, tmp_path):
+    claims_clean_load(spark, odd_data, str(tmp_path))
+    with pytest.raises(ValueError, match="without partitions"):
+        claims.stream_claims_intake(spark, odd_data, str(tmp_path))
+
+
 def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     # The claim is made up for the test.
     first, contradiction = ("C", "P", "2024-01-05"), ("C", "P", "2024-02-05")
