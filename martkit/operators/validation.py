@@ -64,14 +64,14 @@ def with_reason(rows: DataFrame, spec: TableSpec, parents: Parents | None = None
     return joined.select(*rows.columns, reason.alias(REASON))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The rows without a reason for rejection."""
-    return judged.where(F.col(REASON).isNull()).drop(REASON)
+    return screened.where(F.col(REASON).isNull()).drop(REASON)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """The rows with a reason for rejection."""
-    return judged.where(F.col(REASON).isNotNull())
+    return screened.where(F.col(REASON).isNotNull())
 
 
 def refuse_rejects(subject: str, rejects: DataFrame) -> None:
@@ -101,24 +101,24 @@ def violation_counts(
     return counts.unpivot("checked_rows", list(broken), "rule_name", "violations")
 
 
-def reject_keys(judged: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
+def reject_keys(screened: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
     """Give a reason to the rows that have none yet and whose key is among ``keys``."""
-    flagged = flag_matches(judged, keys, keys.columns, "is_listed")
+    flagged = flag_matches(screened, keys, keys.columns, "is_listed")
     verdict = F.coalesce(REASON, F.when(F.col("is_listed"), reason))
     return flagged.withColumn(REASON, verdict).drop("is_listed")
 
 
-def judge_table(rows: DataFrame, spec: TableSpec, parents: Parents | None = None) -> DataFrame:
+def screen_table(rows: DataFrame, spec: TableSpec, parents: Parents | None = None) -> DataFrame:
     """Like ``with_reason``, and every row of a key that occurs twice is rejected as well.
 
     The key columns are checked on their own first, so whole rows are shuffled by key only in the
     rare case that a key does repeat.
     """
-    judged = with_reason(rows, spec, parents)
+    screened = with_reason(rows, spec, parents)
     if not spec.key:
-        return judged
+        return screened
     repeated = repeated_keys(rows, spec.key).select(*spec.key)
-    return judged if repeated.isEmpty() else reject_keys(judged, repeated, REPEATED_KEY)
+    return screened if repeated.isEmpty() else reject_keys(screened, repeated, REPEATED_KEY)
 
 
 def settle_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -24,7 +24,7 @@ def _money(column: str) -> str:
 
 _AGE = "try_cast(regexp_replace(r.age, '[^0-9]', '', 'g') AS DOUBLE)"
 
-_JUDGED_CLAIMS = f"""
+_SCREENED_CLAIMS = f"""
     SELECT *, CASE WHEN claim_id IS NULL OR patient_id IS NULL THEN 'missing_id'
                    WHEN length(claim_id) > 64 OR length(patient_id) > 64
                      OR length(service_type) > 100 OR length(procedure_code) > 32
@@ -34,13 +34,13 @@ _JUDGED_CLAIMS = f"""
                  {_money("billed_amount")} AS billed_amount, {_text("claim_status")},
                  {_money("approved_amount")} AS approved_amount, r AS raw
           FROM claims_raw r)"""
-_VALID_CLAIMS = f"SELECT * EXCLUDE (raw, fault) FROM ({_JUDGED_CLAIMS}) WHERE fault IS NULL"
+_VALID_CLAIMS = f"SELECT * EXCLUDE (raw, fault) FROM ({_SCREENED_CLAIMS}) WHERE fault IS NULL"
 CLAIMS_CLEAN_LOAD = f"""
     FROM (SELECT DISTINCT * FROM ({_VALID_CLAIMS}))
     QUALIFY count(*) OVER (PARTITION BY claim_id) = 1"""
 
 CLAIMS_QUARANTINE = f"""
-    SELECT unnest(raw), coalesce(fault, 'conflicting_id') AS reason FROM ({_JUDGED_CLAIMS})
+    SELECT unnest(raw), coalesce(fault, 'conflicting_id') AS reason FROM ({_SCREENED_CLAIMS})
     WHERE fault IS NOT NULL OR claim_id NOT IN (SELECT claim_id FROM ({CLAIMS_CLEAN_LOAD}))"""
 
 _VALID_DEMOGRAPHICS = f"""

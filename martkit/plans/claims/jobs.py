@@ -61,7 +61,7 @@ def claims_duplicate_ids(spark: SparkSession, data_dir: str, count: int = 50) ->
 
 
 def claims_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count null, blank, spaced and distinct raw ids, to judge whether they can serve as keys."""
+    """Count null, blank, spaced and distinct raw ids, to see whether they can serve as keys."""
     return cleaning.id_profile(_raw_tables(spark, data_dir))
 
 

@@ -29,7 +29,7 @@ from martkit.plans.commerce.schema import (
 )
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.csv_files import read_csv, write_csv
-from martkit.sources.folders import output_folder
+from martkit.sources.folders import claim_output, output_folder
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.tables import Table, store
 
@@ -233,11 +233,11 @@ def dashboard_csv_export(
     path = table_path(output_folder(spark, output_dir), DASHBOARD_EXTRACT, "csv")
     products = read_table(spark, data_dir, PRODUCTS)
     labelled = dashboard.with_labels(_mart(spark, data_dir, mart_dir), products)
-    write_csv(DASHBOARD_EXTRACT.conform(labelled), path, mode="overwrite")
+    write_csv(DASHBOARD_EXTRACT.conform(labelled), claim_output(spark, path), mode="overwrite")
     return read_csv(spark, path, DASHBOARD_EXTRACT, line_breaks=True)
 
 
-def _judged_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def _screened_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_reason(read_table(spark, data_dir, PRODUCT_UPDATES), PRODUCT_UPDATES)
 
 
@@ -249,7 +249,7 @@ def _stored_products(spark: SparkSession, data_dir: str, folder: str) -> Table:
 
 def product_update_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the product changes that a merge would reject, to correct them beforehand."""
-    return rejected(_judged_updates(spark, data_dir))
+    return rejected(_screened_updates(spark, data_dir))
 
 
 def product_dimension_merge(
@@ -260,9 +260,9 @@ def product_dimension_merge(
     The first run starts from the products in ``data_dir``. Invalid updates are quarantined.
     """
     folder = output_folder(spark, output_dir)
-    judged = _judged_updates(spark, data_dir)
-    store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(judged))
-    table, updates = _stored_products(spark, data_dir, folder), accepted(judged)
+    screened = _screened_updates(spark, data_dir)
+    store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(screened))
+    table, updates = _stored_products(spark, data_dir, folder), accepted(screened)
     table.upsert(dimension.merged_products(dimension.mentioned(table.read(), updates), updates))
     return table.read()
 
@@ -271,7 +271,7 @@ def product_dimension_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store every version of each product, so that earlier prices and stock can be looked up."""
-    updates = accepted(_judged_updates(spark, data_dir))
+    updates = accepted(_screened_updates(spark, data_dir))
     versions = dimension.history(read_table(spark, data_dir, PRODUCTS), updates)
     return store(spark, output_folder(spark, output_dir), PRODUCT_HISTORY, versions)
 
@@ -284,7 +284,7 @@ def product_insert_defaults(
 ) -> DataFrame:
     """Append the feed's new products with labels, price and cost; the rest gets defaults."""
     table = _stored_products(spark, data_dir, output_folder(spark, output_dir))
-    additions = dimension.new_products(table.read(), accepted(_judged_updates(spark, data_dir)))
+    additions = dimension.new_products(table.read(), accepted(_screened_updates(spark, data_dir)))
     table.append(additions.drop("current_inventory", "supplier_id"), load_time)
     return table.read()
 

@@ -23,7 +23,7 @@ _BAD_VALUES = " ".join(
     for column, (text, _, _) in _TYPED.items()
 )
 
-_JUDGED_LINES = f"""(
+_SCREENED_LINES = f"""(
     SELECT *, {_VALUES},
            coalesce(line_text = '' OR line_text LIKE 'Transaction ID,%', true) AS is_skipped,
            CASE WHEN is_skipped THEN NULL
@@ -40,10 +40,10 @@ ONLINE_SALES_CSV_LOAD = f"""
     SELECT line_id, transaction_id, sale_date, category_text AS product_category,
            name_text AS product_name, units_sold, unit_price, total_revenue, region_text AS region,
            method_text AS payment_method
-    FROM {_JUDGED_LINES} WHERE is_loaded"""
+    FROM {_SCREENED_LINES} WHERE is_loaded"""
 
 ONLINE_SALES_REJECTS = f"""
-    SELECT line_id, file_name, line_text, reason FROM {_JUDGED_LINES} WHERE reason IS NOT NULL"""
+    SELECT line_id, file_name, line_text, reason FROM {_SCREENED_LINES} WHERE reason IS NOT NULL"""
 
 ONLINE_SALES_AUDIT = f"""
     SELECT file_name, count(*) FILTER (is_skipped) AS skipped_lines,
@@ -52,7 +52,7 @@ ONLINE_SALES_AUDIT = f"""
            count(*) FILTER (is_loaded AND total_revenue <> units_sold * unit_price::DECIMAL(20,2))
                AS wrong_totals
     FROM (SELECT *, row_number() OVER (PARTITION BY is_loaded, transaction_id ORDER BY line_id)
-                    AS sighting FROM {_JUDGED_LINES})
+                    AS sighting FROM {_SCREENED_LINES})
     GROUP BY ALL"""
 
 _FOLDED = ", ".join(

@@ -1,4 +1,4 @@
-"""From export files to lines, and from lines to transactions. Each line is judged on its own."""
+"""From export files to lines, and from lines to transactions. Each line is checked on its own."""
 
 from __future__ import annotations
 

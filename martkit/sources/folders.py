@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+OUTPUT_NOTES = "_martkit"
+
 
 class Location:
     """A path on HDFS, an object store or the local disk. ``location / name`` is a child."""
@@ -108,6 +110,21 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return scratch_folder(spark, "output") if output_dir is None else str(output_dir)
 
 
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Note a path as one of this library's outputs, and return it.
+
+    Loads replace what they stored earlier. A path that holds anything else is refused, so that a
+    mistyped output folder cannot cost anybody's data.
+    """
+    folder, _, name = path.rpartition("/")
+    note = Location(spark, f"{folder}/{OUTPUT_NOTES}/{name}.made")
+    if not note.exists():
+        if Location(spark, path).count_entries():
+            raise ValueError(f"martkit did not write {path}; choose another output folder")
+        note.write_text("")
+    return path
+
+
 def same_folder(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths name the same folder."""
     return Location(spark, one).uri == Location(spark, other).uri

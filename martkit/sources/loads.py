@@ -15,7 +15,7 @@ from martkit.operators.validation import (
     CONFLICTING_ID,
     Parents,
     accepted,
-    judge_table,
+    screen_table,
     refuse_rejects,
     reject_keys,
     rejected,
@@ -40,14 +40,14 @@ def load_validated(
     With ``strict``, a single rejected row raises ``LoadRefused`` and nothing is written.
     """
     spark = rows.sparkSession
-    judged = judge_table(rows, spec, parents)
+    screened = screen_table(rows, spec, parents)
     if strict:
-        refuse_rejects(spec.name, rejected(judged))
-    quarantine = store(spark, folder, spec.quarantine.typed_like(judged), rejected(judged))
+        refuse_rejects(spec.name, rejected(screened))
+    quarantine = store(spark, folder, spec.quarantine.typed_like(screened), rejected(screened))
     if parents and spec.key:
         # One join with the few rejected keys is cheaper than joining all parents a second time.
         return store(spark, folder, spec, without_keys(rows, quarantine, spec.key))
-    return store(spark, folder, spec, accepted(judged))
+    return store(spark, folder, spec, accepted(screened))
 
 
 @dataclass(frozen=True)

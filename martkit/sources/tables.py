@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martkit.operators.merging import upsert_rows, without_keys
 from martkit.operators.reuse import materialized, side_by_side
 from martkit.operators.summaries import stack
-from martkit.sources.folders import Location, same_folder, staging_folder
+from martkit.sources.folders import Location, claim_output, same_folder, staging_folder
 from martkit.sources.readers import read_table, table_path
 from martkit.sources.spec import TableSpec
 
@@ -31,14 +31,15 @@ UNFINISHED_UPDATE = "_unfinished_update"
 class Table:
     """A table in a folder, opened for writing.
 
-    Opening creates it empty if it is missing, and finishes an update that was interrupted.
+    Opening creates it empty if it is missing, and finishes an update that was interrupted. Data
+    that this library did not write cannot be opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.folder = folder
         self.spec = spec
-        self.path = table_path(folder, spec)
+        self.path = claim_output(spark, table_path(folder, spec))
         self._location = Location(spark, self.path)
         self._location.make_folder()
         self._unfinished = self._location / UNFINISHED_UPDATE
@@ -63,7 +64,7 @@ class Table:
         if (self._location / COMPLETE).exists():
             return
         if same_folder(self.spark, folder, self.folder):
-            raise ValueError(f"{self.path} holds raw input; choose another output folder")
+            raise ValueError(f"{self.path} cannot start as a copy of itself")
         self.replace(read_table(self.spark, folder, self.spec))
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -193,7 +194,7 @@ def deliver(
     """
 
     def write(name: str) -> DataFrame:
-        path = f"{folder}/reports/{name}.parquet"
+        path = claim_output(spark, f"{folder}/reports/{name}.parquet")
         reports[name].write.mode("overwrite").parquet(path)
         stored = spark.read.schema(reports[name].schema).parquet(path)
         return stored.orderBy("_metadata.file_name", "_metadata.row_index")

@@ -56,8 +56,8 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
             stored_before = _settle(sent_before).where("NOT in_conflict")
             withdrawn = stored_before.join(conflicts, CLAIM_KEY, "left_semi")
             recalled = with_keys_in(sent_before, withdrawn, CLAIM_KEY)
-            judged = reject_keys(stack([batch.rows, recalled]), conflicts, CONFLICTING_ID)
-            batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(judged))
+            screened = reject_keys(stack([batch.rows, recalled]), conflicts, CONFLICTING_ID)
+            batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(screened))
             claims.upsert(settled.where("NOT in_conflict"), deletions=withdrawn)
 
     take_in(CLAIMS.screen(read_arrivals(spark, data_dir, CLAIMS.raw)), claims, merge)

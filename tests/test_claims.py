@@ -104,7 +104,7 @@ def test_cleaning_can_be_rerun_and_reporting_works_from_its_tables(spark, odd_da
     digest = jobs.claims_reporting_run(spark, "no raw tables needed", out, clean_dir=out)
     assert_matches_sql(digest, odd_data, expected_sql.CLAIMS_REPORTING_RUN)
     assert_matches_sql(spark.table(jobs.ENRICHED_VIEW), odd_data, expected_sql.CLAIMS_DEMOGRAPHICS)
-    reports = sorted(tmp_path.glob("reports/*"))
+    reports = sorted(tmp_path.glob("reports/*.parquet"))
     assert len(reports) == 8
     for report in reports:
         sql = getattr(expected_sql, report.stem.upper())

@@ -1,4 +1,4 @@
-"""Models and sketches, judged on held-out data or against exact answers."""
+"""Models and sketches, scored on held-out data or against exact answers."""
 
 from bisect import bisect_left, bisect_right
 from datetime import date

@@ -125,6 +125,13 @@ def test_append_goes_by_name_rounds_and_fills_only_omitted_columns(spark, stock)
     ]
 
 
+def test_somebody_elses_data_is_never_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "stock.parquet"))
+    with pytest.raises(ValueError, match="did not write"):
+        Table(spark, str(tmp_path), STOCK)
+    assert spark.read.parquet(str(tmp_path / "stock.parquet")).count() == 3
+
+
 def test_literal_rows_get_defaults(spark):
     seed = [("a", Decimal(2))]
     rows = table_from_rows(spark, STOCK, seed, ["item", "value"], datetime(2025, 1, 1))
