@@ -39,6 +39,16 @@ def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return unpinned(lookup(rows, other.select(*keys).distinct(), keys, "left_semi"), keys)
 
 
+def within_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Leave out the rows whose key lies outside the range of ``other``'s, and so cannot match.
+
+    This never changes the result of joining the two. Where keys rise over time and ``other`` is
+    recent, the scan drops nearly all history instead of passing it to a shuffle.
+    """
+    lowest, highest = (other.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null column that says whether the row's key occurs in ``other``."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))

@@ -71,32 +71,33 @@ def daily_run_rows(
     shop: Shop, run_date: date, read_back: timedelta = READ_BACK, store_back: timedelta = STORE_BACK
 ) -> DataFrame:
     """What one daily run stores. Its averages see no day before those that it reads."""
-    recent = full_mart(shop.ordered_from(run_date - read_back))
+    recent = full_mart(shop.ordered(since=run_date - read_back))
     return recent.where(F.col("metric_date") >= run_date - store_back)
 
 
 def yesterday_rows(shop: Shop, run_date: date) -> DataFrame:
     """What the light nightly run stores: the day before the run date alone."""
-    rows = daily_run_rows(shop.ordered_before(run_date), run_date)
+    rows = full_mart(shop.ordered(since=run_date - READ_BACK, before=run_date))
     return rows.where(F.col("metric_date") == run_date - ONE_DAY)
 
 
 def totals_by_arrival(shop: Shop, first_run: date, last_run: date) -> DataFrame:
     """All that a range of daily runs can see: daily totals, split by the first run to see them."""
-    visible = shop.ordered_from(first_run - READ_BACK).loaded_before(last_run + ONE_DAY)
+    visible = shop.ordered(since=first_run - READ_BACK).loaded_before(last_run + ONE_DAY)
     seen_from = F.greatest(F.to_date("loaded_at"), F.lit(first_run)).alias("seen_from")
     lines = sale_lines(visible.orders, visible.items)
     return lines.groupBy("product_id", "metric_date", seen_from).agg(*sales_measures())
 
 
-def replay_runs(arrivals: DataFrame, products: DataFrame, run_dates: Sequence[date]) -> DataFrame:
-    """What a few daily runs would store in date order, from ``totals_by_arrival``.
+def replay_runs(arrivals: DataFrame, products: DataFrame, first: date, last: date) -> DataFrame:
+    """What the daily runs of a short range would store in date order, from ``totals_by_arrival``.
 
     Each run sees the lines that had arrived by its date. The runs are computed side by side, and a
     row that several of them store is taken from the latest.
     """
     run_date, day = F.col("last_run_date"), F.col("metric_date")
-    seen = arrivals.withColumn("last_run_date", F.explode(F.lit(list(run_dates)))).where(
+    run_dates = F.sequence(F.lit(first), F.lit(last))
+    seen = arrivals.withColumn("last_run_date", F.explode(run_dates)).where(
         (F.col("seen_from") <= run_date) & (day >= F.date_sub(run_date, READ_BACK.days))
     )
     daily = seen.groupBy("product_id", "last_run_date", "metric_date").agg(
@@ -105,15 +106,15 @@ def replay_runs(arrivals: DataFrame, products: DataFrame, run_dates: Sequence[da
         F.sum("returned_units").alias("returned_units"),
     )
     # What a run sees, every later run with that day in its lookback sees too.
-    storing = F.filter(F.lit(list(run_dates)), lambda run: day >= F.date_sub(run, STORE_BACK.days))
+    last_to_store = F.least(F.date_add(day, STORE_BACK.days), F.lit(last))
     rows = with_metrics(daily, products, within=["last_run_date"])
-    return AUDITED_MART.conform(rows.where(run_date == F.array_max(storing)))
+    return AUDITED_MART.conform(rows.where(run_date == last_to_store))
 
 
 def performance_by_units(shop: Shop, run_date: date) -> DataFrame:
     """Last week's metrics over orders of every status, with the stock measured in units."""
-    orders = shop.ordered_from(run_date - STORE_BACK).orders
-    lines = unpinned(countable_lines(shop.items).join(orders, "order_id"), ["order_id"])
+    recent = shop.ordered(since=run_date - STORE_BACK)
+    lines = unpinned(countable_lines(recent.items).join(recent.orders, "order_id"), ["order_id"])
     daily = lines.groupBy("product_id", start_of_day("order_date").alias("metric_date")).agg(
         *sales_measures(), F.count_distinct("order_id").alias("order_count")
     )

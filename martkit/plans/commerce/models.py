@@ -31,9 +31,9 @@ def forecast_revenue(shop: Shop, learn_through: date, days: int) -> DataFrame:
     lines, so one costly sale sways neither. A category with few lines is drawn to a flat week.
     """
     first_day, last_day = learn_through + timedelta(days=1), learn_through + timedelta(days=days)
-    orders = shop.ordered_before(last_day + timedelta(days=1)).orders
+    known = shop.ordered(before=last_day + timedelta(days=1))
     daily = materialize(
-        with_category(sale_lines(orders, shop.items), shop.products)
+        with_category(sale_lines(known.orders, known.items), shop.products)
         .groupBy("category", "metric_date")
         .agg(money_total(line_value()).alias("revenue"), F.count("*").alias("lines"))
     )
@@ -89,13 +89,13 @@ def return_risk(shop: Shop, score_from: date) -> DataFrame:
     catalogue = shop.products.select(
         "product_id", F.lower("category").alias("category"), F.col("price").alias("list_price")
     )
-    past = _settled_lines(shop.ordered_before(score_from))
+    past = _settled_lines(shop.ordered(before=score_from))
     alike = past.groupBy("product_id", "price", "payment_method", "returned").count()
     cases = materialize(_with_offer(alike, catalogue))
     model = fit_logistic(cases, "returned", "count", ["category", "payment_method"], ["discount"])
     effects = group_effects(model.with_log_odds(cases), "product_id", "returned", "count")
     rated_catalogue = catalogue.join(effects, "product_id", "left")
-    later = _with_offer(_settled_lines(shop.ordered_from(score_from)), rated_catalogue)
+    later = _with_offer(_settled_lines(shop.ordered(since=score_from)), rated_catalogue)
     risk = probability(F.col("log_odds") + F.zeroifnull("effect"))
     return model.with_log_odds(later).select(
         "order_item_id", "returned", risk.alias("return_probability")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import midnight
 from martkit.functions.numbers import money_total, sum_where
 from martkit.functions.text import is_any_of
+from martkit.operators.joins import within_key_range
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from martkit.sources.readers import read_table
 
@@ -28,13 +29,14 @@ class Shop:
         """Read the tables from a folder of raw data or from a built warehouse."""
         return cls(*(read_table(spark, folder, spec) for spec in (ORDERS, ORDER_ITEMS, PRODUCTS)))
 
-    def ordered_from(self, day: date) -> Shop:
-        """Only the orders placed on that day or any later one."""
-        return replace(self, orders=self.orders.where(F.col("order_date") >= midnight(day)))
-
-    def ordered_before(self, day: date) -> Shop:
-        """Only the orders placed before that day."""
-        return replace(self, orders=self.orders.where(F.col("order_date") < midnight(day)))
+    def ordered(self, since: date | None = None, before: date | None = None) -> Shop:
+        """Only the orders placed in a span of days, and no lines beyond the range of their ids."""
+        orders = self.orders
+        if since is not None:
+            orders = orders.where(F.col("order_date") >= midnight(since))
+        if before is not None:
+            orders = orders.where(F.col("order_date") < midnight(before))
+        return replace(self, orders=orders, items=within_key_range(self.items, orders, "order_id"))
 
     def loaded_before(self, day: date) -> Shop:
         """Only the lines that had reached the warehouse before that day."""

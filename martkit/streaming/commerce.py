@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import with_keys_in
+from martkit.operators.joins import with_keys_in, within_key_range
 from martkit.operators.merging import LAST_BATCH, add_totals
 from martkit.operators.summaries import labelled, stack
 from martkit.operators.validation import accepted, rejected, with_reason
@@ -79,10 +79,11 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) -> D
         return Table(spark, output_dir, replace(WAITING_LINES, name=name))
 
     def merge(batch: Batch) -> None:
-        known_orders = batch.rows_so_far.where(F.col("side") == "order").select(*orders.columns)
         open_lines = batch.rows.where(F.col("side") == "line").select(*LINE_COLUMNS)
         if batch.number > 1:
             open_lines = open_lines.unionByName(waiting_after(batch.number - 1).read())
+        arrived = batch.rows_so_far.where(F.col("side") == "order").select(*orders.columns)
+        known_orders = within_key_range(arrived, open_lines, "order_id")
         batch.add_to(totals, daily_totals(known_orders, open_lines))
         waiting_after(batch.number).replace(open_lines.join(known_orders, "order_id", "left_anti"))
 
@@ -108,7 +109,8 @@ def stream_mart_refresh(
         streamed = mart.read().dropna(subset=[LAST_BATCH]).select(*DAILY_SALES.columns)
         sold = batch.rows.select("product_id").distinct()
         stored = streamed.join(sold, "product_id", "left_semi")
-        totals = add_totals(stored, batch.stamp(daily_totals(orders, batch.rows)), DAILY_SALES.key)
+        additions = daily_totals(within_key_range(orders, batch.rows, "order_id"), batch.rows)
+        totals = add_totals(stored, batch.stamp(additions), DAILY_SALES.key)
         is_affected = F.max(LAST_BATCH).over(selling_week()) == batch.number
         rows = with_metrics(totals, products).withColumn("is_affected", is_affected)
         mart.upsert(STREAMED_MART.conform(rows.where("is_affected")))

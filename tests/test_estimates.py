@@ -114,7 +114,7 @@ def test_later_orders_change_no_forecast(spark, tiny_data):
     shop = Shop.read(spark, tiny_data)
     forecasts = (
         models.forecast_revenue(one, JULY, 28).drop("actual_revenue").collect()
-        for one in (shop, shop.ordered_before(JULY.replace(day=2)))
+        for one in (shop, shop.ordered(before=JULY.replace(day=2)))
     )
     assert_same_rows(*forecasts)
 

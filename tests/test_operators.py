@@ -85,6 +85,13 @@ def test_flag_matches_never_multiplies_rows(spark):
     assert listed(flagged) == [(None, False), (1, True), (2, False)]
 
 
+def test_a_key_range_keeps_every_row_that_could_match(spark):
+    rows = spark.range(10).toDF("key")
+    other = spark.createDataFrame([(7,), (None,), (4,)], "key bigint")
+    assert listed(joins.within_key_range(rows, other, "key")) == [(4,), (5,), (6,), (7,)]
+    assert joins.within_key_range(rows, other.where("key > 7"), "key").isEmpty()
+
+
 def test_versions_of_a_hot_key_are_right_across_many_stretches(spark):
     rng = Random(3)
     states = ["same" if 100 < at < 400 else rng.choice(("a", None)) for at in range(600)]
