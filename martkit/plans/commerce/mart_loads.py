@@ -55,9 +55,9 @@ class MartLoader:
             return
         arrivals = materialize(mart.totals_by_arrival(shop, first_run, last_run))
         for start in range(0, len(pending), runs_per_step):
-            run_dates = pending[start : start + runs_per_step]
-            self.table.upsert(mart.replay_runs(arrivals, shop.products, run_dates[0], run_dates[-1]))
-            for run_date in run_dates:
+            step = pending[start : start + runs_per_step]
+            self.table.upsert(mart.replay_runs(arrivals, shop.products, step[0], step[-1]))
+            for run_date in step:
                 self.finished_runs.record(run_date)
 
     def _upsert(self, rows: DataFrame, run_date: date) -> None:

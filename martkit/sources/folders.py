@@ -41,10 +41,6 @@ class Location:
         """The number of files and folders directly inside; 0 if the folder is missing."""
         return len(self._files.listStatus(self._hadoop_path)) if self.exists() else 0
 
-    def holds(self, pattern: str) -> bool:
-        """Whether a file or folder directly inside matches a glob pattern."""
-        return len(self._files.globStatus((self / pattern)._hadoop_path) or ()) > 0
-
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""
         if not self.exists():

@@ -89,7 +89,7 @@ def by_year(column: str) -> Partitioning:
 
 def by_hash(*columns: str, buckets: int = 8) -> Partitioning:
     """A fixed number of folders, for tables without a date. A folder can hold many files."""
-    return Partitioning("key_bucket", f"pmod(hash({', '.join(columns)}), {buckets})")
+    return Partitioning(f"bucket_of_{buckets}", f"pmod(hash({', '.join(columns)}), {buckets})")
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ from martkit.sources.spec import TableSpec
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 # Notes kept in a table's folder. Spark's readers pass over names that start with an underscore.
-COMPLETE = "_complete"
+LAYOUT = "_layout"
 UNFINISHED_UPDATE = "_unfinished_update"
 
 
@@ -42,6 +42,7 @@ class Table:
         self.path = claim_output(spark, table_path(folder, spec))
         self._location = Location(spark, self.path)
         self._location.make_folder()
+        self._layout_note = self._location / LAYOUT
         self._unfinished = self._location / UNFINISHED_UPDATE
         if note := self._unfinished.read_text():
             self._publish(**json.loads(note))
@@ -53,7 +54,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self._write(self._laid_out(rows), self.path)
-        (self._location / COMPLETE).write_text("")
+        self._layout_note.write_text(json.dumps(self._layout))
 
     def clear(self) -> None:
         """Replace the table with an empty one."""
@@ -61,7 +62,7 @@ class Table:
 
     def seed_from(self, folder: str) -> None:
         """Start as a copy of the table in another folder, unless this one was written before."""
-        if (self._location / COMPLETE).exists():
+        if self._layout_note.exists():
             return
         if same_folder(self.spark, folder, self.folder):
             raise ValueError(f"{self.path} cannot start as a copy of itself")
@@ -69,10 +70,12 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the partitions that they fall in."""
+        self._check_layout()
         self._write(self._laid_out(rows), self.path, scope="dynamic")
 
     def append(self, rows: DataFrame, load_time: datetime | None = None) -> None:
         """Add rows by column name; omitted columns get their defaults."""
+        self._check_layout()
         self._write(self._laid_out(rows, load_time), self.path, mode="append")
 
     def upsert(self, updates: DataFrame, deletions: DataFrame | None = None) -> None:
@@ -100,8 +103,7 @@ class Table:
         """
         if not (self.spec.key and self.spec.partitioning):
             raise ValueError(f"{self.spec.name} needs a key and a partitioning to be updated")
-        if self._location.holds("*.parquet"):
-            raise ValueError(f"{self.path} was stored without partitions and cannot be updated")
+        self._check_layout()
         with materialized(changes) as fixed_changes:
             partitions = self._partitions_of(fixed_changes)
             if not partitions:
@@ -116,6 +118,22 @@ class Table:
                 self._unfinished.write_text(json.dumps({"staged": staged, "values": partitions}))
                 self._publish(staged, partitions)
 
+    @property
+    def _layout(self) -> dict[str, object]:
+        folders = self.spec.partitioning and self._partition_column
+        return {"folders": folders, "columns": self.spec.columns}
+
+    def _check_layout(self) -> None:
+        """Refuse a partial write that would mix folder layouts or lose stored columns."""
+        stored = json.loads(self._layout_note.read_text() or "{}")
+        if stored == self._layout:
+            return
+        if stored and stored["folders"] != self._layout["folders"]:
+            raise ValueError(f"{self.path} is partitioned differently and cannot be updated")
+        if lost := set(stored.get("columns", ())) - set(self.spec.columns):
+            raise ValueError(f"updating {self.path} would lose its columns {sorted(lost)}")
+        self._layout_note.write_text(json.dumps(self._layout))
+
     @property
     def _partition_column(self) -> str:
         return self.spec.partitioning.column

@@ -25,6 +25,11 @@ BATCH = "batch"
 LAST_BATCH_FIELD = Field(LAST_BATCH, "int", "The latest batch that the totals include")
 
 
+def stream_quarantine(source: TableSpec) -> TableSpec:
+    """The table for a source's rows that a stream rejects, apart from that of the batch load."""
+    return replace(source.quarantine, name=f"{source.name}_stream_quarantine")
+
+
 @dataclass(frozen=True)
 class Batch:
     """The rows that one call took in. Batches are numbered from 1 and merged in that order."""
@@ -52,8 +57,9 @@ class Batch:
         totals.merge(self.stamp(additions), partial(add_totals, key=totals.spec.key))
 
     def quarantine(self, folder: str, source: TableSpec, rejects: DataFrame) -> None:
-        """Store rejected rows in this batch's own partition of the source's quarantine table."""
-        spec = replace(source.quarantine, partitioning=Partitioning(BATCH, str(self.number)))
+        """Store rejected rows in this batch's own partition of the ``stream_quarantine``."""
+        own_partition = Partitioning(BATCH, str(self.number))
+        spec = replace(stream_quarantine(source), partitioning=own_partition)
         Table(rejects.sparkSession, folder, spec).replace_partitions(rejects)
 
 

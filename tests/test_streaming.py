@@ -12,6 +12,7 @@ from martkit.plans.claims import expected_sql as claims_sql
 from martkit.plans.claims.jobs import claims_clean_load
 from martkit.plans.claims.schema import CLAIMS_RAW, PAYMENTS_RAW
 from martkit.plans.commerce import expected_sql as commerce_sql
+from martkit.plans.commerce import jobs as commerce_jobs
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from martkit.plans.market import expected_sql as market_sql
 from martkit.plans.market.schema import PRICE_BARS
@@ -24,6 +25,7 @@ from martkit.sources.readers import read_table, table_path
 from martkit.sources.spec import TableSpec
 from martkit.sources.tables import Table
 from martkit.streaming import claims, commerce, market, racing, webshop
+from martkit.streaming.intake import stream_quarantine
 from tests.support import add_file, assert_matches_sql, listed
 
 
@@ -114,7 +116,7 @@ def test_stream_equals_its_batch_result_through_stops(spark, odd_data, tmp_path,
     for _ in range(2):
         assert_matches_sql(run(), odd_data, case.sql)
     if case.quarantine_sql:
-        quarantine = read_table(spark, out, case.streamed[0].quarantine)
+        quarantine = read_table(spark, out, stream_quarantine(case.streamed[0]))
         assert_matches_sql(quarantine, odd_data, case.quarantine_sql)
 
 
@@ -135,10 +137,20 @@ def test_a_cleared_table_is_rebuilt_from_the_journal(spark, odd_data, tmp_path):
 
 def test_the_claims_stream_refuses_a_table_of_the_batch_load(spark, odd_data, tmp_path):
     claims_clean_load(spark, odd_data, str(tmp_path))
-    with pytest.raises(ValueError, match="without partitions"):
+    with pytest.raises(ValueError, match="partitioned differently"):
         claims.stream_claims_intake(spark, odd_data, str(tmp_path))
 
 
+def test_a_stream_takes_over_a_backfilled_mart_but_shares_it_with_no_daily_load(
+    spark, odd_data, tmp_path
+):
+    commerce_jobs.product_performance_backfill(spark, odd_data, str(tmp_path))
+    mart = commerce.stream_mart_refresh(spark, odd_data, str(tmp_path))
+    with pytest.raises(ValueError, match="would lose its columns"):
+        commerce_jobs.product_performance_daily_load(spark, odd_data, str(tmp_path))
+    assert_matches_sql(mart, odd_data, commerce_sql.PRODUCT_PERFORMANCE_BACKFILL)
+
+
 def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     # The claim is made up for the test.
     first, contradiction = ("C", "P", "2024-01-05"), ("C", "P", "2024-02-05")
@@ -146,7 +158,7 @@ def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     steps = ((first, 1, 0), (first, 1, 0), (contradiction, 0, 3), (first, 0, 4))
     for row, stored, set_aside in steps:
         clean = claims.stream_claims_intake(spark, add_file(landing, CLAIMS_RAW, [row]), out)
-        quarantine = read_table(spark, out, CLAIMS_RAW.quarantine)
+        quarantine = read_table(spark, out, stream_quarantine(CLAIMS_RAW))
         assert (clean.count(), quarantine.count()) == (stored, set_aside)
 
 
