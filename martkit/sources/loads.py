@@ -115,7 +115,8 @@ class Cleaning:
         copies = raw_rows.select(F.lit(1).alias("copies"))
         if self.clean.key:
             settled = materialize(settle_copies(rows, self.clean.key))
-            conflicts = settled.where("in_conflict").select(*self.clean.key)
+            # Stored apart so that Spark sees how few they are, and need not shuffle the raw rows.
+            conflicts = materialize(settled.where("in_conflict").select(*self.clean.key))
             screened = reject_keys(screened, conflicts, CONFLICTING_ID)
             rows = copies = settled.where("NOT in_conflict")
         if strict:
