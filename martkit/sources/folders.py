@@ -29,6 +29,11 @@ class Location:
         """The absolute path with its scheme, for comparing locations."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._files.exists(self._hadoop_path)
@@ -41,6 +46,16 @@ class Location:
         """The number of files and folders directly inside; 0 if the folder is missing."""
         return len(self._files.listStatus(self._hadoop_path)) if self.exists() else 0
 
+    def children(self) -> list[Location]:
+        """The files and folders directly inside, by name; none if the folder is missing."""
+        found = self._files.listStatus(self._hadoop_path) if self.exists() else ()
+        return [self / name for name in sorted(entry.getPath().getName() for entry in found)]
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file or folder to a path that is still free."""
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         """The content of a small file; empty if the file is missing."""
         if not self.exists():
