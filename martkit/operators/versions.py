@@ -1,9 +1,4 @@
-"""Turning a feed of changes into versions, when one key may hold any share of the feed.
-
-A window per key would sort all changes of a hot key in one task. Here the feed is cut by range into
-stretches of similar size, each stretch is scanned on its own, and a summary of one row per key and
-stretch carries what is needed across the cuts.
-"""
+"""Turning a feed of changes into versions, in ``stretches``, as one key may hold most of it."""
 
 from __future__ import annotations
 
@@ -13,10 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.reuse import materialize
+from martkit.operators.stretches import STRETCH, in_stretches
 from martkit.operators.windows import in_order
 
-STRETCH = "stretch"
-
 
 def effective_changes(
     feed: DataFrame, key: str, order: Sequence[str], attributes: Sequence[str]
@@ -26,9 +20,7 @@ def effective_changes(
     ``order`` must be unique within a key; nulls come first in it, and equal each other in the
     attributes. The result has a further column ``stretch``, for ``number_versions``.
     """
-    # Range bounds are sampled anew by each job, so the stretches are stored to keep them fixed.
-    ranged = feed.repartitionByRange(key, *order).withColumn(STRETCH, F.spark_partition_id())
-    stretches = materialize(ranged)
+    stretches = in_stretches(feed, key, *order)
     state = F.struct(*attributes)
     closing = stretches.groupBy(key, STRETCH).agg(
         F.max_by(state, F.struct(*order)).alias("closing")

@@ -1,7 +1,7 @@
 """Moving averages, growth and runs over series with one row per key and step.
 
 Aggregate or deduplicate to that grain first. A key's window is then bounded by the calendar,
-however many raw rows the key has. For feeds without such a bound see ``versions``.
+however many raw rows the key has. For keys without such a bound see ``stretches``.
 """
 
 from __future__ import annotations

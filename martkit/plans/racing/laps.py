@@ -1,7 +1,6 @@
 """Lap times, consistency, pace and positions on track.
 
-All take distinct laps. Their windows span one driver's laps in one session, or the field on one lap
-of one session, and so do not grow with the size of a series or of the archive.
+All take distinct laps. Neither one driver's laps nor one lap's field has to fit in a task.
 """
 
 from __future__ import annotations
@@ -10,9 +9,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import duration_seconds
+from martkit.functions.numbers import LARGEST_BIGINT
+from martkit.operators.joins import lookup
+from martkit.operators.stretches import with_places
 from martkit.operators.windows import in_order, so_far
 from martkit.plans.racing.schema import ENTRANT, SESSION
 
+FIELD = (*SESSION, "lap_number")
+
+# A driver's laps are added up in stints of so many lap numbers.
+STINT_LAPS = 1024
+
 
 def is_timed() -> Column:
     """Whether a lap has a time above 0."""
@@ -39,9 +46,13 @@ def consistency(laps: DataFrame) -> DataFrame:
 def pace_against_field(laps: DataFrame) -> DataFrame:
     """Each driver's mean time relative to the field's median on the same lap, and laps won."""
     time = F.col("lap_time_us")
-    field = Window.partitionBy(*SESSION, "lap_number")
-    compared = laps.where(is_timed()).withColumns(
-        {"pace": time / F.median(time).over(field), "is_fastest": time == F.min(time).over(field)}
+    timed = laps.where(is_timed())
+    placed = with_places(timed, FIELD, "lap_time_us", "driver")
+    sized = lookup(placed, placed.groupBy(*FIELD).count(), FIELD, "inner")
+    middle = sized.where(F.abs(2 * F.col("seat") - F.col("count") - 1) <= 1)
+    fields = middle.groupBy(*FIELD).agg(F.avg(time).alias("median"), F.min("lowest").alias("best"))
+    compared = lookup(placed.select(*timed.columns), fields, FIELD).withColumns(
+        {"pace": time / F.col("median"), "is_fastest": time == F.col("best")}
     )
     return compared.groupBy(*ENTRANT).agg(
         F.count("*").alias("timed_laps"),
@@ -53,20 +64,34 @@ def pace_against_field(laps: DataFrame) -> DataFrame:
 def track_positions(laps: DataFrame) -> DataFrame:
     """Elapsed time, position and gap to the leader after each lap.
 
-    All three are null from a driver's first missing or untimed lap on. Lap numbers are distinct, so
-    nothing is missing exactly while the count of timed laps keeps up with the lap number.
+    All three are null from a driver's first missing or untimed lap on.
     """
-    driven = so_far(in_order(ENTRANT, "lap_number"))
-    unbroken = F.count_if(is_timed()).over(driven) == F.col("lap_number")
-    clocked = laps.where(F.col("lap_number") >= 1).withColumn(
-        "elapsed", F.when(unbroken, F.sum("lap_time_us").over(driven))
-    )
     elapsed = F.col("elapsed")
-    field = in_order([*SESSION, "lap_number"], elapsed.asc_nulls_last())
-    return clocked.select(
+    clocked = _with_elapsed(laps.where(F.col("lap_number") >= 1))
+    behind_all = clocked.withColumn("clock", F.coalesce(elapsed, F.lit(LARGEST_BIGINT)))
+    return with_places(behind_all, FIELD, "clock", "driver").select(
         *ENTRANT,
         "lap_number",
         duration_seconds(elapsed).alias("elapsed_seconds"),
-        F.when(elapsed.isNotNull(), F.rank().over(field)).alias("track_position"),
-        duration_seconds(elapsed - F.min(elapsed).over(so_far(field))).alias("gap_seconds"),
+        F.when(elapsed.isNotNull(), F.col("place")).cast("int").alias("track_position"),
+        duration_seconds(elapsed - F.col("lowest")).alias("gap_seconds"),
+    )
+
+
+def _with_elapsed(laps: DataFrame) -> DataFrame:
+    """Lap numbers are distinct, so none is missing while the count of timed laps keeps up."""
+    stint = [*ENTRANT, "stint"]
+    laps = laps.withColumn("stint", F.floor(F.col("lap_number") / STINT_LAPS))
+    sums = {"timed": F.count_if(is_timed()), "time": F.sum("lap_time_us")}
+    earlier = in_order(ENTRANT, "stint").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        laps.groupBy(*stint)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .select(*stint, *(F.sum(name).over(earlier).alias(f"earlier_{name}") for name in sums))
+        .dropna(subset=["earlier_timed"])
     )
+    driven = so_far(in_order(stint, "lap_number"))
+    within = laps.withColumns({name: total.over(driven) for name, total in sums.items()})
+    timed, time = (F.zeroifnull(f"earlier_{name}") + F.col(name) for name in sums)
+    elapsed = F.when(timed == F.col("lap_number"), time).alias("elapsed")
+    return within.join(carried, stint, "left").select(*ENTRANT, "lap_number", elapsed)

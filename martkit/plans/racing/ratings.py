@@ -5,64 +5,37 @@ is expected to win against strength ``b`` with probability ``a / (a + b)``. Each
 one duel and loses one against an imaginary rival of strength 1, which makes the solution finite and
 unique. The strengths are those at which everybody's expected wins equal the actual wins.
 
-Duels never become rows. They are counted from ranks; a series of checked size is then solved in one
-task, and a larger one by Spark jobs whose work is linear in its results.
+Duels are counted from ranks rather than listed, and series of any size are fitted alike.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import lookup
-from martkit.operators.reuse import materialize
-from martkit.operators.windows import in_order
-from martkit.plans.racing import series_fit
-from martkit.plans.racing.large_series_fit import fit_large_series
-from martkit.plans.racing.schema import EVENT, PERSON
+from martkit.operators.reuse import materialized
+from martkit.operators.stretches import with_places
+from martkit.plans.racing.schema import EVENT
+from martkit.plans.racing.strength_fit import BLOCK_DRIVERS, fit_strengths
 
-# The solver travels with its tasks, so executors need NumPy and PyArrow but not this package.
-cloudpickle.register_pickle_by_value(series_fit)
 
-# A series' size is the sum of its races' squared fields. Up to this it needs some 300 MB in a task.
-TASK_SIZE = 10_000_000
-
-
-def strengths(results: DataFrame, task_size: int = TASK_SIZE) -> DataFrame:
+def strengths(results: DataFrame, block_drivers: int = BLOCK_DRIVERS) -> DataFrame:
     """Duels, duels won and strength per series and driver, from the distinct results of races."""
-    entries = materialize(_with_duels(results.dropna(subset=["finish_position"])))
-    records = entries.groupBy(*PERSON).agg(
-        F.sum("duels").alias("duels"), F.sum("duels_won").alias("duels_won")
-    )
-    sizes = entries.groupBy("series_id").agg(F.sum("field").alias("size"))
-    large = sizes.where(F.col("size") > task_size)
-    if large.isEmpty():
-        fitted = _fit_in_tasks(entries)
-    else:
-        fitted = _fit_in_tasks(lookup(entries, large, ["series_id"], "left_anti")).unionByName(
-            fit_large_series(materialize(lookup(entries, large, ["series_id"], "left_semi")))
-        )
-    return records.join(fitted, list(PERSON))
+    with materialized(_with_duels(results.dropna(subset=["finish_position"]))) as entries:
+        return fit_strengths(entries, block_drivers)
 
 
 def _with_duels(results: DataFrame) -> DataFrame:
-    """The results that involve a duel, with the size of the field and the duels fought and won."""
-    places = results.groupBy(*EVENT, "finish_position").agg(F.count("*").alias("tied"))
-    from_last = in_order(EVENT, F.desc("finish_position"))
-    field = from_last.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    behind = from_last.rowsBetween(Window.unboundedPreceding, -1)
-    counted = places.select(
-        *EVENT,
-        "finish_position",
-        "tied",
-        F.sum("tied").over(field).alias("field"),
-        F.zeroifnull(F.sum("tied").over(behind)).alias("duels_won"),
-    ).withColumn("duels", F.col("field") - F.col("tied"))
-    entries = results.select(*EVENT, "driver", "finish_position")
-    return lookup(entries, counted.where("duels > 0"), [*EVENT, "finish_position"], "inner")
-
-
-def _fit_in_tasks(entries: DataFrame) -> DataFrame:
-    by_series = entries.select(*EVENT, "driver", "finish_position").groupBy("series_id")
-    return by_series.applyInArrow(series_fit.fit_series, series_fit.SCHEMA)
+    """The results that involve a duel, with the number ``tied`` and the duels fought and won."""
+    position = [*EVENT, "finish_position"]
+    placed = with_places(results.select(*position, "driver"), EVENT, "finish_position", "driver")
+    ties = placed.groupBy(*position).agg(F.count("*").alias("tied"))
+    fields = placed.groupBy(*EVENT).agg(F.count("*").alias("field"))
+    duels = F.col("field") - F.col("tied")
+    return (
+        lookup(lookup(placed, ties, position), fields, EVENT)
+        .withColumns({"duels": duels, "duels_won": duels - F.col("place") + 1})
+        .where("duels > 0")
+        .select(*position, "driver", "tied", "duels", "duels_won")
+    )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.windows import in_order
+from martkit.operators.stretches import with_places
 from martkit.plans.racing.laps import lap_times
-from martkit.plans.racing.schema import ENTRANT, RACE
+from martkit.plans.racing.schema import ENTRANT, RACE, SEASON
 
 
 def classification(results: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def standings(results: DataFrame) -> DataFrame:
         F.count(exact) == F.count("points"), F.round(F.sum(exact), 3).cast("double")
     ).otherwise(F.round(F.sum("points"), 3))
     in_race, position = F.col("session_type") == RACE, F.col("finish_position")
-    totals = results.groupBy("series_id", "season", "driver").agg(
+    totals = results.groupBy(*SEASON, "driver").agg(
         F.coalesce(points, F.lit(0.0)).alias("points"),
         F.count_if(in_race).alias("races"),
         F.count_if(in_race & (position == 1)).alias("wins"),
         F.count_if(in_race & position.between(1, 3)).alias("podiums"),
     )
-    table = in_order(["series_id", "season"], F.desc("points"))
-    return totals.withColumn("standing", F.rank().over(table))
+    table = with_places(totals.withColumn("debit", -F.col("points")), SEASON, "debit", "driver")
+    return table.select(*totals.columns, F.col("place").cast("int").alias("standing"))

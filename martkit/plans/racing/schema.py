@@ -4,8 +4,9 @@ from martkit.sources.spec import Field, TableSpec
 
 RACE = "R"
 
-# The columns that identify an event, one of its sessions, a driver in that, and a driver as such.
-EVENT = ("series_id", "season", "round_number")
+# The columns that identify a season, an event, a session, a driver in that, and a driver as such.
+SEASON = ("series_id", "season")
+EVENT = (*SEASON, "round_number")
 SESSION = (*EVENT, "session_type")
 ENTRANT = (*SESSION, "driver")
 PERSON = ("series_id", "driver")

@@ -2,13 +2,14 @@
 
 from collections import Counter, defaultdict
 from itertools import permutations
-from math import isfinite
+from math import isfinite, nan
 
 import pytest
 
 from martkit.plans.racing import jobs, ratings
-from martkit.plans.racing.archive import Archive, distinct_results
+from martkit.plans.racing.archive import distinct_results
 from martkit.plans.racing.schema import LAPS, RESULTS
+from martkit.sources.folders import Location, shared_folder
 from martkit.sources.readers import read_table
 from tests.support import add_file, frame, listed
 
@@ -78,7 +79,7 @@ def test_strengths_stay_finite_when_the_order_never_changes(spark):
     assert_expected_wins_equal_actual_wins(ratings.strengths(distinct_results(raw)), raw)
 
 
-def test_a_series_too_large_for_one_task_is_solved_across_tasks(spark):
+def test_blocks_of_any_size_find_the_same_strengths_and_leave_no_files_per_pass(spark):
     orders = {1: ["ABCD", "BACE", "DA", "FG"], 2: ["AB", "BA", "AB"]}
     rows = [
         (series, 2024, number, "R", code, float(min(place, 2)))
@@ -86,13 +87,64 @@ def test_a_series_too_large_for_one_task_is_solved_across_tasks(spark):
         for number, order in enumerate(races)
         for place, code in enumerate(order)
     ]
-    raw = frame(spark, RESULTS, rows)
-    rated = ratings.strengths(distinct_results(raw), task_size=12)
+    raw, shared = frame(spark, RESULTS, rows), Location(spark, shared_folder(spark))
+    before = shared.count_entries()
+    rated = ratings.strengths(distinct_results(raw), block_drivers=3)
     assert_expected_wins_equal_actual_wins(rated, raw)
+    assert shared.count_entries() - before == 3
+
+
+def test_elapsed_time_carries_over_from_stint_to_stint(spark, tmp_path):
+    laps = [(*SESSION, "AAA", lap, 10**6) for lap in range(1, 4000) if lap != 3500]
+    positions = jobs.position_by_lap(spark, add_file(tmp_path, LAPS, laps))
+    wanted = [(lap, float(lap) if lap < 3500 else None) for *_, lap, _ in laps]
+    assert listed(positions, "lap_number", "elapsed_seconds") == wanted
+
+
+@pytest.fixture
+def weekend(tmp_path):
+    seconds = {"AAA": (90, 92, 94), "BBB": (90, 108, None), "CCC": (120, 0)}
+    laps = [
+        (*SESSION, code, lap, time and time * 10**6)
+        for code, times in seconds.items()
+        for lap, time in enumerate(times, 1)
+    ]
+    add_file(tmp_path, LAPS, laps * 2)
+    results = [
+        (*SESSION, "AAA", 1.0, 25.0),
+        (*SESSION, "BBB", 3.0, 18.5),
+        (*SESSION, "DDD", nan, nan),
+    ]
+    return add_file(tmp_path, RESULTS, [*results, *results, (1, 2024, 12, "S", "BBB", 1.0, 6.5)])
+
+
+def test_consistency_and_pace_count_only_timed_laps(spark, weekend):
+    assert [row[4:] for row in listed(jobs.lap_consistency(spark, weekend))] == [
+        ("AAA", 3, 3, 90.0, 92.0, pytest.approx(2.0)),
+        ("BBB", 3, 2, 90.0, 99.0, pytest.approx(162**0.5)),
+        ("CCC", 2, 1, 120.0, 120.0, None),
+    ]
+    assert [row[4:] for row in listed(jobs.lap_pace_vs_field(spark, weekend))] == [
+        ("AAA", 3, pytest.approx(2.92 / 3), 3),
+        ("BBB", 2, pytest.approx(1.04), 1),
+        ("CCC", 1, pytest.approx(120 / 90), 0),
+    ]
 
 
-def test_both_solvers_find_the_same_strengths(spark, small_data):
-    results = Archive(spark, small_data).races().results
-    in_tasks = listed(ratings.strengths(results))
-    across_tasks = listed(ratings.strengths(results, task_size=0))
-    assert across_tasks == [(*row[:-1], pytest.approx(row[-1], rel=1e-7)) for row in in_tasks]
+def test_equal_points_share_a_standing_and_sprints_are_no_wins(spark, weekend):
+    assert [row[2:] for row in listed(jobs.season_standings(spark, weekend))] == [
+        ("AAA", 25.0, 1, 1, 1, 1),
+        ("BBB", 25.0, 1, 0, 1, 1),
+        ("DDD", 0.0, 1, 0, 0, 3),
+    ]
+
+
+def test_neither_a_lap_without_a_result_nor_a_result_without_laps_is_lost(spark, weekend):
+    assert [row[4:] for row in listed(jobs.race_performance_report(spark, weekend))][5:] == [
+        ("BBB", 3, None, 3, 18.5),
+        ("CCC", 1, 120.0, None, None),
+        ("CCC", 2, 0.0, None, None),
+        ("DDD", None, None, None, None),
+    ]
+    series = jobs.lap_time_series(spark, weekend, ["BBB"])
+    assert listed(series, "lap_number", "lap_seconds") == [(1, 90.0), (2, 108.0), (3, None)]
