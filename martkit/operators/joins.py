@@ -2,18 +2,21 @@
 
 Adaptive execution splits the partition of a hot key, but only if both sides of the join come
 straight from a shuffle and the next step does not rely on the join's partitioning. These operators
-see to that. Whether to broadcast is always left to Spark's own size check.
+see to that. Unless a side has a fixed bound, whether to broadcast it is left to Spark's size check.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.windows import carry_forward, in_order
 
+# No key beyond the most frequent so many can hold more than a thousandth of the rows.
+HOT_KEYS = 1000
+
 
 def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer counts on their being partitioned by the keys.
@@ -55,6 +58,28 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
     return lookup(rows, present, keys).select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def lookup_around_hot_keys(
+    rows: DataFrame, findings: DataFrame, counts: DataFrame, keys: Sequence[str], wanted: Column
+) -> DataFrame:
+    """Give the wanted rows their key's ``finding``, without ever gathering a frequent key's rows.
+
+    Adaptive execution can overlook a key whose rows are equal, because they compress so well. Here
+    ``counts`` has the ``copies`` of each key, and the findings of the most frequent are broadcast.
+    Their rows, like those that are not wanted, pass the join on a salt that matches nothing.
+    """
+    keys = list(keys)
+    busiest = counts.orderBy(F.desc("copies"), *keys).limit(HOT_KEYS).select(*keys)
+    of_busiest = findings.join(F.broadcast(busiest), keys).select(*keys, "finding")
+    known = busiest.unionByName(of_busiest, allowMissingColumns=True).groupBy(*keys)
+    hot = known.agg(F.struct(F.max("finding").alias("finding")).alias("hot"))
+    salt = F.when(wanted & F.col("hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
+    salted = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt)
+    # A constant would be folded away, and the salt would no longer be part of the shuffle's key.
+    unsalted = findings.select(*keys, "finding", (F.hash(*keys) * 0).alias("salt"))
+    finding = F.when(wanted, F.coalesce("hot.finding", "finding")).alias("finding")
+    return salted.join(unsalted, [*keys, "salt"], "left").select(*rows.columns, finding)
+
+
 def lookup_as_of(
     facts: DataFrame, events: DataFrame, key: str, fact_day: str, event_day: str
 ) -> DataFrame:

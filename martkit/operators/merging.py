@@ -19,6 +19,11 @@ def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``other``."""
+    return _join_on_key(rows, other.select(*key), key, "left_semi")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``other``."""
     return _join_on_key(rows, other.select(*key), key, "left_anti")

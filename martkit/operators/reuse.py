@@ -56,3 +56,8 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def at_once(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run a few different actions ``side_by_side``."""
+    return side_by_side(spark, lambda action: action(), actions)

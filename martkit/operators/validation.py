@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import flag_matches
+from martkit.operators.joins import flag_matches, lookup_around_hot_keys
 from martkit.operators.profiling import repeated_keys
+from martkit.operators.reuse import materialize
 from martkit.sources.spec import REASON, Check, Rule, TableSpec, not_null
 
 Parents = Mapping[str, DataFrame]
@@ -17,6 +18,7 @@ MISSING_KEY = "missing_key"
 OUT_OF_RANGE = "out_of_range"
 REPEATED_KEY = "repeated_key"
 CONFLICTING_ID = "conflicting_id"
+REFUSED_REVISION = "refused_revision"
 
 
 class LoadRefused(ValueError):
@@ -101,11 +103,14 @@ def violation_counts(
     return counts.unpivot("checked_rows", list(broken), "rule_name", "violations")
 
 
-def reject_keys(screened: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
-    """Give a reason to the rows that have none yet and whose key is among ``keys``."""
-    flagged = flag_matches(screened, keys, keys.columns, "is_listed")
-    verdict = F.coalesce(REASON, F.when(F.col("is_listed"), reason))
-    return flagged.withColumn(REASON, verdict).drop("is_listed")
+def reject_keys(screened: DataFrame, keys: DataFrame, counts: DataFrame, reason: str) -> DataFrame:
+    """Give a reason to the rows that have none yet and whose key is among the distinct ``keys``.
+
+    ``counts`` has the ``copies`` of the keys that repeat, listed or not.
+    """
+    findings = keys.withColumn("finding", F.lit(reason))
+    found = lookup_around_hot_keys(screened, findings, counts, keys.columns, F.isnull(REASON))
+    return found.withColumn(REASON, F.coalesce(REASON, "finding")).drop("finding")
 
 
 def screen_table(rows: DataFrame, spec: TableSpec, parents: Parents | None = None) -> DataFrame:
@@ -117,8 +122,11 @@ def screen_table(rows: DataFrame, spec: TableSpec, parents: Parents | None = Non
     screened = with_reason(rows, spec, parents)
     if not spec.key:
         return screened
-    repeated = repeated_keys(rows, spec.key).select(*spec.key)
-    return screened if repeated.isEmpty() else reject_keys(screened, repeated, REPEATED_KEY)
+    repeated = repeated_keys(rows, spec.key)
+    if repeated.isEmpty():
+        return screened
+    repeated = materialize(repeated)
+    return reject_keys(screened, repeated.select(*spec.key), repeated, REPEATED_KEY)
 
 
 def settle_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -34,9 +34,9 @@ _SCREENED_CLAIMS = f"""
                  {_money("billed_amount")} AS billed_amount, {_text("claim_status")},
                  {_money("approved_amount")} AS approved_amount, r AS raw
           FROM claims_raw r)"""
-_VALID_CLAIMS = f"SELECT * EXCLUDE (raw, fault) FROM ({_SCREENED_CLAIMS}) WHERE fault IS NULL"
+VALID_CLAIMS = f"SELECT * EXCLUDE (raw, fault) FROM ({_SCREENED_CLAIMS}) WHERE fault IS NULL"
 CLAIMS_CLEAN_LOAD = f"""
-    FROM (SELECT DISTINCT * FROM ({_VALID_CLAIMS}))
+    FROM (SELECT DISTINCT * FROM ({VALID_CLAIMS}))
     QUALIFY count(*) OVER (PARTITION BY claim_id) = 1"""
 
 CLAIMS_QUARANTINE = f"""
@@ -74,7 +74,7 @@ CLAIMS_CLEANING_RUN = " UNION ALL ".join(
                      (SELECT count(*) FROM {clean}) AS loaded_rows,
                      (SELECT count(*) FROM {kept}) AS kept)"""
     for name, clean, kept in (
-        ("claims", _CLAIMS, f"({_VALID_CLAIMS}) JOIN {_CLAIMS} USING (claim_id)"),
+        ("claims", _CLAIMS, f"({VALID_CLAIMS}) JOIN {_CLAIMS} USING (claim_id)"),
         ("demographics", _PATIENTS, f"({_VALID_DEMOGRAPHICS}) JOIN {_PATIENTS} USING (patient_id)"),
         ("diagnoses", _DIAGNOSES, _DIAGNOSES),
         ("payments", _PAYMENTS, _PAYMENTS),
@@ -165,10 +165,9 @@ CLAIMS_REPORTING_RUN = f"""
     UNION ALL SELECT 'service_mix', *, NULL, NULL FROM ({SERVICE_MIX})
     UNION ALL SELECT 'patient_payment_total', NULL, NULL, NULL, * FROM ({PATIENT_PAYMENT_TOTAL})"""
 
-_AGE_BAND = """coalesce(
-    ['00-17', '18-34', '35-49', '50-64', '65+'][
-        1 + (age >= 18)::INT + (age >= 35)::INT + (age >= 50)::INT + (age >= 65)::INT],
-    'Unknown')"""
+_AGE_BAND = """CASE WHEN age IS NULL THEN 'Unknown' WHEN age <= 17 THEN '00-17'
+                    WHEN age <= 34 THEN '18-34' WHEN age <= 49 THEN '35-49'
+                    WHEN age <= 64 THEN '50-64' ELSE '65+' END"""
 _REFUSED = "(lower(claim_status) IS NOT DISTINCT FROM 'denied')"
 
 CLAIMS_DEMOGRAPHICS = f"""
@@ -241,3 +240,22 @@ CLAIMS_ORPHAN_REFERENCES = " UNION ALL ".join(
         ("payment_claim", _PAYMENTS, _CLAIMS, "claim_id"),
     )
 )
+
+PATIENT_YEAR_SUMMARY = f"""
+    WITH claimed AS (
+        SELECT patient_id, coalesce(year(service_date), -1) AS yr, count(*) AS claims,
+               sum(is_denied) AS denied, sum(billed_amount) AS billed,
+               sum(approved_amount) AS approved, sum(paid) AS paid
+        FROM ({CLAIMS_DEMOGRAPHICS}) LEFT JOIN
+             (SELECT claim_id, sum(patient_payment) AS paid FROM {_PAYMENTS} GROUP BY 1)
+             USING (claim_id) GROUP BY 1, 2
+    ), diagnosed AS (
+        SELECT patient_id, coalesce(year(diagnosis_date), -1) AS yr,
+               count(DISTINCT lower(diagnosis_code)) AS codes FROM {_DIAGNOSES} GROUP BY 1, 2
+    )
+    SELECT patient_id, nullif(yr, -1)::INT AS care_year, {_AGE_BAND} AS age_band, medicare_plan,
+           coalesce(claims, 0) AS claims, coalesce(denied, 0)::BIGINT AS denied_claims,
+           billed::DECIMAL(28,2) AS billed_total, approved::DECIMAL(28,2) AS approved_total,
+           paid::DECIMAL(28,2) AS patient_paid, coalesce(codes, 0) AS diagnosis_codes
+    FROM claimed FULL JOIN diagnosed USING (patient_id, yr)
+    LEFT JOIN {_PATIENTS} USING (patient_id)"""

@@ -17,11 +17,12 @@ from martkit.operators.reuse import side_by_side
 from martkit.operators.summaries import labelled, stack
 from martkit.plans.claims import cleaning, patients, reconciliation, reports
 from martkit.plans.claims.cleaning import CLAIMS, DEMOGRAPHICS, DIAGNOSES, PAYMENTS
+from martkit.plans.claims.schema import PATIENT_YEARS
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.folders import output_folder
-from martkit.sources.loads import Cleaning, Loaded
+from martkit.sources.loads import Cleaning, Loaded, receive
 from martkit.sources.readers import read_table
-from martkit.sources.tables import deliver
+from martkit.sources.tables import deliver, store
 
 DATABASE = "claims_warehouse"
 ENRICHED_VIEW = "vw_claims_demographics"
@@ -35,7 +36,7 @@ def _load(
     spark: SparkSession, data_dir: str, output_dir: str | None, table: Cleaning, strict: bool
 ) -> Loaded:
     folder = output_folder(spark, output_dir)
-    return table.load(read_table(spark, data_dir, table.raw), folder, strict)
+    return table.load(receive(spark, data_dir, table.raw, folder, strict), folder, strict)
 
 
 def _clean(spark: SparkSession, data_dir: str, clean_dir: str | None, table: Cleaning) -> DataFrame:
@@ -56,8 +57,11 @@ def claims_null_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_duplicate_ids(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
     """Show the most repeated raw claim ids, exactly as they were typed."""
-    repeated = repeated_keys(read_table(spark, data_dir, CLAIMS.raw), ["claim_id"])
-    return repeated.orderBy(F.desc("copies"), "claim_id").limit(count)
+    return _most_repeated_first(read_table(spark, data_dir, CLAIMS.raw)).limit(count)
+
+
+def _most_repeated_first(raw_claims: DataFrame) -> DataFrame:
+    return repeated_keys(raw_claims, ["claim_id"]).orderBy(F.desc("copies"), "claim_id")
 
 
 def claims_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +91,16 @@ def claims_quarantine(
     return _load(spark, data_dir, output_dir, CLAIMS, strict).quarantine
 
 
+def claims_validated_append(
+    spark: SparkSession, data_dir: str, output_dir: str, delivery: int
+) -> DataFrame:
+    """Add one delivery's new claims to the clean table, and count the revisions refused so far.
+
+    A stored claim is never overwritten. Rows that differ from it join the quarantine.
+    """
+    return CLAIMS.append(receive(spark, data_dir, CLAIMS.raw, output_dir), output_dir, delivery)
+
+
 def demographics_clean_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -118,8 +132,13 @@ def claims_cleaning_run(
     replaced, so a rerun loads no row twice.
     """
     folder = output_folder(spark, output_dir)
-    key_checks = (claims_null_ids, claims_duplicate_ids, claims_keys_with_spaces)
-    deliver(spark, folder, {check.__name__: check(spark, data_dir) for check in key_checks})
+    raw = receive(spark, data_dir, CLAIMS.raw, folder)
+    key_reports = {
+        "claims_null_ids": count_null_keys(raw, "claim_id"),
+        "claims_duplicate_ids": _most_repeated_first(raw),
+        "claims_keys_with_spaces": keys_with_spaces(raw, cleaning.ID_COLUMNS),
+    }
+    deliver(spark, folder, key_reports)
 
     def load(table: Cleaning) -> DataFrame:
         loaded = _load(spark, data_dir, folder, table, strict=False)
@@ -138,7 +157,7 @@ def deliver_claim_reports(
     claims, demographics, payments = (
         read_table(spark, clean_dir, table.clean) for table in (CLAIMS, DEMOGRAPHICS, PAYMENTS)
     )
-    publish_view(patients.enriched_claims(claims, demographics), ENRICHED_VIEW)
+    publish_view(patients.enriched_claims(claims, demographics), ENRICHED_VIEW, clean_dir)
     return deliver(spark, output_dir, reports.stakeholder_reports(claims, payments))
 
 
@@ -217,7 +236,7 @@ def claims_demographics(
     spark: SparkSession, data_dir: str, clean_dir: str | None = None
 ) -> DataFrame:
     """Publish each claim with demographics, age band and flags as ``vw_claims_demographics``."""
-    return publish_view(_enriched(spark, data_dir, clean_dir), ENRICHED_VIEW)
+    return publish_view(_enriched(spark, data_dir, clean_dir), ENRICHED_VIEW, clean_dir or data_dir)
 
 
 def denial_rates_by_segment(
@@ -276,3 +295,13 @@ def claims_orphan_references(
     """Find patient and claim ids that the clean tables refer to but do not hold."""
     tables = (_clean(spark, data_dir, clean_dir, table) for table in cleaning.ALL)
     return reconciliation.orphan_references(*tables)
+
+
+def patient_year_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clean_dir: str | None = None
+) -> DataFrame:
+    """Store each patient's claims, costs, own payments and diagnoses per year, and return them."""
+    years = patients.care_years(
+        *(_clean(spark, data_dir, clean_dir, table) for table in cleaning.ALL)
+    )
+    return store(spark, output_folder(spark, output_dir), PATIENT_YEARS, years)

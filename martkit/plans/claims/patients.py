@@ -13,6 +13,7 @@ from martkit.functions.text import is_any_of
 from martkit.operators.joins import lookup, lookup_as_of
 from martkit.operators.learning import fit_logistic, probability
 from martkit.operators.reuse import materialize
+from martkit.operators.summaries import stack
 
 # Billed amounts enter the denial model in steps of a quarter of a doubling.
 STEPS_PER_DOUBLING = 4
@@ -164,3 +165,33 @@ def denial_risk(enriched: DataFrame, score_from: date) -> DataFrame:
     return model.with_log_odds(decided.where(~is_past)).select(
         "claim_id", "denied", probability(F.col("log_odds")).alias("denial_probability")
     )
+
+
+def care_years(
+    claims: DataFrame, demographics: DataFrame, diagnoses: DataFrame, payments: DataFrame
+) -> DataFrame:
+    """Claims, amounts and different diagnoses per patient and year.
+
+    Payments are summed per claim first, and diagnoses are stacked under the claims rather than
+    joined to them, so nothing is counted twice and a patient's rows never multiply.
+    """
+    paid = payments.groupBy("claim_id").agg(money_total("patient_payment").alias("paid"))
+    claimed = claims.join(paid, "claim_id", "left").withColumn("care_year", F.year("service_date"))
+    diagnosed = diagnoses.select(
+        "patient_id", F.year("diagnosis_date").alias("care_year"), F.lower(
+            "diagnosis_code"
+        ).alias("code")
+    )
+    years = (
+        stack([claimed, diagnosed.distinct()])
+        .groupBy("patient_id", "care_year")
+        .agg(
+            F.count("claim_id").alias("claims"),
+            F.sum(is_denied("approved_amount", "claim_status")).alias("denied_claims"),
+            money_total("billed_amount").alias("billed_total"),
+            money_total("approved_amount").alias("approved_total"),
+            money_total("paid").alias("patient_paid"),
+            F.count("code").alias("diagnosis_codes"),
+        )
+    )
+    return years.join(demographics, "patient_id", "left").withColumn("age_band", age_band("age"))

@@ -115,3 +115,21 @@ PAYMENTS = TableSpec(
     required=not_null("missing_id", "claim_id"),
     rules=(max_length("too_long", claim_id=64, payer=25),),
 )
+
+PATIENT_YEARS = TableSpec(
+    name="patient_years",
+    comment="One row per patient and year with a claim or a diagnosis",
+    fields=(
+        Field("patient_id", "string", "Who was cared for"),
+        Field("care_year", "int", "The year of service or diagnosis; null for undated ones"),
+        Field("age_band", "string", "Unknown without demographics"),
+        Field("medicare_plan", "string", "The patient's plan"),
+        Field("claims", "bigint", "Claims of every status"),
+        Field("denied_claims", "bigint", "Those denied, or granted exactly nothing"),
+        Field("billed_total", "decimal(28,2)", "The amounts asked for"),
+        Field("approved_total", "decimal(28,2)", "The amounts granted"),
+        Field("patient_paid", "decimal(28,2)", "What the patient bore for them, whenever paid"),
+        Field("diagnosis_codes", "bigint", "Different codes, regardless of case"),
+    ),
+    key=("patient_id", "care_year"),
+)

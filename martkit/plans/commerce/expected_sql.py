@@ -47,18 +47,20 @@ def mart_of(condition: str = "true", lines: str = SALE_LINES, products: str = "p
     JOIN {products} USING (product_id)"""
 
 
-def _dashboard(mart: str) -> str:
+def dashboard_of(mart: str, products: str = "products") -> str:
+    """The dashboard over a mart."""
     return f"""
     SELECT product_id, product_name, category, metric_date, gross_revenue, avg_7d_revenue,
            (return_rate * 100)::DECIMAL(5,2) AS return_pct, inventory_days,
            CASE WHEN return_rate > 0.1 THEN 'High Returns'
-                WHEN coalesce(inventory_days BETWEEN 7 AND 60, true) THEN 'Normal'
-                ELSE if(inventory_days < 7, 'Low Stock', 'Overstocked') END AS status_flag,
+                WHEN inventory_days > 60 THEN 'Overstocked'
+                WHEN inventory_days < 7 THEN 'Low Stock'
+                ELSE 'Normal' END AS status_flag,
            {_growth("week_before", 18)} AS wow_growth, {_growth("year_before", 18)} AS yoy_growth
     FROM (SELECT *, lag(gross_revenue, 7) OVER series AS week_before,
                  lag(gross_revenue, 365) OVER series AS year_before
           FROM ({mart}) WINDOW series AS (PARTITION BY product_id ORDER BY metric_date))
-    JOIN products USING (product_id)"""
+    JOIN {products} USING (product_id)"""
 
 
 PRODUCT_PERFORMANCE_BACKFILL = mart_of()
@@ -95,7 +97,7 @@ PRODUCT_PERFORMANCE_BY_UNITS = f"""
            {_rounded("current_inventory * days", "sold", 1)}::DECIMAL(12,1) AS inventory_days
     FROM framed"""
 
-PRODUCT_DASHBOARD = _dashboard(PRODUCT_PERFORMANCE_BACKFILL)
+PRODUCT_DASHBOARD = dashboard_of(PRODUCT_PERFORMANCE_BACKFILL)
 
 PRODUCT_PERFORMANCE_7D = f"""
     SELECT * EXCLUDE (status_flag, wow_growth) FROM ({PRODUCT_DASHBOARD})
@@ -119,18 +121,17 @@ WEEKLY_PRODUCT_ALERTS = f"""
     GROUP BY ALL HAVING bool_or(status_flag <> 'Normal')"""
 
 _ALLOWED_STATUS = "lower(status) IN ('completed', 'returned', 'canceled', 'shipped')"
-_VALID_PRODUCT = "price > 0 AND length(product_name) <= 255 AND length(category) <= 100"
-_WAREHOUSE_MART = mart_of(
-    _LOOKBACK,
-    _sale_lines(
-        "(FROM shop_orders WHERE coalesce(length(payment_method), 0) <= 50)",
-        "(FROM order_items WHERE coalesce(length(return_reason), 0) <= 100)",
-    ),
-    f"(FROM products WHERE {_VALID_PRODUCT})",
+VALID_PRODUCT = "price > 0 AND length(product_name) <= 255 AND length(category) <= 100"
+ORDER_FAULT = f"""CASE WHEN NOT {_ALLOWED_STATUS} THEN 'status_allowed'
+                       WHEN length(payment_method) > 50 THEN 'method_length' END"""
+VALID_SALE_LINES = _sale_lines(
+    "(FROM shop_orders WHERE coalesce(length(payment_method), 0) <= 50)",
+    "(FROM order_items WHERE coalesce(length(return_reason), 0) <= 100)",
 )
+_WAREHOUSE_MART = mart_of(_LOOKBACK, VALID_SALE_LINES, f"(FROM products WHERE {VALID_PRODUCT})")
 COMMERCE_WAREHOUSE_BUILD = f"""
     SELECT * EXCLUDE (yoy_growth)
-    FROM ({_dashboard(f"FROM ({_WAREHOUSE_MART}) WHERE metric_date >= '2024-12-24'")})"""
+    FROM ({dashboard_of(f"FROM ({_WAREHOUSE_MART}) WHERE metric_date >= '2024-12-24'")})"""
 
 _BROKEN_RULES = {
     ("products", "product_id"): {
@@ -171,9 +172,7 @@ COMMERCE_TABLES_LOAD = f"""
                        WHEN length(category) > 100 THEN 'category_length'
                        ELSE 'loaded' END AS outcome FROM products
     ), o AS (
-        SELECT *, CASE WHEN NOT {_ALLOWED_STATUS} THEN 'status_allowed'
-                       WHEN length(payment_method) > 50 THEN 'method_length'
-                       ELSE 'loaded' END AS outcome FROM shop_orders
+        SELECT *, coalesce({ORDER_FAULT}, 'loaded') AS outcome FROM shop_orders
     ), i AS (
         SELECT CASE WHEN quantity <= 0 THEN 'quantity_positive'
                     WHEN order_items.price < 0 THEN 'price_not_negative'
@@ -197,7 +196,7 @@ ORDER_ITEM_ORPHANS = """
     FROM order_items WHERE missing_order OR missing_product"""
 
 _ATTRIBUTES = "product_name, category, price, cost, current_inventory, supplier_id"
-_VALID_UPDATES = f"SELECT DISTINCT * FROM product_updates WHERE {_VALID_PRODUCT}"
+_VALID_UPDATES = f"SELECT DISTINCT * FROM product_updates WHERE {VALID_PRODUCT}"
 
 PRODUCT_UPDATE_REJECTS = """
     SELECT *, CASE WHEN product_name IS NULL OR category IS NULL OR price IS NULL
@@ -324,3 +323,66 @@ ORDER_VALUE_BY_PAYMENT_METHOD = """
                      WHERE i.order_id = o.order_id AND quantity > 0 AND price >= 0) AS goods
           FROM shop_orders o)
     GROUP BY 1, 2, 3"""
+
+MART_INTEGRITY_AUDIT = f"""
+    SELECT metric_date, product_id, gross_revenue, count(*) OVER product AS product_rows,
+           (sum(gross_revenue) OVER product)::DECIMAL(28,2) AS product_revenue
+    FROM ({PRODUCT_PERFORMANCE_BACKFILL})
+    ANTI JOIN (FROM products WHERE {VALID_PRODUCT}) USING (product_id)
+    WINDOW product AS (PARTITION BY product_id)"""
+
+ORDER_LINES_AT_LIST_PRICE = f"""
+    WITH archive AS (FROM product_updates_archive WHERE {VALID_PRODUCT}), changes AS (
+        SELECT product_id, changed_at, last(price ORDER BY is_fed, update_id) AS price
+        FROM (SELECT *, false AS is_fed FROM archive
+              UNION ALL SELECT *, true FROM product_updates WHERE {VALID_PRODUCT}) GROUP BY ALL
+    ), priced AS (
+        SELECT order_item_id, c.price
+        FROM (FROM order_items JOIN shop_orders USING (order_id)) l
+        ASOF JOIN changes c ON c.product_id = l.product_id AND l.order_date >= c.changed_at
+    )
+    SELECT i.order_item_id, i.order_id, i.product_id, order_date, quantity, i.price AS paid_price,
+           coalesce(h.price, p.price) AS list_price,
+           CASE WHEN h.price IS NOT NULL THEN 'history' WHEN p.price IS NOT NULL THEN 'product'
+                ELSE 'unknown' END AS price_source,
+           (quantity * (list_price - i.price)::DECIMAL(20,2))::DECIMAL(28,2) AS discount_amount
+    FROM order_items i LEFT JOIN shop_orders USING (order_id)
+    LEFT JOIN priced h USING (order_item_id)
+    LEFT JOIN (FROM products ANTI JOIN archive USING (product_id)) p
+        ON p.product_id = if(order_date IS NULL, NULL, i.product_id)"""
+
+ORDER_LINE_ARRIVAL_TIMES = f"""
+    SELECT strftime(order_date, '%Y-%m') AS yr_mo, count(*) AS lines,
+           count(*) FILTER (loaded_at <= order_date + INTERVAL 15 MINUTE) AS within_15_minutes,
+           count(*) FILTER (loaded_at <= order_date + INTERVAL 6 HOUR) AS within_6_hours,
+           count(*) FILTER (loaded_at <= order_date + INTERVAL 1 DAY) AS within_1_day,
+           count(*) FILTER (loaded_at <= order_date + INTERVAL 7 DAY) AS within_7_days
+    FROM ({SALE_LINES}) GROUP BY 1"""
+
+CUSTOMER_COHORT_RETENTION = f"""
+    WITH lines AS (
+        SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort
+        FROM ({SALE_LINES})
+    ), sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY 1)
+    SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+           date_diff('month', cohort, order_date)::INT AS months_since, cohort_size,
+           count(DISTINCT customer_id) AS active_customers, count(DISTINCT order_id) AS order_count,
+           sum(line_value)::DECIMAL(28,2) AS gross_revenue,
+           active_customers / cohort_size AS retention
+    FROM lines JOIN sizes USING (cohort) GROUP BY 1, 2, 3"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+    WITH baskets AS (
+        SELECT *, count(*) OVER (PARTITION BY product_id) AS orders
+        FROM (SELECT DISTINCT order_id, product_id FROM ({SALE_LINES}))
+    ), pairs AS (
+        SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS pair_orders,
+               a.orders AS orders_a, b.orders AS orders_b
+        FROM baskets a JOIN baskets b USING (order_id)
+        WHERE a.product_id < b.product_id GROUP BY ALL
+    )
+    SELECT *, pair_orders / orders_a AS confidence_a_to_b,
+           pair_orders / orders_b AS confidence_b_to_a,
+           pair_orders * (SELECT count(DISTINCT order_id) FROM baskets) / orders_a / orders_b
+               AS lift
+    FROM pairs WHERE pair_orders >= 2"""

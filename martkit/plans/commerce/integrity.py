@@ -1,19 +1,25 @@
-"""Checking the shop tables against their declared rules, and loading the rows that pass."""
+"""Checking the shop tables and the mart against their declared rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import MONEY_TOTAL
 from martkit.operators.joins import flag_matches
-from martkit.operators.reuse import side_by_side
+from martkit.operators.profiling import repeated_keys
 from martkit.operators.summaries import labelled, stack
-from martkit.operators.validation import offending_rows, violation_counts
+from martkit.operators.validation import REPEATED_KEY, offending_rows, violation_counts
 from martkit.plans.commerce.sales import Shop, line_value
-from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
-from martkit.sources.folders import same_folder
-from martkit.sources.loads import load_validated
+from martkit.plans.commerce.schema import (
+    MART,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    STORED_ITEMS,
+    STORED_ORDERS,
+)
+from martkit.sources.loads import delivery_account
 from martkit.sources.readers import read_table
 from martkit.sources.spec import REASON, TableSpec
 
@@ -62,21 +68,32 @@ def orphan_lines(shop: Shop) -> DataFrame:
     )
 
 
-def load_shop(spark: SparkSession, data_dir: str, folder: str, strict: bool = False) -> Shop:
-    """Store the valid rows of the three tables, and quarantine the others.
+def mart_violations(mart: DataFrame, products: DataFrame) -> DataFrame:
+    """How many mart rows share a key, lack a required value, or belong to no product."""
+    counts = violation_counts(mart, [MART.required, *MART.rules], {PRODUCTS.name: products})
+    repeated = repeated_keys(mart, MART.key).agg(F.zeroifnull(F.sum("copies")).alias("violations"))
+    return stack([labelled(repeated, rule_name=REPEATED_KEY), counts.drop("checked_rows")])
 
-    Parents come first, because a line is valid only if its order and its product were loaded.
-    """
-    if same_folder(spark, data_dir, folder):
-        raise ValueError("the load would replace the raw tables; choose another output folder")
-    raw = Shop.read(spark, data_dir)
-    orders, products = side_by_side(
-        spark,
-        lambda spec: load_validated(_tables(raw)[spec], spec, folder, strict=strict),
-        (ORDERS, PRODUCTS),
+
+def orphan_mart_rows(mart: DataFrame, products: DataFrame) -> DataFrame:
+    """The mart rows that the dashboard loses with their product, and each product's totals."""
+    product = Window.partitionBy("product_id")
+    return mart.join(products, "product_id", "left_anti").select(
+        *MART.key,
+        "gross_revenue",
+        F.count("*").over(product).alias("product_rows"),
+        F.sum("gross_revenue").over(product).cast(MONEY_TOTAL).alias("product_revenue"),
+    )
+
+
+def delivered_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every order and line that a warehouse was ever sent."""
+    return stack(
+        labelled(delivery_account(spark, folder, spec), table_name=spec.name).withColumnRenamed(
+            *spec.key, "row_id"
+        )
+        for spec in (STORED_ORDERS, STORED_ITEMS)
     )
-    items = load_validated(raw.items, ORDER_ITEMS, folder, _parents(orders, products), strict)
-    return Shop(orders, items, products)
 
 
 def load_outcomes(spark: SparkSession, folder: str) -> DataFrame:

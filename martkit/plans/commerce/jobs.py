@@ -12,35 +12,69 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import with_keys_in
 from martkit.operators.sketches import frequent_values
-from martkit.operators.validation import LoadRefused, accepted, rejected, with_reason
-from martkit.plans.commerce import dashboard, dimension, integrity, mart, models, reports, trends
+from martkit.operators.validation import (
+    LoadRefused,
+    accepted,
+    refuse_rejects,
+    rejected,
+    with_reason,
+)
+from martkit.plans.commerce import (
+    customers,
+    dashboard,
+    dimension,
+    integrity,
+    mart,
+    models,
+    pricing,
+    reports,
+    trends,
+)
 from martkit.plans.commerce.mart_loads import MartLoader
-from martkit.plans.commerce.sales import Shop, daily_totals
+from martkit.plans.commerce.sales import Shop, daily_totals, sale_lines
 from martkit.plans.commerce.schema import (
-    AUDITED_MART,
     DASHBOARD_EXTRACT,
     MART,
     ORDER_ITEMS,
     ORDERS,
+    PRODUCT_ARCHIVE,
     PRODUCT_HISTORY,
     PRODUCT_UPDATES,
     PRODUCTS,
 )
-from martkit.sources.catalog import publish_view, register_table
-from martkit.sources.csv_files import read_csv, write_csv
-from martkit.sources.folders import claim_output, output_folder
-from martkit.sources.readers import read_table, table_path
-from martkit.sources.tables import Table, store
+from martkit.plans.commerce.warehouse import DASHBOARD_VIEW, DATABASE, Warehouse
+from martkit.sources.catalog import publish_view
+from martkit.sources.changes import changing
+from martkit.sources.csv_files import read_csv
+from martkit.sources.folders import output_folder, same_folder
+from martkit.sources.loads import load_validated, receive
+from martkit.sources.readers import read_partitioned, read_table, within_days
+from martkit.sources.tables import Table, deliver, export_csv, store
 
 # Unless told otherwise, jobs run for the close of the 2024 business year.
 YEAR_END = date(2024, 12, 31)
 
-DATABASE = "shop_warehouse"
-DASHBOARD_VIEW = "vw_product_dashboard"
 LAST_WEEK_VIEW = "vw_product_performance_7d"
 
 
+def _loaded(spark: SparkSession, data_dir: str, output_dir: str | None, strict: bool) -> Warehouse:
+    folder = output_folder(spark, output_dir)
+    if same_folder(spark, data_dir, folder):
+        raise ValueError("the load would replace the raw tables; choose another output folder")
+    raw = (
+        receive(spark, data_dir, spec, folder, strict) for spec in (ORDERS, ORDER_ITEMS, PRODUCTS)
+    )
+    warehouse = Warehouse(spark, folder)
+    warehouse.load(Shop(*raw), strict)
+    return warehouse
+
+
+def _orders_and_lines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, spec) for spec in (ORDERS, ORDER_ITEMS)]
+
+
 def commerce_warehouse_build(
     spark: SparkSession,
     data_dir: str,
@@ -52,15 +86,13 @@ def commerce_warehouse_build(
     """Set up the warehouse: validated tables, the first daily mart load and the dashboard view.
 
     Earlier tables are replaced. Every input row is loaded or quarantined with its reason; with
-    ``strict``, a table that has a rejected row is not loaded at all. The mart is only a week old
+    ``strict``, a single rejected row leaves all tables as they were. The mart is only a week old
     afterwards, so the returned dashboard has no yearly growth.
     """
-    folder = output_folder(spark, output_dir)
-    shop = integrity.load_shop(spark, data_dir, folder, strict)
-    loader = MartLoader(spark, folder)
-    loader.table.clear()
-    loader.load_week(shop, run_date)
-    return commerce_warehouse_publish(spark, folder, database).drop("yoy_growth")
+    warehouse = _loaded(spark, data_dir, output_dir, strict)
+    warehouse.mart.clear()
+    warehouse.mart.load_week(warehouse.shop, run_date)
+    return warehouse.publish(database).drop("yoy_growth")
 
 
 def commerce_warehouse_publish(
@@ -68,11 +100,9 @@ def commerce_warehouse_publish(
 ) -> DataFrame:
     """Enter a built warehouse's four tables in the catalog and publish its dashboard view.
 
-    Run this after a load, so that SQL clients see the new files.
+    Once is enough for an application: its later loads keep the tables and the view current.
     """
-    for spec in (PRODUCTS, ORDERS, ORDER_ITEMS, AUDITED_MART):
-        register_table(spark, database, data_dir, spec)
-    return product_dashboard(spark, data_dir, mart_dir=data_dir)
+    return Warehouse(spark, data_dir).publish(database)
 
 
 def commerce_tables_load(
@@ -82,9 +112,32 @@ def commerce_tables_load(
 
     Unlike a build this leaves the mart as it is. An outcome is ``loaded`` or the broken rule.
     """
-    folder = output_folder(spark, output_dir)
-    integrity.load_shop(spark, data_dir, folder, strict)
-    return integrity.load_outcomes(spark, folder)
+    return integrity.load_outcomes(spark, _loaded(spark, data_dir, output_dir, strict).folder)
+
+
+def commerce_validated_append(
+    spark: SparkSession, data_dir: str, output_dir: str, delivery: int, strict: bool = False
+) -> DataFrame:
+    """Add one delivery of orders and lines to a warehouse, and account for all rows sent so far.
+
+    Rows are checked against the stored keys and parents, and lines that lacked a parent before are
+    tried again. Number deliveries upwards. With ``strict``, a rejected row changes no table.
+    """
+    sent = (receive(spark, data_dir, spec, output_dir, strict) for spec in (ORDERS, ORDER_ITEMS))
+    Warehouse(spark, output_dir).append(*sent, delivery, strict)
+    return integrity.delivered_rows(spark, output_dir)
+
+
+def commerce_nightly_run(
+    spark: SparkSession, data_dir: str, output_dir: str, run_date: date
+) -> DataFrame:
+    """Bring a warehouse up to date with a night's product changes, orders and lines.
+
+    History is not reloaded, and only the mart's last week is stored anew. Returns the dashboard.
+    """
+    specs = (ORDERS, ORDER_ITEMS, PRODUCT_UPDATES)
+    sent = (receive(spark, data_dir, spec, output_dir) for spec in specs)
+    return Warehouse(spark, output_dir).run_night(*sent, run_date)
 
 
 def commerce_constraint_report(
@@ -125,7 +178,9 @@ def product_performance_backfill(
     shop = Shop.read(spark, data_dir)
     if loaded_before is not None:
         shop = shop.loaded_before(loaded_before)
-    return store(spark, output_folder(spark, output_dir), MART, mart.full_mart(shop))
+    folder = output_folder(spark, output_dir)
+    MartLoader(spark, folder).backfill(shop)
+    return read_table(spark, folder, MART)
 
 
 def product_performance_daily_load(
@@ -168,12 +223,12 @@ def product_performance_catch_up(
     """Make up for missed daily loads in date order, and return the mart with ``last_run_date``.
 
     Each run sees only the lines that had arrived by its date. Finished dates are recorded after
-    every ``runs_per_step`` runs, and a stopped job resumes at the first date that is not. Earlier
-    runs overwrite later ones, so let the range reach to the latest date that has been loaded.
+    every ``runs_per_step`` runs, and a stopped job resumes at the first date that is not. Rows that
+    a later run has stored meanwhile keep its figures.
     """
     loader = MartLoader(spark, output_folder(spark, output_dir))
     loader.catch_up(Shop.read(spark, data_dir), first_run, last_run, runs_per_step)
-    return loader.table.read()
+    return loader.table.read().select(*MART.columns, "last_run_date")
 
 
 def product_performance_by_units(
@@ -188,52 +243,106 @@ def mart_drift_audit(spark: SparkSession, data_dir: str, mart_dir: str) -> DataF
     return mart.drift(read_table(spark, mart_dir, MART), mart.full_mart(Shop.read(spark, data_dir)))
 
 
+def mart_integrity_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Reload the products, check the stored mart, and list its rows that now lack a product.
+
+    The dashboard would drop those rows without a word. The violations of each rule are counted in
+    ``reports/mart_violations``. A folder without a mart first gets a backfill. With ``strict``, a
+    reload that would leave such rows raises ``LoadRefused`` and keeps the earlier products.
+    """
+    folder = output_folder(spark, output_dir)
+    if not MartLoader(spark, folder).table.was_written:
+        product_performance_backfill(spark, data_dir, folder)
+    stored = read_table(spark, folder, MART)
+    with changing(spark, folder) as change:
+        sent = receive(spark, data_dir, PRODUCTS, folder)
+        reloaded = load_validated(sent, PRODUCTS, folder, change=change)
+        if strict:
+            refuse_rejects(
+                PRODUCTS.name, rejected(with_reason(stored, MART, {PRODUCTS.name: reloaded}))
+            )
+    products = read_table(spark, folder, PRODUCTS)
+    deliver(spark, folder, {"mart_violations": integrity.mart_violations(stored, products)})
+    return integrity.orphan_mart_rows(stored, products)
+
+
 def _mart(spark: SparkSession, data_dir: str, mart_dir: str | None) -> DataFrame:
     if mart_dir is None:
         return mart.full_mart(Shop.read(spark, data_dir))
     return read_table(spark, mart_dir, MART)
 
 
-def _dashboard(spark: SparkSession, data_dir: str, mart_dir: str | None) -> DataFrame:
+def _selling_days(
+    spark: SparkSession, data_dir: str, mart_dir: str | None, since: date | None = None
+) -> DataFrame:
+    """The keys of the mart's rows from a day on, without computing any of their measures."""
+    if mart_dir is not None:
+        rows = within_days(read_partitioned(spark, mart_dir, MART), "metric_date", since)
+        return rows.select(*MART.key)
+    shop = Shop.read(spark, data_dir)
+    recent = shop.ordered(since) if since else shop
+    return sale_lines(recent.orders, recent.items).select(*MART.key).distinct()
+
+
+def _dashboard_of(
+    spark: SparkSession, data_dir: str, mart_dir: str | None, shown: DataFrame
+) -> DataFrame:
+    """The dashboard of only the products that are shown, each with its whole history."""
     products = read_table(spark, data_dir, PRODUCTS)
-    return dashboard.dashboard(_mart(spark, data_dir, mart_dir), products)
+    if mart_dir is None:
+        wanted = with_keys_in(products, shown, ["product_id"])
+        rows = mart.full_mart(Shop(*_orders_and_lines(spark, data_dir), wanted))
+    else:
+        rows = with_keys_in(read_table(spark, mart_dir, MART), shown, ["product_id"])
+    return dashboard.dashboard(rows, products)
 
 
 def product_dashboard(spark: SparkSession, data_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Publish the whole mart with labels, flags and growth as ``vw_product_dashboard``."""
-    return publish_view(_dashboard(spark, data_dir, mart_dir), DASHBOARD_VIEW)
+    rows = dashboard.dashboard(
+        _mart(spark, data_dir, mart_dir), read_table(spark, data_dir, PRODUCTS)
+    )
+    return publish_view(rows, DASHBOARD_VIEW, data_dir, mart_dir)
 
 
 def product_performance_7d(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_date: date = YEAR_END
 ) -> DataFrame:
     """Publish the mart's last week with yearly growth as ``vw_product_performance_7d``."""
-    rows = dashboard.last_week(_dashboard(spark, data_dir, mart_dir), run_date)
-    return publish_view(rows, LAST_WEEK_VIEW)
+    shown = _selling_days(spark, data_dir, mart_dir, run_date - mart.STORE_BACK)
+    rows = dashboard.last_week(_dashboard_of(spark, data_dir, mart_dir, shown), run_date)
+    return publish_view(rows, LAST_WEEK_VIEW, data_dir, mart_dir)
 
 
 def dashboard_latest_rows(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, count: int = 100
 ) -> DataFrame:
     """The latest dashboard rows, to look over after a load."""
-    return dashboard.latest_rows(_dashboard(spark, data_dir, mart_dir), count)
+    products = read_table(spark, data_dir, PRODUCTS)
+    days = _selling_days(spark, data_dir, mart_dir).join(products, "product_id", "left_semi")
+    board = _dashboard_of(spark, data_dir, mart_dir, dashboard.latest_rows(days, count))
+    return dashboard.latest_rows(board, count)
 
 
 def weekly_product_alerts(
     spark: SparkSession, data_dir: str, mart_dir: str | None = None, run_date: date = YEAR_END
 ) -> DataFrame:
     """Which products have a returns or stock problem this week."""
-    return dashboard.weekly_alerts(_dashboard(spark, data_dir, mart_dir), run_date)
+    rows = read_partitioned(spark, mart_dir, MART) if mart_dir else _mart(spark, data_dir, None)
+    week = within_days(rows, "metric_date", run_date - mart.STORE_BACK)
+    board = dashboard.dashboard(week, read_table(spark, data_dir, PRODUCTS))
+    return dashboard.weekly_alerts(board, run_date)
 
 
 def dashboard_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, mart_dir: str | None = None
 ) -> DataFrame:
     """Export the labelled mart as CSV in place of an earlier extract, and read it back."""
-    path = table_path(output_folder(spark, output_dir), DASHBOARD_EXTRACT, "csv")
     products = read_table(spark, data_dir, PRODUCTS)
     labelled = dashboard.with_labels(_mart(spark, data_dir, mart_dir), products)
-    write_csv(DASHBOARD_EXTRACT.conform(labelled), claim_output(spark, path), mode="overwrite")
+    path = export_csv(spark, output_folder(spark, output_dir), DASHBOARD_EXTRACT, labelled)
     return read_csv(spark, path, DASHBOARD_EXTRACT, line_breaks=True)
 
 
@@ -257,13 +366,12 @@ def product_dimension_merge(
 ) -> DataFrame:
     """Merge the feed of product changes into the stored dimension, and return the dimension.
 
-    The first run starts from the products in ``data_dir``. Invalid updates are quarantined.
+    The first run starts from the products in ``data_dir``. Invalid updates are quarantined beside
+    those of earlier feeds.
     """
     folder = output_folder(spark, output_dir)
-    screened = _screened_updates(spark, data_dir)
-    store(spark, folder, PRODUCT_UPDATES.quarantine, rejected(screened))
-    table, updates = _stored_products(spark, data_dir, folder), accepted(screened)
-    table.upsert(dimension.merged_products(dimension.mentioned(table.read(), updates), updates))
+    table = _stored_products(spark, data_dir, folder)
+    Warehouse(spark, folder).merge_products(receive(spark, data_dir, PRODUCT_UPDATES, folder))
     return table.read()
 
 
@@ -291,8 +399,7 @@ def product_insert_defaults(
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, units and returned units per product and day, from completed orders."""
-    orders, items = (read_table(spark, data_dir, spec) for spec in (ORDERS, ORDER_ITEMS))
-    return daily_totals(orders, items)
+    return daily_totals(*_orders_and_lines(spark, data_dir))
 
 
 def revenue_growth_dod(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +444,31 @@ def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_value_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, goods value and shipping by month, status and payment method."""
-    orders, items = (read_table(spark, data_dir, spec) for spec in (ORDERS, ORDER_ITEMS))
-    return reports.order_values(orders, items)
+    return reports.order_values(*_orders_and_lines(spark, data_dir))
+
+
+def order_lines_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line beside the list price at the time of its order, and the discount given."""
+    archive, feed = (
+        accepted(with_reason(read_table(spark, data_dir, spec), spec))
+        for spec in (PRODUCT_ARCHIVE, PRODUCT_UPDATES)
+    )
+    return pricing.lines_at_list_price(Shop.read(spark, data_dir), archive, feed)
+
+
+def order_line_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon after their orders sale lines arrive, to judge the daily load's lookback by."""
+    return reports.arrival_times(*_orders_and_lines(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new customers: how many buy again in later months, and for how much."""
+    return customers.cohort_retention(*_orders_and_lines(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of products that orders share repeatedly, and how far beyond chance."""
+    return customers.bought_together(*_orders_and_lines(spark, data_dir))
 
 
 def approx_buyers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

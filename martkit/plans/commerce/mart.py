@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from martkit.functions.dates import start_of_day
 from martkit.functions.numbers import MONEY_TOTAL, cast_or_fail, clamp, money_total, rounded_ratio
 from martkit.operators.joins import unpinned
+from martkit.operators.summaries import stack
 from martkit.operators.windows import days_of_cover, exact_mean, in_cents, in_order, last_rows
 from martkit.plans.commerce.sales import (
     Shop,
@@ -20,7 +21,7 @@ from martkit.plans.commerce.sales import (
     sale_lines,
     sales_measures,
 )
-from martkit.plans.commerce.schema import AUDITED_MART, MART, MART_MEASURES
+from martkit.plans.commerce.schema import MART, MART_LINES, MART_MEASURES, STORED_MART
 
 # The average spans seven selling days. A daily run reads 8 days back and stores 7 days back.
 AVERAGE_ROWS = 7
@@ -62,53 +63,65 @@ def with_metrics(daily: DataFrame, products: DataFrame, within: Sequence[str] =
     return measured.withColumn("inventory_days", clamp("inventory_days", LONGEST_COVER))
 
 
-def full_mart(shop: Shop) -> DataFrame:
+def stored_rows(shop: Shop) -> DataFrame:
     """The mart of all the shop's orders. A revenue too large for its column stops the job."""
-    return MART.conform(with_metrics(daily_totals(shop.orders, shop.items), shop.products))
+    return STORED_MART.conform(with_metrics(daily_totals(shop.orders, shop.items), shop.products))
+
+
+def full_mart(shop: Shop) -> DataFrame:
+    """The ``stored_rows`` with only the columns that the mart's readers use."""
+    return stored_rows(shop).select(*MART.columns)
 
 
-def daily_run_rows(
-    shop: Shop, run_date: date, read_back: timedelta = READ_BACK, store_back: timedelta = STORE_BACK
-) -> DataFrame:
-    """What one daily run stores. Its averages see no day before those that it reads."""
-    recent = full_mart(shop.ordered(since=run_date - read_back))
-    return recent.where(F.col("metric_date") >= run_date - store_back)
+def _summed_totals() -> list[Column]:
+    return [
+        money_total("gross_revenue").alias("gross_revenue"),
+        F.sum("total_units").alias("total_units"),
+        F.sum("returned_units").alias("returned_units"),
+    ]
 
 
-def yesterday_rows(shop: Shop, run_date: date) -> DataFrame:
-    """What the light nightly run stores: the day before the run date alone."""
-    rows = full_mart(shop.ordered(since=run_date - READ_BACK, before=run_date))
-    return rows.where(F.col("metric_date") == run_date - ONE_DAY)
+def corrected(stored: DataFrame, additions: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows that change when daily totals are added to all stored rows of their products."""
+    both = stack([stored, additions.withColumn("is_added", F.lit(True))])
+    totals = both.groupBy(*MART.key).agg(
+        *_summed_totals(),
+        F.max("last_run_date").alias("last_run_date"),
+        F.max("is_added").alias("is_added"),
+    )
+    is_affected = F.max("is_added").over(selling_week())
+    rows = with_metrics(totals, products).withColumn("is_affected", is_affected)
+    return STORED_MART.conform(rows.where("is_affected"))
 
 
-def totals_by_arrival(shop: Shop, first_run: date, last_run: date) -> DataFrame:
-    """All that a range of daily runs can see: daily totals, split by the first run to see them."""
-    visible = shop.ordered(since=first_run - READ_BACK).loaded_before(last_run + ONE_DAY)
+def lines_by_arrival(shop: Shop, first_run: date, last_run: date) -> DataFrame:
+    """The sale lines that a range of daily runs can see, with the first run to see each."""
+    visible = shop.loaded_before(last_run + ONE_DAY)
     seen_from = F.greatest(F.to_date("loaded_at"), F.lit(first_run)).alias("seen_from")
-    lines = sale_lines(visible.orders, visible.items)
-    return lines.groupBy("product_id", "metric_date", seen_from).agg(*sales_measures())
+    return sale_lines(visible.orders, visible.items).select(*MART_LINES.columns, seen_from)
+
 
+def last_run_to_store(last: date) -> Column:
+    """The last of the daily runs up to that date which stores a row's ``metric_date``."""
+    return F.least(F.date_add("metric_date", STORE_BACK.days), F.lit(last))
 
-def replay_runs(arrivals: DataFrame, products: DataFrame, first: date, last: date) -> DataFrame:
-    """What the daily runs of a short range would store in date order, from ``totals_by_arrival``.
+
+def replay_runs(lines: DataFrame, products: DataFrame, first: date, last: date) -> DataFrame:
+    """What the daily runs of a short range would store in date order, from ``lines_by_arrival``.
 
     Each run sees the lines that had arrived by its date. The runs are computed side by side, and a
     row that several of them store is taken from the latest.
     """
     run_date, day = F.col("last_run_date"), F.col("metric_date")
     run_dates = F.sequence(F.lit(first), F.lit(last))
+    arrivals = lines.groupBy(*MART.key, "seen_from").agg(*sales_measures())
     seen = arrivals.withColumn("last_run_date", F.explode(run_dates)).where(
         (F.col("seen_from") <= run_date) & (day >= F.date_sub(run_date, READ_BACK.days))
     )
-    daily = seen.groupBy("product_id", "last_run_date", "metric_date").agg(
-        money_total("gross_revenue").alias("gross_revenue"),
-        F.sum("total_units").alias("total_units"),
-        F.sum("returned_units").alias("returned_units"),
-    )
+    daily = seen.groupBy("product_id", "last_run_date", "metric_date").agg(*_summed_totals())
     # What a run sees, every later run with that day in its lookback sees too.
-    last_to_store = F.least(F.date_add(day, STORE_BACK.days), F.lit(last))
     rows = with_metrics(daily, products, within=["last_run_date"])
-    return AUDITED_MART.conform(rows.where(run_date == last_to_store))
+    return STORED_MART.conform(rows.where(run_date == last_run_to_store(last)))
 
 
 def performance_by_units(shop: Shop, run_date: date) -> DataFrame:

@@ -1,30 +1,58 @@
-"""Loading daily runs into the stored mart, and remembering which run dates are finished."""
+"""Every way of writing the stored mart: backfills, daily runs and streamed lines.
+
+They can follow each other in any order, because they keep one record of the lines that are counted.
+A streamed line is added only if no load has counted it, and a daily run counts the streamed lines
+even if its own tables lack them.
+"""
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.reuse import materialize
+from martkit.operators.joins import with_keys_in, within_key_range
+from martkit.operators.reuse import at_once, materialize, materialized
+from martkit.operators.summaries import first_per_group, stack
 from martkit.plans.commerce import mart
-from martkit.plans.commerce.sales import Shop
-from martkit.plans.commerce.schema import AUDITED_MART
+from martkit.plans.commerce.sales import Shop, sale_lines, sales_measures
+from martkit.plans.commerce.schema import MART, MART_LINES, ORDER_ITEMS, STORED_MART
+from martkit.sources.changes import changing
 from martkit.sources.ledger import Ledger
+from martkit.sources.readers import read_partitioned, within_days
 from martkit.sources.tables import Table
 
+HAS_STREAMED_LINES = "_has_streamed_lines"
+
 
 class MartLoader:
-    """The stored mart of a folder. Every load is an upsert, so repeating one changes nothing.
+    """The stored mart of a folder. Every load is all or nothing, and repeating one changes nothing.
 
     The record of finished runs lies inside the table, and so starts afresh when that is replaced.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, AUDITED_MART)
+        self.spark, self.folder = spark, folder
+        self.table = Table(spark, folder, STORED_MART)
+        self.lines = Table(spark, folder, MART_LINES)
         self.finished_runs = Ledger(spark, f"{self.table.path}/_finished_runs")
 
+    def clear(self) -> None:
+        """Start again with an empty mart."""
+        with changing(self.spark, self.folder) as change:
+            self.table.clear(change)
+            self.lines.clear(change)
+
+    def backfill(self, shop: Shop) -> None:
+        """Replace the mart with that of all the shop's orders."""
+        with changing(self.spark, self.folder) as change:
+            at_once(
+                self.spark,
+                lambda: self.table.replace(mart.stored_rows(shop), change),
+                lambda: self.lines.replace(_ids(sale_lines(shop.orders, shop.items)), change),
+            )
+
     def load_week(
         self,
         shop: Shop,
@@ -32,13 +60,18 @@ class MartLoader:
         read_back: timedelta = mart.READ_BACK,
         store_back: timedelta = mart.STORE_BACK,
     ) -> None:
-        """The daily run: store the rows from ``store_back`` before the run date on."""
-        self._upsert(mart.daily_run_rows(shop, run_date, read_back, store_back), run_date)
+        """The daily run: store the rows from ``store_back`` before the run date on.
+
+        Their averages see no day more than ``read_back`` before the run date.
+        """
+        recent = self._with_streamed(shop, run_date - read_back)
+        self._store_days(recent, run_date - store_back, run_date)
         self.finished_runs.record(run_date)
 
     def load_yesterday(self, shop: Shop, run_date: date) -> None:
         """The light run: store one day. It does not count as that date's daily run."""
-        self._upsert(mart.yesterday_rows(shop, run_date), run_date)
+        recent = self._with_streamed(shop, run_date - mart.READ_BACK, run_date)
+        self._store_days(recent, run_date - mart.ONE_DAY, run_date)
 
     def catch_up(self, shop: Shop, first_run: date, last_run: date, runs_per_step: int) -> None:
         """The daily runs of a range in date order, from the first that is not finished.
@@ -53,12 +86,77 @@ class MartLoader:
         pending = [first_run + n * mart.ONE_DAY for n in range((last_run - first_run).days + 1)]
         if not pending:
             return
-        arrivals = materialize(mart.totals_by_arrival(shop, first_run, last_run))
+        recent = self._with_streamed(shop, first_run - mart.READ_BACK)
+        lines = materialize(mart.lines_by_arrival(recent, first_run, last_run))
         for start in range(0, len(pending), runs_per_step):
             step = pending[start : start + runs_per_step]
-            self.table.upsert(mart.replay_runs(arrivals, shop.products, step[0], step[-1]))
+            rows = mart.replay_runs(lines, shop.products, step[0], step[-1])
+            since = step[0] - mart.STORE_BACK
+            seen = lines.where(F.col("seen_from") <= mart.last_run_to_store(step[-1]))
+            self._store(rows, seen.where(F.col("metric_date") >= since), since)
             for run_date in step:
                 self.finished_runs.record(run_date)
 
-    def _upsert(self, rows: DataFrame, run_date: date) -> None:
-        self.table.upsert(rows.withColumn("last_run_date", F.lit(run_date)))
+    def add_lines(self, lines: DataFrame, orders: DataFrame, products: DataFrame) -> None:
+        """Add the lines that are not counted yet, however late, to the stored totals.
+
+        The days that they fall on and the six selling days after each are stored anew.
+        """
+        arrived = lines.dropDuplicates(list(ORDER_ITEMS.key))
+        sales = MART_LINES.conform(sale_lines(within_key_range(orders, lines, "order_id"), arrived))
+        with materialized(sales) as sold, changing(self.spark, self.folder) as change:
+            counted = within_key_range(self.lines.read_near(sold), sold, "order_item_id")
+            with materialized(sold.join(counted, list(MART_LINES.key), "left_anti")) as new:
+                history = within_key_range(self.table.read(), new, "product_id")
+                additions = new.groupBy(*MART.key).agg(*sales_measures())
+                rows = mart.corrected(
+                    with_keys_in(history, new, ["product_id"]), additions, products
+                )
+                at_once(
+                    self.spark,
+                    lambda: self.table.upsert(rows, change=change),
+                    lambda: self.lines.append(new, change=change),
+                )
+            change.put_note(f"{self.lines.location.name}/{HAS_STREAMED_LINES}")
+
+    def _counted(self, since: date) -> DataFrame:
+        stored = read_partitioned(self.spark, self.folder, MART_LINES)
+        return within_days(stored, "metric_date", since)
+
+    def _with_streamed(self, shop: Shop, since: date, before: date | None = None) -> Shop:
+        """The orders of a span of days, with their streamed lines visible to every run."""
+        recent = shop.ordered(since, before)
+        if not (self.lines.location / HAS_STREAMED_LINES).exists():
+            return recent
+        streamed = ORDER_ITEMS.conform(
+            self._counted(since).dropna(subset=["order_id"]), datetime.min
+        )
+        others = recent.items.join(streamed, list(ORDER_ITEMS.key), "left_anti")
+        return Shop(recent.orders, stack([others, streamed]), recent.products)
+
+    def _store_days(self, shop: Shop, since: date, run_date: date) -> None:
+        is_due = F.col("metric_date") >= since
+        rows = mart.stored_rows(shop).withColumn("last_run_date", F.lit(run_date))
+        self._store(rows.where(is_due), sale_lines(shop.orders, shop.items).where(is_due), since)
+
+    def _store(self, rows: DataFrame, lines: DataFrame, since: date) -> None:
+        uncounted = _ids(lines).join(self._counted(since), list(MART_LINES.key), "left_anti")
+        with changing(self.spark, self.folder) as change:
+            at_once(
+                self.spark,
+                lambda: self.table.merge(rows, _latest_run_wins, change),
+                lambda: self.lines.append(uncounted, change=change),
+            )
+
+
+def _ids(lines: DataFrame) -> DataFrame:
+    return lines.select(*MART_LINES.key)
+
+
+def _latest_run_wins(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Upsert, except that a run which is made up for leaves the rows of later runs alone."""
+    both = stack(
+        [stored.withColumn("is_new", F.lit(False)), rows.withColumn("is_new", F.lit(True))]
+    )
+    latest_first = [F.desc_nulls_last("last_run_date"), F.desc("is_new")]
+    return first_per_group(both, MART.key, latest_first, 1, "precedence")

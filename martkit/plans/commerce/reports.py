@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import start_of_month, year_month
+from martkit.functions.dates import shift_time, start_of_month, year_month
 from martkit.functions.numbers import MONEY_TOTAL, money_total, ratio
 from martkit.functions.text import folded_label
 from martkit.operators.sketches import distinct_sketch, estimate_distinct
@@ -131,3 +131,18 @@ def order_values(orders: DataFrame, items: DataFrame) -> DataFrame:
         money_total(F.zeroifnull("shipping_cost")).alias("shipping_total"),
     )
     return totals.withColumn("yr_mo", year_month("yr_mo"))
+
+
+def arrival_times(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per month of order: the sale lines, and how many arrived within each span of time."""
+    deadlines = {
+        "within_15_minutes": shift_time("order_date", minutes=15),
+        "within_6_hours": shift_time("order_date", hours=6),
+        "within_1_day": shift_time("order_date", days=1),
+        "within_7_days": shift_time("order_date", days=7),
+    }
+    on_time = (F.count_if(F.col("loaded_at") <= due).alias(name) for name, due in deadlines.items())
+    months = sale_lines(orders, items).groupBy(start_of_month("metric_date").alias("yr_mo"))
+    return months.agg(F.count("*").alias("lines"), *on_time).withColumn(
+        "yr_mo", year_month("yr_mo")
+    )

@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.dates import midnight
 from martkit.functions.numbers import money_total, sum_where
 from martkit.functions.text import is_any_of
 from martkit.operators.joins import within_key_range
-from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
-from martkit.sources.readers import read_table
+from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS, STORED_ITEMS
+from martkit.sources.readers import read_partitioned, read_table, stored_folders, within_days
 
 
-@dataclass(frozen=True)
 class Shop:
     """The three tables of the star schema."""
 
-    orders: DataFrame
-    items: DataFrame
-    products: DataFrame
+    def __init__(self, orders: DataFrame, items: DataFrame, products: DataFrame):
+        self._orders, self._items, self.products = orders, items, products
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> Shop:
         """Read the tables from a folder of raw data or from a built warehouse."""
-        return cls(*(read_table(spark, folder, spec) for spec in (ORDERS, ORDER_ITEMS, PRODUCTS)))
+        if stored_folders(spark, folder, STORED_ITEMS):
+            items = read_partitioned(spark, folder, STORED_ITEMS)
+        else:
+            items = read_table(spark, folder, ORDER_ITEMS)
+        return cls(
+            read_partitioned(spark, folder, ORDERS), items, read_table(spark, folder, PRODUCTS)
+        )
+
+    @property
+    def orders(self) -> DataFrame:
+        """The orders, without what a warehouse adds to them."""
+        return self._orders.drop(ORDERS.partitioning.column)
+
+    @property
+    def items(self) -> DataFrame:
+        """The order lines, without what a warehouse adds to them."""
+        added = set(STORED_ITEMS.columns) - set(ORDER_ITEMS.columns)
+        return self._items.drop(STORED_ITEMS.partitioning.column, *added)
 
     def ordered(self, since: date | None = None, before: date | None = None) -> Shop:
-        """Only the orders placed in a span of days, and no lines beyond the range of their ids."""
-        orders = self.orders
-        if since is not None:
-            orders = orders.where(F.col("order_date") >= midnight(since))
-        if before is not None:
-            orders = orders.where(F.col("order_date") < midnight(before))
-        return replace(self, orders=orders, items=within_key_range(self.items, orders, "order_id"))
+        """Only the orders placed in a span of days, and few lines besides theirs.
+
+        Of a warehouse only those months are read. Raw lines have no date, so they are narrowed to
+        the range of the orders' ids.
+        """
+        orders = within_days(self._orders, "order_date", since, before)
+        if "order_day" in self._items.columns:
+            return Shop(orders, within_days(self._items, "order_day", since, before), self.products)
+        return Shop(orders, within_key_range(self._items, orders, "order_id"), self.products)
 
     def loaded_before(self, day: date) -> Shop:
         """Only the lines that had reached the warehouse before that day."""
-        return replace(self, items=self.items.where(F.col("loaded_at") < midnight(day)))
+        return Shop(self._orders, within_days(self._items, "loaded_at", before=day), self.products)
 
 
 def line_value() -> Column:
@@ -53,10 +68,14 @@ def countable_lines(items: DataFrame) -> DataFrame:
     return items.where((F.col("quantity") > 0) & (F.col("price") >= 0))
 
 
+def completed_orders(orders: DataFrame) -> DataFrame:
+    """The orders that count as sales."""
+    return orders.where(is_any_of("status", "completed"))
+
+
 def sale_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The countable lines of completed orders, with their order's columns and ``metric_date``."""
-    completed = orders.where(is_any_of("status", "completed"))
-    dated = completed.withColumn("metric_date", F.to_date("order_date"))
+    dated = completed_orders(orders).withColumn("metric_date", F.to_date("order_date"))
     return countable_lines(items).join(dated, "order_id")
 
 

@@ -1,6 +1,9 @@
 """The tables of the shop warehouse."""
 
+from dataclasses import replace
+
 from martkit.sources.spec import (
+    DELIVERY,
     LOAD_TIME,
     Check,
     Field,
@@ -62,6 +65,12 @@ PRODUCT_UPDATES = TableSpec(
     rules=PRODUCTS.rules,
 )
 
+PRODUCT_ARCHIVE = replace(
+    PRODUCT_UPDATES,
+    name="product_updates_archive",
+    comment="Earlier changes that the products already reflect, numbered on their own",
+)
+
 PRODUCT_HISTORY = TableSpec(
     name="product_history",
     comment="Every version of every product",
@@ -97,6 +106,15 @@ ORDERS = TableSpec(
     partitioning=by_month("order_date"),
 )
 
+STORED_ORDERS = ORDERS.with_fields(DELIVERY)
+
+LINE_CHECKS = (
+    Check("quantity_positive", "quantity > 0"),
+    Check("price_not_negative", "price >= 0"),
+    max_length("reason_length", return_reason=100),
+)
+PRODUCT_EXISTS = ForeignKey("product_exists", "product_id", PRODUCTS.name)
+
 ORDER_ITEMS = TableSpec(
     name="order_items",
     comment="One row per line of an order",
@@ -114,13 +132,14 @@ ORDER_ITEMS = TableSpec(
     required=not_null(
         "missing_value", "order_item_id", "order_id", "product_id", "quantity", "price"
     ),
-    rules=(
-        Check("quantity_positive", "quantity > 0"),
-        Check("price_not_negative", "price >= 0"),
-        max_length("reason_length", return_reason=100),
-        ForeignKey("order_exists", "order_id", ORDERS.name),
-        ForeignKey("product_exists", "product_id", PRODUCTS.name),
-    ),
+    rules=(*LINE_CHECKS, ForeignKey("order_exists", "order_id", ORDERS.name), PRODUCT_EXISTS),
+)
+
+# The warehouse keeps a line under the day of its order, so that a daily run reads few of them.
+STORED_ITEMS = replace(
+    ORDER_ITEMS.with_fields(Field("order_day", "date", "The day of the line's order"), DELIVERY),
+    rules=(*LINE_CHECKS, not_null("order_exists", "order_day"), PRODUCT_EXISTS),
+    partitioning=by_month("order_day"),
 )
 
 METRIC_DATE = Field("metric_date", "date", "The day on which the orders were placed")
@@ -136,10 +155,29 @@ MART = TableSpec(
     comment="Revenue, returns and stock cover per product and selling day",
     fields=(METRIC_DATE, PRODUCT_ID, *MART_MEASURES),
     key=("metric_date", "product_id"),
+    required=not_null("missing_value", "metric_date", "product_id", "gross_revenue"),
+    rules=(PRODUCT_EXISTS,),
     partitioning=by_month("metric_date"),
 )
 
-AUDITED_MART = MART.with_fields(Field("last_run_date", "date", "The run that last stored the row"))
+UNIT_TOTALS = (
+    Field("total_units", "bigint", "Returned units included"),
+    Field("returned_units", "bigint", "The units that came back"),
+)
+
+# With the units beside the revenue, a mart row holds all that is needed to add a late line to it.
+STORED_MART = MART.with_fields(
+    Field("last_run_date", "date", "The daily run that last stored the row"), *UNIT_TOTALS
+)
+
+SALE_COLUMNS = ("order_item_id", "order_id", "product_id", "quantity", "price", "returned")
+MART_LINES = TableSpec(
+    name="product_performance_lines",
+    comment="The lines that the mart has counted: streamed ones whole, others only by key",
+    fields=(METRIC_DATE, *(field for field in ORDER_ITEMS.fields if field.name in SALE_COLUMNS)),
+    key=("metric_date", "order_item_id"),
+    partitioning=by_month("metric_date"),
+)
 
 DASHBOARD_EXTRACT = TableSpec(
     name="dashboard_extract",

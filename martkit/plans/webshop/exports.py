@@ -1,46 +1,28 @@
-"""From export files to lines, and from lines to transactions. Each line is checked on its own."""
+"""From export lines to transactions. Each line is checked on its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.csv_fields import field_text, field_value, split_record
 from martkit.functions.numbers import sum_where
 from martkit.operators.reuse import with_computed_once
-from martkit.plans.webshop.schema import EXPORT_LINES, HEADER_START, RECORD_FIELDS, TRANSACTIONS
+from martkit.plans.webshop.schema import HEADER_START, RECORD_FIELDS, TRANSACTIONS
 from martkit.sources.spec import REASON
 
-EXPORT_FILES = "*.{csv,CSV,csv.gz}"
 
-
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the CSV files below a path, numbered upwards through each file.
-
-    Large files are split across tasks. The numbers have gaps and can differ from one evaluation to
-    the next, so store the lines before using them.
-    """
-    pieces = spark.read.text(path, recursiveFileLookup=True, pathGlobFilter=EXPORT_FILES).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("place_in_piece"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("line_text"),
-    )
-    in_order = pieces.orderBy("file_path", "piece", "place_in_piece")
-    return EXPORT_LINES.conform(in_order.withColumn("line_id", F.monotonically_increasing_id()))
-
-
-def screen_lines(lines: DataFrame) -> DataFrame:
+def screen_lines(lines: DataFrame, positions: Column | None = None) -> DataFrame:
     """Add each line's typed fields, whether it ``is_record``, and the ``reason`` to reject it.
 
-    Empty lines and headers are no records and have no reason.
+    Empty lines and headers are no records and have no reason. ``positions`` is an array that says
+    where, from 0, the line has each field, if not in the usual order.
     """
     text, parts = F.col("line_text"), F.col("parts")
     is_record = text.isNotNull() & (text != "") & ~text.startswith(HEADER_START)
     written = {
-        f"{field.name}_text": field_text(F.get(parts, position))
-        for position, field in enumerate(RECORD_FIELDS)
+        f"{field.name}_text": field_text(F.get(parts, at if positions is None else positions[at]))
+        for at, field in enumerate(RECORD_FIELDS)
     }
     typed = {field.name: field_value(f"{field.name}_text", field.type) for field in RECORD_FIELDS}
     reason = (
@@ -60,9 +42,19 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def well_formed(screened: DataFrame) -> DataFrame:
+    """The screened lines that are records without a fault. Repeated transactions stay."""
+    return screened.where(F.col("is_record") & F.col(REASON).isNull())
+
+
 def transactions(screened: DataFrame) -> DataFrame:
-    """The well-formed records among screened lines. Repeated transactions stay."""
-    return TRANSACTIONS.conform(screened.where(F.col("is_record") & F.col(REASON).isNull()))
+    """The ``well_formed`` lines as rows of the table of transactions."""
+    return TRANSACTIONS.conform(well_formed(screened))
+
+
+def without_sound_text(screened: DataFrame) -> DataFrame:
+    """The screened lines with the text of only the rejected ones, for storing them in between."""
+    return screened.withColumn("line_text", F.when(F.isnotnull(REASON), F.col("line_text")))
 
 
 def audit(screened: DataFrame) -> DataFrame:

@@ -1,19 +1,20 @@
 """Entry points for the web shop's exports.
 
 Each reads the export lines from ``data_dir``. Loads store their tables in ``output_dir``, or in a
-scratch folder if none is given. Reports read the loaded transactions from ``sales_dir``, or parse
-the lines on the way if none is given.
+scratch folder if none is given. Reports read the loaded or imported transactions from
+``sales_dir``, or parse the lines on the way if none is given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.operators.reuse import materialized
 from martkit.operators.validation import rejected
-from martkit.plans.webshop import exports, reports
-from martkit.plans.webshop.schema import EXPORT_LINES, TRANSACTIONS
-from martkit.sources.folders import output_folder
-from martkit.sources.readers import read_table
+from martkit.plans.webshop import export_files, exports, reports
+from martkit.plans.webshop.schema import EXPORT_LINES, IMPORTED_SALES, TRANSACTIONS
+from martkit.sources.folders import Location, output_folder
+from martkit.sources.readers import read_table, table_path
 from martkit.sources.tables import store, store_together
 
 
@@ -24,7 +25,8 @@ def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sales(spark: SparkSession, data_dir: str, sales_dir: str | None) -> DataFrame:
     if sales_dir is None:
         return exports.transactions(_screened(spark, data_dir))
-    return read_table(spark, sales_dir, TRANSACTIONS)
+    is_loaded = Location(spark, table_path(sales_dir, TRANSACTIONS)).exists()
+    return read_table(spark, sales_dir, TRANSACTIONS if is_loaded else IMPORTED_SALES)
 
 
 def online_sales_import(
@@ -32,16 +34,30 @@ def online_sales_import(
 ) -> DataFrame:
     """Store the lines of the CSV files in ``data_dir`` as the table that the other jobs read."""
     folder = output_folder(spark, output_dir)
-    return store(spark, folder, EXPORT_LINES, exports.read_export_lines(spark, data_dir))
+    return store(spark, folder, EXPORT_LINES, export_files.all_lines(spark, data_dir))
+
+
+def online_sales_file_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add the CSV files below ``data_dir`` that are new to a typed table, and return the table.
+
+    Every row names its file and line, and so does every rejected line in the quarantine. A file's
+    header may give the fields in any order. An import that fails changes nothing.
+    """
+    return export_files.import_new_files(spark, data_dir, output_folder(spark, output_dir))
 
 
 def online_sales_csv_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the well-formed lines as typed transactions and quarantine the malformed ones."""
-    lines = _screened(spark, data_dir)
-    tables = {TRANSACTIONS: exports.transactions(lines), EXPORT_LINES.quarantine: rejected(lines)}
-    sales, _ = store_together(spark, output_folder(spark, output_dir), tables)
+    with materialized(exports.without_sound_text(_screened(spark, data_dir))) as lines:
+        tables = {
+            TRANSACTIONS: exports.transactions(lines),
+            EXPORT_LINES.quarantine: rejected(lines),
+        }
+        sales, _ = store_together(spark, output_folder(spark, output_dir), tables)
     return sales
 
 

@@ -29,9 +29,41 @@ RECORD_FIELDS = (
 )
 HEADER_START = "Transaction ID,"
 
+# What an export's header calls those fields.
+HEADINGS = (
+    "Transaction ID",
+    "Date",
+    "Product Category",
+    "Product Name",
+    "Units Sold",
+    "Unit Price",
+    "Total Revenue",
+    "Region",
+    "Payment Method",
+)
+
 TRANSACTIONS = TableSpec(
     name="online_sales",
     comment="One row per well-formed export line",
     fields=(LINE_ID, *RECORD_FIELDS),
     key=("line_id",),
 )
+
+FILE_NAME = Field("file_name", "string", "The export's path below the imported folder")
+LINE_NUMBER = Field("line_number", "bigint", "Counts all lines of the file from 1")
+
+IMPORTED_SALES = TableSpec(
+    name="imported_sales",
+    comment="One row per well-formed line of an imported file",
+    fields=(FILE_NAME, LINE_NUMBER, *RECORD_FIELDS),
+    key=("file_name", "line_number"),
+)
+
+IMPORTED_LINES = TableSpec(
+    name="imported_lines",
+    comment="The unparsed lines of imported files; only the rejected ones are stored",
+    fields=(FILE_NAME, LINE_NUMBER, Field("line_text", "string", "The line without its line end")),
+    key=IMPORTED_SALES.key,
+)
+
+IMPORTED_FILES = TableSpec("imported_files", "The files that are imported", (FILE_NAME,))

@@ -21,6 +21,8 @@ SETTINGS = {
     # Loads and streams run the same plans again and again; let them share compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session may remember a catalog table's files, as another one may be loading it.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

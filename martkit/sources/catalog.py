@@ -1,42 +1,75 @@
-"""Names under which SQL clients find stored tables and views."""
+"""Names under which SQL clients find stored tables and views. Every write keeps them current."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.functions.text import sql_string
-from martkit.sources.folders import Location
-from martkit.sources.readers import table_path
+from martkit.sources.folders import OUTPUT_NOTES, Location
+from martkit.sources.readers import stored_spec, table_path
 from martkit.sources.spec import TableSpec
 
+# The folders that each of this application's views reads.
+_VIEW_FOLDERS: dict[str, set[str]] = {}
+
 
-def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Create or replace a view and return its rows.
+def publish_view(rows: DataFrame, name: str, *folders: str | None) -> DataFrame:
+    """Create or replace a view over tables in the given folders, and return its rows.
 
     This session finds it as ``name``, and the application's other sessions, such as those of
-    connected dashboard tools, as ``global_temp.name``. A view keeps to the files that its tables
-    had when it was published, so publish it again after a load.
+    connected dashboard tools, as ``global_temp.name``. It follows this application's loads.
     """
+    spark = rows.sparkSession
     rows.createOrReplaceTempView(name)
     rows.createOrReplaceGlobalTempView(name)
-    return rows.sparkSession.table(name)
+    _VIEW_FOLDERS[name] = {Location(spark, folder).uri for folder in folders if folder}
+    return spark.table(name)
+
+
+def is_published(name: str, folder: Location) -> bool:
+    """Whether the application has a view of that name over the folder's tables."""
+    follows = folder.uri in _VIEW_FOLDERS.get(name, ())
+    return follows and folder.spark.catalog.tableExists(f"global_temp.{name}")
 
 
 def register_table(spark: SparkSession, database: str, folder: str, spec: TableSpec) -> None:
     """Enter a stored table in the catalog with its types and comments, replacing an old entry."""
-    root = Location(spark, folder).uri
-    name = f"`{database}`.`{spec.name}`"
+    root, spec = Location(spark, folder), stored_spec(spark, folder, spec)
+    name, path = f"`{database}`.`{spec.name}`", table_path(root.uri, spec)
     columns = ", ".join(
         f"{field.name} {field.type} COMMENT {sql_string(field.comment)}" for field in spec.fields
     )
     layout = f"PARTITIONED BY ({spec.partitioning.column} bigint)" if spec.partitioning else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(root)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(root.uri)}")
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, so replacing it would destroy it")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({columns}) USING parquet {layout} "
-        f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(table_path(root, spec))}"
+        f"COMMENT {sql_string(spec.comment)} LOCATION {sql_string(path)}"
     )
     if spec.partitioning:
         spark.catalog.recoverPartitions(name)
+    note = _names_note(root, path.rpartition("/")[2])
+    note.write_text("\n".join({name, *note.read_text().splitlines()}))
+
+
+def refresh_names(folder: Location, changed: Iterable[str]) -> None:
+    """Show the catalog's tables and the views what the changed entries of a folder hold now."""
+    spark = folder.spark
+    for entry in changed:
+        names = _names_note(folder, entry).read_text().splitlines()
+        for name in filter(spark.catalog.tableExists, names):
+            described = spark.sql(f"DESCRIBE TABLE {name}").collect()
+            if any(row.col_name == "# Partition Information" for row in described):
+                spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+            spark.catalog.refreshTable(name)
+    for name in list(_VIEW_FOLDERS):
+        if is_published(name, folder):
+            spark.catalog.refreshTable(f"global_temp.{name}")
+
+
+def _names_note(folder: Location, entry: str) -> Location:
+    return folder / f"{OUTPUT_NOTES}/{entry}.names"

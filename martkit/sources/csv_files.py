@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from martkit.sources.spec import TableSpec
+from martkit.sources.spec import Field, TableSpec
+
+MALFORMED = "malformed_record"
 
 DIALECT = {
     "header": True,
@@ -22,23 +27,52 @@ DIALECT = {
 RECORDS_PER_FILE = 2_000_000
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
-    """Write a folder of CSV files, each with a header. ``mode`` is Spark's save mode."""
-    writer = rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode(mode).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each with a header."""
+    rows.write.options(**DIALECT, lineSep="\n", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, spec: TableSpec, line_breaks: bool = False
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    line_breaks: bool = False,
+    keep_malformed: bool = False,
 ) -> DataFrame:
-    """Read CSV files by column position, so the header may spell the names in its own way.
+    """Read CSV files whose header names the table's columns in any order, case and spacing.
 
-    An empty field is null, while ``""`` is an empty string. A malformed record stops the job.
-    Set ``line_breaks`` for files from ``write_csv`` whose fields may span lines; without it, large
-    files are split across tasks.
+    Any other header is refused, and so are files that disagree about the order. An empty field is
+    null, while ``""`` is an empty string. A malformed record stops the job, unless it is kept: its
+    text is then in the further column ``malformed_record``. Set ``line_breaks`` for files from
+    ``write_csv`` whose fields may span lines; without it, large files are split across tasks.
     """
     # Spark turns every field equal to nullValue into null, so it must be one that cannot occur.
-    options = {**DIALECT, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    options = {**DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": False}
     if line_breaks:
         options.update(multiLine=True, lineSep="\n")
-    return spark.read.schema(spec.schema).options(**options).csv(path)
+    header = spark.read.options(**options).csv(path).columns or spec.columns
+    fields, schema = _fields_named(header, spec), StructType()
+    for heading, field in zip(header, fields, strict=True):
+        schema.add(heading, DataType.fromDDL(field.type))
+    names = [field.name for field in fields]
+    if not keep_malformed:
+        rows = spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
+        return rows.toDF(*names).select(*spec.columns)
+    reader = spark.read.schema(schema.add(MALFORMED, "string")).options(**options)
+    rows = reader.csv(path, columnNameOfCorruptRecord=MALFORMED).toDF(*names, MALFORMED)
+    # Spark checks only the fields that a query reads, so the verdict is made to depend on all.
+    verdict = F.when(F.hash(*names).cast("bigint") + 2**31 >= 0, F.col(MALFORMED))
+    return rows.select(*spec.columns, verdict.alias(MALFORMED))
+
+
+def _fields_named(header: list[str], spec: TableSpec) -> list[Field]:
+    def plain(name: str) -> str:
+        return re.sub(r"[\W_]+", "", name).lower()
+
+    known = {
+        plain(name): field for field in spec.fields for name in (field.name, field.heading) if name
+    }
+    fields = [known.get(plain(heading)) for heading in header]
+    if len(fields) != len(spec.fields) or set(fields) != set(spec.fields):
+        raise ValueError(f"the header {header} does not name the columns of {spec.name}")
+    return fields

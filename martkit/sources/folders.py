@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -18,11 +20,15 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = self._to_path(self.path)
         self._files = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        child = copy(self)
+        child.path = f"{self.path}/{name}"
+        child._hadoop_path = self._to_path(child.path)
+        return child
 
     @property
     def uri(self) -> str:
@@ -51,8 +57,15 @@ class Location:
         found = self._files.listStatus(self._hadoop_path) if self.exists() else ()
         return [self / name for name in sorted(entry.getPath().getName() for entry in found)]
 
+    def data(self, below_bytes: float = math.inf) -> list[Location]:
+        """The ``children`` that Spark's readers do not pass over, or only the small ones."""
+        found = self._files.listStatus(self._hadoop_path)
+        names = (entry.getPath().getName() for entry in found if entry.getLen() < below_bytes)
+        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
+
     def move_to(self, target: Location) -> None:
         """Rename this file or folder to a path that is still free."""
+        self._files.mkdirs(target._hadoop_path.getParent())
         if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -90,8 +103,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, label: str) -> Location:
-    folder = Location(spark, f"{shared_folder(spark)}/martkit-{label}-{uuid.uuid4().hex}")
+def _new_folder(spark: SparkSession, label: str, inside: str | None = None) -> Location:
+    folder = Location(spark, f"{inside or shared_folder(spark)}/martkit-{label}-{uuid.uuid4().hex}")
     folder.make_folder()
     return folder
 
@@ -104,16 +117,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, keep_on_failure: bool = False) -> Iterator[str]:
-    """A new folder in the shared folder, which is removed at the end of the block."""
-    folder = _new_folder(spark, "staging")
-    keep = keep_on_failure
+def staging_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """A new folder, by default in the shared folder, which is removed at the end of the block."""
+    folder = _new_folder(spark, "staging", inside)
     try:
         yield folder.path
-        keep = False
     finally:
-        if not keep:
-            folder._files.delete(folder._hadoop_path, True)
+        folder._files.delete(folder._hadoop_path, True)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

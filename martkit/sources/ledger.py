@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from martkit.sources.folders import Location
 
 
 class Ledger:
-    """A folder with one empty file per finished step, so an entry is either there or not."""
+    """A folder with one small file per finished step, so an entry is either there or not."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Location(spark, folder)
 
-    def record(self, step: object) -> None:
+    def record(self, step: object, note: str = "") -> None:
         """Note that a step is finished. Its text form is the file's name."""
-        (self._folder / str(step)).write_text("")
+        if not note:
+            (self._folder / str(step)).write_text("")
+            return
+        draft = Location(self._folder.spark, f"{self._folder.path}.{uuid.uuid4().hex}")
+        draft.write_text(note)
+        draft.move_to(self._folder / str(step))
+
+    def __getitem__(self, step: object) -> str:
+        return (self._folder / str(step)).read_text()
 
     def __contains__(self, step: object) -> bool:
         return (self._folder / str(step)).exists()

@@ -3,51 +3,139 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import lookup, lookup_around_hot_keys, within_key_range
 from martkit.operators.merging import without_keys
-from martkit.operators.reuse import materialize
+from martkit.operators.reuse import at_once, materialize, materialized
 from martkit.operators.summaries import stack
 from martkit.operators.validation import (
     CONFLICTING_ID,
+    REFUSED_REVISION,
     Parents,
     accepted,
-    screen_table,
     refuse_rejects,
     reject_keys,
     rejected,
+    screen_table,
     settle_copies,
     with_reason,
 )
-from martkit.sources.spec import REASON, TableSpec
-from martkit.sources.tables import store, store_together
+from martkit.sources.changes import Change, changing
+from martkit.sources.readers import read_delivered
+from martkit.sources.spec import DELIVERY, REASON, TableSpec
+from martkit.sources.tables import Table, store_together
 
 RAW = "raw"
 
 
+def receive(
+    spark: SparkSession, data_dir: str, spec: TableSpec, folder: str, strict: bool = False
+) -> DataFrame:
+    """Read a table for a load into ``folder``, and keep CSV records that cannot be read there.
+
+    With ``strict``, a single such record raises ``LoadRefused`` instead.
+    """
+    rows, unreadable = read_delivered(spark, data_dir, spec)
+    for malformed, records in unreadable.items():
+        if strict:
+            refuse_rejects(spec.name, records.withColumn(REASON, F.lit("malformed_record")))
+        Table(spark, folder, malformed).append_missing(records)
+    return rows
+
+
 def load_validated(
     rows: DataFrame,
     spec: TableSpec,
     folder: str,
     parents: Parents | None = None,
     strict: bool = False,
+    change: Change | None = None,
 ) -> DataFrame:
-    """Replace a table with the typed rows that meet its rules, and return the stored rows.
+    """Replace a table and its quarantine together, and return the rows that meet its rules.
 
     With ``strict``, a single rejected row raises ``LoadRefused`` and nothing is written.
     """
     spark = rows.sparkSession
     screened = screen_table(rows, spec, parents)
-    if strict:
-        refuse_rejects(spec.name, rejected(screened))
-    quarantine = store(spark, folder, spec.quarantine.typed_like(screened), rejected(screened))
-    if parents and spec.key:
-        # One join with the few rejected keys is cheaper than joining all parents a second time.
-        return store(spark, folder, spec, without_keys(rows, quarantine, spec.key))
-    return store(spark, folder, spec, accepted(screened))
+    table = Table(spark, folder, spec)
+    quarantine = Table(spark, folder, spec.quarantine.typed_like(screened))
+    # Both tables come from the screened rows, and the parents should be joined only once.
+    once = materialized(screened) if parents else nullcontext(screened)
+    with once as screened, changing(spark, folder, change) as own:
+        if strict:
+            refuse_rejects(spec.name, rejected(screened))
+        drafted, _ = at_once(
+            spark,
+            lambda: table.replace(accepted(screened), own),
+            lambda: quarantine.replace(rejected(screened), own),
+        )
+    return drafted if change else table.read()
+
+
+def append_validated(
+    rows: DataFrame,
+    spec: TableSpec,
+    folder: str,
+    delivery: int,
+    parents: Parents | None = None,
+    strict: bool = False,
+    change: Change | None = None,
+) -> DataFrame:
+    """Add the valid rows with new keys to a table that has the column ``delivery``; return them.
+
+    Rejected rows join the earlier ones in the quarantine, unless it holds them for that reason
+    already. Keys that an earlier delivery stored are skipped and noted in ``NAME_resent``. So a
+    repeated delivery adds nothing. Only keys are read of the stored rows. With ``strict``, a single
+    new reject raises ``LoadRefused`` and nothing is written.
+    """
+    spark, key = rows.sparkSession, list(spec.key)
+    table, resent = Table(spark, folder, spec), Table(spark, folder, spec.resent)
+    quarantine = Table(spark, folder, spec.quarantine.typed_like(rows))
+    stored = within_key_range(table.read(), rows, key[0])
+    known = stored.select(*key, F.zeroifnull(DELIVERY.name).alias("stored_by"))
+    stamped = lookup(rows, known, key).withColumn(DELIVERY.name, F.lit(delivery))
+    with materialized(stamped) as sent, changing(spark, folder, change) as own:
+        new = sent.where(F.isnull("stored_by")).drop("stored_by")
+        screened = materialize(screen_table(new, spec, parents))
+        as_sent = [name for name in quarantine.spec.columns if name != DELIVERY.name]
+        rejects = without_keys(
+            quarantine.spec.conform(rejected(screened)), quarantine.read(), as_sent
+        )
+        if strict:
+            refuse_rejects(spec.name, rejects)
+        at_once(
+            spark,
+            lambda: table.append(accepted(screened), change=own),
+            lambda: quarantine.append(rejects, change=own),
+            lambda: resent.append_missing(sent.where(F.col("stored_by") < delivery), own),
+        )
+    return accepted(screened)
+
+
+def delivery_account(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Per key ever sent: the ``delivery`` that stored it or its last ``reason``, and ``resent``."""
+    last_attempt = F.struct(DELIVERY.name, REASON).alias("rejection")
+    traces = [
+        Table(spark, folder, spec).read().select(
+            *spec.key, DELIVERY.name, F.lit(1).alias("stored")
+        ),
+        Table(spark, folder, spec.quarantine).read().select(*spec.key, last_attempt),
+        Table(spark, folder, spec.resent).read().select(*spec.key, F.lit(1).alias("again")),
+    ]
+    return (
+        stack(traces)
+        .groupBy(*spec.key)
+        .agg(
+            F.max(DELIVERY.name).alias(DELIVERY.name),
+            F.when(F.count("stored") == 0, F.max("rejection")[REASON]).alias(REASON),
+            (F.count("again") > 0).alias("resent"),
+        )
+    )
 
 
 @dataclass(frozen=True)
@@ -117,10 +205,46 @@ class Cleaning:
             settled = materialize(settle_copies(rows, self.clean.key))
             # Stored apart so that Spark sees how few they are, and need not shuffle the raw rows.
             conflicts = materialize(settled.where("in_conflict").select(*self.clean.key))
-            screened = reject_keys(screened, conflicts, CONFLICTING_ID)
+            screened = reject_keys(screened, conflicts, settled, CONFLICTING_ID)
             rows = copies = settled.where("NOT in_conflict")
         if strict:
             refuse_rejects(self.clean.name, self.rejects(screened))
         tables = {self.clean: rows, self.raw.quarantine: self.rejects(screened)}
         clean, quarantine = store_together(spark, folder, tables)
         return Loaded(raw_rows, clean, quarantine, copies)
+
+    def append(self, raw_rows: DataFrame, folder: str, delivery: int) -> DataFrame:
+        """Add a delivery's new keys to a keyed table; return all its rows with ``refused_rows``.
+
+        A stored row never changes. A row that is sent again is skipped, and one that differs from
+        the stored row is quarantined as ``refused_revision``. Repeating a delivery adds nothing.
+        """
+        spark, key = raw_rows.sparkSession, list(self.clean.key)
+        table = Table(spark, folder, self.clean.with_fields(DELIVERY))
+        quarantine = Table(spark, folder, self.raw.quarantine.with_fields(DELIVERY))
+        screened = self.screen(raw_rows)
+        values = F.struct(
+            *(F.col(f.name).try_cast(f.type).alias(f.name) for f in self.clean.fields)
+        )
+        stored = table.read().select(*key, values.alias("stored"))
+        compared = settle_copies(self.passing(screened), key).join(stored, key, "left")
+        with materialized(compared) as settled, changing(spark, folder) as change:
+            disputed = settled.where(F.col("in_conflict") | (values != F.col("stored")))
+            findings = materialize(disputed.select(*key, F.struct("stored").alias("finding")))
+            found = lookup_around_hot_keys(screened, findings, settled, key, F.isnull(REASON))
+            reason = F.coalesce(
+                REASON,
+                F.when(values != F.col("finding.stored"), REFUSED_REVISION),
+                F.when(F.isnotnull("finding") & F.isnull("finding.stored"), CONFLICTING_ID),
+            )
+            stamp = {DELIVERY.name: F.lit(delivery)}
+            new = settled.where("stored IS NULL AND NOT in_conflict").withColumns(stamp)
+            rejects = self.rejects(found.withColumn(REASON, reason)).withColumns(stamp)
+            at_once(
+                spark,
+                lambda: table.append(new, change=change),
+                lambda: quarantine.append_missing(rejects, change),
+            )
+        refusals = self.screen(quarantine.read().where(F.col(REASON) == REFUSED_REVISION))
+        refused = refusals.groupBy(*key).agg(F.count("*").alias("refused_rows"))
+        return table.read().join(refused, key, "left").fillna({"refused_rows": 0})

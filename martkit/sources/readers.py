@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martkit.sources.csv_files import read_csv
+from martkit.sources.csv_files import MALFORMED, read_csv
 from martkit.sources.folders import Location
-from martkit.sources.spec import TableSpec
+from martkit.sources.spec import BUCKET_OF, TableSpec, by_hash, by_month, text_table
+
+# A note in a stored table's folder. Spark's readers pass over names that start with an underscore.
+LAYOUT = "_layout"
 
 
 def table_path(folder: str, spec: TableSpec, file_format: str = "parquet") -> str:
@@ -17,12 +23,67 @@ def table_path(folder: str, spec: TableSpec, file_format: str = "parquet") -> st
     return f"{folder}/{spec.name}.{file_format}"
 
 
-def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared schema, from CSV only if there is no Parquet copy."""
+def is_csv(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    """Whether a folder holds a table as CSV and has no Parquet copy of it."""
     parquet, csv = table_path(folder, spec), table_path(folder, spec, "csv")
-    if not Location(spark, parquet).exists() and Location(spark, csv).exists():
-        return read_csv(spark, csv, spec)
-    return spark.read.schema(spec.schema).parquet(parquet).select(*spec.columns)
+    return not Location(spark, parquet).exists() and Location(spark, csv).exists()
+
+
+def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Read a table with its declared schema. A malformed CSV record stops the job."""
+    if is_csv(spark, folder, spec):
+        return read_csv(spark, table_path(folder, spec, "csv"), spec)
+    return spark.read.schema(spec.schema).parquet(table_path(folder, spec)).select(*spec.columns)
+
+
+def read_partitioned(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Like ``read_table``, with the column that names the folders of a partitioned table."""
+    if stored_folders(spark, folder, spec) != spec.partitioning.column:
+        return read_table(spark, folder, spec)
+    return spark.read.schema(spec.schema_with_partition).parquet(table_path(folder, spec))
+
+
+def within_days(
+    rows: DataFrame, column: str, since: date | None = None, before: date | None = None
+) -> DataFrame:
+    """The rows of a span of days. After ``read_partitioned``, only its months are read."""
+    data_type, month = dict(rows.dtypes)[column], by_month(column).column
+    if since is not None:
+        rows = rows.where(F.col(column) >= F.lit(since).cast(data_type))
+    if before is not None:
+        rows = rows.where(F.col(column) < F.lit(before).cast(data_type))
+    if month not in rows.columns:
+        return rows
+    first, last = since or date.min, before - timedelta(days=1) if before else date.max
+    return rows.where(F.col(month).between(*(day.year * 100 + day.month for day in (first, last))))
+
+
+def read_delivered(
+    spark: SparkSession, folder: str, spec: TableSpec
+) -> tuple[DataFrame, dict[TableSpec, DataFrame]]:
+    """A table's well-formed rows, and for CSV the table ``NAME_malformed`` of the other records."""
+    if not is_csv(spark, folder, spec):
+        return read_table(spark, folder, spec), {}
+    rows = read_csv(spark, table_path(folder, spec, "csv"), spec, keep_malformed=True)
+    unreadable = text_table(f"{spec.name}_malformed", "Records that could not be read", MALFORMED)
+    is_sound = F.col(MALFORMED).isNull()
+    return rows.where(is_sound).drop(MALFORMED), {unreadable: rows.where(~is_sound)}
+
+
+def stored_folders(spark: SparkSession, folder: str, spec: TableSpec) -> str | None:
+    """The column that names the folders of a table that this library has stored, if any."""
+    note = Location(spark, f"{table_path(folder, spec)}/{LAYOUT}").read_text()
+    return json.loads(note or "{}").get("folders")
+
+
+def stored_spec(spark: SparkSession, folder: str, spec: TableSpec) -> TableSpec:
+    """The declaration with the number of buckets that the stored table has, or a new one gets."""
+    if not (spec.partitioning and spec.partitioning.hashed):
+        return spec
+    _, _, stored = (stored_folders(spark, folder, spec) or "").partition(BUCKET_OF)
+    if buckets := stored or spark.conf.get("spark.martkit.buckets", None):
+        return replace(spec, partitioning=by_hash(*spec.partitioning.hashed, buckets=int(buckets)))
+    return spec
 
 
 def read_arrivals(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:

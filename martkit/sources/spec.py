@@ -20,16 +20,24 @@ LOAD_TIME = object()
 """As a column's default: the time of the load that inserts the row."""
 
 REASON = "reason"
+BUCKET_OF = "bucket_of_"
 
 
 @dataclass(frozen=True)
 class Field:
-    """A column. Its default applies only where a load omits the column altogether."""
+    """A column. Its default applies only where a load omits the column altogether.
+
+    ``heading`` is what CSV headers call it, if that is not its name.
+    """
 
     name: str
     type: str
     comment: str = ""
     default: object = None
+    heading: str | None = None
+
+
+DELIVERY = Field("delivery", "int", "The delivery that brought the row; null for a full load")
 
 
 @dataclass(frozen=True)
@@ -71,15 +79,22 @@ def one_of(name: str, column: str, allowed: Iterable[str]) -> Check:
 
 @dataclass(frozen=True)
 class Partitioning:
-    """A folder per value of a never-null integer expression. Updates rewrite whole folders."""
+    """A folder per value of a never-null integer expression.
+
+    Rows with the same ``file_group`` are written together, so in a large table each group has files
+    of its own, which can be read or rewritten without the others.
+    """
 
     column: str
     expression: str
+    file_group: str | None = None
+    hashed: tuple[str, ...] = ()
 
 
 def by_month(column: str) -> Partitioning:
-    """A folder per month, such as 202403. Rows without a date go to 0."""
-    return Partitioning(f"{column}_month", f"coalesce(year({column}) * 100 + month({column}), 0)")
+    """A folder per month, such as 202403, with files by day. Rows without a date go to 0."""
+    month = f"coalesce(year({column}) * 100 + month({column}), 0)"
+    return Partitioning(f"{column}_month", month, file_group=f"date({column})")
 
 
 def by_year(column: str) -> Partitioning:
@@ -88,8 +103,12 @@ def by_year(column: str) -> Partitioning:
 
 
 def by_hash(*columns: str, buckets: int = 8) -> Partitioning:
-    """A fixed number of folders, for tables without a date. A folder can hold many files."""
-    return Partitioning(f"bucket_of_{buckets}", f"pmod(hash({', '.join(columns)}), {buckets})")
+    """A fixed number of folders, for tables without a date. A folder can hold many files.
+
+    The setting ``spark.martkit.buckets`` overrides the number for new tables, which then keep it.
+    """
+    bucket = f"pmod(hash({', '.join(columns)}), {buckets})"
+    return Partitioning(f"{BUCKET_OF}{buckets}", bucket, hashed=columns)
 
 
 @dataclass(frozen=True)
@@ -114,6 +133,11 @@ class TableSpec:
         """The schema in DDL form."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    @property
+    def schema_with_partition(self) -> str:
+        """The schema and the column that names the table's folders, if it has any."""
+        return self.schema + (f", {self.partitioning.column} bigint" if self.partitioning else "")
+
     @property
     def quarantine(self) -> TableSpec:
         """The table for rejected rows of this one: the same columns and a reason, no rules."""
@@ -122,6 +146,12 @@ class TableSpec:
             f"{self.name}_quarantine", f"Rejected rows of {self.name}", (*self.fields, reason)
         )
 
+    @property
+    def resent(self) -> TableSpec:
+        """The table for the keys that a delivery sent although they were stored before."""
+        key = (field for field in self.fields if field.name in self.key)
+        return TableSpec(f"{self.name}_resent", f"Keys of {self.name} sent again", (*key, DELIVERY))
+
     def with_fields(self, *fields: Field) -> TableSpec:
         """The same table with further columns at the end."""
         return replace(self, fields=(*self.fields, *fields))

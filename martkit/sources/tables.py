@@ -1,91 +1,123 @@
 """Writing declared tables as Parquet: replace, append and upsert.
 
-A table has one writer at a time. Spark replaces partitions one after the other, so a reader that
-runs during an update can see some old partitions beside some new ones.
+Every write is all or nothing, and writes that are given the same ``change`` are so together. A
+table has one writer at a time. A query that is running while files are swapped may fail and have to
+be repeated.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.merging import upsert_rows, without_keys
+from martkit.operators.merging import upsert_rows, with_keys, without_keys
 from martkit.operators.reuse import materialized, side_by_side
 from martkit.operators.summaries import stack
-from martkit.sources.folders import Location, claim_output, same_folder, staging_folder
-from martkit.sources.readers import read_table, table_path
+from martkit.sources.changes import Change, changing, open_output
+from martkit.sources.csv_files import write_csv
+from martkit.sources.folders import Location, same_folder
+from martkit.sources.readers import LAYOUT, read_table, stored_spec
 from martkit.sources.spec import TableSpec
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# Notes kept in a table's folder. Spark's readers pass over names that start with an underscore.
-LAYOUT = "_layout"
-UNFINISHED_UPDATE = "_unfinished_update"
+# A partition is compacted once it has more than so many files below this size.
+MOST_SMALL_FILES = 16
+SMALL_FILE_BYTES = 16 << 20
 
 
 class Table:
     """A table in a folder, opened for writing.
 
-    Opening creates it empty if it is missing, and finishes an update that was interrupted. Data
+    Opening creates it empty if it is missing, and finishes a change that was interrupted. Data
     that this library did not write cannot be opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.folder = folder
-        self.spec = spec
-        self.path = claim_output(spark, table_path(folder, spec))
-        self._location = Location(spark, self.path)
-        self._location.make_folder()
-        self._layout_note = self._location / LAYOUT
-        self._unfinished = self._location / UNFINISHED_UPDATE
-        if note := self._unfinished.read_text():
-            self._publish(**json.loads(note))
+        self.location = open_output(spark, folder, f"{spec.name}.parquet")
+        self.location.make_folder()
+        self.path = self.location.path
+        self.spec = stored_spec(spark, folder, spec)
+
+    @property
+    def was_written(self) -> bool:
+        """Whether the table has ever been written, if only without rows."""
+        return (self.location / LAYOUT).exists()
 
     def read(self) -> DataFrame:
         """The rows stored now. Read again after the next write."""
         return self._scan(self.path).select(*self.spec.columns)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows the table's whole content."""
-        self._write(self._laid_out(rows), self.path)
-        self._layout_note.write_text(json.dumps(self._layout))
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of only those partitions that the given rows would fall in."""
+        if not self.was_written:
+            return self.read()
+        partitions = [value for (value,) in rows.select(self._partition).distinct().collect()]
+        return self._scan_partitions(partitions).select(*self.spec.columns)
+
+    def replace(self, rows: DataFrame, change: Change | None = None) -> DataFrame:
+        """Make the rows the table's whole content, and return them as stored.
+
+        Within a larger change, the rows that are returned can be read until it ends.
+        """
+        with changing(self.spark, self.folder, change) as own:
+            draft = self._draft(rows, own)
+            (draft / LAYOUT).write_text(json.dumps(self._layout))
+            own.put(draft, self.location.name)
+        return self._scan(draft.path if change else self.path).select(*self.spec.columns)
 
-    def clear(self) -> None:
+    def clear(self, change: Change | None = None) -> None:
         """Replace the table with an empty one."""
-        self.replace(self.spark.range(0).drop("id"))
+        with changing(self.spark, self.folder, change) as own:
+            draft = own.draft()
+            (draft / LAYOUT).write_text(json.dumps(self._layout))
+            own.put(draft, self.location.name)
 
     def seed_from(self, folder: str) -> None:
         """Start as a copy of the table in another folder, unless this one was written before."""
-        if self._layout_note.exists():
+        if self.was_written:
             return
         if same_folder(self.spark, folder, self.folder):
             raise ValueError(f"{self.path} cannot start as a copy of itself")
         self.replace(read_table(self.spark, folder, self.spec))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, change: Change | None = None) -> None:
         """Make the rows the whole content of the partitions that they fall in."""
-        self._check_layout()
-        self._write(self._laid_out(rows), self.path, scope="dynamic")
+        with changing(self.spark, self.folder, change) as own:
+            self._check_layout(own)
+            for partition in self._draft(rows, own).data():
+                own.put(partition, f"{self.location.name}/{partition.name}")
 
-    def append(self, rows: DataFrame, load_time: datetime | None = None) -> None:
+    def append(
+        self, rows: DataFrame, load_time: datetime | None = None, change: Change | None = None
+    ) -> None:
         """Add rows by column name; omitted columns get their defaults."""
-        self._check_layout()
-        self._write(self._laid_out(rows, load_time), self.path, mode="append")
+        with changing(self.spark, self.folder, change) as own:
+            self._check_layout(own)
+            self._swap([], self.spec.conform(rows, load_time), own)
+
+    def append_missing(self, rows: DataFrame, change: Change | None = None) -> None:
+        """Add the rows, or copies of them, that the table lacks. Repeating it adds nothing."""
+        rows = self.spec.conform(rows)
+        self.append(rows.exceptAll(self.read()) if self.was_written else rows, change=change)
 
-    def upsert(self, updates: DataFrame, deletions: DataFrame | None = None) -> None:
+    def upsert(
+        self, updates: DataFrame, deletions: DataFrame | None = None, change: Change | None = None
+    ) -> None:
         """Insert new keys and overwrite the supplied columns of known ones, even with null.
 
         Only the stored rows given as ``deletions`` are taken out. Repeating an upsert changes
         nothing. A key must always fall in the same partition.
         """
         if deletions is None:
-            self.merge(updates, partial(upsert_rows, spec=self.spec))
+            self.merge(updates, partial(upsert_rows, spec=self.spec), change)
             return
 
         def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -93,128 +125,153 @@ class Table:
             remaining = without_keys(stored, changes.where(~is_update), self.spec.key)
             return upsert_rows(remaining, changes.where(is_update)[updates.columns], self.spec)
 
-        self.merge(stack([updates, deletions.withColumn("is_deleted", F.lit(True))]), apply)
+        self.merge(stack([updates, deletions.withColumn("is_deleted", F.lit(True))]), apply, change)
 
-    def merge(self, changes: DataFrame, merge: Merge) -> None:
-        """Rewrite the partitions that ``changes`` fall in as ``merge(stored rows, changes)``.
+    def merge(self, changes: DataFrame, merge: Merge, change: Change | None = None) -> None:
+        """Rewrite the files that hold keys of ``changes`` as ``merge(their rows, changes)``.
 
-        Other partitions are neither read nor written. The merged rows are staged in the shared
-        folder before the first stored file is replaced, so a stop at any point loses nothing.
+        To find them, only the keys of the partitions that the changes fall in are read. The result
+        is written once, and all other files stay as they are.
         """
         if not (self.spec.key and self.spec.partitioning):
             raise ValueError(f"{self.spec.name} needs a key and a partitioning to be updated")
-        self._check_layout()
-        with materialized(changes) as fixed_changes:
-            partitions = self._partitions_of(fixed_changes)
-            if not partitions:
-                return
-            touched = self._scan(self.path).where(F.col(self._partition_column).isin(partitions))
-            merged = merge(touched.select(*self.spec.columns), fixed_changes)
-            if not any(self._partition(self.path, value).exists() for value in partitions):
-                self.replace_partitions(merged)
-                return
-            with staging_folder(self.spark, keep_on_failure=True) as staged:
-                self._write(self._laid_out(merged), staged)
-                self._unfinished.write_text(json.dumps({"staged": staged, "values": partitions}))
-                self._publish(staged, partitions)
+        with changing(self.spark, self.folder, change) as own:
+            self._check_layout(own)
+            with materialized(changes) as fixed_changes:
+                if partitions := self._partitions_of(fixed_changes):
+                    files = self._files_holding(fixed_changes, partitions)
+                    self._swap(files, merge(self._read_files(files), fixed_changes), own)
+
+    def compact(self) -> None:
+        """Merge the small files of the partitions that many small writes have left crowded."""
+        crowded = []
+        for partition in self.location.data() if self.spec.partitioning else [self.location]:
+            small = partition.data(below_bytes=SMALL_FILE_BYTES)
+            crowded += small if len(small) > MOST_SMALL_FILES else []
+        if crowded:
+            with changing(self.spark, self.folder) as change:
+                self._check_layout(change)
+                self._swap(crowded, self._read_files(crowded).hint("rebalance"), change)
 
     @property
     def _layout(self) -> dict[str, object]:
-        folders = self.spec.partitioning and self._partition_column
+        folders = self.spec.partitioning and self.spec.partitioning.column
         return {"folders": folders, "columns": self.spec.columns}
 
-    def _check_layout(self) -> None:
+    def _check_layout(self, change: Change) -> None:
         """Refuse a partial write that would mix folder layouts or lose stored columns."""
-        stored = json.loads(self._layout_note.read_text() or "{}")
+        stored = json.loads((self.location / LAYOUT).read_text() or "{}")
         if stored == self._layout:
             return
         if stored and stored["folders"] != self._layout["folders"]:
             raise ValueError(f"{self.path} is partitioned differently and cannot be updated")
         if lost := set(stored.get("columns", ())) - set(self.spec.columns):
             raise ValueError(f"updating {self.path} would lose its columns {sorted(lost)}")
-        self._layout_note.write_text(json.dumps(self._layout))
+        change.put_note(f"{self.location.name}/{LAYOUT}", json.dumps(self._layout))
 
     @property
-    def _partition_column(self) -> str:
-        return self.spec.partitioning.column
-
-    def _partition(self, path: str, value: int) -> Location:
-        return Location(self.spark, f"{path}/{self._partition_column}={value}")
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._partition_column, F.expr(self.spec.partitioning.expression))
+    def _partition(self) -> Column:
+        return F.expr(self.spec.partitioning.expression).alias(self.spec.partitioning.column)
 
     def _partitions_of(self, changes: DataFrame) -> list[int]:
         """The partitions that the changes fall in. Refuses changes that hold a key twice."""
-        placed = self._with_partition(self.spec.conform(changes))
-        per_key = placed.groupBy(self._partition_column, *self.spec.key).count()
-        found = per_key.groupBy(self._partition_column).agg(F.max("count")).collect()
+        per_key = self.spec.conform(changes).groupBy(self._partition, *self.spec.key).count()
+        found = per_key.groupBy(self.spec.partitioning.column).agg(F.max("count")).collect()
         if any(copies > 1 for _, copies in found):
             raise ValueError(f"the changes to {self.spec.name} hold a key more than once")
         return [value for value, _ in found]
 
-    def _publish(self, staged: str, values: list[int]) -> None:
-        """Copy staged partitions over the stored ones. Safe to repeat."""
-        rows = self._scan(staged)
-        self._write(self._sorted(rows), self.path, scope="dynamic")
-        for value in values:
-            if not self._partition(staged, value).exists():
-                nothing = rows.select(*self.spec.columns).where(F.lit(False))
-                nothing.write.mode("overwrite").parquet(self._partition(self.path, value).path)
-        self._unfinished.write_text("")
+    def _files_holding(self, changes: DataFrame, partitions: list[int]) -> list[Location]:
+        column = self.spec.partitioning.column
+        if not any((self.location / f"{column}={value}").exists() for value in partitions):
+            return []
+        keys = self._scan_partitions(partitions).select(
+            *self.spec.key, column, "_metadata.file_name"
+        )
+        hits = with_keys(keys, self.spec.conform(changes), self.spec.key)
+        files = hits.select(column, "file_name").distinct().collect()
+        return [self.location / f"{column}={value}/{name}" for value, name in files]
+
+    def _swap(self, files: Iterable[Location], rows: DataFrame, change: Change) -> None:
+        """Take stored files out, and add new files with the rows."""
+        draft = self._draft(rows, change)
+        for file in files:
+            change.take_out(self.location.name + file.path.removeprefix(self.path))
+        for entry in draft.data():
+            is_known_partition = (self.location / entry.name).exists()
+            for new in entry.data() if is_known_partition else [entry]:
+                change.put(new, self.location.name + new.path.removeprefix(draft.path))
+
+    def _draft(self, rows: DataFrame, change: Change) -> Location:
+        """Write few files for each partition; rebalancing splits a large one.
+
+        Their order lets scans skip row groups, in place of an index.
+        """
+        rows, layout, draft = self.spec.conform(rows), self.spec.partitioning, change.draft()
+        if not layout:
+            rows.write.parquet(draft.path)
+            return draft
+        placed = rows.select("*", self._partition)
+        grouped = placed.withColumn("file_group", F.expr(layout.file_group or layout.column))
+        gathered = grouped.hint("rebalance", "file_group")
+        ordered = gathered.sortWithinPartitions(layout.column, "file_group", *self.spec.key)
+        ordered.drop("file_group").write.partitionBy(layout.column).parquet(draft.path)
+        return draft
 
     def _scan(self, path: str) -> DataFrame:
-        schema = self.spec.schema
-        if self.spec.partitioning:
-            schema += f", {self._partition_column} bigint"
-        return self.spark.read.schema(schema).parquet(path)
-
-    def _laid_out(self, rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
-        """Gather each partition's rows into few files; rebalancing splits a large partition."""
-        rows = self.spec.conform(rows, load_time)
-        if not self.spec.partitioning:
-            return rows
-        return self._sorted(self._with_partition(rows).hint("rebalance", self._partition_column))
-
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        """Key order within files lets scans skip row groups, in place of an index."""
-        return rows.sortWithinPartitions(self._partition_column, *self.spec.key)
-
-    def _write(
-        self, rows: DataFrame, path: str, mode: str = "overwrite", scope: str = "static"
-    ) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
-        if self.spec.partitioning:
-            writer = writer.partitionBy(self._partition_column)
-        writer.parquet(path)
+        return self.spark.read.schema(self.spec.schema_with_partition).parquet(path)
+
+    def _scan_partitions(self, values: list[int]) -> DataFrame:
+        return self._scan(self.path).where(F.col(self.spec.partitioning.column).isin(values))
+
+    def _read_files(self, files: Iterable[Location]) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*(file.path for file in files))
 
 
 def store(spark: SparkSession, folder: str, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Write a table in place of an earlier one and return the stored rows."""
-    table = Table(spark, folder, spec)
-    table.replace(rows)
-    return table.read()
+    return Table(spark, folder, spec).replace(rows)
 
 
 def store_together(
-    spark: SparkSession, folder: str, tables: Mapping[TableSpec, DataFrame]
+    spark: SparkSession, folder: str, contents: Mapping[TableSpec, DataFrame]
 ) -> list[DataFrame]:
-    """``store`` a few independent tables at once."""
-    return side_by_side(spark, lambda spec: store(spark, folder, spec, tables[spec]), tables)
+    """``store`` a few tables side by side, all of them or none."""
+    tables = {Table(spark, folder, spec): rows for spec, rows in contents.items()}
+    with changing(spark, folder) as change:
+        side_by_side(spark, lambda table: table.replace(tables[table], change), tables)
+    return [table.read() for table in tables]
 
 
 def deliver(
     spark: SparkSession, folder: str, reports: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Write each report to ``reports/NAME.parquet`` and return the stored rows by name.
+    """Write all reports or none, each to ``reports/NAME.parquet``, and return them by name.
 
     A sorted report keeps its order through its numbered files.
     """
+    targets = {name: f"reports/{name}.parquet" for name in reports}
+    paths = {name: open_output(spark, folder, target).path for name, target in targets.items()}
+
+    def write(name: str) -> None:
+        draft = change.draft()
+        reports[name].write.parquet(draft.path)
+        change.put(draft, targets[name])
 
-    def write(name: str) -> DataFrame:
-        path = claim_output(spark, f"{folder}/reports/{name}.parquet")
-        reports[name].write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(reports[name].schema).parquet(path)
+    def read(name: str) -> DataFrame:
+        stored = spark.read.schema(reports[name].schema).parquet(paths[name])
         return stored.orderBy("_metadata.file_name", "_metadata.row_index")
 
-    return dict(zip(reports, side_by_side(spark, write, reports), strict=True))
+    with changing(spark, folder) as change:
+        side_by_side(spark, write, reports)
+    return {name: read(name) for name in reports}
+
+
+def export_csv(spark: SparkSession, folder: str, spec: TableSpec, rows: DataFrame) -> str:
+    """Write the CSV files ``NAME.csv`` in place of earlier ones, and return their folder."""
+    target = open_output(spark, folder, f"{spec.name}.csv")
+    with changing(spark, folder) as change:
+        draft = change.draft()
+        write_csv(spec.conform(rows), draft.path)
+        change.put(draft, target.name)
+    return target.path

@@ -47,7 +47,7 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     def merge(batch: Batch) -> None:
         fresh = accepted(batch.rows)
-        earlier = with_keys_in(accepted(batch.earlier_rows), fresh, CLAIM_KEY)
+        earlier = with_keys_in(batch.remember(fresh, CLAIM_KEY), fresh, CLAIM_KEY)
         with (
             materialized(earlier) as sent_before,
             materialized(_settle(sent_before.unionByName(fresh))) as settled,
@@ -56,7 +56,9 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
             stored_before = _settle(sent_before).where("NOT in_conflict")
             withdrawn = stored_before.join(conflicts, CLAIM_KEY, "left_semi")
             recalled = with_keys_in(sent_before, withdrawn, CLAIM_KEY)
-            screened = reject_keys(stack([batch.rows, recalled]), conflicts, CONFLICTING_ID)
+            screened = reject_keys(
+                stack([batch.rows, recalled]), conflicts, settled, CONFLICTING_ID
+            )
             batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(screened))
             claims.upsert(settled.where("NOT in_conflict"), deletions=withdrawn)
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import with_keys_in, within_key_range
-from martkit.operators.merging import LAST_BATCH, add_totals
+from martkit.operators.merging import LAST_BATCH
 from martkit.operators.summaries import labelled, stack
 from martkit.operators.validation import accepted, rejected, with_reason
 from martkit.plans.commerce.dimension import mentioned, merged_products
-from martkit.plans.commerce.mart import selling_week, with_metrics
+from martkit.plans.commerce.mart_loads import MartLoader
 from martkit.plans.commerce.sales import countable_lines, daily_totals
 from martkit.plans.commerce.schema import (
     MART,
@@ -22,18 +22,14 @@ from martkit.plans.commerce.schema import (
     PRODUCT_ID,
     PRODUCT_UPDATES,
     PRODUCTS,
+    SALE_COLUMNS,
+    UNIT_TOTALS,
 )
 from martkit.sources.readers import read_arrivals, read_table
 from martkit.sources.spec import Field, TableSpec, by_month
 from martkit.sources.tables import Table
 from martkit.streaming.intake import LAST_BATCH_FIELD, Batch, take_in
 
-UNIT_TOTALS = (
-    Field("total_units", "bigint", "Returned units included"),
-    Field("returned_units", "bigint", "The units that came back"),
-    LAST_BATCH_FIELD,
-)
-
 DAILY_SALES = TableSpec(
     name="daily_sales",
     comment="Running sales totals per product and day",
@@ -42,24 +38,21 @@ DAILY_SALES = TableSpec(
         METRIC_DATE,
         Field("gross_revenue", "decimal(28,2)", "Returned lines included"),
         *UNIT_TOTALS,
+        LAST_BATCH_FIELD,
     ),
     key=("product_id", "metric_date"),
     partitioning=by_month("metric_date"),
 )
 
-# With the units beside the revenue, a mart row holds all that is needed to add a late line to it.
-STREAMED_MART = MART.with_fields(*UNIT_TOTALS)
-
-LINE_COLUMNS = ("order_id", "product_id", "quantity", "price", "returned")
 WAITING_LINES = TableSpec(
     name="waiting_lines",
     comment="Lines whose order has not arrived yet",
-    fields=tuple(field for field in ORDER_ITEMS.fields if field.name in LINE_COLUMNS),
+    fields=tuple(field for field in ORDER_ITEMS.fields if field.name in SALE_COLUMNS),
 )
 
 
 def _arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return countable_lines(read_arrivals(spark, folder, ORDER_ITEMS)).select(*LINE_COLUMNS)
+    return countable_lines(read_arrivals(spark, folder, ORDER_ITEMS)).select(*SALE_COLUMNS)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -79,16 +72,17 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str) -> D
         return Table(spark, output_dir, replace(WAITING_LINES, name=name))
 
     def merge(batch: Batch) -> None:
-        open_lines = batch.rows.where(F.col("side") == "line").select(*LINE_COLUMNS)
+        new_orders = batch.rows.where(F.col("side") == "order").select(*orders.columns)
+        open_lines = new_lines = batch.rows.where(F.col("side") == "line").select(*SALE_COLUMNS)
         if batch.number > 1:
-            open_lines = open_lines.unionByName(waiting_after(batch.number - 1).read())
-        arrived = batch.rows_so_far.where(F.col("side") == "order").select(*orders.columns)
-        known_orders = within_key_range(arrived, open_lines, "order_id")
+            open_lines = new_lines.unionByName(waiting_after(batch.number - 1).read())
+        # Lines that have been waiting can match only the new orders.
+        earlier = batch.remember(new_orders, ORDERS.key, asked=new_lines)
+        known_orders = new_orders.unionByName(within_key_range(earlier, new_lines, "order_id"))
         batch.add_to(totals, daily_totals(known_orders, open_lines))
         waiting_after(batch.number).replace(open_lines.join(known_orders, "order_id", "left_anti"))
 
-    both = stack([labelled(orders, side="order"), labelled(lines, side="line")])
-    take_in(both, totals, merge, split_by=["side"])
+    take_in(stack([labelled(orders, side="order"), labelled(lines, side="line")]), totals, merge)
     return totals.read().drop(LAST_BATCH)
 
 
@@ -97,26 +91,15 @@ def stream_mart_refresh(
 ) -> DataFrame:
     """Keep the mart current as order lines arrive, late ones included.
 
-    Orders and products are complete tables in ``shop_dir``, by default ``data_dir``. Each batch is
-    added to the stored totals of its products, so earlier lines are never read again. The days that
-    it touched and the six selling days after each are then upserted.
+    Orders and products are complete tables in ``shop_dir``, by default ``data_dir``. The mart may
+    also be backfilled and loaded daily: a line counts once, whichever of them sees it first.
     """
     orders = read_table(spark, shop_dir or data_dir, ORDERS)
     products = read_table(spark, shop_dir or data_dir, PRODUCTS)
-    mart = Table(spark, output_dir, STREAMED_MART)
-
-    def merge(batch: Batch) -> None:
-        streamed = mart.read().dropna(subset=[LAST_BATCH]).select(*DAILY_SALES.columns)
-        sold = batch.rows.select("product_id").distinct()
-        stored = streamed.join(sold, "product_id", "left_semi")
-        additions = daily_totals(within_key_range(orders, batch.rows, "order_id"), batch.rows)
-        totals = add_totals(stored, batch.stamp(additions), DAILY_SALES.key)
-        is_affected = F.max(LAST_BATCH).over(selling_week()) == batch.number
-        rows = with_metrics(totals, products).withColumn("is_affected", is_affected)
-        mart.upsert(STREAMED_MART.conform(rows.where("is_affected")))
-
-    take_in(_arriving_lines(spark, data_dir), mart, merge)
-    return mart.read().select(*MART.columns)
+    mart = MartLoader(spark, output_dir)
+    lines = _arriving_lines(spark, data_dir)
+    take_in(lines, mart.table, lambda batch: mart.add_lines(batch.rows, orders, products))
+    return mart.table.read().select(*MART.columns)
 
 
 def stream_product_dimension(
@@ -124,19 +107,21 @@ def stream_product_dimension(
 ) -> DataFrame:
     """Keep the product dimension current from late and repeated changes.
 
-    The dimension starts as the products in ``shop_dir``, by default ``data_dir``, which must stay
-    as they are. A late change can move a product's timestamps, so the products that a batch
-    mentions are merged anew from that start and all their changes so far.
+    The dimension starts as the products in ``shop_dir``, by default ``data_dir``. A late change
+    can move a product's timestamps, so the products that a batch mentions are merged anew from a
+    copy of that start and all their changes so far.
     """
-    initial = read_table(spark, shop_dir or data_dir, PRODUCTS)
     products = Table(spark, output_dir, PRODUCTS)
     products.seed_from(shop_dir or data_dir)
 
     def merge(batch: Batch) -> None:
+        initial = Table(spark, batch.state, PRODUCTS)
+        initial.seed_from(output_dir)
         batch.quarantine(output_dir, PRODUCT_UPDATES, rejected(batch.rows))
         fresh = accepted(batch.rows)
-        changes = with_keys_in(accepted(batch.rows_so_far), fresh, PRODUCTS.key)
-        products.upsert(merged_products(mentioned(initial, fresh), changes))
+        earlier = with_keys_in(batch.remember(fresh, PRODUCTS.key), fresh, PRODUCTS.key)
+        start = mentioned(initial.read_near(fresh), fresh)
+        products.upsert(merged_products(start, earlier.unionByName(fresh)))
 
     updates = read_arrivals(spark, data_dir, PRODUCT_UPDATES)
     take_in(with_reason(updates, PRODUCT_UPDATES), products, merge)

@@ -3,22 +3,25 @@
 Structured Streaming finds the new files, applies the row-by-row work and commits the rows to a
 journal. Each batch of the journal is then merged into the stored tables by an ordinary Spark job,
 which can use row windows, upserts and adaptive skew handling. Unlike ``foreachBatch`` this needs no
-Python callback server, and the journal lets a merge look back at earlier batches.
+Python callback server, and a table that is lost can be rebuilt from the journal. No call lists or
+reads the journal beyond the batches that it merges.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.merging import LAST_BATCH, add_totals
+from martkit.sources.changes import changing
+from martkit.sources.folders import Location
 from martkit.sources.ledger import Ledger
-from martkit.sources.spec import Field, Partitioning, TableSpec
+from martkit.sources.spec import Field, Partitioning, TableSpec, by_hash
 from martkit.sources.tables import Table
 
 BATCH = "batch"
@@ -36,17 +39,27 @@ class Batch:
 
     number: int
     rows: DataFrame
-    journal: DataFrame
+    state: str
 
-    @property
-    def earlier_rows(self) -> DataFrame:
-        """The rows of all batches before this one."""
-        return self.journal.where(F.col(BATCH) < self.number).drop(BATCH)
+    def remember(
+        self, rows: DataFrame, key: Sequence[str], asked: DataFrame | None = None
+    ) -> DataFrame:
+        """Add rows to the stream's history, and return earlier ones that may have the asked keys.
 
-    @property
-    def rows_so_far(self) -> DataFrame:
-        """The rows of this batch and all before it."""
-        return self.journal.where(F.col(BATCH) <= self.number).drop(BATCH)
+        The history is a table in buckets by key, whose small files are merged as they pile up. Only
+        the buckets of the asked keys, by default those of the rows, are read.
+        """
+        stamped = rows.withColumn(BATCH, F.lit(self.number))
+        fields = tuple(Field(name, data_type) for name, data_type in stamped.dtypes)
+        spec = TableSpec("history", "Earlier rows", fields, tuple(key), partitioning=by_hash(*key))
+        history, note = Table(rows.sparkSession, self.state, spec), f"_batches/{self.number}"
+        if not (history.location / note).exists():
+            with changing(rows.sparkSession, self.state) as change:
+                history.append(stamped, change=change)
+                change.put_note(f"{history.location.name}/{note}")
+            history.compact()
+        near = history.read_near(rows if asked is None else asked)
+        return near.where(F.col(BATCH) < self.number).drop(BATCH)
 
     def stamp(self, additions: DataFrame) -> DataFrame:
         """Mark sums as this batch's, for ``add_totals``."""
@@ -63,64 +76,65 @@ class Batch:
         Table(rejects.sparkSession, folder, spec).replace_partitions(rejects)
 
 
-def take_in(
-    stream: DataFrame, table: Table, merge: Callable[[Batch], None], split_by: Sequence[str] = ()
-) -> None:
+def take_in(stream: DataFrame, table: Table, merge: Callable[[Batch], None]) -> None:
     """Journal all that has arrived on a stream as one batch, and pass it to ``merge``.
 
     The journal lies beside ``table``, which itself notes the batches that it includes. Any that it
     lacks, because a merge was interrupted or the table was replaced, are passed again first with
-    the same number and rows, so ``merge`` has to be safe to repeat. ``split_by`` names columns that
-    divide the journal further.
+    the same number and rows, so ``merge`` has to be safe to repeat.
     """
-    spark, state = stream.sparkSession, f"{table.folder}/{table.spec.name}.intake"
-    journal = _Journal(stream, state, split_by)
-    received = Ledger(spark, f"{state}/received")
-    merged = Ledger(spark, f"{table.path}/_merged_batches")
-    number = len(merged) + 1
-    while number in received:
+    journal = _Journal(stream, f"{table.folder}/{table.spec.name}.intake")
+    merged = Ledger(stream.sparkSession, f"{table.path}/_merged_batches")
+    for number in range(len(merged) + 1, journal.receive() + 1):
         merge(journal.batch(number))
         merged.record(number)
-        number += 1
-    journal.receive(number)
-    if batch := journal.batch(number):
-        received.record(number)
-        merge(batch)
-        merged.record(number)
 
 
 class _Journal:
-    """All rows that a stream has delivered, in one partition per batch."""
+    """All rows that a stream has delivered, and a note of the files of each batch."""
 
-    def __init__(self, stream: DataFrame, state: str, split_by: Sequence[str]):
-        self._stream, self._split_by = stream, split_by
-        self._path, self._checkpoint = f"{state}/journal", f"{state}/checkpoint"
+    def __init__(self, stream: DataFrame, state: str):
+        self._stream, self._spark, self._state = stream, stream.sparkSession, state
+        self._folder = Location(self._spark, f"{state}/journal")
+        self._received = Ledger(self._spark, f"{state}/received")
 
-    def receive(self, number: int) -> None:
-        """Run the stream from its checkpoint until it has added all new files to the batch."""
-        writer = self._numbered(number).writeStream.partitionBy(BATCH, *self._split_by)
+    def receive(self) -> int:
+        """Run the stream until it has taken in all new files; return the number of the last batch.
+
+        The sink's own log forgets files after a while, so that it stays small. Files that a
+        stopped call had committed are therefore noted before the stream runs again.
+        """
+        last = len(self._received)
+        last += self._note_files(last + 1)
+        writer = self._numbered(last + 1).writeStream.partitionBy(BATCH).option("retention", "7d")
         query = writer.trigger(availableNow=True).start(
-            self._path, format="parquet", checkpointLocation=self._checkpoint
+            self._folder.path, format="parquet", checkpointLocation=f"{self._state}/checkpoint"
         )
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        return last + self._note_files(last + 1)
+
+    def batch(self, number: int) -> Batch:
+        """The rows of a batch, from its own files, so that Spark knows their true size."""
+        names = json.loads(self._received[number])
+        files = (f"{self._folder.path}/{BATCH}={number}/{name}" for name in names)
+        return Batch(
+            number, self._spark.read.schema(self._stream.schema).parquet(*files), self._state
+        )
 
-    def batch(self, number: int) -> Batch | None:
-        """The committed rows of a batch, if it has any.
-
-        They are read from their own files, so that Spark knows their true size. It can then
-        broadcast a small batch, and merely scan the large table that the batch is joined to.
-        """
-        spark, schema = self._stream.sparkSession, self._numbered(number).schema
-        everything = spark.read.schema(schema).parquet(self._path)
-        marker = f"/journal/{BATCH}={number}/"
-        files = [unquote(file) for file in everything.inputFiles() if marker in file]
-        if not files:
-            return None
-        rows = spark.read.schema(schema).option("basePath", self._path).parquet(*files)
-        return Batch(number, rows.drop(BATCH), everything)
+    def _note_files(self, number: int) -> bool:
+        """Record the files that the sink has committed to a batch, and say if there are any."""
+        if not (self._folder / "_spark_metadata").exists():
+            return False
+        committed = self._spark.read.schema(self._numbered(number).schema).parquet(
+            self._folder.path
+        )
+        ends = (file.partition(f"/journal/{BATCH}={number}/")[2] for file in committed.inputFiles())
+        if names := sorted(filter(None, ends)):
+            self._received.record(number, json.dumps(names))
+        return bool(names)
 
     def _numbered(self, number: int) -> DataFrame:
         return self._stream.withColumn(BATCH, F.lit(number))

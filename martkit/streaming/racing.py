@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import duration_seconds
-from martkit.operators.windows import in_order
+from martkit.operators.stretches import with_places
 from martkit.plans.racing.laps import is_timed
 from martkit.plans.racing.schema import ENTRANT, ENTRANT_FIELDS, LAPS, SESSION
 from martkit.sources.readers import read_arrivals
-from martkit.sources.spec import Field, Partitioning, TableSpec
+from martkit.sources.spec import Field, TableSpec, by_hash
 from martkit.sources.tables import Table
 from martkit.streaming.intake import Batch, take_in
 
@@ -31,7 +31,7 @@ LEADERBOARD = TableSpec(
         Field("laps_seen", "array<struct<block:int,bits:bigint>>", "One bit per timed lap"),
     ),
     key=ENTRANT,
-    partitioning=Partitioning("season_folder", "season"),
+    partitioning=by_hash(*SESSION),
 )
 
 
@@ -41,7 +41,7 @@ def stream_lap_leaderboard(spark: SparkSession, data_dir: str, output_dir: str)
 
     def merge(batch: Batch) -> None:
         sessions = batch.rows.select(*SESSION).distinct()
-        stored = leaderboard.read().join(sessions, list(SESSION), "left_semi")
+        stored = leaderboard.read_near(batch.rows).join(sessions, list(SESSION), "left_semi")
         stored_marks = stored.select(*ENTRANT, F.inline("laps_seen"), "best")
         leaderboard.upsert(_rank(stored_marks.unionByName(batch.rows)))
 
@@ -66,10 +66,10 @@ def _rank(marks: DataFrame) -> DataFrame:
         F.collect_list(F.struct("block", "bits")).alias("laps_seen"),
         best,
     )
-    return drivers.withColumns(
+    timed = drivers.withColumn("best_time", F.col("best.lap_time_us"))
+    return with_places(timed, SESSION, "best_time", "driver").withColumns(
         {
-            "best_seconds": duration_seconds("best.lap_time_us"),
+            "best_seconds": duration_seconds("best_time"),
             "best_lap_number": F.col("best.lap_number"),
-            "place": F.rank().over(in_order(SESSION, "best.lap_time_us")),
         }
     )

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.merging import LAST_BATCH
 from martkit.operators.validation import rejected
+from martkit.plans.webshop.export_files import file_names, screened_files
 from martkit.plans.webshop.exports import screen_lines, transactions
 from martkit.plans.webshop.reports import regional_days
-from martkit.plans.webshop.schema import EXPORT_LINES
-from martkit.sources.readers import read_arrivals
+from martkit.plans.webshop.schema import EXPORT_LINES, IMPORTED_LINES
+from martkit.sources.folders import Location
+from martkit.sources.readers import is_csv, read_arrivals, table_path
 from martkit.sources.spec import Field, TableSpec, by_year
 from martkit.sources.tables import Table
 from martkit.streaming.intake import LAST_BATCH_FIELD, Batch, take_in
@@ -31,12 +33,25 @@ REGIONAL_SALES = TableSpec(
 
 
 def stream_regional_sales(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Keep transactions, units and revenue per region and day current; quarantine bad lines."""
+    """Keep transactions, units and revenue per region and day current; quarantine bad lines.
+
+    Either lines arrive in ``online_sales_csv.parquet``, or the export files themselves below
+    ``online_sales_csv.csv``. Of those only the names are journalled, so they must stay in place.
+    """
     totals = Table(spark, output_dir, REGIONAL_SALES)
+    tree = table_path(data_dir, EXPORT_LINES, "csv")
+
+    def add(batch: Batch, source: TableSpec, screened: DataFrame) -> None:
+        batch.quarantine(output_dir, source, rejected(screened))
+        batch.add_to(totals, regional_days(transactions(screened)))
 
-    def merge(batch: Batch) -> None:
-        batch.quarantine(output_dir, EXPORT_LINES, rejected(batch.rows))
-        batch.add_to(totals, regional_days(transactions(batch.rows)))
+    def add_files(batch: Batch) -> None:
+        with screened_files(batch.rows, tree) as screened:
+            add(batch, IMPORTED_LINES, screened)
 
-    take_in(screen_lines(read_arrivals(spark, data_dir, EXPORT_LINES)), totals, merge)
+    if is_csv(spark, data_dir, EXPORT_LINES):
+        take_in(file_names(spark.readStream, Location(spark, tree)), totals, add_files)
+    else:
+        lines = screen_lines(read_arrivals(spark, data_dir, EXPORT_LINES))
+        take_in(lines, totals, lambda batch: add(batch, EXPORT_LINES, batch.rows))
     return totals.read().drop(LAST_BATCH)

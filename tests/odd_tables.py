@@ -12,7 +12,13 @@ from pathlib import Path
 from random import Random
 
 from martkit.plans.claims.schema import CLAIMS_RAW, DEMOGRAPHICS_RAW, DIAGNOSES_RAW, PAYMENTS_RAW
-from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
+from martkit.plans.commerce.schema import (
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCT_ARCHIVE,
+    PRODUCT_UPDATES,
+    PRODUCTS,
+)
 from martkit.plans.market.schema import PRICE_BARS
 from martkit.plans.racing.schema import LAPS, RESULTS
 from martkit.plans.webshop.schema import EXPORT_LINES
@@ -77,6 +83,19 @@ def _product_updates(rng: Random) -> list[tuple]:
     return _with_repeats(rng, rows)
 
 
+def _product_archive(rng: Random) -> list[tuple]:
+    rows = [
+        (
+            update_id,
+            rng.choice((1, 2 * rng.randrange(17))),
+            *rng.choice([("A", "Toys", f"{update_id + 1}.50", None, None, 1), _attributes(rng)]),
+            datetime(2025, 1, 3) - timedelta(days=rng.randrange(rng.choice((6, 300)))),
+        )
+        for update_id in range(200)
+    ]
+    return _with_repeats(rng, rows)
+
+
 def _orders(rng: Random) -> list[tuple]:
     statuses = (*["completed"] * 9, "COMPLETED", " completed", "Shipped", "", "s" * 21)
     return [
@@ -238,6 +257,7 @@ def _export_lines(rng: Random) -> list[tuple]:
 TABLES = {
     PRODUCTS: _products,
     PRODUCT_UPDATES: _product_updates,
+    PRODUCT_ARCHIVE: _product_archive,
     ORDERS: _orders,
     ORDER_ITEMS: _order_items,
     CLAIMS_RAW: _claims,

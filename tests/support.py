@@ -8,16 +8,20 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from martkit.session import build_session
 from martkit.sources.readers import table_path
 from martkit.sources.spec import TableSpec
@@ -56,6 +60,30 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be interrupted in place of a method's first call, or a later one."""
+    calls, original = count(1), getattr(owner, method)
+
+    def run_or_die(*arguments: object, **options: object) -> object:
+        if next(calls) == call:
+            raise InterruptedError
+        return original(*arguments, **options)
+
+    with patch.object(owner, method, run_or_die), pytest.raises(InterruptedError):
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder: Path | str, table: str = "*") -> set[Path]:
+    """The data files of one or all of a folder's tables."""
+    return set(Path(folder).glob(f"{table}.parquet/**/part-*"))
+
+
 def _typed(value: object, data_type: str) -> object:
     """Let tests write amounts, dates and timestamps as plain text."""
     if value is None:
@@ -88,6 +116,15 @@ def add_file(folder: Path | str, spec: TableSpec, rows: Iterable[tuple] | pa.Tab
     return str(folder)
 
 
+def shop_selling(folder: Path, units_by_day: dict[date, int], price="10.00", stock=100) -> str:
+    """A shop with one product and one completed order on each of the days."""
+    add_file(folder, PRODUCTS, [(1, "Kettle", "Kitchen", price, "4.00", stock)])
+    sales = list(enumerate(units_by_day.items()))
+    add_file(folder, ORDERS, [(n, 1, day, "completed") for n, (day, _) in sales])
+    lines = [(n, n, 1, units, price, False, None, day) for n, (day, units) in sales]
+    return add_file(folder, ORDER_ITEMS, lines)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that last-digit differences in doubles do not reorder rows."""
     exact = tuple((value is not None, value) for value in row if not isinstance(value, float))

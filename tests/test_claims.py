@@ -107,8 +107,10 @@ def test_cleaning_can_be_rerun_and_reporting_works_from_its_tables(spark, odd_da
     reports = sorted(tmp_path.glob("reports/*.parquet"))
     assert len(reports) == 8
     for report in reports:
-        sql = getattr(expected_sql, report.stem.upper())
+        sql = getattr(expected_sql, report.stem.upper()).removesuffix("LIMIT 50")
         assert_matches_sql(spark.read.parquet(str(report)), odd_data, sql)
+    assert pq.read_table(tmp_path / "reports/claims_duplicate_ids.parquet").num_rows > 50
+    assert jobs.claims_duplicate_ids(spark, odd_data).count() == 50
     ranking = pq.read_table(tmp_path / "reports/approved_by_service.parquet")
     amounts = [amount or Decimal("-Infinity") for amount in ranking["approved_amount"].to_pylist()]
     assert amounts == sorted(amounts, reverse=True)

@@ -3,7 +3,6 @@
 import csv
 from datetime import date, timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,20 +19,11 @@ from martkit.plans.commerce.schema import (
 )
 from martkit.sources.ledger import Ledger
 from martkit.sources.readers import read_table
-from tests.support import add_file, assert_matches_sql, listed, plain
+from tests.support import add_file, assert_matches_sql, listed, plain, shop_selling
 
 MARCH_10 = date(2024, 3, 10)
 
 
-def shop_selling(folder: Path, units_by_day: dict[date, int], price="10.00", stock=100) -> str:
-    """A shop with one product and one completed order on each of the days."""
-    add_file(folder, PRODUCTS, [(1, "Kettle", "Kitchen", price, "4.00", stock)])
-    sales = list(enumerate(units_by_day.items()))
-    add_file(folder, ORDERS, [(n, 1, day, "completed") for n, (day, _) in sales])
-    lines = [(n, n, 1, units, price, False, None, day) for n, (day, units) in sales]
-    return add_file(folder, ORDER_ITEMS, lines)
-
-
 @pytest.fixture
 def ramp(spark, tmp_path):
     return shop_selling(tmp_path / "ramp", {date(2024, 3, day): day for day in range(1, 11)})

@@ -70,3 +70,10 @@ def test_volume_can_be_charted_by_day(spark, tmp_path):
     assert listed(daily, "period_start", "volume") == [("2024-01-01", 7), ("2024-01-02", None)]
     with pytest.raises(ValueError, match="decade"):
         jobs.volume_series(spark, data, ["decade"])
+
+
+def test_the_preview_shows_five_distinct_bars_with_or_without_a_close(spark, tmp_path):
+    for _ in range(2):
+        data = bars(tmp_path, [1.0, nan, None, 0.0, 5.0, 6.0])
+    shown = listed(jobs.price_bars_preview(spark, data), "bar_number", "close_price")
+    assert shown == [(1, 1.0), (2, None), (3, None), (4, 0.0), (5, 5.0)]

@@ -1,22 +1,25 @@
 """Properties of the physical plans that matter on large and skewed tables."""
 
 import re
+from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.cli import all_jobs
+from martkit.operators.validation import reject_keys
 from martkit.plans.claims import jobs as claims
 from martkit.plans.claims.schema import CLAIMS_RAW, DEMOGRAPHICS_RAW, DIAGNOSES_RAW, PAYMENTS_RAW
 from martkit.plans.commerce import jobs as commerce
+from martkit.plans.commerce import mart
+from martkit.plans.commerce.sales import Shop
 from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCTS
 from martkit.plans.market import jobs as market
 from martkit.plans.racing import jobs as racing
 from martkit.plans.racing.schema import LAPS, RESULTS
 from martkit.plans.webshop import jobs as webshop
 from martkit.sources.readers import read_table, table_path
-from tests.support import settings
+from tests.support import listed, plan_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Spark's size limits, scaled down to the test tables.
@@ -36,11 +39,6 @@ READING_JOBS = [
 ]
 
 
-def plan_of(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("job", READING_JOBS)
 def test_no_plan_pairs_all_rows_or_sorts_them_in_one_task(spark, tiny_data, job):
     rows = job(spark, tiny_data)
@@ -127,3 +125,41 @@ def test_a_hot_patient_is_summed_up_before_any_shuffle_by_patient(spark, skewed_
         plan = plan_of(claims.denial_rates_by_segment(spark, skewed_data))
     shuffled = re.findall(r"Exchange hashpartitioning\(patient_id.*\n(.*)", plan)
     assert len(shuffled) == 2 and all("partial_" in step for step in shuffled)
+
+
+def test_a_daily_run_reads_only_recent_months_of_a_warehouse_whatever_the_ids(
+    spark, odd_data, tmp_path
+):
+    commerce.commerce_tables_load(spark, odd_data, str(tmp_path))
+    recent = Shop.read(spark, str(tmp_path)).ordered(since=date(2024, 12, 23))
+    pruned = re.findall(
+        r"PartitionFilters: \[[^]]*\((\w+)#\d+L >= 202412", plan_of(mart.stored_rows(recent))
+    )
+    assert sorted(pruned) == ["order_date_month", "order_day_month"]
+
+
+@pytest.mark.parametrize("job", [commerce.product_performance_7d, commerce.dashboard_latest_rows])
+def test_only_the_products_that_are_shown_reach_the_windows(spark, tiny_data, tmp_path, job):
+    commerce.product_performance_backfill(spark, tiny_data, str(tmp_path))
+    derived, stored = job(spark, tiny_data), job(spark, tiny_data, str(tmp_path))
+    assert all("LeftSemi" in plan_of(rows).rpartition("Window [")[2] for rows in (derived, stored))
+    assert listed(derived) == listed(stored)
+
+
+def test_equal_rows_of_hot_ids_never_meet_in_the_quarantine_join(spark):
+    key = "CASE id % 4 WHEN 0 THEN 'bad' WHEN 1 THEN 'good' WHEN 2 THEN string(id) END AS key"
+    rows = spark.range(24_000, numPartitions=24).selectExpr(
+        key, "if(id % 4 = 3, 'no id', NULL) AS reason"
+    )
+    conflicts = spark.sql("SELECT explode(array('bad', '9998')) AS key")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        judged = reject_keys(
+            rows, conflicts, rows.groupBy("key").agg(F.count("*").alias("copies")), "conflict"
+        )
+        tasks = judged.groupBy(F.spark_partition_id(), "reason").count().toDF("task", "reason", "n")
+        assert tasks.groupBy("task").sum("n").agg(F.max("sum(n)")).first()[0] < 6000
+        assert listed(tasks.groupBy("reason").agg(F.sum("n").alias("n"))) == [
+            (None, 11_999),
+            ("conflict", 6001),
+            ("no id", 6000),
+        ]

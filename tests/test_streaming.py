@@ -3,7 +3,9 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,7 +28,7 @@ from martkit.sources.spec import TableSpec
 from martkit.sources.tables import Table
 from martkit.streaming import claims, commerce, market, racing, webshop
 from martkit.streaming.intake import stream_quarantine
-from tests.support import add_file, assert_matches_sql, listed
+from tests.support import add_file, assert_matches_sql, listed, shop_selling, stopped_at
 
 
 @dataclass
@@ -77,23 +79,8 @@ def deal(source: str, spec: TableSpec, hands: int) -> list:
     return [rows.take(order[hand::hands]) for hand in range(hands)]
 
 
-def run_until_killed(monkeypatch, run, before_note: int) -> None:
-    """Stop a job just before it notes its batch as received (1) or as merged (2)."""
-    notes, record = [], Ledger.record
-
-    def record_or_die(ledger, step):
-        notes.append(step)
-        if len(notes) == before_note:
-            raise InterruptedError
-        record(ledger, step)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Ledger, "record", record_or_die)
-        run()
-
-
 @pytest.mark.parametrize("case", CASES, ids=lambda case: case.job.__name__)
-def test_stream_equals_its_batch_result_through_stops(spark, odd_data, tmp_path, monkeypatch, case):
+def test_stream_equals_its_batch_result_through_stops(spark, odd_data, tmp_path, case):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     for spec in case.complete:
         add_file(landing, spec, *deal(odd_data, spec, 1))
@@ -109,9 +96,12 @@ def test_stream_equals_its_batch_result_through_stops(spark, odd_data, tmp_path,
     deliver()
     assert_matches_sql(run(), landing, case.sql)
     deliver()
-    run_until_killed(monkeypatch, run, before_note=1)
+    with stopped_at(Ledger, "record"):
+        run()
     deliver()
-    run_until_killed(monkeypatch, run, before_note=2)
+    # Both batches are noted as received, and the first is merged but not noted.
+    with stopped_at(Ledger, "record", call=3):
+        run()
     deliver()
     for _ in range(2):
         assert_matches_sql(run(), odd_data, case.sql)
@@ -141,16 +131,59 @@ def test_the_claims_stream_refuses_a_table_of_the_batch_load(spark, odd_data, tm
         claims.stream_claims_intake(spark, odd_data, str(tmp_path))
 
 
-def test_a_stream_takes_over_a_backfilled_mart_but_shares_it_with_no_daily_load(
-    spark, odd_data, tmp_path
-):
-    commerce_jobs.product_performance_backfill(spark, odd_data, str(tmp_path))
+def test_a_stream_does_not_count_again_what_a_backfill_has_counted(spark, odd_data, tmp_path):
+    commerce_jobs.product_performance_backfill(spark, odd_data, str(tmp_path), date(2024, 12, 26))
     mart = commerce.stream_mart_refresh(spark, odd_data, str(tmp_path))
-    with pytest.raises(ValueError, match="would lose its columns"):
-        commerce_jobs.product_performance_daily_load(spark, odd_data, str(tmp_path))
     assert_matches_sql(mart, odd_data, commerce_sql.PRODUCT_PERFORMANCE_BACKFILL)
 
 
+def test_backfill_stream_and_daily_load_take_turns_on_one_mart(spark, tmp_path):
+    shop = shop_selling(tmp_path / "shop", {date(2024, 3, day): 8 for day in range(1, 11)})
+    out, late, later = str(tmp_path / "out"), (90, 2, 1, 1, "10.00"), (91, 9, 1, 2, "10.00")
+
+    def stream(*lines):
+        landing = add_file(tmp_path / "landing", ORDER_ITEMS, lines)
+        return figures(commerce.stream_mart_refresh(spark, landing, out, shop))
+
+    def load():
+        return figures(
+            commerce_jobs.product_performance_daily_load(spark, shop, out, date(2024, 3, 10), 20)
+        )
+
+    def figures(mart):
+        return [
+            " ".join(row[1:])
+            for row in listed(mart, "metric_date", "gross_revenue", "avg_7d_revenue")
+        ]
+
+    commerce_jobs.product_performance_backfill(spark, shop, out)
+    corrected = [*["80.00 80.00"] * 2, "90.00 83.33", "80.00 82.50", "80.00 82.00", "80.00 81.67"]
+    corrected += ["80.00 81.43"] * 3
+    assert stream(late) == load() == stream(late, late) == [*corrected, "80.00 80.00"]
+    add_file(shop, ORDER_ITEMS, [late, later])
+    assert load() == stream(later) == [*corrected, "100.00 82.86"]
+
+
+@pytest.mark.parametrize("case", [*CASES[:4], CASES[6]], ids=lambda case: case.job.__name__)
+def test_a_batch_of_one_row_looks_only_into_its_own_partitions(spark, tiny_data, tmp_path, case):
+    landing, out, partitions = str(tmp_path / "landing"), str(tmp_path / "out"), []
+    for spec in (*case.complete, *case.streamed):
+        (rows,) = deal(tiny_data, spec, 1)
+        add_file(landing, spec, rows[1:] if spec == case.streamed[-1] else rows)
+    case.job(spark, landing, out)
+    scan = Table._scan_partitions
+
+    def noting(table, values):
+        partitions.append(len(values))
+        return scan(table, values)
+
+    add_file(landing, case.streamed[-1], rows[:1])
+    with patch.object(Table, "_scan_partitions", noting):
+        assert_matches_sql(case.job(spark, landing, out), landing, case.sql)
+    # The six selling days whose averages a line corrects may each lie in a later month.
+    assert partitions[0] == 1 and max(partitions) <= (7 if case is CASES[1] else 1)
+
+
 def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     # The claim is made up for the test.
     first, contradiction = ("C", "P", "2024-01-05"), ("C", "P", "2024-02-05")

@@ -1,18 +1,22 @@
 """Declared tables: validating, writing, updating and recovering them."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 
 from martkit.operators.merging import add_totals
 from martkit.operators.validation import LoadRefused, offending_rows, violation_counts
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.csv_files import read_csv, write_csv
-from martkit.sources.folders import scratch_folder, shared_folder
+from martkit.sources.folders import Location, scratch_folder, shared_folder
 from martkit.sources.ledger import Ledger
 from martkit.sources.loads import load_validated
 from martkit.sources.readers import read_table, table_from_rows
@@ -22,15 +26,16 @@ from martkit.sources.spec import (
     Field,
     ForeignKey,
     TableSpec,
+    by_hash,
     by_month,
     max_length,
     not_null,
     one_of,
     text_table,
 )
-from martkit.sources.tables import Table
+from martkit.sources.tables import Table, deliver, export_csv, store_together
 from tests.odd_tables import AWKWARD_NAMES
-from tests.support import frame, listed, plain
+from tests.support import frame, listed, plain, settings, stopped_at, stored_files
 
 STOCK = TableSpec(
     name="stock",
@@ -101,17 +106,65 @@ def test_deletions_can_empty_a_partition(spark, stock):
     assert counts(stock) == [(APRIL, "a", 4), (APRIL, "b", 5)]
 
 
-def test_an_update_that_died_halfway_is_finished_on_opening(spark, stock, monkeypatch):
-    def lose_partition_and_die(*_):
-        frame(spark, STOCK, []).write.mode("overwrite").parquet(f"{stock.path}/day_month=202403")
-        raise InterruptedError
-
-    monkeypatch.setattr(stock, "_publish", lose_partition_and_die)
-    with pytest.raises(InterruptedError):
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, stock):
+    untouched = stored_files(stock.folder)
+    stock.append(frame(spark, STOCK, [("2024-03-02", "a", 5), ("2024-03-02", "b", 6)]))
+    (rewritten,) = stored_files(stock.folder) - untouched
+    with patch.object(Table, "_draft", autospec=True, side_effect=Table._draft) as write:
+        stock.upsert(frame(spark, STOCK, [("2024-03-02", "a", 7)]))
+    assert write.call_count == 1 and untouched < stored_files(
+        stock.folder
+    ) and not rewritten.exists()
+    assert counts(stock)[3:5] == [("2024-03-02", "a", 7), ("2024-03-02", "b", 6)]
+    assert len(list(Path(stock.folder).glob(f"_martkit/replaced/**/{rewritten.name}"))) == 1
+
+
+@pytest.mark.parametrize(("rename", "units"), [(1, 2), (2, 9), (3, 9), (4, 9)])
+def test_an_update_that_died_at_any_rename_is_whole_or_absent_on_opening(
+    spark, stock, rename, units
+):
+    with stopped_at(Location, "move_to", rename):
         stock.upsert(frame(spark, STOCK, [(MARCH, "b", 9)]))
-    assert counts(stock) == [(APRIL, "a", 4)]
     reopened = Table(spark, stock.folder, STOCK)
-    assert counts(reopened) == [(MARCH, "a", 1), (MARCH, "b", 9), (MARCH, "c", 3), (APRIL, "a", 4)]
+    assert counts(reopened) == [
+        (MARCH, "a", 1),
+        (MARCH, "b", units),
+        (MARCH, "c", 3),
+        (APRIL, "a", 4),
+    ]
+
+
+def test_a_failure_while_writing_leaves_tables_reports_and_extracts_as_they_were(spark, tmp_path):
+    folder, (one, two) = str(tmp_path), (text_table(name, "", "value") for name in ("one", "two"))
+    old, new = (spark.sql(f"SELECT '{value}' AS value") for value in ("old", "new"))
+    failing = spark.range(9).selectExpr("if(id < 8, 'new', raise_error('bad row')) AS value")
+    for write in (
+        lambda first, second: store_together(spark, folder, {one: first, two: second}),
+        lambda first, second: deliver(spark, folder, {"one": first, "two": second}),
+        lambda _, second: export_csv(spark, f"{folder}/csv", one, second),
+    ):
+        write(old, old)
+        with pytest.raises(PySparkException, match="bad row"):
+            write(new, failing)
+    places = [*product((folder, f"{folder}/reports"), (one, two)), (f"{folder}/csv", one)]
+    assert [plain(read_table(spark, *place)) for place in places] == [[("old",)]] * 5
+
+
+def test_small_files_are_compacted_without_losing_rows(spark, stock, monkeypatch):
+    monkeypatch.setattr("martkit.sources.tables.MOST_SMALL_FILES", 2)
+    for item in "de":
+        stock.append(frame(spark, STOCK, [(MARCH, item, 1)]))
+    before = counts(stock)
+    stock.compact()
+    assert (counts(stock), len(stored_files(stock.folder))) == (before, 2)
+
+
+def test_a_table_keeps_the_number_of_buckets_that_it_was_made_with(spark, tmp_path):
+    spec = replace(STOCK, partitioning=by_hash("item"))
+    with settings(spark, {"spark.martkit.buckets": "3"}):
+        Table(spark, str(tmp_path), spec).replace(frame(spark, spec, [(MARCH, "a", 1)]))
+    Table(spark, str(tmp_path), spec).upsert(frame(spark, spec, [(MARCH, "a", 2)]))
+    assert [file.parent.name[:12] for file in stored_files(tmp_path)] == ["bucket_of_3="]
 
 
 def test_append_goes_by_name_rounds_and_fills_only_omitted_columns(spark, stock):
@@ -218,11 +271,24 @@ def test_csv_round_trip_changes_nothing(spark, tmp_path):
 def test_a_table_can_be_delivered_as_csv(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_table(spark, str(tmp_path), STOCK)
-    text = 'Day,Item Name,N,Value,At\r\n2024-03-01,"é, ""x""",,5.5,\r\n'
+    text = 'Item,DAY,Value,Units,Noted At\r\n"é, ""x""",2024-03-01,5.5,,\r\n'
     (tmp_path / "stock.csv").write_text(text, encoding="utf-8")
     assert plain(read_table(spark, str(tmp_path), STOCK)) == [(MARCH, 'é, "x"', None, "5.50", None)]
 
 
+def test_csv_headers_are_mapped_as_declared_or_refused(spark, tmp_path):
+    spec = TableSpec(
+        "t", "", (Field("first", "string", heading="Given name"), Field("last", "string"))
+    )
+    (tmp_path / "a.csv").write_text("last,Given Name\nB,A\n")
+    assert plain(read_csv(spark, str(tmp_path), spec)) == [("A", "B")]
+    with pytest.raises(ValueError, match="does not name the columns"):
+        read_csv(spark, str(tmp_path), text_table("t", "", "first", "last"))
+    (tmp_path / "b.csv").write_text("Given Name,last\nA,B\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_csv(spark, str(tmp_path), spec).collect()
+
+
 def test_a_registered_table_has_its_rows_and_comments(spark, stock):
     for _ in range(2):
         register_table(spark, "counts", stock.folder, STOCK)
@@ -231,6 +297,25 @@ def test_a_registered_table_has_its_rows_and_comments(spark, stock):
     assert spark.catalog.listColumns("counts.stock")[0].description == "When it was counted"
 
 
+def test_catalog_tables_and_views_follow_every_write_in_every_session(spark, stock):
+    register_table(spark, "counts", stock.folder, STOCK)
+    publish_view(stock.read(), "all_stock", stock.folder)
+    client = spark.newSession()
+    names = [
+        (spark, "all_stock"),
+        *product((spark, client), ("counts.stock", "global_temp.all_stock")),
+    ]
+
+    def totals():
+        return {session.sql(f"SELECT sum(units) FROM {name}").first()[0] for session, name in names}
+
+    assert totals() == {10}
+    stock.upsert(frame(spark, STOCK, [(MARCH, "a", 11), ("2024-05-01", "a", 100)]))
+    assert totals() == {120}
+    stock.replace(frame(spark, STOCK, [("2024-06-01", "a", 7)]))
+    assert totals() == {7}
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, stock):
     spark.range(3).write.saveAsTable("default.stock")
     with pytest.raises(ValueError, match="not an external table"):

@@ -1,9 +1,12 @@
 """From export files to the sales figures. The exports, corrupted lines included, are made up."""
 
 from martkit.plans.webshop import expected_sql, jobs
-from martkit.plans.webshop.schema import EXPORT_LINES
+from martkit.plans.webshop.schema import EXPORT_LINES, HEADINGS, IMPORTED_LINES
 from martkit.sources.readers import read_table
-from tests.support import assert_matches_sql, listed, plain, settings
+from martkit.sources.tables import Table
+from martkit.streaming.intake import stream_quarantine
+from martkit.streaming.webshop import stream_regional_sales
+from tests.support import add_file, assert_matches_sql, listed, plain, settings, stopped_at
 
 HEADER = "Transaction ID,Date,Category,Name,Units,Price,Total,Region,Method"
 
@@ -43,9 +46,79 @@ def test_line_ids_rise_through_a_file_that_many_tasks_read(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         imported = jobs.online_sales_import(spark, str(tmp_path))
     assert [text for (text,) in plain(imported.orderBy("line_id"), "line_text")] == lines
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        jobs.online_sales_file_import(spark, str(tmp_path), str(tmp_path / "out"))
+    rejects = read_table(spark, str(tmp_path / "out"), IMPORTED_LINES.quarantine)
+    assert listed(rejects, "line_number", "line_text") == list(enumerate(lines, 1))
 
 
 def test_reports_give_the_same_from_the_loaded_table(spark, odd_data, tmp_path):
     jobs.online_sales_csv_load(spark, odd_data, str(tmp_path))
     figures = jobs.sales_kpis(spark, "no lines needed", sales_dir=str(tmp_path))
     assert_matches_sql(figures, odd_data, expected_sql.SALES_KPIS)
+
+
+SALE = "7,2024-01-31,Toys,Kite,2,5,10,North,Card".split(",")
+JANUARY, FEBRUARY = "jan/export.csv", "feb [1] 100%+é/export.csv"
+EXPORTS = {
+    JANUARY: [",".join(SALE), '8,"open', ",".join(SALE)],
+    FEBRUARY: [",".join(f'"{name}"' for name in HEADINGS[::-1]), "", ",".join(SALE[::-1])],
+}
+
+
+def write_export(tree, name):
+    (tree / name).parent.mkdir(parents=True)
+    (tree / name).write_text("\n".join(EXPORTS[name]), encoding="utf-8")
+    return str(tree)
+
+
+def test_each_file_is_imported_once_by_its_own_header_and_under_its_own_path(spark, tmp_path):
+    def sales():
+        return listed(jobs.online_sales_file_import(spark, tree, out))
+
+    tree, out = write_export(tmp_path / "the tree", JANUARY), str(tmp_path / "out")
+    sale = (7, "2024-01-31", "Toys", "Kite", 2, "5.00", "10.00", "North", "Card")
+    assert sales() == [(JANUARY, 1, *sale), (JANUARY, 3, *sale)]
+    write_export(tmp_path / "the tree", FEBRUARY)
+    with stopped_at(Table, "append", call=3):
+        sales()
+    assert plain(jobs.sales_by_region(spark, tree, out)) == [("north", 2, 4, "20.00", 1.0)]
+    assert sales() == sales() == [(FEBRUARY, 3, *sale), (JANUARY, 1, *sale), (JANUARY, 3, *sale)]
+    rejects = read_table(spark, out, IMPORTED_LINES.quarantine)
+    assert plain(rejects) == [(JANUARY, 2, '8,"open', "broken_quoting")]
+    lines = jobs.online_sales_import(spark, tree)
+    assert listed(lines.groupBy("file_name").count()) == [(FEBRUARY, 3), (JANUARY, 3)]
+
+
+def test_export_files_can_be_streamed(spark, tmp_path):
+    out = str(tmp_path / "out")
+    for name, totals in ((JANUARY, (2, 4, "20.00")), (FEBRUARY, (3, 6, "30.00"))):
+        write_export(tmp_path / "online_sales_csv.csv", name)
+        assert plain(stream_regional_sales(spark, str(tmp_path), out)) == [
+            ("north", "2024-01-31", *totals)
+        ]
+    assert read_table(spark, out, stream_quarantine(IMPORTED_LINES)).count() == 1
+
+
+def test_regions_are_folded_and_ties_go_to_the_smaller_name(spark, tmp_path):
+    sales = [
+        "b,1,,30, North",
+        "B,1,,40,NORTH",
+        "B,,,-10,north",
+        ",1,,15,north",
+        "a,,,25, ",
+        "a,2,,,West",
+    ]
+    lines = [(n, "f", f"{n},,,{sale},") for n, sale in enumerate([*sales, "a,x,,,West"])]
+    data = add_file(tmp_path, EXPORT_LINES, lines)
+    assert listed(jobs.sales_by_region(spark, data)) == [
+        (None, 1, None, "25.00", 0.25),
+        ("north", 4, 3, "75.00", 0.75),
+        ("west", 1, 2, None, None),
+    ]
+    assert listed(jobs.top_products_by_region(spark, data)) == [
+        (None, 1, "a", 1, "25.00"),
+        ("north", 1, "B", 2, "30.00"),
+        ("north", 2, "b", 1, "30.00"),
+    ]
+    assert plain(jobs.online_sales_rejects(spark, data)) == [(*lines[-1], "bad_units_sold")]
