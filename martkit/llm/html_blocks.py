@@ -38,12 +38,12 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta source trac
 # The tags, roles and words of class names and ids by which authors mark the parts of a page.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs
-    byline comment commentlist comments complementary consent contentinfo cookie cookies copyright
-    dialog disclaimer discussion foot footer form gdpr legal login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply
-    respond responses search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
+    breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer discussion foot footer form gdpr legal login masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies
+    reply respond responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 HEADER_NAMES = frozenset({"head", "header"})
 ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
@@ -51,7 +51,7 @@ MAIN_NAMES = frozenset({"content", "main"})
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
-CUT_OFF_TAG = re.compile(r"</?[a-zA-Z][^<>]*+\Z")
+MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # The main container is the innermost element with several blocks and this share of the prose,
@@ -145,6 +145,12 @@ class _BlockReader(HTMLParser):
         """Read ``<![...>`` as a comment, as browsers do; the base class may raise an error."""
         return self.parse_bogus_comment(i)
 
+    def close(self) -> None:
+        """Drop a tag or comment that the page ends in, as browsers do, and end the last block."""
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
+        self.end_block()
+
     def end_block(self) -> None:
         if words := "".join(self.parts).split():
             text = " ".join(words)
@@ -156,9 +162,8 @@ class _BlockReader(HTMLParser):
 def described_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     """The text and the ``FEATURES`` of each visible block, in page order."""
     reader = _BlockReader()
-    reader.feed(CUT_OFF_TAG.sub("", OVERLONG_REFERENCE.sub("\ufffd", html)))
+    reader.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
-    reader.end_block()
     blocks = reader.blocks
     _mark_parts(reader.elements, blocks)
     _mark_main_container(reader.elements, blocks)
