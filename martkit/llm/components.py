@@ -66,7 +66,7 @@ def _contracted(links: DataFrame) -> DataFrame:
 
 
 def stars(links: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    """Reduce a stream of links, a bounded stretch at a time, to edges from nodes to their minima."""
+    """Reduce a stream of links, a bounded stretch at a time, to stars around their minima."""
     held, count = [], 0
     for pair in links:
         held.append(np.stack(pair))

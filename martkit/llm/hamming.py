@@ -3,8 +3,8 @@
 Split the bits into ``m`` partitions and give them any thresholds, from -1 up, that add up to
 ``distance - m + 1``. Two fingerprints within the distance then differ by no more than its threshold
 in at least one partition (Qin and others, 2018). So each fingerprint may choose its own thresholds:
-it skips a partition in which it is one of a crowd, and searches wider in another. The partitions and
-the estimates decide only the cost; every link is found.
+it skips a partition in which it is one of a crowd, and searches wider in another. The partitions
+and the estimates decide only the cost; every link is found.
 """
 
 from __future__ import annotations
@@ -206,7 +206,9 @@ def _entries_and_probes(
             nodes = values[start : start + step]
             cells = ((nodes & mask)[:, None] ^ flips).ravel()
             flags = np.full(len(cells), probes)
-            yield pa.record_batch({"cell": cells, "node": nodes.repeat(len(flips)), "probes": flags})
+            yield pa.record_batch(
+                {"cell": cells, "node": nodes.repeat(len(flips)), "probes": flags}
+            )
 
     for batch in batches:
         values = batch[0].to_numpy()
@@ -222,7 +224,7 @@ def _entries_and_probes(
 def _verified(
     batches: Iterable[pa.RecordBatch], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Compare each probe with its tile's entries, which come first, in all tiles of a batch at once.
+    """Compare each probe with its tile's entries, which come first, in a whole batch at once.
 
     The entries of a batch's last tile are carried over to the next batch.
     """

@@ -1,7 +1,8 @@
 """Hand-labelled outlines of common page layouts, from which the default block table is made.
 
-``{+5-80}`` stands for 5 to 80 words of the article and ``{-1-3}`` for 1 to 3 words of anything else.
-What stands in square brackets occurs up to five times, and what stands in round ones once or never.
+``{+5-80}`` stands for 5 to 80 words of the article and ``{-1-3}`` for 1 to 3 words of anything
+else. What stands in square brackets occurs up to five times, and what stands in round ones once or
+never.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ OUTLINES = (
     f"(<div>{COMMENTS}</div>)<div>{TEASERS}</div>(<p>{{-3-50}}</p>)",
     f"{LINKS}<main>(<p>{{-3-30}}</p>)<div class=post>{TITLE}{RICH_PROSE}</div><div>{COMMENTS}</div>"
     "</main><div>{-3-30}</div>",
-    f"(<div>{{-2-30}}</div>){LINKS}<article>({TITLE})<p>{{+1-30}}</p></article>(<div>{{-2-30}}</div>)",
-    f"({LINK_ROW})<header><h1>{{-1-8}}</h1></header><div><article>{{+1-200}}</article></div>{LINKS}",
+    f"(<div>{{-2-30}}</div>){LINKS}<article>({TITLE})<p>{{+1-30}}</p></article>"
+    "(<div>{-2-30}</div>)",
+    f"({LINK_ROW})<header><h1>{{-1-8}}</h1></header>"
+    f"<div><article>{{+1-200}}</article></div>{LINKS}",
     f"({LINK_ROW}){TITLE}<article>{PROSE}</article><div>{{-3-30}}</div>",
     # Class names and ids only.
     f"<div id=header>{{-1-6}}<div class=menu>{LINKS}</div></div><div id=content>{TITLE}"
@@ -76,7 +79,7 @@ OUTLINES = (
 
 
 def example_blocks(variants: int = 25) -> Iterator[tuple[tuple[float, ...], bool]]:
-    """The features of every block of so many variants of each outline, and whether it is content."""
+    """The features and label of every block of so many variants of each outline."""
     chance = random.Random(0)
 
     def words(slot: re.Match) -> str:

@@ -1,8 +1,8 @@
 """The corpus operators, applied to the whole tables of a data folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and
-``conversations`` (conv_id, turn, role, text).
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html)
+and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -74,7 +74,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document and benchmark item of whose five-word shingles it holds 80% or more."""
-    documents, benchmark = (corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    documents, benchmark = (
+        corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     return decontamination.find_contamination(documents, benchmark)
 
 
@@ -98,7 +100,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_file: str | None =
     """Encode and decode every document, and digest both the ids and the decoded bytes."""
     tokens = tokenized(corpus_table(spark, data_dir, "documents"), ranks_file)
     ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return tokens.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), "decoded_sha256")
+    return tokens.select(
+        "doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), "decoded_sha256"
+    )
 
 
 def frequent_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

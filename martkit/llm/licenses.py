@@ -1,10 +1,10 @@
 """Finding licence texts and notices in documents by the Dice coefficient over word bigrams.
 
 A notice is a tiny part of its document, so templates are compared with passages: runs of whole
-sentences or lines, up to the whole text. Two bags of bigrams can reach a coefficient of ``t`` only if
-the smaller has ``t / (2 - t)`` of the larger's size. That bound prunes twice and loses no match: a
-document is searched only for the templates of which it holds that share, and a passage is compared
-only with those of a size near its own. Documents are never shuffled.
+sentences or lines, up to the whole text. Two bags of bigrams can reach a coefficient of ``t`` only
+if the smaller has ``t / (2 - t)`` of the larger's size. That bound prunes twice and loses no match:
+a document is searched only for the templates of which it holds that share, and a passage is
+compared only with those of a size near its own. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -139,7 +139,9 @@ class LicenseScanner:
 
 
 def _shared(held: Counter, template: Template) -> int:
-    return sum(min(held[each], template.bigrams[each]) for each in held.keys() & template.bigrams.keys())
+    return sum(
+        min(held[each], template.bigrams[each]) for each in held.keys() & template.bigrams.keys()
+    )
 
 
 def _sentences(text: str) -> list[Sentence]:

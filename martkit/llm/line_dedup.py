@@ -2,10 +2,11 @@
 
 Line hashes are kept in levelled, sorted runs. Each batch of documents counts its lines, drops by
 merge anti-joins those that a run already knows to be frequent, and adds the rest as a new run. When
-a level is full, its runs are compacted into one run of the next level. A batch therefore writes only
-its own hashes, and the runs that it has to read are logarithmic in the number of batches.
+a level is full, its runs are compacted into one run of the next level. A batch therefore writes
+only its own hashes, and the runs that it has to read are logarithmic in the number of batches.
 
-Runs are Parquet files bucketed and sorted by hash, so joining a batch to them shuffles only the batch.
+Runs are Parquet files bucketed and sorted by hash, so joining a batch to them shuffles only the
+batch.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def lines_of(text: Column) -> Column:
 def line_occurrences(documents: DataFrame) -> DataFrame:
     """``document``, ``position`` and 128-bit ``line_hash`` of every line that is not blank.
 
-    Lines are equal if they differ only in ASCII white space at their ends and in the case of A to Z.
+    Lines are equal if they differ only in ASCII white space at their ends and in the case of A to
+    Z.
     """
     lines = documents.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(lines_of(F.col("text"))).alias("position", "line")

@@ -55,10 +55,10 @@ def write_archives(
 ) -> None:
     """Archive the rows of ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files in a new folder.
 
-    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a
-    response and the others revisit it. A file holds about ``file_bytes`` at most before compression.
-    Null html is an empty payload, and a null id or URL is left out of its record. Repeated rows give
-    repeated records. ``captured_at`` is in UTC.
+    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is
+    a response and the others revisit it. A file holds about ``file_bytes`` at most before
+    compression. Null html is an empty payload, and a null id or URL is left out of its record.
+    Repeated rows give repeated records. ``captured_at`` is in UTC.
     """
     payloads = pages.select("page_id", "url", as_bytes(F.col("html")).alias("payload"))
     digested = payloads.withColumn("digest", F.sha1("payload"))
@@ -92,7 +92,7 @@ def write_archives(
             "record_id",
             F.nullif("response_id", "record_id"),
         )
-        # The text writer passes bytes through; its line separator puts each member's last byte back.
+        # The text writer passes bytes through; its line end puts each member's last byte back.
         lines = over_rows(members, "value binary", planned).select(F.col("value").cast("string"))
         writer = lines.write.option("maxRecordsPerFile", max(1, file_bytes // segment_bytes))
         writer.text(folder, compression="none", lineSep="\0")
@@ -258,7 +258,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = lookup(records.where(is_revisit), originals, ["refers_to_id"]).withColumns(
-        {name: F.col(original)[name] for name in columns} | {"refers_to": F.col(original)["page_id"]}
+        {name: F.col(original)[name] for name in columns} | {
+            "refers_to": F.col(original)["page_id"]
+        }
     )
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("bigint"))
     return others.unionByName(revisits.drop(original))

@@ -51,7 +51,7 @@ def http_payload(message: bytes) -> bytes | None:
 
 
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
-    """One record. Null fields are left out, and control characters in values are percent-encoded."""
+    """One record. Null fields are left out, and control characters are percent-encoded."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     safe = (CONTROL_CHARACTER.sub(lambda found: quote(found[0]), line) for line in lines)
     head = "\r\n".join(["WARC/1.1", *safe, f"Content-Length: {len(block)}"])
@@ -74,7 +74,9 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         return bool(more)
 
     while True:
-        while not ((start := RECORD_START.match(held)) and (blank := BLANK_LINE.search(held, start.end()))):
+        while not (
+            (start := RECORD_START.match(held)) and (blank := BLANK_LINE.search(held, start.end()))
+        ):
             if (start or len(held) < READ_BYTES) and read_more():
                 continue
             if held.strip():
