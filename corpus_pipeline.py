@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
 Every stage takes the documents that the one before it kept, and all but the last return them with
-the same columns. ``run`` stores each result in the shared folder, so a lost executor costs a part of
-one stage at most.
+the same columns. ``run`` stores each result in the shared folder, so a lost executor costs a part
+of one stage at most.
 
 In every stage a null text counts as empty, other nulls and further columns pass through untouched,
 and an empty table gives an empty one. Repeated rows are judged alike until the near-duplicate stage
@@ -44,7 +44,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``n_tokens`` and the SHA-256 of the bytes that the ids decode to."""
+    """``doc_id``, ``token_ids``, ``n_tokens`` and the SHA-256 of what the ids decode to."""
     return jobs.tokenized(docs)
 
 
