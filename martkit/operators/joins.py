@@ -75,7 +75,8 @@ def lookup_around_hot_keys(
     salt = F.when(wanted & F.col("hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt)
     # A constant would be folded away, and the salt would no longer be part of the shuffle's key.
-    unsalted = findings.select(*keys, "finding", (F.hash(*keys) * 0).alias("salt"))
+    zero = F.least(F.bit_count(F.hash(*keys)), F.lit(0))
+    unsalted = findings.select(*keys, "finding", zero.alias("salt"))
     finding = F.when(wanted, F.coalesce("hot.finding", "finding")).alias("finding")
     return salted.join(unsalted, [*keys, "salt"], "left").select(*rows.columns, finding)
 
