@@ -10,13 +10,13 @@ never depend on the size of the chunks.
 from __future__ import annotations
 
 import base64
-import heapq
 import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, islice, pairwise
+from functools import cached_property
+from itertools import accumulate, chain, filterfalse, islice, pairwise, repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import over_rows
+from martkit.llm.bpe_merges import PairTable, merge_bytes
 from martkit.llm.documents import document_key
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
@@ -41,7 +42,7 @@ UNSETTLED_PIECES = 2
 REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 64
 
-PIECES_AT_ONCE = 1 << 16
+PIECES_AT_ONCE = 1 << 15
 ROWS_AT_ONCE = 256
 
 
@@ -49,7 +50,8 @@ ROWS_AT_ONCE = 256
 class Vocabulary:
     """Token ids by their bytes, where a lower id is merged earlier, and the split pattern.
 
-    The pattern's matches must cover every text, and it must not look behind or have groups.
+    The pattern's matches must cover every text, and it must not look behind or have groups. Its
+    letters and digits are those of the Unicode version that the ``regex`` package knows.
     """
 
     ranks: Mapping[bytes, int]
@@ -62,7 +64,7 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str | None = None, pattern: str = PATTERN) -> Vocabulary:
-    """Read a local file of base64 tokens and ranks, by default from the folder ``TOKENIZER_DIR``."""
+    """Read a local file of base64 tokens and ranks, by default from ``TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
     fields = file.read_bytes().split()
     ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
@@ -71,29 +73,6 @@ def load_vocabulary(path: str | None = None, pattern: str = PATTERN) -> Vocabula
     return Vocabulary(ranks, pattern)
 
 
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The ids of one piece: merge the neighbours of lowest rank, leftmost first, while any can.
-
-    A heap keeps that near linear even for a piece of millions of bytes.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    ends, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
-    while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], before[end] = end, 0, start
-        if start and (rank := rank_of(piece[before[start] : end])) is not None:
-            heapq.heappush(heap, (rank, before[start], start, end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heapq.heappush(heap, (rank, start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
 class Encoder(dict):
     """A task's encoder. As a mapping, it gives the packed ids of a piece and remembers them."""
 
@@ -120,6 +99,33 @@ class Encoder(dict):
             ids += some
         return np.frombuffer(ids, np.int32)
 
+    def encode_all(self, rows: Iterable[tuple[object, Sequence[str]]]) -> Iterator[tuple]:
+        """Turn pairs of a label and pieces into pairs of the label and ids.
+
+        The new pieces of many rows are merged together, which is several times faster.
+        """
+        held, new, count = [], set(), 0
+        for row in chain(rows, [None]):
+            if row:
+                held.append(row)
+                new.update(filterfalse(self.__contains__, row[1]))
+                count += len(row[1]) + 1
+            if not row or count >= PIECES_AT_ONCE:
+                self._learn(new)
+                yield from ((label, self.encode_pieces(pieces)) for label, pieces in held)
+                held, new, count = [], set(), 0
+
+    @cached_property
+    def _pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
+    def _learn(self, pieces: Iterable[str]) -> None:
+        short = (piece.encode() for piece in pieces if len(piece) <= REMEMBERED_LENGTH)
+        if split := list(islice(filterfalse(self.ranks.__contains__, short), PIECES_AT_ONCE)):
+            if len(self) >= REMEMBERED_PIECES:
+                self.clear()
+            self.update(zip(map(bytes.decode, split), self._pairs.merge(split)))
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text that is taken as one chunk."""
         return self.encode_pieces(self.split(text))
@@ -157,15 +163,13 @@ def encode_documents(
 
     def encode_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
         encoder = Encoder(vocabulary)
-        return ((doc_id, encoder.encode(text)) for doc_id, text in rows)
+        return encoder.encode_all((doc_id, encoder.split(text)) for doc_id, text in rows)
 
     def encode_stitched(rows: Iterable[tuple]) -> Iterator[tuple]:
         encoder = Encoder(vocabulary)
-        for doc_id, copies, chunks in rows:
-            text = "".join(chunk["own"] for chunk in chunks)
-            found = ((chunk["start"], array("i", chunk["lengths"])) for chunk in chunks)
-            pieces = (text[start:end] for start, end in pairwise(encoder.stitch(text, found)))
-            yield from [(doc_id, encoder.encode_pieces(pieces))] * copies
+        stitched = ((label, _pieces_of(chunks, encoder)) for *label, chunks in rows)
+        for (doc_id, copies), ids in encoder.encode_all(stitched):
+            yield from repeat((doc_id, ids), copies)
 
     chunks = _split_chunks(texts.where(is_long), vocabulary, chunk_chars, overlap)
     # A set holds one text's chunks once, however often its row is repeated.
@@ -173,10 +177,18 @@ def encode_documents(
         F.count_if(F.col("start") == 0).alias("copies"),
         F.array_sort(F.collect_set(F.struct("start", "own", "lengths"))).alias("chunks"),
     )
-    stitched = over_rows(encode_stitched, returns, gathered.select("document.doc_id", "copies", "chunks"))
+    stitched = over_rows(
+        encode_stitched, returns, gathered.select("document.doc_id", "copies", "chunks")
+    )
     return over_rows(encode_whole, returns, texts.where(~is_long)).union(stitched)
 
 
+def _pieces_of(chunks: Sequence[dict], encoder: Encoder) -> list[str]:
+    text = "".join(chunk["own"] for chunk in chunks)
+    found = ((chunk["start"], array("i", chunk["lengths"])) for chunk in chunks)
+    return [text[start:end] for start, end in pairwise(encoder.stitch(text, found))]
+
+
 def _split_chunks(
     texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap: int
 ) -> DataFrame:
