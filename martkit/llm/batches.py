@@ -38,7 +38,10 @@ def over_text(function: Callable[[str], Any], returns: str, text: Column) -> Col
 def over_rows(
     function: Callable[[Iterator[tuple]], Iterable[tuple]], returns: str, rows: DataFrame
 ) -> DataFrame:
-    """Stream each partition's rows, in order, through a generator of rows with other columns."""
+    """Stream each partition's rows, in order, through a generator of rows with other columns.
+
+    Arrays of integers or booleans arrive as NumPy arrays, and may leave as such.
+    """
     schema = to_arrow_schema(DataType.fromDDL(returns))
     return rows.mapInArrow(lambda batches: _packed(function(_unpacked(batches)), schema), returns)
 
@@ -47,7 +50,13 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, len(batch) * SLICE_BYTES // max(1, batch.nbytes))
         for start in range(0, len(batch), step):
-            yield from zip(*(column.to_pylist() for column in batch.slice(start, step).columns))
+            yield from zip(*map(_values, batch.slice(start, step).columns))
+
+
+def _values(column: pa.Array) -> Iterable:
+    if pa.types.is_list(column.type) and column.type.value_type in (pa.int32(), pa.bool_()):
+        return column.to_numpy(zero_copy_only=False)
+    return column.to_pylist()
 
 
 def _packed(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

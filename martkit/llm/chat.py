@@ -1,7 +1,7 @@
 """Formatting conversations for training by assembling them at the level of tokens.
 
-Roles and texts are encoded separately, and the ids of the control strings are spliced in between, so
-no token spans a boundary and no text can produce a reserved id. Control strings inside texts are
+Roles and texts are encoded separately, and the ids of the control strings are spliced in between,
+so no token spans a boundary and no text can produce a reserved id. Control strings inside texts are
 escaped as well, which keeps the decoded text just as unambiguous. The loss mask follows from the
 prefix sums of the segments' lengths.
 
@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, groupby, islice, pairwise
+from itertools import groupby, islice, pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -76,9 +76,9 @@ def format_conversations(
     """``input_ids`` and ``loss_mask`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation numbered from 0 to below ``turns_per_row`` is one row. A longer one continues in
-    further rows, in the order of ``stretch`` (null last) and ``part``. A null role or text is empty.
-    Turns without a number come last, and tied ones are ordered by role and text; repeated rows are
-    repeated turns. Rows without a ``conv_id`` form one conversation.
+    further rows, in the order of ``stretch`` (null last) and ``part``. A null role or text is
+    empty. Turns without a number come last, and tied ones are ordered by role and text; repeated
+    rows are repeated turns. Rows without a ``conv_id`` form one conversation.
     """
     if template.first_reserved_id <= max(vocabulary.ranks.values()):
         raise ValueError("the reserved ids must lie beyond the vocabulary")
@@ -94,8 +94,9 @@ def format_conversations(
 
     def assemble(rows: Iterable[tuple]) -> Iterator[tuple]:
         encoder = Encoder(vocabulary)
-        for place, stretch in groupby(rows, lambda row: row[:2]):
-            spoken = (row[3:] for row in stretch)
+        texts = ((row[:-1], encoder.split(template.escape(row[-1]))) for row in rows)
+        for place, stretch in groupby(encoder.encode_all(texts), lambda turn: turn[0][:2]):
+            spoken = ((role, text_ids) for (*_, role), text_ids in stretch)
             for part, some in enumerate(iter(lambda: list(islice(spoken, turns_per_row)), [])):
                 yield *place, part, *assemble_turns(some, encoder, template)
 
@@ -108,14 +109,15 @@ def _place(rows: DataFrame) -> str:
 
 
 def assemble_turns(
-    turns: Sequence[tuple[str, str]], encoder: Encoder, template: ChatTemplate
+    turns: Sequence[tuple[str, np.ndarray]], encoder: Encoder, template: ChatTemplate
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and the loss mask of some pairs of role and text."""
-    opening, separating, closing = template.first_reserved_id + np.arange(3, dtype=np.int32)[:, None]
+    """The ids and the loss mask of some pairs of a role and the ids of its escaped text."""
+    opening, separating, closing = template.first_reserved_id + np.arange(
+        3, dtype=np.int32
+    )[:, None]
     segments = []
-    for turn in turns:
-        role, text = (encoder.encode(template.escape(value)) for value in turn)
-        segments += [opening, role, separating, text, closing]
+    for role, text_ids in turns:
+        segments += [opening, encoder.encode(template.escape(role)), separating, text_ids, closing]
     starts = np.cumsum([0, *map(len, segments)])
     trained = np.flatnonzero([role in template.trained_roles for role, _ in turns])
     texts = SEGMENTS * trained + TEXT_SEGMENT
@@ -134,13 +136,13 @@ def read_back(
     """
 
     def decode(rows: Iterable[tuple]) -> Iterator[tuple]:
-        tokens, reserved = vocabulary.tokens(), template.first_reserved_id
+        tokens, reserved = np.array(vocabulary.tokens(), object), template.first_reserved_id
 
-        def text_of(ids: Iterable[int]) -> str:
-            return b"".join(tokens[each] for each in ids if each < reserved).decode()
+        def text_of(ids: np.ndarray) -> str:
+            return b"".join(tokens[ids[ids < reserved]].tolist()).decode()
 
         for *place, ids, mask in rows:
-            marks = [at for at, each in enumerate(ids) if each >= reserved]
+            marks = np.flatnonzero(ids >= reserved).tolist()
             texts = [text_of(ids[start:end]) for start, end in pairwise([*marks, len(ids)])]
             controls = (template.controls[ids[at] - reserved] for at in marks)
             plain = list(map(template.unescape, texts))
@@ -148,12 +150,15 @@ def read_back(
                 *place,
                 "".join(control + text for control, text in zip(controls, texts)),
                 list(zip(plain[::3], plain[1::3])),
-                template.unescape(text_of(compress(ids, mask))),
+                template.unescape(text_of(ids[mask])),
             )
 
     rows = formatted.select("conv_id", "stretch", "part", "input_ids", "loss_mask")
-    texts = "formatted_text string, turns array<struct<role: string, text: string>>, loss_text string"
-    return over_rows(decode, f"{_place(rows)}, {texts}", rows)
+    returns = (
+        f"{_place(rows)}, formatted_text string, turns array<struct<role: string, text: string>>,"
+        " loss_text string"
+    )
+    return over_rows(decode, returns, rows)
 
 
 def conversation_digests(decoded: DataFrame) -> DataFrame:
@@ -168,7 +173,9 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
             of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
             n_turns = loss_chars = formatted_chars = 0
             for *_, chars, turns, loss_text in parts:
-                of_turns.update("".join("{role}\n{text}\n".format(**turn) for turn in turns).encode())
+                of_turns.update(
+                    "".join("{role}\n{text}\n".format(**turn) for turn in turns).encode()
+                )
                 of_loss.update(loss_text.encode())
                 n_turns += len(turns)
                 loss_chars += len(loss_text)
