@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -14,16 +15,16 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "in_longest_run",
     "is_title",
     "is_paragraph",
     "in_furniture",
-    "article_mark",
-    "better_marked_share",
-    "in_main_container",
+    "container_mark",
 )
 
 # HTML elements by what they do to the text inside them.
-PARAGRAPH_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPH_TAGS = HEADING_TAGS | {"blockquote", "figcaption", "p", "pre"}
 BLOCK_TAGS = PARAGRAPH_TAGS | frozenset(
     """address article aside body caption center dd details dialog div dl dt fieldset figure footer
     form header hgroup hr html legend li main menu nav ol section summary table tbody td tfoot th
@@ -48,33 +49,37 @@ FURNITURE_NAMES = frozenset(
 HEADER_NAMES = frozenset({"head", "header"})
 ARTICLE_NAMES = frozenset({"article", "entry", "post", "story"})
 MAIN_NAMES = frozenset({"content", "main"})
+PART_NAMES = HEADER_NAMES | {"excerpt", "intro", "lead", "meta", "summary", "teaser", "title"}
 
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
-# The main container is the innermost element with several blocks and this share of the prose,
-# widened to the marked part that it lies in and beyond elements that only structure an article.
-MAIN_SHARE = 0.6
+# A run of text ends at a title, or at a block other than a paragraph with this link density.
+RUN_ENDING_LINKS = 0.15
+
+# An element without the title is believed to be the article only with this share of the prose.
+MARKED_SHARE = 0.15
+
+# The main container is the innermost element with several blocks and this share of the longest
+# run, widened to the marked part that it lies in and beyond elements that structure an article.
+MAIN_SHARE = 0.75
 PARTS_OF_ARTICLES = frozenset("blockquote dl figure li ol section ul".split())
 
 
 @dataclass(eq=False)
 class Element:
-    """An element that bounds blocks or hides text, with totals of everything inside it."""
+    """An element that bounds blocks or hides text, and what part of the page it is taken for."""
 
     tag: str
     names: frozenset[str]
     parent: Element | None
     unseen: bool = False
-    words: int = 0
-    prose: int = 0
-    blocks: int = 0
-    holds_article: bool = False
+    in_article: bool = False
     furniture: bool = False
     mark: int = 0
-    in_main: bool = False
+    container_mark: int = 0
 
 
 @dataclass
@@ -85,6 +90,7 @@ class Block:
     words: int
     link_density: float
     element: Element
+    in_longest_run: bool = False
 
 
 class _BlockReader(HTMLParser):
@@ -108,7 +114,9 @@ class _BlockReader(HTMLParser):
                 self.parts.append(" ")
             return
         given, element = dict(attrs), self.open[-1][1]
-        labels = " ".join(filter(None, map(given.get, ("class", "id", "role", "itemprop"))))
+        # A heading's id is usually made from its own words, as in "related-work".
+        sources = ("class",) if tag in HEADING_TAGS else ("class", "id", "role", "itemprop")
+        labels = " ".join(filter(None, map(given.get, sources)))
         names = frozenset([tag, *map(str.lower, NAME_WORD.findall(labels))])
         hidden = "hidden" in given or HIDING_STYLE.search(given.get("style") or "")
         unseen = element.unseen or tag in UNSEEN_TAGS or bool(hidden)
@@ -165,18 +173,18 @@ def described_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     reader.feed(OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     blocks = reader.blocks
-    _mark_parts(reader.elements, blocks)
+    _mark_furniture(reader.elements, blocks)
+    _mark_articles(reader.elements, blocks)
+    _mark_longest_run(blocks)
     _mark_main_container(reader.elements, blocks)
-    prose_by_mark = [sum(_prose(b) for b in blocks if b.element.mark == mark) for mark in range(3)]
-    better = [sum(prose_by_mark[mark + 1 :]) / max(1, sum(prose_by_mark)) for mark in range(3)]
     shallow = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
 
     def markup(element: Element) -> tuple[float, ...]:
         kind = (element.tag == "h1", element.tag in PARAGRAPH_TAGS)
-        return *kind, element.furniture, element.mark, better[element.mark], element.in_main
+        return *kind, element.furniture, element.container_mark
 
     return [
-        (block.text, (*own, *before, *after, *markup(block.element)))
+        (block.text, (*own, *before, *after, block.in_longest_run, *markup(block.element)))
         for block, before, own, after in zip(blocks, shallow, shallow[1:], shallow[2:])
     ]
 
@@ -185,41 +193,81 @@ def _prose(block: Block) -> int:
     return 0 if block.element.furniture else round(block.words * (1 - block.link_density))
 
 
-def _mark_parts(elements: list[Element], blocks: list[Block]) -> None:
-    """Pass the authors' marks down: 2 for an article, 1 for a main area, or furniture.
+def _totals(elements: list[Element], amounts: Iterable[tuple[Element, int]]) -> dict[Element, int]:
+    """For each element, the sum of the amounts of itself and of all elements inside it."""
+    totals = dict.fromkeys(elements, 0)
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in elements[:0:-1]:
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _mark_furniture(elements: list[Element], blocks: list[Block]) -> None:
+    """Pass down what the author has marked as a menu, an advert, a comment or the like.
 
     A name such as ``has-sidebar`` on a wrapper around the article and most of the page says nothing
     about its text. Nor does the header of an article count as the page's.
     """
-    for block in blocks:
-        block.element.words += block.words
-    for tag in ("main", "article", "h1"):
-        next((each for each in elements if each.tag == tag), elements[0]).holds_article = True
-    for element in reversed(elements[1:]):
-        element.parent.words += element.words
-        element.parent.holds_article |= element.holds_article
+    words = _totals(elements, ((block.element, block.words) for block in blocks))
+    firsts = {each.tag: each for each in elements[::-1] if each.tag in ("main", "article")}
+    landmarks = [*firsts.values(), *(each for each in elements if each.tag == "h1")]
+    holds_article = _totals(elements, ((each, 1) for each in landmarks))
     for element in elements[1:]:
         parent, names = element.parent, element.names
-        is_wrapper = element.holds_article and 2 * element.words > elements[0].words
-        is_page_header = names & HEADER_NAMES and parent.mark < 2 and not names & ARTICLE_NAMES
-        named = bool(names & FURNITURE_NAMES or is_page_header) and not is_wrapper
-        inherited = parent.furniture and element.tag != "main"
-        element.furniture = inherited or named or element.tag in FURNITURE_TAGS
-        element.mark = max(parent.mark, 2 if names & ARTICLE_NAMES else bool(names & MAIN_NAMES))
+        is_article = bool(names & ARTICLE_NAMES) or element.tag == "main"
+        element.in_article = parent.in_article or is_article
+        is_wrapper = holds_article[element] and 2 * words[element] > words[elements[0]]
+        is_named = names & FURNITURE_NAMES or names & HEADER_NAMES and not element.in_article
+        is_furniture = element.tag in FURNITURE_TAGS or bool(is_named and not is_wrapper)
+        element.furniture = is_furniture or parent.furniture and element.tag != "main"
+
+
+def _mark_articles(elements: list[Element], blocks: list[Block]) -> None:
+    """Pass down what the author has marked as an article, 2, or as the main area, 1."""
+    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
+    titles = _totals(elements, ((each, 1) for each in elements if each.tag == "h1"))
+    for element in elements[1:]:
+        claimed = 2 if element.names & ARTICLE_NAMES else int(bool(element.names & MAIN_NAMES))
+        is_titled = element.tag in ("article", "main") and titles[element] and prose[element]
+        is_large = prose[element] > MARKED_SHARE * prose[elements[0]]
+        is_part = element.tag in PARAGRAPH_TAGS or element.names & PART_NAMES
+        believed = is_titled or is_large and not is_part
+        element.mark = max(element.parent.mark, claimed if believed else 0)
+
+
+def _mark_longest_run(blocks: list[Block]) -> None:
+    """Find the most prose without a break among the best marked blocks; a title doubles a run."""
+    best_mark = max((block.element.mark for block in blocks), default=0)
+    runs: list[list[Block]] = [[]]
+    for block in blocks:
+        element, is_title = block.element, block.element.tag == "h1"
+        if is_title or block.link_density > RUN_ENDING_LINKS and element.tag not in PARAGRAPH_TAGS:
+            runs.append([])
+        if (is_title or element.mark == best_mark) and not element.furniture:
+            runs[-1].append(block)
+
+    def weight(run: list[Block]) -> int:
+        return sum(map(_prose, run)) * (2 if run and run[0].element.tag == "h1" else 1)
+
+    for block in max(runs, key=weight):
+        block.in_longest_run = True
 
 
 def _mark_main_container(elements: list[Element], blocks: list[Block]) -> None:
-    for block in blocks:
-        block.element.prose += _prose(block)
-        block.element.blocks += 1
-    for element in reversed(elements[1:]):
-        element.parent.prose += element.prose
-        element.parent.blocks += element.blocks
-    least = MAIN_SHARE * elements[0].prose
-    large = (each for each in reversed(elements) if each.blocks > 1 and each.prose > least)
-    main = next(large, elements[0])
-    while main.mark and main.parent.mark == main.mark or main.tag in PARTS_OF_ARTICLES:
+    """Mark all but the furniture in the main container: 2, or 1 if that is just the whole page."""
+    run = [(block.element, _prose(block)) for block in blocks if block.in_longest_run]
+    prose = _totals(elements, (part for part in run if part[0].tag != "h1"))
+    title = _totals(elements, (part for part in run if part[0].tag == "h1"))
+    sizes = _totals(elements, ((block.element, 1) for block in blocks))
+    least = MAIN_SHARE * prose[elements[0]]
+    main = next((e for e in reversed(elements) if sizes[e] > 1 and prose[e] > least), elements[0])
+    while main.tag in PARTS_OF_ARTICLES and not (main.mark or title[main]):
+        main = main.parent
+    while main.mark and main.parent.mark == main.mark:
         main = main.parent
-    main.in_main = True
+    main.container_mark = 1 if sizes[main] == len(blocks) and not main.mark else 2
     for element in elements[1:]:
-        element.in_main |= element.parent.in_main
+        element.container_mark |= element.parent.container_mark
+    for element in elements:
+        element.container_mark *= not element.furniture

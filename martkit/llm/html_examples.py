@@ -17,6 +17,7 @@ LINKS = "<ul><li><a href>{-1-2}</a></li>[<li><a href>{-1-3}</a></li>]</ul>"
 LINK_ROW = "<div><a href>{-1-2}</a>[ | <a href>{-1-2}</a>]</div>"
 TEASERS = "<h3>{-1-3}</h3><ul><li><a href>{-4-14}</a></li>[<li><a href>{-4-14}</a></li>]</ul>"
 COMMENTS = "<h3>{-1-3}</h3>[<div><div>(<a href>{-1-2}</a>) {-1-5}</div><p>{-2-150}</p></div>]"
+SIGNED_COMMENTS = "[<div><div><a href>{-1-2}</a> {-1-4}</div><p>{-2-90}</p></div>]"
 PROSE = (
     "<p>{+1-200}</p>[<p>{+1-300}</p>](<h2>{+1-9}</h2><p>{+10-90} <a href>{+1-4}</a> {+1-40}</p>)"
     "(<ul><li>{+1-20}</li><li>{+1-20}</li></ul>)(<blockquote>{+3-60}</blockquote>)[<p>{+1-120}</p>]"
@@ -24,11 +25,13 @@ PROSE = (
 RICH_PROSE = (
     f"{PROSE}(<div class=advert>{{-1-60}}</div>)(<p>{{+1-6}} <a href>{{+1-4}}</a> {{+1-3}}</p>)"
     "(<table><tr><td>{+1-6}<td>{+1-6}</table>)(<div>{+1-150}</div>)(<pre>{+2-50}</pre>)"
+    "(<p>{+5-200}</p><ol>[<li>{+1-2}</li>]</ol>)"
 )
 TITLE = "<h1>{+1-16}</h1>"
 LINKED_PROSE = (
     "(<p><a href>{+2-14}</a></p>)(<h2><a href>{+1-8}</a></h2>)(<p><a href>{+4-14}</a> {+1-3}</p>)"
-    "(<ul><li><a href>{+1-3}</a> {+4-20}</li></ul>)<p>{+1-60}</p>"
+    "<ul>[<li><a href>{+1-4}</a> {+1-12}</li>]</ul>[<p>{+1-12} <a href>{+1-5}</a></p>]"
+    "(<div>{+2-40} <a href>{+1-5}</a></div>)(<aside><p>{-3-60}</p></aside>)(<p>{+1-60}</p>)"
 )
 
 OUTLINES = (
@@ -62,17 +65,26 @@ OUTLINES = (
     f"<div class=navbar>{LINKS}</div><div>{TITLE}{RICH_PROSE}</div>"
     f"<div class=related>({LINKS}){TEASERS}</div><div class=footer>{{-3-40}}</div>",
     # No marks at all.
-    f"<div>{{-1-5}}</div>{LINKS}(<div>{{-5-25}}</div>)<div>{TITLE}<p>{{+60-200}}</p>{PROSE}</div>"
+    f"<div>(<h1>{{-1-4}}</h1>){{-1-5}}</div>{LINKS}(<div>{{-5-25}}</div>)"
+    f"<div>{TITLE}<p>{{+60-200}}</p>{PROSE}</div>"
     f"<div>{TEASERS}</div>{LINK_ROW}<div><p>{{-3-25}}</p></div>",
     f"<table><tr><td>{LINKS}</td><td>{TITLE}<div>{{+40-200}}</div>[<div>{{+8-200}}</div>]</td>"
     f"<td>{TEASERS}</td></tr></table><center>{{-3-20}}</center>",
     f"{LINK_ROW}{TITLE}<p>{{+30-200}}</p>{PROSE}{LINK_ROW}<div>{{-2-14}}</div>",
     f"{LINKS}<div>({TITLE})<p>{{+30-200}}</p>{PROSE}</div>{LINKS}(<div>{{-3-25}}</div>)",
     f"{LINKS}<div>{TITLE}<div>{{+30-200}}</div>[<div>{{+15-200}}</div>]</div>{LINK_ROW}",
+    f"(<div><p>{{-10-50}} <a href>{{-1-2}}</a></p></div>)"
+    f"(<h1>{{-1-4}}</h1>)(<p>{{-3-10}}</p>){LINKS}"
+    f"(<div>{{-3-30}}</div>){TITLE}<p>{{+30-200}}</p>{PROSE}(<div>{{-3-30}}</div>)"
+    f"(<div>{SIGNED_COMMENTS}</div>){TEASERS}(<div>{{-3-30}}</div>)",
+    f"{LINKS}<div>{TITLE}{LINKED_PROSE}{RICH_PROSE}({LINK_ROW}){LINKED_PROSE}</div>"
+    f"<div>{SIGNED_COMMENTS}</div>{LINK_ROW}",
     # No article.
     f"<div>{{-1-4}}</div>{LINKS}{TEASERS}{TEASERS}{LINK_ROW}<div>{{-2-12}}</div>",
     # Nothing but the article.
     f"({TITLE}){PROSE}",
+    f"<p>{{+1-60}} <a href>{{+1-4}}</a></p>{LINKED_PROSE}",
+    f"<article>({TITLE})({RICH_PROSE}){LINKED_PROSE}</article>",
     "<p>{+1-40}</p>",
     "{+1-200}[<div>{+1-200}</div>]",
 )

@@ -1,8 +1,9 @@
 """The main text of web pages, by classifying their text blocks (Kohlschütter and others, 2010).
 
 A page is cut into flat blocks. A decision tree judges each by its own and its neighbours' word
-counts and link densities, and by a few facts about its markup: without those, an advert or a
-reader's comment could not be told from a paragraph of the same length. Pages are never shuffled.
+counts and link densities, by whether it lies in the longest run of text that they show, and by four
+facts about its markup: without those, an advert or a reader's comment could not be told from a
+paragraph of the same length. Pages are never shuffled.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ def labelled_blocks(spark: SparkSession) -> DataFrame:
 
 
 def fit_block_classifier(
-    labelled: DataFrame, max_depth: int = 10, min_leaf: int = 4, max_examples: int = 100_000
+    labelled: DataFrame, max_depth: int = 10, min_leaf: int = 8, max_examples: int = 100_000
 ) -> Tree:
     """Fit the tree to at most ``max_examples`` labelled blocks, drawn by a hash.
 

@@ -30,6 +30,10 @@ LAYOUTS = {
     "wrapped": f"<form id='page'><div class='with-sidebar'><div class='post'>{ARTICLE}</div>"
     f"<div class='sidebar'>{MENU}<p>About this site.</p></div></div></form>",
     "bare": f"<div>{MENU}</div><div>{ARTICLE}</div><div>{MENU}</div><div>Made in a shed</div>",
+    "unmarked comments": f"<div><p>{prose(4, 30)}</p></div>{MENU}<div><div>{ARTICLE}</div><div>"
+    + f"<div><b><a href='/u'>Reader</a></b> last week{CHATTER}</div>" * 3,
+    "marked title only": f"{MENU}<div id='content'><h1 class='entry-title'>{TITLE}</h1>"
+    f"<div class='text'><p>{FIRST}</p><p>{SHORT}</p></div><div><p>{LAST}</p></div></div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<td>{MENU}</table><p>Made in a shed</p>",
     "unclosed": f"<nav>{MENU}<main><h1><a href='/'>{TITLE}</a></h1>"
     f"<p><i>{FIRST}<p>{SHORT}<p>{LAST}<a hre",
