@@ -64,11 +64,10 @@ def write_archives(
     digested = payloads.withColumn("digest", F.sha1("payload"))
     # SHA-1 collisions can be made on purpose, so a second hash must agree as well.
     content = F.concat_ws(":", "digest", F.xxhash64("payload"))
-    rows = digested.select(
-        "*",
-        _urn(F.to_json(F.struct("page_id", "url", "digest"))).alias("record_id"),
-        F.when(F.length("payload") >= min_revisit_bytes, content).alias("content"),
-    )
+    named = digested.withColumn("record_id", _urn(F.to_json(F.struct("page_id", "url", "digest"))))
+    # A small page gets a key of its own; with null, all of them would meet in one task.
+    may_repeat = F.length("payload") >= min_revisit_bytes
+    rows = named.withColumn("content", F.when(may_repeat, content).otherwise(F.col("record_id")))
     repeated = (
         rows.groupBy("content")
         .agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("copies"))
