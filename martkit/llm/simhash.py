@@ -72,8 +72,9 @@ def drop_near_duplicates(
     grouped = _with_first_document(documents, shingle_words, max_distance)
     key = spare_name(documents, "document")
     firsts = grouped.where("document = first.document").select(F.col("document").alias(key))
-    kept = documents.withColumn(key, document_key()).join(firsts, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # Repeated rows collapse before the shuffle, which the join then shares.
+    distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
+    return distinct.join(firsts, key, "left_semi").drop(key)
 
 
 def _with_first_document(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
