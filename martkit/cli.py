@@ -12,7 +12,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +27,16 @@ from martkit.streaming import claims, commerce, market, racing, webshop
 
 BATCH_MODULES = (commerce_jobs, claims_jobs, market_jobs, racing_jobs, webshop_jobs)
 STREAM_MODULES = (commerce, claims, market, racing, webshop)
+JOB_MODULES = (*BATCH_MODULES, *STREAM_MODULES)
 
 TEXT_READERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: function
-        for module in (*BATCH_MODULES, *STREAM_MODULES)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -62,11 +63,11 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="martkit", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -92,9 +93,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         rows.write.parquet(target)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(modules).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     with build_session(f"martkit {arguments.job.__name__}") as spark:
         run(spark, arguments)
