@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import (
     bpe,
+    chat,
     decontamination,
     embedding_dedup,
     html_extraction,
@@ -30,9 +31,9 @@ from martkit.sources.folders import output_folder
 CAPTURED_AT = datetime(2024, 12, 31)
 
 
-def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, with whatever further columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:
@@ -127,3 +128,12 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes, and where."""
     return licenses.scan_licenses(corpus_table(spark, data_dir, "documents"))
+
+
+def chat_examples(
+    spark: SparkSession, data_dir: str, ranks_file: str | None = None, learn_to_stop: bool = False
+) -> DataFrame:
+    """All conversations as token ids, with a loss mask over what the assistant says."""
+    template = chat.ChatTemplate(learn_to_stop=learn_to_stop)
+    turns = corpus_table(spark, data_dir, "conversations")
+    return chat.format_conversations(turns, bpe.load_vocabulary(ranks_file), template)
