@@ -112,9 +112,8 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, stock):
     (rewritten,) = stored_files(stock.folder) - untouched
     with patch.object(Table, "_draft", autospec=True, side_effect=Table._draft) as write:
         stock.upsert(frame(spark, STOCK, [("2024-03-02", "a", 7)]))
-    assert write.call_count == 1 and untouched < stored_files(
-        stock.folder
-    ) and not rewritten.exists()
+    assert write.call_count == 1
+    assert untouched < stored_files(stock.folder) and not rewritten.exists()
     assert counts(stock)[3:5] == [("2024-03-02", "a", 7), ("2024-03-02", "b", 6)]
     assert len(list(Path(stock.folder).glob(f"_martkit/replaced/**/{rewritten.name}"))) == 1
 

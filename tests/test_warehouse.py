@@ -87,9 +87,8 @@ def test_a_line_waits_for_its_order_and_a_stored_key_is_never_overwritten(spark,
         ("shop_orders", 50, 2, None, False),
         ("shop_orders", 51, None, "status_allowed", False),
     ]
-    assert plain(
-        spark.sql(f"SELECT count(*), max(quantity) FROM {DATABASE}.order_items")
-    ) == [(8, 1)]
+    stored = spark.sql(f"SELECT count(*), max(quantity) FROM {DATABASE}.order_items")
+    assert plain(stored) == [(8, 1)]
 
 
 def test_a_failed_night_is_completed_by_a_rerun_and_the_standing_view_follows(
