@@ -15,9 +15,10 @@ CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked")
 CHUNK_SIZE = re.compile(rb"\r?\n([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 FIELD = re.compile(r"\n([^:\s]+):[ \t]*([^\r\n]*)")
-RECORD_START = re.compile(rb"\s*WARC/\d")
+RECORD_HEAD = re.compile(rb"\s*WARC/(?:[^\r\n]++\r?\n)++\r?\n")
 
 READ_BYTES = 1 << 16
+MAX_HEAD_BYTES = 16 << 20
 
 
 class DamagedArchive(ValueError):
@@ -74,24 +75,22 @@ def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         return bool(more)
 
     while True:
-        while not (
-            (start := RECORD_START.match(held)) and (blank := BLANK_LINE.search(held, start.end()))
-        ):
-            if (start or len(held) < READ_BYTES) and read_more():
+        while not (head := RECORD_HEAD.match(held)):
+            if len(held) < MAX_HEAD_BYTES and read_more():
                 continue
             if held.strip():
                 raise DamagedArchive("no record begins here")
             return
-        head = FOLDED_LINE.sub(" ", held[start.end() : blank.start()].decode(errors="replace"))
-        fields = {name.lower(): value for name, value in FIELD.findall(head)}
+        lines = FOLDED_LINE.sub(" ", head[0].decode(errors="replace"))
+        fields = {name.lower(): value for name, value in FIELD.findall(lines)}
         length = whole_number(fields.get("content-length"))
         if length is None or length < 0:
             raise DamagedArchive("a record has no length")
-        end = blank.end() + length
+        end = head.end() + length
         while len(held) < end:
             if not read_more():
                 raise DamagedArchive("the file ends inside a record")
-        yield fields, bytes(held[blank.end() : end])
+        yield fields, bytes(held[head.end() : end])
         del held[:end]
 
 
