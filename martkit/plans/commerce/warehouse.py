@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import lookup, within_key_range
+from martkit.operators.joins import lookup, with_keys_in, within_key_range
 from martkit.operators.reuse import at_once, materialize
-from martkit.operators.summaries import first_per_group, stack
+from martkit.operators.summaries import stack
 from martkit.operators.validation import accepted, rejected, with_reason
 from martkit.plans.commerce import dashboard, dimension
 from martkit.plans.commerce.mart_loads import MartLoader
@@ -28,14 +29,12 @@ from martkit.sources.changes import changing
 from martkit.sources.folders import Location
 from martkit.sources.loads import append_validated, load_validated
 from martkit.sources.readers import read_table
-from martkit.sources.spec import DELIVERY, REASON, ForeignKey
+from martkit.sources.spec import DELIVERY, REASON, TableSpec
 from martkit.sources.tables import Table
 
 DATABASE = "shop_warehouse"
 DASHBOARD_VIEW = "vw_product_dashboard"
 
-MISSING_PARENT = [rule.name for rule in ORDER_ITEMS.rules if isinstance(rule, ForeignKey)]
-
 
 class Warehouse:
     """The validated products, orders and lines of a folder, with their mart and dashboard."""
@@ -59,37 +58,32 @@ class Warehouse:
         Parents come first, because a line is valid only if its order and its product are loaded.
         """
         with changing(self.spark, self.folder) as change:
-            options = {"folder": self.folder, "strict": strict, "change": change}
+            load = partial(load_validated, folder=self.folder, strict=strict, change=change)
             orders, products = at_once(
                 self.spark,
-                lambda: load_validated(raw.orders, STORED_ORDERS, **options),
-                lambda: load_validated(raw.products, PRODUCTS, **options),
+                lambda: load(raw.orders, STORED_ORDERS),
+                lambda: load(raw.products, PRODUCTS),
             )
             lines = _with_order_day(raw.items, orders)
-            load_validated(lines, STORED_ITEMS, parents={PRODUCTS.name: products}, **options)
+            load(lines, STORED_ITEMS, parents={PRODUCTS.name: products})
 
     def append(
         self, orders: DataFrame, items: DataFrame, delivery: int, strict: bool = False
     ) -> None:
         """Add a delivery's valid orders and lines together; see ``append_validated``.
 
-        Lines that were rejected earlier for a missing order or product are tried again.
+        Lines that were rejected for a missing order or product are tried again once it is there.
         """
-        parents = {PRODUCTS.name: read_table(self.spark, self.folder, PRODUCTS)}
-        lines = stack([ORDER_ITEMS.conform(items), self._waiting_lines(items)])
-        stored = within_key_range(
-            Table(self.spark, self.folder, STORED_ORDERS).read(), lines, "order_id"
+        known_orders, products = self._stored(STORED_ORDERS), self._stored(PRODUCTS)
+        lines = stack(
+            [ORDER_ITEMS.conform(items), self._lines_to_retry(Shop(orders, items, products))]
         )
         with changing(self.spark, self.folder) as change:
-            options = {
-                "folder": self.folder,
-                "delivery": delivery,
-                "strict": strict,
-                "change": change,
-            }
-            added = append_validated(orders, STORED_ORDERS, **options)
-            dated = _with_order_day(lines, stack([stored, added]))
-            append_validated(dated, STORED_ITEMS, parents=parents, **options)
+            append = partial(append_validated, delivery=delivery, strict=strict, change=change)
+            added = append(orders, STORED_ORDERS, self.folder)
+            all_orders = stack([within_key_range(known_orders, lines, "order_id"), added])
+            dated = _with_order_day(lines, all_orders)
+            append(dated, STORED_ITEMS, self.folder, parents={PRODUCTS.name: products})
 
     def merge_products(self, updates: DataFrame) -> None:
         """Apply a feed's valid changes to the products, and add the others to the quarantine."""
@@ -132,17 +126,25 @@ class Warehouse:
         tables = (read_table(self.spark, self.folder, spec) for spec in (MART, PRODUCTS))
         return publish_view(dashboard.dashboard(*tables), DASHBOARD_VIEW, self.folder)
 
-    def _waiting_lines(self, delivered: DataFrame) -> DataFrame:
-        """The lines last rejected for a missing parent that are neither stored nor sent again."""
-        stored, quarantine = (
-            Table(self.spark, self.folder, spec).read()
-            for spec in (STORED_ITEMS, STORED_ITEMS.quarantine)
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        return Table(self.spark, self.folder, spec).read()
+
+    def _lines_to_retry(self, now: Shop) -> DataFrame:
+        """The lines whose missing parent has come, unless they are stored or sent again."""
+        key, attempt = list(ORDER_ITEMS.key), F.zeroifnull(DELIVERY.name)
+        rejects = self._stored(STORED_ITEMS.quarantine)
+        attempts = rejects.groupBy(*key).agg(F.max(attempt).alias("last_attempt"))
+        found = stack(
+            with_keys_in(rejects.where(F.col(REASON) == reason), parents, [column])
+            for reason, parents, column in (
+                ("order_exists", now.orders, "order_id"),
+                ("product_exists", now.products, "product_id"),
+            )
         )
-        key = list(ORDER_ITEMS.key)
-        latest = first_per_group(quarantine, key, [F.desc(DELIVERY.name), REASON], 1, "attempt")
-        orphans = latest.where(F.col(REASON).isin(MISSING_PARENT))
-        settled = within_key_range(stored, orphans, *key).select(*key).union(delivered.select(*key))
-        return materialize(orphans.join(settled, key, "left_anti").select(*ORDER_ITEMS.columns))
+        due = materialize(lookup(found, attempts, key).where(attempt == F.col("last_attempt")))
+        stored = within_key_range(self._stored(STORED_ITEMS), due, *key)
+        settled = stored.select(*key).union(now.items.select(*key))
+        return materialize(due.join(settled, key, "left_anti").select(*ORDER_ITEMS.columns))
 
 
 def _with_order_day(lines: DataFrame, orders: DataFrame) -> DataFrame:

@@ -119,13 +119,13 @@ def append_validated(
 
 def delivery_account(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Per key ever sent: the ``delivery`` that stored it or its last ``reason``, and ``resent``."""
-    last_attempt = F.struct(DELIVERY.name, REASON).alias("rejection")
+    stored, rejects, resent = (
+        Table(spark, folder, each).read() for each in (spec, spec.quarantine, spec.resent)
+    )
     traces = [
-        Table(spark, folder, spec).read().select(
-            *spec.key, DELIVERY.name, F.lit(1).alias("stored")
-        ),
-        Table(spark, folder, spec.quarantine).read().select(*spec.key, last_attempt),
-        Table(spark, folder, spec.resent).read().select(*spec.key, F.lit(1).alias("again")),
+        stored.select(*spec.key, DELIVERY.name, F.lit(1).alias("stored")),
+        rejects.select(*spec.key, F.struct(DELIVERY.name, REASON).alias("rejection")),
+        resent.select(*spec.key, F.lit(1).alias("again")),
     ]
     return (
         stack(traces)
@@ -223,9 +223,8 @@ class Cleaning:
         table = Table(spark, folder, self.clean.with_fields(DELIVERY))
         quarantine = Table(spark, folder, self.raw.quarantine.with_fields(DELIVERY))
         screened = self.screen(raw_rows)
-        values = F.struct(
-            *(F.col(f.name).try_cast(f.type).alias(f.name) for f in self.clean.fields)
-        )
+        typed = (F.col(own.name).try_cast(own.type).alias(own.name) for own in self.clean.fields)
+        values = F.struct(*typed)
         stored = table.read().select(*key, values.alias("stored"))
         compared = settle_copies(self.passing(screened), key).join(stored, key, "left")
         with materialized(compared) as settled, changing(spark, folder) as change:

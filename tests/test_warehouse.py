@@ -139,3 +139,17 @@ def test_a_reload_that_orphans_mart_rows_is_refused_or_reported(spark, built, tm
     assert spark.table(DASHBOARD_VIEW).isEmpty()
     report = spark.read.parquet(f"{built}/reports/mart_violations.parquet")
     assert listed(report) == [("missing_value", 0), ("product_exists", 7), ("repeated_key", 0)]
+
+
+def test_a_line_that_waited_for_its_product_is_stored_in_the_night_that_brings_it(
+    spark, built, tmp_path
+):
+    early = delivery(tmp_path / "1", lines=[(50, 6, 2, 1, "5.00")])
+    jobs.commerce_validated_append(spark, early, built, 1)
+    pan = (1, 2, "Pan", "Kitchen", "5.00", None, 0, None, APRIL_1)
+    board = jobs.commerce_nightly_run(
+        spark, delivery(tmp_path / "2", updates=[pan]), built, APRIL_1
+    )
+    assert plain(board.where("product_id = 2"), "metric_date", "gross_revenue") == [
+        ("2024-03-31", "5.00")
+    ]
