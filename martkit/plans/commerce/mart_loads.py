@@ -25,6 +25,9 @@ from martkit.sources.tables import Table
 
 HAS_STREAMED_LINES = "_has_streamed_lines"
 
+# A product that sells regularly has six selling days within this span.
+NEAR = timedelta(days=28)
+
 
 class MartLoader:
     """The stored mart of a folder. Every load is all or nothing, and repeating one changes nothing.
@@ -104,21 +107,47 @@ class MartLoader:
         """
         arrived = lines.dropDuplicates(list(ORDER_ITEMS.key))
         sales = MART_LINES.conform(sale_lines(within_key_range(orders, lines, "order_id"), arrived))
-        with materialized(sales) as sold, changing(self.spark, self.folder) as change:
+        with materialized(sales) as sold:
             counted = within_key_range(self.lines.read_near(sold), sold, "order_item_id")
             with materialized(sold.join(counted, list(MART_LINES.key), "left_anti")) as new:
-                history = within_key_range(self.table.read(), new, "product_id")
-                additions = new.groupBy(*MART.key).agg(*sales_measures())
-                rows = mart.corrected(
-                    with_keys_in(history, new, ["product_id"]), additions, products
-                )
-                at_once(
-                    self.spark,
-                    lambda: self.table.upsert(rows, change=change),
-                    lambda: self.lines.append(new, change=change),
-                )
+                first, last = new.agg(F.min("metric_date"), F.max("metric_date")).first()
+                if first:
+                    self._add(new, self._rows_around(new, first, last), products)
+
+    def _add(self, lines: DataFrame, stored: DataFrame, products: DataFrame) -> None:
+        rows = mart.corrected(stored, lines.groupBy(*MART.key).agg(*sales_measures()), products)
+        with changing(self.spark, self.folder) as change:
+            at_once(
+                self.spark,
+                lambda: self.table.upsert(rows, change=change),
+                lambda: self.lines.append(lines, change=change),
+            )
             change.put_note(f"{self.lines.location.name}/{HAS_STREAMED_LINES}")
 
+    def _rows_around(self, lines: DataFrame, first: date, last: date) -> DataFrame:
+        """The stored rows of the lines' products, from six before the lines' days to six after.
+
+        Only the months near those days are read, unless a product sells too rarely for that.
+        """
+        product, day = ["product_id"], "metric_date"
+        since, before = max(first, date.min + NEAR) - NEAR, min(last, date.max - NEAR) + NEAR
+        stored = read_partitioned(self.spark, self.folder, STORED_MART)
+        near = with_keys_in(within_days(stored, day, since, before), lines, product)
+        spans = lines.groupBy(*product).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        found = spans.join(near, product, "left").groupBy(*product).agg(
+            F.count_if(F.col(day) < F.col("first")).alias("earlier"),
+            F.count_if(F.col(day) > F.col("last")).alias("later"),
+        )
+        far = {
+            "earlier": within_days(stored, day, None, since),
+            "later": within_days(stored, day, before),
+        }
+        parts, found = [near], materialize(found)
+        for side, rows in far.items():
+            rare = found.where(F.col(side) < mart.AVERAGE_ROWS - 1)
+            parts += [] if rare.isEmpty() else [rows.join(rare, product, "left_semi")]
+        return stack(parts)
+
     def _counted(self, since: date) -> DataFrame:
         stored = read_partitioned(self.spark, self.folder, MART_LINES)
         return within_days(stored, "metric_date", since)

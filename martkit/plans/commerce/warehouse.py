@@ -92,7 +92,8 @@ class Warehouse:
         )
         screened = with_reason(updates, PRODUCT_UPDATES)
         valid = accepted(screened)
-        merged = dimension.merged_products(dimension.mentioned(products.read(), valid), valid)
+        known = dimension.mentioned(products.read_near(valid), valid)
+        merged = dimension.merged_products(known, valid)
         with changing(self.spark, self.folder) as change:
             at_once(
                 self.spark,

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from random import Random
 from unittest.mock import patch
 
@@ -15,7 +15,7 @@ from martkit.plans.claims.jobs import claims_clean_load
 from martkit.plans.claims.schema import CLAIMS_RAW, PAYMENTS_RAW
 from martkit.plans.commerce import expected_sql as commerce_sql
 from martkit.plans.commerce import jobs as commerce_jobs
-from martkit.plans.commerce.schema import ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
+from martkit.plans.commerce.schema import MART, ORDER_ITEMS, ORDERS, PRODUCT_UPDATES, PRODUCTS
 from martkit.plans.market import expected_sql as market_sql
 from martkit.plans.market.schema import PRICE_BARS
 from martkit.plans.racing import expected_sql as racing_sql
@@ -184,6 +184,20 @@ def test_a_batch_of_one_row_looks_only_into_its_own_partitions(spark, tiny_data,
     assert partitions[0] == 1 and max(partitions) <= (7 if case is CASES[1] else 1)
 
 
+def test_a_line_of_a_regular_seller_needs_no_distant_month_of_the_mart(spark, tmp_path):
+    days = [date(2024, 1, 1) + timedelta(n) for n in range(200)]
+    shop, out = shop_selling(tmp_path / "shop", dict.fromkeys(days, 1)), tmp_path / "out"
+    commerce_jobs.product_performance_backfill(spark, shop, str(out))
+    # These files are corrupted on purpose: reading them would fail.
+    for file in out.glob(f"{MART.name}.parquet/*=20240[17]/part-*"):
+        file.write_bytes(b"unreadable")
+    landing = add_file(tmp_path / "landing", ORDER_ITEMS, [(900, 100, 1, 7, "10.00")])
+    commerce.stream_mart_refresh(spark, landing, str(out), shop)
+    april = spark.read.parquet(f"{out}/{MART.name}.parquet/metric_date_month=202404")
+    raised = listed(april.where("avg_7d_revenue = 20"), "metric_date")
+    assert raised == [(str(day),) for day in days[100:107]]
+
+
 def test_a_contradicted_claim_leaves_for_good(spark, tmp_path):
     # The claim is made up for the test.
     first, contradiction = ("C", "P", "2024-01-05"), ("C", "P", "2024-02-05")
