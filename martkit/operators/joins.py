@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.reuse import materialize
 from martkit.operators.windows import carry_forward, in_order
 
 # No key beyond the most frequent so many can hold more than a thousandth of the rows.
@@ -59,24 +60,25 @@ def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: s
 
 
 def lookup_around_hot_keys(
-    rows: DataFrame, findings: DataFrame, counts: DataFrame, keys: Sequence[str], wanted: Column
+    rows: DataFrame, judged: DataFrame, keys: Sequence[str], wanted: Column
 ) -> DataFrame:
     """Give the wanted rows their key's ``finding``, without ever gathering a frequent key's rows.
 
-    Adaptive execution can overlook a key whose rows are equal, because they compress so well. Here
-    ``counts`` has the ``copies`` of each key, and the findings of the most frequent are broadcast.
-    Their rows, like those that are not wanted, pass the join on a salt that matches nothing.
+    ``judged`` has one row per key, with its ``copies`` and a ``finding`` that is mostly null.
+    Adaptive execution can overlook a key whose rows are equal, because they compress so well. So
+    the most frequent keys are broadcast, and their rows, like those that are not wanted, pass the
+    join on a salt that matches nothing.
     """
     keys = list(keys)
-    busiest = counts.orderBy(F.desc("copies"), *keys).limit(HOT_KEYS).select(*keys)
-    of_busiest = findings.join(F.broadcast(busiest), keys).select(*keys, "finding")
-    known = busiest.unionByName(of_busiest, allowMissingColumns=True).groupBy(*keys)
-    hot = known.agg(F.struct(F.max("finding").alias("finding")).alias("hot"))
+    busiest = judged.orderBy(F.desc("copies"), *keys).limit(HOT_KEYS)
+    hot = busiest.select(*keys, F.struct("finding").alias("hot"))
+    # Stored apart so that Spark sees how few they are, and may not need to shuffle the rows at all.
+    findings = materialize(judged.where(F.isnotnull("finding")).select(*keys, "finding"))
     salt = F.when(wanted & F.col("hot").isNull(), 0).otherwise(F.spark_partition_id() + 1)
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn("salt", salt)
     # A constant would be folded away, and the salt would no longer be part of the shuffle's key.
     zero = F.least(F.bit_count(F.hash(*keys)), F.lit(0))
-    unsalted = findings.select(*keys, "finding", zero.alias("salt"))
+    unsalted = findings.withColumn("salt", zero)
     finding = F.when(wanted, F.coalesce("hot.finding", "finding")).alias("finding")
     return salted.join(unsalted, [*keys, "salt"], "left").select(*rows.columns, finding)
 

@@ -103,13 +103,15 @@ def violation_counts(
     return counts.unpivot("checked_rows", list(broken), "rule_name", "violations")
 
 
-def reject_keys(screened: DataFrame, keys: DataFrame, counts: DataFrame, reason: str) -> DataFrame:
-    """Give a reason to the rows that have none yet and whose key is among the distinct ``keys``.
+def reject_keys(
+    screened: DataFrame, counted: DataFrame, key: Sequence[str], reason: Column
+) -> DataFrame:
+    """Give the rows without a reason that of their key, if it has one.
 
-    ``counts`` has the ``copies`` of the keys that repeat, listed or not.
+    ``counted`` has one row per key with its ``copies``, and ``reason`` is an expression over it.
     """
-    findings = keys.withColumn("finding", F.lit(reason))
-    found = lookup_around_hot_keys(screened, findings, counts, keys.columns, F.isnull(REASON))
+    judged = counted.withColumn("finding", reason)
+    found = lookup_around_hot_keys(screened, judged, key, F.isnull(REASON))
     return found.withColumn(REASON, F.coalesce(REASON, "finding")).drop("finding")
 
 
@@ -125,8 +127,7 @@ def screen_table(rows: DataFrame, spec: TableSpec, parents: Parents | None = Non
     repeated = repeated_keys(rows, spec.key)
     if repeated.isEmpty():
         return screened
-    repeated = materialize(repeated)
-    return reject_keys(screened, repeated.select(*spec.key), repeated, REPEATED_KEY)
+    return reject_keys(screened, materialize(repeated), spec.key, F.lit(REPEATED_KEY))
 
 
 def settle_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -141,3 +142,8 @@ def settle_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
     in_conflict = F.col("lowest") != F.col("highest")
     return extremes.select(*key, "lowest.*", "copies", in_conflict.alias("in_conflict"))
+
+
+def reject_conflicts(screened: DataFrame, settled: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Reject the rows of the keys that ``settle_copies`` found to be in conflict."""
+    return reject_keys(screened, settled, key, F.when(F.col("in_conflict"), CONFLICTING_ID))

@@ -19,7 +19,7 @@ from martkit.operators.validation import (
     Parents,
     accepted,
     refuse_rejects,
-    reject_keys,
+    reject_conflicts,
     rejected,
     screen_table,
     settle_copies,
@@ -203,9 +203,7 @@ class Cleaning:
         copies = raw_rows.select(F.lit(1).alias("copies"))
         if self.clean.key:
             settled = materialize(settle_copies(rows, self.clean.key))
-            # Stored apart so that Spark sees how few they are, and need not shuffle the raw rows.
-            conflicts = materialize(settled.where("in_conflict").select(*self.clean.key))
-            screened = reject_keys(screened, conflicts, settled, CONFLICTING_ID)
+            screened = reject_conflicts(screened, settled, self.clean.key)
             rows = copies = settled.where("NOT in_conflict")
         if strict:
             refuse_rejects(self.clean.name, self.rejects(screened))
@@ -228,9 +226,9 @@ class Cleaning:
         stored = table.read().select(*key, values.alias("stored"))
         compared = settle_copies(self.passing(screened), key).join(stored, key, "left")
         with materialized(compared) as settled, changing(spark, folder) as change:
-            disputed = settled.where(F.col("in_conflict") | (values != F.col("stored")))
-            findings = materialize(disputed.select(*key, F.struct("stored").alias("finding")))
-            found = lookup_around_hot_keys(screened, findings, settled, key, F.isnull(REASON))
+            is_disputed = F.col("in_conflict") | (values != F.col("stored"))
+            judged = settled.withColumn("finding", F.when(is_disputed, F.struct("stored")))
+            found = lookup_around_hot_keys(screened, judged, key, F.isnull(REASON))
             reason = F.coalesce(
                 REASON,
                 F.when(values != F.col("finding.stored"), REFUSED_REVISION),

@@ -10,7 +10,7 @@ from martkit.operators.joins import with_keys_in
 from martkit.operators.merging import LAST_BATCH
 from martkit.operators.reuse import materialized
 from martkit.operators.summaries import stack
-from martkit.operators.validation import CONFLICTING_ID, accepted, reject_keys, settle_copies
+from martkit.operators.validation import accepted, reject_conflicts, settle_copies
 from martkit.plans.claims.cleaning import CLAIMS, PAYMENTS
 from martkit.plans.claims.reconciliation import payer_totals
 from martkit.sources.readers import read_arrivals
@@ -56,9 +56,7 @@ def stream_claims_intake(spark: SparkSession, data_dir: str, output_dir: str) ->
             stored_before = _settle(sent_before).where("NOT in_conflict")
             withdrawn = stored_before.join(conflicts, CLAIM_KEY, "left_semi")
             recalled = with_keys_in(sent_before, withdrawn, CLAIM_KEY)
-            screened = reject_keys(
-                stack([batch.rows, recalled]), conflicts, settled, CONFLICTING_ID
-            )
+            screened = reject_conflicts(stack([batch.rows, recalled]), settled, CLAIM_KEY)
             batch.quarantine(output_dir, CLAIMS.raw, CLAIMS.rejects(screened))
             claims.upsert(settled.where("NOT in_conflict"), deletions=withdrawn)
 

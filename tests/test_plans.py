@@ -151,11 +151,10 @@ def test_equal_rows_of_hot_ids_never_meet_in_the_quarantine_join(spark):
     rows = spark.range(24_000, numPartitions=24).selectExpr(
         key, "if(id % 4 = 3, 'no id', NULL) AS reason"
     )
-    conflicts = spark.sql("SELECT explode(array('bad', '9998')) AS key")
+    counted = rows.groupBy("key").agg(F.count("*").alias("copies"))
+    reason = F.when(F.col("key").isin("bad", "9998"), "conflict")
     with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
-        judged = reject_keys(
-            rows, conflicts, rows.groupBy("key").agg(F.count("*").alias("copies")), "conflict"
-        )
+        judged = reject_keys(rows, counted, ["key"], reason)
         tasks = judged.groupBy(F.spark_partition_id(), "reason").count().toDF("task", "reason", "n")
         assert tasks.groupBy("task").sum("n").agg(F.max("sum(n)")).first()[0] < 6000
         assert listed(tasks.groupBy("reason").agg(F.sum("n").alias("n"))) == [
