@@ -20,7 +20,9 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def document_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated. It is never null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With nullable fields, as in a stored key, joining the two needs no cast and no second shuffle.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def spare_name(rows: DataFrame, name: str) -> str:

@@ -54,8 +54,8 @@ def simhash_groups(
     other. Rows with a null or repeated id are grouped by their own texts; a group whose ids are all
     null has a null ``component_id``.
     """
-    grouped = _with_first_document(documents, shingle_words, max_distance)
-    return grouped.select(
+    prints = _fingerprints(documents, shingle_words)
+    return prints.join(_first_documents(prints, max_distance), "node").select(
         "document.doc_id",
         F.col("node").alias("fingerprint"),
         F.col("first.document.doc_id").alias("component_id"),
@@ -69,17 +69,21 @@ def drop_near_duplicates(
 
     A hash of the text breaks ties, and of rows that are equal in id and text any one stays.
     """
-    grouped = _with_first_document(documents, shingle_words, max_distance)
+    groups = _first_documents(_fingerprints(documents, shingle_words), max_distance)
     key = spare_name(documents, "document")
-    firsts = grouped.where("document = first.document").select(F.col("document").alias(key))
+    firsts = groups.where("own = first").select(F.col("first.document").alias(key))
     # Repeated rows collapse before the shuffle, which the join then shares.
     distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(firsts, key, "left_semi").drop(key)
 
 
-def _with_first_document(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     node = over_bytes(lambda text: fingerprint(text, shingle_words), "bigint", F.col("text"))
-    prints = materialize(documents.select(document_key().alias("document"), node.alias("node")))
+    return materialize(documents.select(document_key().alias("document"), node.alias("node")))
+
+
+def _first_documents(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each distinct fingerprint: its ``own`` first document, and the ``first`` of its group."""
     rank = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
     with materialized(prints.groupBy("node").agg(F.min(rank).alias("own"))) as distinct:
         components = connected_components(hamming_links(distinct, max_distance))
@@ -87,5 +91,4 @@ def _with_first_document(documents: DataFrame, shingle_words: int, max_distance:
             "node", "own", F.coalesce("component", "node").alias("component")
         )
         least = labelled.groupBy("component").agg(F.min("own").alias("first"))
-        firsts = materialize(lookup(labelled, least, ["component"]).select("node", "first"))
-    return prints.join(firsts, "node")
+        return materialize(lookup(labelled, least, ["component"]).drop("component"))

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tests.support import listed, settings
+from tests.support import listed, plan_of, settings
 
 FINGERPRINTS_IN_SQL = r"""
 WITH words AS (
@@ -119,3 +119,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert simhash.simhash_groups(documents(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_only_once(spark, tiny_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(jobs.corpus_table(spark, tiny_data, "documents"))
+        assert plan_of(kept).count("Exchange hashpartitioning") == 2
