@@ -13,15 +13,13 @@ import base64
 import os
 from array import array
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate, chain, filterfalse, islice, pairwise, repeat
+from itertools import accumulate, chain, filterfalse, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +41,6 @@ REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 64
 
 PIECES_AT_ONCE = 1 << 15
-ROWS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -57,10 +54,21 @@ class Vocabulary:
     ranks: Mapping[bytes, int]
     pattern: str = PATTERN
 
-    def tokens(self) -> list[bytes | None]:
-        """The bytes of each id, or None where an id is unused."""
+    def decoder(self) -> Callable[[np.ndarray], bytes | None]:
+        """A function that concatenates the bytes of some ids, or gives None if one is unknown."""
         by_id = {rank: token for token, rank in self.ranks.items()}
-        return [by_id.get(rank) for rank in range(max(by_id) + 1)]
+        tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+        def decode(ids: np.ndarray) -> bytes | None:
+            if ids.min(initial=0) < 0 or ids.max(initial=0) >= len(tokens):
+                return None
+            parts = tokens.take(ids)
+            # Arrow lays the values of a new binary array end to end in its last buffer.
+            return None if parts.null_count else bytes(
+                parts.buffers()[2][: parts.total_values_length]
+            )
+
+        return decode
 
 
 def load_vocabulary(path: str | None = None, pattern: str = PATTERN) -> Vocabulary:
@@ -79,6 +87,7 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary):
         self.ranks = vocabulary.ranks
         self.pattern = regex.compile(vocabulary.pattern)
+        self._pairs: PairTable | None = None
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
@@ -115,15 +124,12 @@ class Encoder(dict):
                 yield from ((label, self.encode_pieces(pieces)) for label, pieces in held)
                 held, new, count = [], set(), 0
 
-    @cached_property
-    def _pairs(self) -> PairTable:
-        return PairTable(self.ranks)
-
     def _learn(self, pieces: Iterable[str]) -> None:
         short = (piece.encode() for piece in pieces if len(piece) <= REMEMBERED_LENGTH)
         if split := list(islice(filterfalse(self.ranks.__contains__, short), PIECES_AT_ONCE)):
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
+            self._pairs = self._pairs or PairTable(self.ranks)
             self.update(zip(map(bytes.decode, split), self._pairs.merge(split)))
 
     def encode(self, text: str) -> np.ndarray:
@@ -149,27 +155,35 @@ class Encoder(dict):
 
 
 def encode_documents(
-    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap: int = 256
+    documents: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap: int = 256,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every row, without special tokens.
 
-    Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Rows with null or
-    repeated ids all stay. A text of one chunk has nothing to stitch and is not shuffled.
+    With ``round_trip``, the task that makes the ids also turns them back into the bytes
+    ``decoded``. Null and empty texts have no ids, and invalid UTF-8 is read as U+FFFD. Rows with
+    null or repeated ids all stay. A text of one chunk has nothing to stitch and is not shuffled.
     """
     text = F.coalesce(F.make_valid_utf8("text"), F.lit(""))
     texts = documents.select("doc_id", text.alias("text"))
-    returns = f"doc_id {texts.dtypes[0][1]}, token_ids array<int>"
+    returns = f"doc_id {texts.dtypes[0][1]}, token_ids array<int>" + ", decoded binary" * round_trip
     is_long = F.octet_length("text") > chunk_chars
 
-    def encode_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def finished(encoded: Iterable[tuple]) -> Iterable[tuple]:
+        decode = vocabulary.decoder()
+        return ((doc_id, ids, decode(ids)) for doc_id, ids in encoded) if round_trip else encoded
+
+    def encode_whole(rows: Iterable[tuple]) -> Iterable[tuple]:
         encoder = Encoder(vocabulary)
-        return encoder.encode_all((doc_id, encoder.split(text)) for doc_id, text in rows)
+        return finished(encoder.encode_all((doc_id, encoder.split(text)) for doc_id, text in rows))
 
-    def encode_stitched(rows: Iterable[tuple]) -> Iterator[tuple]:
+    def encode_stitched(rows: Iterable[tuple]) -> Iterable[tuple]:
         encoder = Encoder(vocabulary)
-        stitched = ((label, _pieces_of(chunks, encoder)) for *label, chunks in rows)
-        for (doc_id, copies), ids in encoder.encode_all(stitched):
-            yield from repeat((doc_id, ids), copies)
+        encoded = ((doc_id, copies, _ids_of(chunks, encoder)) for doc_id, copies, chunks in rows)
+        return finished((doc_id, ids) for doc_id, copies, ids in encoded for _ in range(copies))
 
     chunks = _split_chunks(texts.where(is_long), vocabulary, chunk_chars, overlap)
     # A set holds one text's chunks once, however often its row is repeated.
@@ -183,10 +197,13 @@ def encode_documents(
     return over_rows(encode_whole, returns, texts.where(~is_long)).union(stitched)
 
 
-def _pieces_of(chunks: Sequence[dict], encoder: Encoder) -> list[str]:
+def _ids_of(chunks: Sequence[dict], encoder: Encoder) -> np.ndarray:
+    """Stitch a text's chunks, and encode its pieces a bounded number at a time."""
     text = "".join(chunk["own"] for chunk in chunks)
     found = ((chunk["start"], array("i", chunk["lengths"])) for chunk in chunks)
-    return [text[start:end] for start, end in pairwise(encoder.stitch(text, found))]
+    pieces = (text[start:end] for start, end in pairwise(encoder.stitch(text, found)))
+    portions = iter(lambda: list(islice(pieces, PIECES_AT_ONCE)), [])
+    return np.concatenate([ids for _, ids in encoder.encode_all(enumerate(portions))])
 
 
 def _split_chunks(
@@ -216,17 +233,11 @@ def decoded_bytes(vocabulary: Vocabulary, token_ids: Column) -> Column:
 
     The result is null if the list is null or holds an id that is null or not in the vocabulary.
     """
-    tokens = pa.array(vocabulary.tokens(), pa.binary())
-
-    def concatenated(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        offsets = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
-        parts = tokens.take(pc.if_else(known, ids, None))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=lists.is_null()), b"")
 
-    def decode(lists: pa.Array) -> pa.Array:
-        starts = range(0, max(1, len(lists)), ROWS_AT_ONCE)
-        return pa.concat_arrays([concatenated(lists.slice(at, ROWS_AT_ONCE)) for at in starts])
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decode = vocabulary.decoder()
+        for lists in batches:
+            rows = (ids.values.fill_null(-1).to_numpy() if ids.is_valid else None for ids in lists)
+            yield pa.array([None if ids is None else decode(ids) for ids in rows], pa.binary())
 
-    return F.arrow_udf(decode, "binary")(token_ids)
+    return F.arrow_udf(decode_all, "binary")(token_ids)

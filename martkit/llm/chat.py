@@ -112,9 +112,7 @@ def assemble_turns(
     turns: Sequence[tuple[str, np.ndarray]], encoder: Encoder, template: ChatTemplate
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids and the loss mask of some pairs of a role and the ids of its escaped text."""
-    opening, separating, closing = template.first_reserved_id + np.arange(
-        3, dtype=np.int32
-    )[:, None]
+    opening, separating, closing = np.int32([[0], [1], [2]]) + template.first_reserved_id
     segments = []
     for role, text_ids in turns:
         segments += [opening, encoder.encode(template.escape(role)), separating, text_ids, closing]
@@ -136,10 +134,10 @@ def read_back(
     """
 
     def decode(rows: Iterable[tuple]) -> Iterator[tuple]:
-        tokens, reserved = np.array(vocabulary.tokens(), object), template.first_reserved_id
+        bytes_of, reserved = vocabulary.decoder(), template.first_reserved_id
 
         def text_of(ids: np.ndarray) -> str:
-            return b"".join(tokens[ids[ids < reserved]].tolist()).decode()
+            return bytes_of(ids[ids < reserved]).decode()
 
         for *place, ids, mask in rows:
             marks = np.flatnonzero(ids >= reserved).tolist()

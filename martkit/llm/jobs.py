@@ -89,11 +89,11 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(documents: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """Each document's token ids, their number, and the SHA-256 of the bytes that they decode to."""
-    vocabulary = bpe.load_vocabulary(ranks_file)
-    return bpe.encode_documents(documents, vocabulary).select(
-        "*",
+    return bpe.encode_documents(documents, bpe.load_vocabulary(ranks_file), round_trip=True).select(
+        "doc_id",
+        "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.decoded_bytes(vocabulary, F.col("token_ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
