@@ -41,16 +41,16 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
 
 
-def quality_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> Classifier:
-    """The quality model of these documents, from the labels that are not held out."""
-    labels = corpus_table(spark, data_dir, "labels").where(~is_held_out())
-    return quality.fit_quality_model(documents, labels)
+def quality_model(spark: SparkSession, folder: str) -> Classifier:
+    """The quality model of a folder's documents, from the labels that are not held out."""
+    labels = corpus_table(spark, folder, "labels").where(~is_held_out())
+    return quality.fit_quality_model(corpus_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, the decision, and whether its label was held out."""
     documents = corpus_table(spark, data_dir, "documents")
-    score = quality.quality_score(quality_model(spark, documents, data_dir), F.col("text"))
+    score = quality.quality_score(quality_model(spark, data_dir), F.col("text"))
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.THRESHOLD).cast("int"))
 

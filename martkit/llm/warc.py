@@ -256,10 +256,9 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
         .agg(F.min(F.struct("page_id", *columns)).alias(original))
     )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
+    copied = {name: F.col(original)[name] for name in columns}
     revisits = lookup(records.where(is_revisit), originals, ["refers_to_id"]).withColumns(
-        {name: F.col(original)[name] for name in columns} | {
-            "refers_to": F.col(original)["page_id"]
-        }
+        {**copied, "refers_to": F.col(original)["page_id"]}
     )
     others = records.where(~is_revisit).withColumn("refers_to", F.lit(None).cast("bigint"))
     return others.unionByName(revisits.drop(original))
