@@ -22,7 +22,7 @@ from martkit.operators.reuse import materialize, materialized
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, trained on the folder's labels, scores below 0.3."""
-    return quality.keep_good_documents(docs, jobs.quality_model(spark, docs, sf_dir))
+    return quality.keep_good_documents(docs, jobs.quality_model(spark, sf_dir))
 
 
 def remove_frequent_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
