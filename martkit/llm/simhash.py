@@ -86,7 +86,9 @@ def _first_documents(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint: its ``own`` first document, and the ``first`` of its group."""
     rank = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
     with materialized(prints.groupBy("node").agg(F.min(rank).alias("own"))) as distinct:
-        components = connected_components(hamming_links(distinct, max_distance))
+        # Stored in between, so that no task needs two Python workers at once.
+        with materialized(hamming_links(distinct, max_distance)) as links:
+            components = connected_components(links)
         labelled = distinct.join(components, "node", "left").select(
             "node", "own", F.coalesce("component", "node").alias("component")
         )
