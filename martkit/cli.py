@@ -69,7 +69,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
