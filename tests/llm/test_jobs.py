@@ -9,6 +9,11 @@ from martkit.llm import jobs
 from tests.support import plan_of
 
 
+def test_help_lists_every_job():
+    text = build_parser([jobs]).format_help()
+    assert all(name in text for name in all_jobs([jobs]))
+
+
 def test_a_job_can_be_run_and_saved_from_the_command_line(spark, tiny_data, tmp_path):
     words = ["chat_examples", tiny_data, "--learn-to-stop", "--save", str(tmp_path / "examples")]
     run(spark, build_parser([jobs]).parse_args(words))
