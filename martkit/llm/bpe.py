@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from martkit.llm.batches import over_rows
 from martkit.llm.bpe_merges import PairTable, merge_bytes
 from martkit.llm.documents import document_key
+from martkit.llm.unicode_age import as_in_unicode_16
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -48,7 +49,7 @@ class Vocabulary:
     """Token ids by their bytes, where a lower id is merged earlier, and the split pattern.
 
     The pattern's matches must cover every text, and it must not look behind or have groups. Its
-    letters and digits are those of the Unicode version that the ``regex`` package knows.
+    letters and digits are those of Unicode 16.
     """
 
     ranks: Mapping[bytes, int]
@@ -99,7 +100,11 @@ class Encoder(dict):
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text."""
-        return self.pattern.findall(text, concurrent=False)
+        classed = as_in_unicode_16(text)
+        pieces = self.pattern.findall(classed, concurrent=False)
+        if classed == text:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
     def encode_pieces(self, pieces: Iterable[str]) -> np.ndarray:
         """The ids of the pieces, in order."""
@@ -145,6 +150,7 @@ class Encoder(dict):
 
         Where a piece outlasts an overlap, the text is split onwards until it meets a chunk again.
         """
+        text = as_in_unicode_16(text)
         yield (position := 0)
         for start, lengths in [*chunks, (len(text), ())]:
             own = list(accumulate(lengths, initial=start))

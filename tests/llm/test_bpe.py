@@ -6,16 +6,18 @@ from random import Random
 from unittest.mock import Mock
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkit.llm import bpe, jobs
+from martkit.llm.unicode_age import as_in_unicode_16
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tests.support import listed
 
-TRICKY = st.text("  \n\t''lvresdA1!é🙂\x1c\xa0", max_size=80)
+TRICKY = st.text("  \n\t''lvresdA1!é🙂\x1c\xa0\u088f\U00011de0", max_size=80)
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +34,27 @@ def expected_ids(vocabulary):
 
 
 @settings(deadline=None, max_examples=300)
-@given(TRICKY | st.text(st.characters(max_codepoint=0x7FF)))
+@given(TRICKY | st.text())
 def test_any_text_encodes_as_with_tiktoken(vocabulary, expected_ids, text):
     assert bpe.Encoder(vocabulary).encode(text).tolist() == expected_ids(text)
 
 
+def test_every_character_is_classed_as_with_tiktoken():
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for members in (r"\p{L}", r"\p{N}", r"\s"):
+        encoding = tiktoken.Encoding(
+            "test", pat_str=members, mergeable_ranks=single_bytes, special_tokens={}
+        )
+        expected = set(bytes(encoding.encode_ordinary(text)).decode())
+        assert not expected ^ set(regex.findall(members, as_in_unicode_16(text)))
+
+
+def test_a_recently_added_letter_does_not_end_a_word(vocabulary, expected_ids):
+    text = "it\u088f's \U000323b0'll 1\U00011de0'd"
+    assert bpe.Encoder(vocabulary).encode(text).tolist() == expected_ids(text)
+
+
 def test_pieces_merged_together_get_the_same_ids_also_when_memory_runs_over(
     vocabulary, expected_ids, monkeypatch
 ):
