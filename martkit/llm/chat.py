@@ -15,10 +15,10 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.batches import over_rows
@@ -28,6 +28,9 @@ from martkit.llm.bpe import Encoder, Vocabulary
 SEGMENTS = 5
 TEXT_SEGMENT = 3
 
+# The columns that say which part of which conversation a formatted row is.
+PLACE = ("conv_id", "stretch", "part", "whole")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -75,10 +78,10 @@ def format_conversations(
 ) -> DataFrame:
     """``input_ids`` and ``loss_mask`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation numbered from 0 to below ``turns_per_row`` is one row. A longer one continues in
-    further rows, in the order of ``stretch`` (null last) and ``part``. A null role or text is
-    empty. Turns without a number come last, and tied ones are ordered by role and text; repeated
-    rows are repeated turns. Rows without a ``conv_id`` form one conversation.
+    A conversation numbered from 0 to below ``turns_per_row`` is one row, marked ``whole``. A longer
+    one continues in further rows, in the order of ``stretch`` (null last) and ``part``. A null role
+    or text is empty. Turns without a number come last, and tied ones are ordered by role and text;
+    repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation.
     """
     if template.first_reserved_id <= max(vocabulary.ranks.values()):
         raise ValueError("the reserved ids must lie beyond the vocabulary")
@@ -88,24 +91,41 @@ def format_conversations(
         "turn",
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = cleaned.repartition("conv_id", "stretch").sortWithinPartitions(
-        "conv_id", "stretch", "turn", "role", "text"
+    # A row without a role tells stretch 0, ahead of its turns, that the conversation has others.
+    elsewhere = cleaned.where(~F.col("stretch").eqNullSafe(0))
+    notices = elsewhere.select("conv_id", F.lit(0).alias("stretch")).distinct()
+    ordered = (
+        cleaned.unionByName(notices, allowMissingColumns=True)
+        .repartition("conv_id", "stretch")
+        .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
     )
 
     def assemble(rows: Iterable[tuple]) -> Iterator[tuple]:
         encoder = Encoder(vocabulary)
-        texts = ((row[:-1], encoder.split(template.escape(row[-1]))) for row in rows)
-        for place, stretch in groupby(encoder.encode_all(texts), lambda turn: turn[0][:2]):
-            spoken = ((role, text_ids) for (*_, role), text_ids in stretch)
-            for part, some in enumerate(iter(lambda: list(islice(spoken, turns_per_row)), [])):
-                yield *place, part, *assemble_turns(some, encoder, template)
+        texts = ((row[:-1], encoder.split(template.escape(row[-1] or ""))) for row in rows)
+        for (conv_id, stretch), own in groupby(encoder.encode_all(texts), lambda turn: turn[0][:2]):
+            spoken = ((role, text_ids) for (*_, role), text_ids in own)
+            for part, (some, alone) in enumerate(_in_parts(spoken, turns_per_row)):
+                whole = alone and stretch == 0
+                yield conv_id, stretch, part, whole, *assemble_turns(some, encoder, template)
 
     returns = f"{_place(cleaned)}, input_ids array<int>, loss_mask array<boolean>"
     return over_rows(assemble, returns, ordered)
 
 
 def _place(rows: DataFrame) -> str:
-    return f"conv_id {dict(rows.dtypes)['conv_id']}, stretch bigint, part int"
+    return f"conv_id {dict(rows.dtypes)['conv_id']}, stretch bigint, part int, whole boolean"
+
+
+def _in_parts(turns: Iterator[tuple], size: int) -> Iterator[tuple[list[tuple], bool]]:
+    """A stretch's turns, so many at a time, and whether no other part or notice comes with them."""
+    first = next(turns)
+    if alone := first[0] is not None:
+        turns = chain([first], turns)
+    parts = iter(lambda: list(islice(turns, size)), [])
+    for some, following in pairwise(chain(parts, [None])):
+        alone = alone and following is None
+        yield some, alone
 
 
 def assemble_turns(
@@ -151,7 +171,7 @@ def read_back(
                 template.unescape(text_of(ids[mask])),
             )
 
-    rows = formatted.select("conv_id", "stretch", "part", "input_ids", "loss_mask")
+    rows = formatted.select(*PLACE, "input_ids", "loss_mask")
     returns = (
         f"{_place(rows)}, formatted_text string, turns array<struct<role: string, text: string>>,"
         " loss_text string"
@@ -162,27 +182,28 @@ def read_back(
 def conversation_digests(decoded: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation of what ``read_back`` gave, for audits.
 
-    ``turns_sha256`` covers each role and each text followed by a line feed. SHA-256 cannot be
-    computed in pieces, so one task streams through all rows of a conversation, one at a time.
+    ``turns_sha256`` covers each role and each text followed by a line feed. A ``whole`` row is
+    digested where it lies, so its texts are not shuffled. SHA-256 cannot be computed in pieces, so
+    the rows of a longer conversation go to one task, which streams through them one at a time.
     """
 
     def digest(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, lambda row: row[0]):
-            of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for *_, chars, turns, loss_text in parts:
-                of_turns.update(
-                    "".join("{role}\n{text}\n".format(**turn) for turn in turns).encode()
-                )
-                of_loss.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += chars
-            loss = loss_chars, of_loss.hexdigest()
-            yield conv_id, n_turns, of_turns.hexdigest(), *loss, formatted_chars
-
-    chars = F.length("formatted_text").alias("chars")
-    parts = decoded.select("conv_id", "stretch", "part", chars, "turns", "loss_text")
+        for (conv_id, whole), own in groupby(rows, lambda row: (row[0], row[3])):
+            figures = (row[len(PLACE) :] for row in own)
+            yield conv_id, *(next(figures) if whole else _digested(figures))
+
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("whole"), F.sha2(text, 256)).otherwise(text)
+
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    parts = decoded.select(
+        *PLACE,
+        F.size("turns").alias("n_turns"),
+        digest_if_whole(F.array_join(lines, "")).alias("spoken"),
+        F.length("loss_text").alias("loss_chars"),
+        digest_if_whole(F.col("loss_text")).alias("trained"),
+        F.length("formatted_text").alias("formatted_chars"),
+    )
     order = ("conv_id", F.asc_nulls_last("stretch"), "part")
     returns = (
         f"conv_id {parts.dtypes[0][1]}, n_turns bigint, turns_sha256 string, loss_chars bigint,"
@@ -191,6 +212,19 @@ def conversation_digests(decoded: DataFrame) -> DataFrame:
     return over_rows(digest, returns, parts.repartition("conv_id").sortWithinPartitions(*order))
 
 
+def _digested(parts: Iterable[tuple[int, str, int, str, int]]) -> tuple[int, str, int, str, int]:
+    """Add up the counts of a conversation's parts, and digest their texts in order."""
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for turns, spoken, trained_chars, trained, chars in parts:
+        of_turns.update(spoken.encode())
+        of_loss.update(trained.encode())
+        n_turns += turns
+        loss_chars += trained_chars
+        formatted_chars += chars
+    return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+
+
 def audit_formatting(turns: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Format conversations with the default template, and digest what is read back from the ids."""
     return conversation_digests(read_back(format_conversations(turns, vocabulary), vocabulary))
