@@ -18,6 +18,9 @@ from martkit.operators.windows import carry_forward, in_order
 # No key beyond the most frequent so many can hold more than a thousandth of the rows.
 HOT_KEYS = 1000
 
+# A key with fewer rows burdens no task, and need not be ranked with the others.
+MIN_HOT_COPIES = 100
+
 
 def unpinned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The same rows, but Spark no longer counts on their being partitioned by the keys.
@@ -70,7 +73,8 @@ def lookup_around_hot_keys(
     join on a salt that matches nothing.
     """
     keys = list(keys)
-    busiest = judged.orderBy(F.desc("copies"), *keys).limit(HOT_KEYS)
+    frequent = judged.where(F.col("copies") >= MIN_HOT_COPIES)
+    busiest = frequent.orderBy(F.desc("copies"), *keys).limit(HOT_KEYS)
     hot = busiest.select(*keys, F.struct("finding").alias("hot"))
     # Stored apart so that Spark sees how few they are, and may not need to shuffle the rows at all.
     findings = materialize(judged.where(F.isnotnull("finding")).select(*keys, "finding"))
