@@ -17,7 +17,7 @@ LATER_CODE_POINTS = """
     1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
     11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6
 """
-NEVER_ASSIGNED = "￿"
+NEVER_ASSIGNED = chr(0xFFFF)
 
 _RANGES = re.sub(r"\s*(\w+)\s*", lambda digits: chr(int(digits[1], 16)), LATER_CODE_POINTS)
 # One wide range rules most characters out before the long list is consulted.

@@ -50,7 +50,7 @@ def test_every_character_is_classed_as_with_tiktoken():
         assert not expected ^ set(regex.findall(members, as_in_unicode_16(text)))
 
 
-def test_a_recently_added_letter_does_not_end_a_word(vocabulary, expected_ids):
+def test_recently_added_letters_and_digits_encode_as_with_tiktoken(vocabulary, expected_ids):
     text = "it\u088f's \U000323b0'll 1\U00011de0'd"
     assert bpe.Encoder(vocabulary).encode(text).tolist() == expected_ids(text)
 
