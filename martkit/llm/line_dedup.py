@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm.documents import document_key, spare_name
-from martkit.operators.joins import lookup, unpinned
+from martkit.operators.joins import lookup, lookup_around_hot_keys, unpinned
 from martkit.operators.reuse import materialize
 from martkit.sources.folders import Location, scratch_folder
 
@@ -97,10 +97,13 @@ class LineIndex:
         self._commit(levels, [*self.batches, name])
 
     def frequent(self) -> DataFrame:
-        """The ``line_hash`` of the lines that at least ``min_documents`` documents hold so far."""
+        """The ``line_hash`` of the lines that at least ``min_documents`` documents hold so far.
+
+        ``documents`` counts their holders until a run knew them to be frequent.
+        """
         with self._opened(sum(self.levels, [])) as runs:
             enough = self._merged(runs).where(F.col("documents") >= self.min_documents)
-            return materialize(enough.select("line_hash"))
+            return materialize(enough)
 
     def _compacted(self, levels: list[list[str]]) -> list[list[str]]:
         lowest, *higher = levels
@@ -181,8 +184,10 @@ def with_lines_removed(
     occurrences = materialize(line_occurrences(documents))
     frequent = index.frequent() if index else frequent_lines(occurrences, min_documents, batches)
     key, dropped, lines = (spare_name(documents, f"{output}_{part}") for part in "abc")
+    judged = frequent.withColumns({"copies": F.col("documents"), "finding": F.lit(True)})
     positions = (
-        occurrences.join(frequent, "line_hash", "left_semi")
+        lookup_around_hot_keys(occurrences, judged, ["line_hash"], F.lit(True))
+        .where("finding")
         .groupBy(F.col("document").alias(key))
         .agg(F.collect_set("position").alias(dropped))
     )

@@ -17,7 +17,7 @@ from martkit.llm.batches import over_bytes
 from martkit.llm.components import connected_components
 from martkit.llm.documents import document_key, ngrams, spare_name
 from martkit.llm.hamming import BITS, hamming_links
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, lookup_around_hot_keys
 from martkit.operators.reuse import materialize, materialized
 
 SHINGLE_WORDS = 3
@@ -55,10 +55,13 @@ def simhash_groups(
     null has a null ``component_id``.
     """
     prints = _fingerprints(documents, shingle_words)
-    return prints.join(_first_documents(prints, max_distance), "node").select(
+    # Most documents have no copy and lead their group, and nothing has to be looked up for them.
+    first = F.when(F.expr("copies > 1 OR own <> first"), F.col("first.document"))
+    groups = _first_documents(prints, max_distance).withColumn("finding", first)
+    return lookup_around_hot_keys(prints, groups, ["node"], F.lit(True)).select(
         "document.doc_id",
         F.col("node").alias("fingerprint"),
-        F.col("first.document.doc_id").alias("component_id"),
+        F.coalesce("finding", "document")["doc_id"].alias("component_id"),
     )
 
 
@@ -83,14 +86,15 @@ def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _first_documents(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct fingerprint: its ``own`` first document, and the ``first`` of its group."""
+    """Per fingerprint: its ``copies``, its ``own`` first document, and its group's ``first``."""
     rank = F.struct(F.col("document.doc_id").isNull().alias("nameless"), "document")
-    with materialized(prints.groupBy("node").agg(F.min(rank).alias("own"))) as distinct:
+    counted = prints.groupBy("node").agg(F.count("*").alias("copies"), F.min(rank).alias("own"))
+    with materialized(counted) as distinct:
         # Stored in between, so that no task needs two Python workers at once.
         with materialized(hamming_links(distinct, max_distance)) as links:
             components = connected_components(links)
         labelled = distinct.join(components, "node", "left").select(
-            "node", "own", F.coalesce("component", "node").alias("component")
+            "node", "copies", "own", F.coalesce("component", "node").alias("component")
         )
         least = labelled.groupBy("component").agg(F.min("own").alias("first"))
         return materialize(lookup(labelled, least, ["component"]).drop("component"))

@@ -30,7 +30,7 @@ from martkit.llm.warc_format import (
     record_bytes,
     whole_number,
 )
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, lookup_around_hot_keys
 from martkit.operators.reuse import materialized
 from martkit.sources.folders import Location
 
@@ -65,14 +65,14 @@ def write_archives(
     # SHA-1 collisions can be made on purpose, so a second hash must agree as well.
     content = F.concat_ws(":", "digest", F.xxhash64("payload"))
     named = digested.withColumn("record_id", _urn(F.to_json(F.struct("page_id", "url", "digest"))))
-    # A small page gets a key of its own; with null, all of them would meet in one task.
+    rows = named.withColumn("content", content)
     may_repeat = F.length("payload") >= min_revisit_bytes
-    rows = named.withColumn("content", F.when(may_repeat, content).otherwise(F.col("record_id")))
     repeated = (
-        rows.groupBy("content")
+        rows.where(may_repeat)
+        .groupBy("content")
         .agg(F.max(F.struct("page_id", "record_id")).alias("last"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .select("content", F.col("last.record_id").alias("response_id"))
+        .select("content", "copies", F.col("last.record_id").alias("finding"))
     )
     date = f"{captured_at:%Y-%m-%dT%H:%M:%SZ}"
 
@@ -83,13 +83,13 @@ def write_archives(
                     yield (zlib.compress(record[at : at + MEMBER_BYTES], GZIP_LEVEL, 31)[:-1],)
 
     with materialized(repeated) as responses:
-        planned = rows.join(responses, "content", "left").select(
+        planned = lookup_around_hot_keys(rows, responses, ["content"], may_repeat).select(
             "page_id",
             F.make_valid_utf8("url"),
             "payload",
             "digest",
             "record_id",
-            F.nullif("response_id", "record_id"),
+            F.nullif("finding", "record_id"),
         )
         # The text writer passes bytes through; its line end puts each member's last byte back.
         lines = over_rows(members, "value binary", planned).select(F.col("value").cast("string"))
