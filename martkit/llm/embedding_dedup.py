@@ -5,6 +5,9 @@ vector is at home in the cell of its nearest pivot. By the triangle inequality i
 neighbour in another cell only if that cell's pivot is at most ``2r`` farther away than its own, and
 it is copied there as a guest. Cells are then joined independently, crowded ones in tiles.
 
+Every visit to a cell costs a shuffled copy, so cells are as large as a task can hold. The task then
+cuts its tile into inner cells by the same rule, which prunes further and copies nothing.
+
 No link is lost whatever the pivots are, but the saving depends on the data. Clustered vectors visit
 few cells. Vectors spread evenly over many dimensions visit half of them, and the work is then that
 of comparing all vectors in blocks.
@@ -24,12 +27,16 @@ from pyspark.sql import functions as F
 
 from martkit.llm.components import connected_components, unite
 from martkit.llm.tiles import TILE, with_tiles
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, lookup_around_hot_keys
 from martkit.operators.reuse import materialize, materialized
 
 MIN_PIVOTS = 16
 MAX_PIVOTS = 4096
 
+# A tile has at most so many inner cells, of at least so many vectors on average.
+INNER_PIVOTS = 64
+INNER_CELL_ROWS = 256
+
 # A task holds at most this many cosines at once.
 BLOCK_COSINES = 1 << 19
 
@@ -42,14 +49,15 @@ def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.95,
     pivots: int | None = None,
-    tile_rows: int = 16_384,
+    tile_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least the threshold.
 
     Returns, for every row, ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links lead to) and ``kept`` (whether that is its own). Equal vectors are
-    joined once and weighed by their number, and links are counted, never listed. ``pivots``
-    defaults to one for every ``tile_rows`` distinct vectors, from 16 to 4,096.
+    joined once and weighed by their number, and links are counted, never listed. Either side of a
+    tile takes about ``tile_bytes`` at most in double precision, however long the vectors are.
+    ``pivots`` defaults to one for so many bytes of distinct vectors, from 16 to 4,096.
 
     A vector that is null, empty or zero, or holds a null, NaN or infinity, links with nothing, and
     so does a row without an id. Vectors of different lengths never link. Repeated rows link with
@@ -66,20 +74,30 @@ def embedding_groups(
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    wanted = pivots or max(MIN_PIVOTS, math.ceil(distinct.count() / tile_rows))
+    (total_bytes,) = distinct.agg(F.zeroifnull(F.sum(_row_bytes(F.size("vector"))))).first()
+    wanted = pivots or max(MIN_PIVOTS, math.ceil(total_bytes / tile_bytes))
     centres = _draw_pivots(distinct, min(wanted, MAX_PIVOTS))
-    with materialized(_placed(distinct, centres, math.sqrt(2 - 2 * threshold))) as placed:
-        found = materialize(_joined_cells(placed, threshold, tile_rows))
+    with materialized(_placed(distinct, centres, _radius(threshold))) as placed:
+        found = materialize(_joined_cells(placed, threshold, tile_bytes))
     summary = _per_vector(distinct, found)
-    component = F.coalesce("component_id", "vec_id")
-    return rows.join(summary, "vector", "left").select(
+    component = F.coalesce("finding.component_id", "vec_id")
+    return lookup_around_hot_keys(rows, summary, ["vector"], F.isnotnull("vector")).select(
         "vec_id",
-        F.zeroifnull("n_links").alias("n_links"),
+        F.zeroifnull("finding.n_links").alias("n_links"),
         component.alias("component_id"),
         F.col("vec_id").eqNullSafe(component).alias("kept"),
     )
 
 
+def _radius(threshold: float) -> float:
+    return math.sqrt(2 - 2 * threshold)
+
+
+def _row_bytes(size: Column) -> Column:
+    """What a task holds for a vector of so many components: doubles, and its ids and counts."""
+    return 8 * size + 64
+
+
 def _has_direction() -> Column:
     """NaN sorts above infinity, so the extremes of a vector show whether it is finite."""
     lowest, highest = F.array_min("embedding"), F.array_max("embedding")
@@ -112,8 +130,8 @@ def _distances(units: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * units @ others.T, 0))
 
 
-def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and a row of flags for the cells that it visits as a guest."""
+def _in_reach(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Each unit vector's home cell, and a row of flags for the cells that may hold a neighbour."""
     distance = _distances(units, pivots)
     home = distance.argmin(axis=1)
     nearest = distance.min(axis=1, keepdims=True)
@@ -122,6 +140,12 @@ def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.n
     # In Euclidean space the distance to the plane between two pivots rules out further cells.
     apart = _distances(pivots[home], pivots) + DISTANCE_SLACK
     near_boundary &= distance**2 - nearest**2 <= reach * apart
+    return home, near_boundary
+
+
+def cells_of(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each unit vector's home cell, and a row of flags for the cells that it visits as a guest."""
+    home, near_boundary = _in_reach(units, pivots, radius)
     # Of any two cells, one visits the other. Taking turns by parity keeps the cells even.
     cell, own = np.arange(len(pivots)), home[:, None]
     visits = (cell != own) & ((cell < own) == ((cell + own) % 2 == 0))
@@ -152,7 +176,7 @@ def _placed(distinct: DataFrame, pivots: Mapping[int, np.ndarray], radius: float
     return vectors.mapInArrow(place_all, schema)
 
 
-def _joined_cells(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def _joined_cells(placed: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
     """Per tile and linked ``node``: the rows that it links with there, and a node that it reaches.
 
     A vector is indexed in its home cell, and probes that cell and those that it visits.
@@ -170,6 +194,7 @@ def _joined_cells(placed: DataFrame, threshold: float, tile_rows: int) -> DataFr
     def join(tile: pa.Table) -> pa.Table:
         return _join_tile(tile.sort_by("probes"), threshold)
 
+    tile_rows = F.ceil(tile_bytes / _row_bytes(F.floor(F.col("cell") / MAX_PIVOTS)))
     tiles = with_tiles(sent, tile_rows).groupBy(*TILE)
     return tiles.applyInArrow(join, "node bigint, other bigint, links bigint")
 
@@ -178,31 +203,52 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
     nodes, copies, guests = (tile[name].to_numpy() for name in ("node", "copies", "guest"))
     indexed = len(tile) - int(tile["probes"].to_numpy().sum())
     links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
-    for probe, entry in _close_pairs(_matrix(tile["vector"]), indexed, threshold):
+    for probes, entries, linked in _linked_blocks(_matrix(tile["vector"]), indexed, threshold):
         # Two vectors of one cell probe each other; count their link once.
-        counts = guests[probe] | (nodes[probe] > nodes[entry])
-        probe, entry = probe[counts], entry[counts]
-        np.add.at(links, probe, copies[entry])
-        np.add.at(links, entry, copies[probe])
-        root = unite(root, probe, entry)
+        linked &= guests[probes, None] | (nodes[probes, None] > nodes[entries])
+        links[probes] += np.einsum("pe,e->p", linked, copies[entries])
+        links[entries] += np.einsum("pe,p->e", linked, copies[probes])
+        # In a crowd of near copies, hardly any link joins what is not joined already.
+        joining = np.flatnonzero(linked & (root[probes, None] != root[entries]))
+        root = unite(root, probes[joining // len(entries)], entries[joining % len(entries)])
     return pa.table({"node": nodes, "other": nodes[root], "links": links}).filter(links > 0)
 
 
-def _close_pairs(
-    vectors: np.ndarray, indexed: int, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of the linked pairs between the first ``indexed`` vectors and the rest."""
+def inner_blocks(units: np.ndarray, indexed: int, radius: float) -> Iterator[tuple]:
+    """Positions of probes and of entries, in blocks that hold every pair within the radius once.
+
+    The first ``indexed`` unit vectors are the entries, and the rest are the probes.
+    """
+    if not indexed:
+        return
+    pivots = units[: indexed : max(INNER_CELL_ROWS, math.ceil(indexed / INNER_PIVOTS))]
+    portions = np.array_split(units, math.ceil(len(units) * len(pivots) / BLOCK_COSINES))
+    placed = (_in_reach(portion, pivots, radius) for portion in portions)
+    home, in_reach = map(np.concatenate, zip(*placed))
+    for cell in np.unique(home[:indexed]):
+        entries = np.flatnonzero(home[:indexed] == cell)
+        probes = indexed + np.flatnonzero(in_reach[indexed:, cell])
+        step = max(1, BLOCK_COSINES // len(entries))
+        yield from ((probes[at : at + step], entries) for at in range(0, len(probes), step))
+
+
+def _linked_blocks(vectors: np.ndarray, indexed: int, threshold: float) -> Iterator[tuple]:
+    """Of the ``inner_blocks``: the probes that come close, the entries, and which of them link."""
     units = _unit(vectors)
-    step = max(1, BLOCK_COSINES // max(1, indexed))
-    for start in range(indexed, len(vectors), step):
-        cosines = (units[start : start + step] @ units[:indexed].T).ravel()
-        close = np.flatnonzero(cosines >= threshold - COSINE_SLACK)
-        probe, entry = start + close // indexed, close % indexed
-        linked = cosines[close] >= threshold + COSINE_SLACK
+    # Single precision is twice as fast. It only rules out probes, by more than its rounding error.
+    rough = units.astype(np.float32)
+    least = threshold - (units.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for probes, entries in inner_blocks(units, indexed, _radius(threshold)):
+        close = probes[(rough[entries] @ rough[probes].T).max(axis=0) >= least]
+        if not len(close):
+            continue
+        cosines = units[close] @ units[entries].T
+        linked = cosines >= threshold - COSINE_SLACK
         # A matrix product rounds by its shape, so a pair at the threshold is settled on its own.
-        for i in np.flatnonzero(~linked):
-            linked[i] = _cosine(vectors[probe[i]], vectors[entry[i]]) >= threshold
-        yield probe[linked], entry[linked]
+        doubtful = np.flatnonzero(linked & (cosines < threshold + COSINE_SLACK))
+        for i, j in zip(*np.divmod(doubtful, len(entries))):
+            linked[i, j] = _cosine(vectors[close[i]], vectors[entries[j]]) >= threshold
+        yield close, entries, linked
 
 
 def _cosine(one: np.ndarray, other: np.ndarray) -> float:
@@ -210,13 +256,14 @@ def _cosine(one: np.ndarray, other: np.ndarray) -> float:
 
 
 def _per_vector(distinct: DataFrame, found: DataFrame) -> DataFrame:
-    """Links and component of the distinct vectors that have a copy or a link."""
+    """The distinct vectors that have a copy or a link, with links and component as ``finding``."""
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = counts.join(connected_components(found), "node")
     grouped = materialize(
         distinct.join(linked, "node", "left")
         .select(
             "vector",
+            "copies",
             "first_id",
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
             F.coalesce("component", "node").alias("component"),
@@ -224,4 +271,5 @@ def _per_vector(distinct: DataFrame, found: DataFrame) -> DataFrame:
         .where("n_links > 0")
     )
     firsts = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup(grouped, firsts, ["component"]).select("vector", "n_links", "component_id")
+    finding = F.struct("n_links", "component_id").alias("finding")
+    return lookup(grouped, firsts, ["component"]).select("vector", "copies", finding)

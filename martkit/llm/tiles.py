@@ -15,10 +15,10 @@ from martkit.operators.reuse import materialize
 TILE = ("cell", "tile")
 
 
-def with_tiles(rows: DataFrame, tile_rows: int) -> DataFrame:
+def with_tiles(rows: DataFrame, tile_rows: int | Column) -> DataFrame:
     """Copy rows of ``cell``, ``node`` and the flag ``probes`` to the tiles that need them.
 
-    A tile gets about ``tile_rows`` rows of either side at most.
+    A tile gets about ``tile_rows`` rows of either side at most, which may depend on ``cell``.
     """
 
     def parts(side: Column) -> Column:

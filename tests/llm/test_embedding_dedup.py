@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from martkit.llm import expected_sql, jobs
-from martkit.llm.embedding_dedup import cells_of, embedding_groups
+from martkit.llm.embedding_dedup import BLOCK_COSINES, cells_of, embedding_groups, inner_blocks
 from tests.llm.corpus import smallest_reachable, table, with_clashing_columns
 from tests.support import assert_matches_sql, listed
 
@@ -23,7 +23,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("size", "options"), [(4, {"pivots": 40}), (32, {"tile_rows": 40})])
+@pytest.mark.parametrize(("size", "options"), [(4, {"pivots": 40}), (32, {"tile_bytes": 12_800})])
 def test_links_and_groups_equal_those_of_all_pairs(spark, size, options):
     vectors = clustered(500, size, 40, 0.27)
     vectors[100:200] = vectors[7]
@@ -42,6 +42,25 @@ def test_clustered_vectors_visit_few_cells_and_still_meet_all_neighbours():
     assert len(one) and (visits[one, home[other]] != visits[other, home[one]]).all()
 
 
+def test_inner_cells_skip_most_pairs_and_hold_each_close_pair_once():
+    units, indexed = unit(clustered(9000, 4, 9000, 0)), 8000
+    met = np.zeros((len(units) - indexed, indexed), np.int8)
+    for probes, entries in inner_blocks(units, indexed, radius=0.1**0.5):
+        assert len(probes) * len(entries) <= BLOCK_COSINES
+        met[np.ix_(probes - indexed, entries)] += 1
+    assert met.max() == 1 and met.mean() < 0.3
+    assert met[units[indexed:] @ units[:indexed].T >= 0.95].all()
+
+
+def test_a_crowd_of_near_copies_over_many_inner_cells_loses_no_link(spark):
+    vectors = clustered(3000, 16, 300, 0.25)
+    vectors[:1000] = vectors[0] + clustered(1000, 16, 1000, 1) * 0.15
+    linked = (unit(vectors) @ unit(vectors).T >= 0.95) & ~np.eye(3000, dtype=bool)
+    first = smallest_reachable(range(3000), np.argwhere(linked).tolist())
+    found = embedding_groups(table(spark, enumerate(vectors.tolist()), EMBEDDINGS), pivots=2)
+    assert listed(found) == [(n, linked[n].sum(), first[n], first[n] == n) for n in range(3000)]
+
+
 def test_odd_vectors_link_with_nothing_and_ties_at_the_threshold_link(spark, tmp_path):
     alone = [None, None, [], [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, nan]]
     alone += [[1.0, nan], [inf, 1.0], [inf, 1.0], [-inf, 1.0], [1.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
