@@ -12,7 +12,7 @@ from martkit.sources.spec import TableSpec
 LAST_BATCH = "last_batch"
 
 
-def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Join on a key whose null parts equal each other."""
     renamed = {name: f"other_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(other_name)) for name, other_name in renamed.items()]
@@ -21,12 +21,12 @@ def _join_on_key(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str
 
 def with_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is in ``other``."""
-    return _join_on_key(rows, other.select(*key), key, "left_semi")
+    return join_on_key(rows, other.select(*key), key, "left_semi")
 
 
 def without_keys(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``other``."""
-    return _join_on_key(rows, other.select(*key), key, "left_anti")
+    return join_on_key(rows, other.select(*key), key, "left_anti")
 
 
 def upsert_rows(stored: DataFrame, updates: DataFrame, spec: TableSpec) -> DataFrame:
@@ -39,7 +39,7 @@ def upsert_rows(stored: DataFrame, updates: DataFrame, spec: TableSpec) -> DataF
     omitted = [name for name in spec.columns if name not in supplied]
     if not omitted:
         return untouched.unionByName(spec.conform(updates))
-    changed = _join_on_key(updates, stored.select(*spec.key, *omitted), spec.key, "inner")
+    changed = join_on_key(updates, stored.select(*spec.key, *omitted), spec.key, "inner")
     inserted = without_keys(updates, stored, spec.key)
     return untouched.unionByName(spec.conform(changed)).unionByName(spec.conform(inserted))
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions.dates import start_of_day
@@ -82,13 +82,22 @@ def _summed_totals() -> list[Column]:
 
 
 def corrected(stored: DataFrame, additions: DataFrame, products: DataFrame) -> DataFrame:
-    """The rows that change when daily totals are added to all stored rows of their products."""
-    both = stack([stored, additions.withColumn("is_added", F.lit(True))])
-    totals = both.groupBy(*MART.key).agg(
-        *_summed_totals(),
-        F.max("last_run_date").alias("last_run_date"),
-        F.max("is_added").alias("is_added"),
-    )
+    """The rows that change when daily totals are added to all stored rows of their products.
+
+    Both sides have one row per product and day, so one shuffle by product serves the sums, the
+    product join and the windows. The sums are windows too, as grouping would hold all of a task's
+    rows in hash tables beside the sort.
+    """
+    both = stack([stored, additions.withColumn("is_added", F.lit(True))]).repartition("product_id")
+    series = in_order(["product_id"], "metric_date")
+    same_day = series.rangeBetween(Window.currentRow, Window.currentRow)
+    summed = ("gross_revenue", "total_units", "returned_units")
+    totals = both.select(
+        *MART.key,
+        *(F.sum(name).over(same_day).alias(name) for name in summed),
+        *(F.max(name).over(same_day).alias(name) for name in ("last_run_date", "is_added")),
+        (F.row_number().over(series) == F.rank().over(series)).alias("is_first_of_day"),
+    ).where("is_first_of_day")
     is_affected = F.max("is_added").over(selling_week())
     rows = with_metrics(totals, products).withColumn("is_affected", is_affected)
     return STORED_MART.conform(rows.where("is_affected"))

@@ -7,12 +7,15 @@ even if its own tables lack them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import with_keys_in, within_key_range
+from martkit.operators.joins import within_key_range
+from martkit.operators.merging import with_keys, without_keys
 from martkit.operators.reuse import at_once, materialize, materialized
 from martkit.operators.summaries import first_per_group, stack
 from martkit.plans.commerce import mart
@@ -105,36 +108,46 @@ class MartLoader:
 
         The days that they fall on and the six selling days after each are stored anew.
         """
-        arrived = lines.dropDuplicates(list(ORDER_ITEMS.key))
-        sales = MART_LINES.conform(sale_lines(within_key_range(orders, lines, "order_id"), arrived))
-        with materialized(sales) as sold:
-            counted = within_key_range(self.lines.read_near(sold), sold, "order_item_id")
-            with materialized(sold.join(counted, list(MART_LINES.key), "left_anti")) as new:
-                first, last = new.agg(F.min("metric_date"), F.max("metric_date")).first()
-                if first:
-                    self._add(new, self._rows_around(new, first, last), products)
-
-    def _add(self, lines: DataFrame, stored: DataFrame, products: DataFrame) -> None:
-        rows = mart.corrected(stored, lines.groupBy(*MART.key).agg(*sales_measures()), products)
-        with changing(self.spark, self.folder) as change:
-            at_once(
-                self.spark,
-                lambda: self.table.upsert(rows, change=change),
-                lambda: self.lines.append(lines, change=change),
-            )
-            change.put_note(f"{self.lines.location.name}/{HAS_STREAMED_LINES}")
+        sales = MART_LINES.conform(sale_lines(within_key_range(orders, lines, "order_id"), lines))
+        with materialized(sales) as sold, changing(self.spark, self.folder) as change:
+            with self._uncounted(sold) as uncounted:
+                new = self.lines.append(uncounted, change=change)
+            first, last = new.agg(F.min("metric_date"), F.max("metric_date")).first()
+            if first:
+                additions = new.groupBy(*MART.key).agg(*sales_measures())
+                rows = mart.corrected(self._rows_around(new, first, last), additions, products)
+                self.table.upsert(rows, change=change)
+                change.put_note(f"{self.lines.location.name}/{HAS_STREAMED_LINES}")
+
+    @contextmanager
+    def _uncounted(self, sold: DataFrame) -> Iterator[DataFrame]:
+        """One copy of each line that is not counted yet, for the length of the block.
+
+        Ids alone are shuffled to find those that occur twice, and only their lines are compared.
+        """
+        key = ORDER_ITEMS.key
+        counted = _ids(within_key_range(self.lines.read_near(sold), sold, "order_item_id"))
+        copies = stack([_ids(sold), counted]).groupBy(*key).count()
+        # Stored apart so that Spark sees how few they are, and need not shuffle the other lines.
+        with materialized(copies.where(F.col("count") > 1).select(*key)) as repeated:
+            doubtful = with_keys(sold, repeated, key).dropDuplicates(list(key))
+            known = with_keys(counted, repeated, key)
+            first_copies = doubtful.join(known, list(MART_LINES.key), "left_anti")
+            yield stack([without_keys(sold, repeated, key), first_copies])
 
     def _rows_around(self, lines: DataFrame, first: date, last: date) -> DataFrame:
         """The stored rows of the lines' products, from six before the lines' days to six after.
 
-        Only the months near those days are read, unless a product sells too rarely for that.
+        Only the months near those days are read, unless a product sells too rarely for that. Rows
+        of other products stay in if they are the minority, as leaving them out can take a shuffle.
         """
         product, day = ["product_id"], "metric_date"
         since, before = max(first, date.min + NEAR) - NEAR, min(last, date.max - NEAR) + NEAR
         stored = read_partitioned(self.spark, self.folder, STORED_MART)
-        near = with_keys_in(within_days(stored, day, since, before), lines, product)
+        near = within_days(stored, day, since, before)
         spans = lines.groupBy(*product).agg(F.min(day).alias("first"), F.max(day).alias("last"))
         found = spans.join(near, product, "left").groupBy(*product).agg(
+            F.count(day).alias("near"),
             F.count_if(F.col(day) < F.col("first")).alias("earlier"),
             F.count_if(F.col(day) > F.col("last")).alias("later"),
         )
@@ -142,7 +155,9 @@ class MartLoader:
             "earlier": within_days(stored, day, None, since),
             "later": within_days(stored, day, before),
         }
-        parts, found = [near], materialize(found)
+        found = materialize(found)
+        (needed,) = found.agg(F.sum("near")).first()
+        parts = [near if 2 * needed > near.count() else near.join(found, product, "left_semi")]
         for side, rows in far.items():
             rare = found.where(F.col(side) < mart.AVERAGE_ROWS - 1)
             parts += [] if rare.isEmpty() else [rows.join(rare, product, "left_semi")]

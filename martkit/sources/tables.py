@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.merging import upsert_rows, with_keys, without_keys
+from martkit.operators.merging import join_on_key, upsert_rows, with_keys, without_keys
 from martkit.operators.reuse import materialized, side_by_side
 from martkit.operators.summaries import stack
 from martkit.sources.changes import Change, changing, open_output
@@ -30,6 +30,9 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 MOST_SMALL_FILES = 16
 SMALL_FILE_BYTES = 16 << 20
 
+# So many keys of each file are looked up in the changes before all its others are.
+LEADING_KEYS = 16
+
 
 class Table:
     """A table in a folder, opened for writing.
@@ -97,11 +100,15 @@ class Table:
 
     def append(
         self, rows: DataFrame, load_time: datetime | None = None, change: Change | None = None
-    ) -> None:
-        """Add rows by column name; omitted columns get their defaults."""
+    ) -> DataFrame | None:
+        """Add rows by column name; omitted columns get their defaults.
+
+        Within a larger change, the added rows are returned, and can be read until it ends.
+        """
         with changing(self.spark, self.folder, change) as own:
             self._check_layout(own)
-            self._swap([], self.spec.conform(rows, load_time), own)
+            draft = self._swap([], self.spec.conform(rows, load_time), own)
+        return self._scan(draft.path).select(*self.spec.columns) if change else None
 
     def append_missing(self, rows: DataFrame, change: Change | None = None) -> None:
         """Add the rows, or copies of them, that the table lacks. Repeating it adds nothing."""
@@ -182,18 +189,30 @@ class Table:
         return [value for value, _ in found]
 
     def _files_holding(self, changes: DataFrame, partitions: list[int]) -> list[Location]:
-        column = self.spec.partitioning.column
+        """Exactly the files that hold a key of the changes.
+
+        Large changes meet most files within their leading keys, which are few enough to broadcast.
+        Only the remaining files have all their keys joined with the changes.
+        """
+        column, key = self.spec.partitioning.column, self.spec.key
         if not any((self.location / f"{column}={value}").exists() for value in partitions):
             return []
-        keys = self._scan_partitions(partitions).select(
-            *self.spec.key, column, "_metadata.file_name"
-        )
-        hits = with_keys(keys, self.spec.conform(changes), self.spec.key)
-        files = hits.select(column, "file_name").distinct().collect()
-        return [self.location / f"{column}={value}/{name}" for value, name in files]
-
-    def _swap(self, files: Iterable[Location], rows: DataFrame, change: Change) -> None:
-        """Take stored files out, and add new files with the rows."""
+        file = F.concat(F.lit(f"{column}="), column, F.lit("/"), "_metadata.file_name")
+        stored, changed = self._scan_partitions(partitions), self.spec.conform(changes).select(*key)
+        keys = stored.select(*key, file.alias("file_name"), "_metadata.row_index")
+
+        def files_of(rows: DataFrame) -> set[str]:
+            return {name for (name,) in rows.select("file_name").distinct().collect()}
+
+        leading = keys.where(F.col("row_index") < LEADING_KEYS)
+        files = files_of(join_on_key(changed, F.broadcast(leading), key, "inner"))
+        if undecided := files_of(leading) - files:
+            remaining = keys.where(F.col("file_name").isin(*undecided))
+            files |= files_of(with_keys(remaining, changed, key))
+        return [self.location / name for name in sorted(files)]
+
+    def _swap(self, files: Iterable[Location], rows: DataFrame, change: Change) -> Location:
+        """Take stored files out, add new files with the rows, and return the draft of those."""
         draft = self._draft(rows, change)
         for file in files:
             change.take_out(self.location.name + file.path.removeprefix(self.path))
@@ -201,6 +220,7 @@ class Table:
             is_known_partition = (self.location / entry.name).exists()
             for new in entry.data() if is_known_partition else [entry]:
                 change.put(new, self.location.name + new.path.removeprefix(draft.path))
+        return draft
 
     def _draft(self, rows: DataFrame, change: Change) -> Location:
         """Write few files for each partition; rebalancing splits a large one.

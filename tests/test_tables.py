@@ -12,7 +12,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from martkit.operators.merging import add_totals
+from martkit.operators.merging import add_totals, with_keys
 from martkit.operators.validation import LoadRefused, offending_rows, violation_counts
 from martkit.sources.catalog import publish_view, register_table
 from martkit.sources.csv_files import read_csv, write_csv
@@ -118,6 +118,29 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, stock):
     assert len(list(Path(stock.folder).glob(f"_martkit/replaced/**/{rewritten.name}"))) == 1
 
 
+@pytest.mark.parametrize(
+    ("changed", "joined"), [(["000"], 100), (["000", "199"], 100), (["099"], 200)]
+)
+def test_an_upsert_joins_the_keys_only_of_files_that_it_does_not_meet_at_their_start(
+    spark, tmp_path, changed, joined
+):
+    table, items = Table(spark, str(tmp_path), STOCK), [f"{n:03}" for n in range(200)]
+    for half in (items[:100], items[100:]):
+        table.append(frame(spark, STOCK, [(MARCH, item, 1) for item in half]))
+    before = stored_files(tmp_path)
+    sizes = []
+
+    def noting(rows, other, key):
+        sizes.append(rows.count())
+        return with_keys(rows, other, key)
+
+    with patch("martkit.sources.tables.with_keys", noting):
+        table.upsert(frame(spark, STOCK, [(MARCH, item, 2) for item in changed]))
+    assert sizes == [joined]
+    assert len(before - stored_files(tmp_path)) == len(changed)
+    assert counts(table) == [(MARCH, item, 2 if item in changed else 1) for item in items]
+
+
 @pytest.mark.parametrize(("rename", "units"), [(1, 2), (2, 9), (3, 9), (4, 9)])
 def test_an_update_that_died_at_any_rename_is_whole_or_absent_on_opening(
     spark, stock, rename, units
