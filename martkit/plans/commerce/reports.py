@@ -72,12 +72,24 @@ def category_rollup(shop: Shop) -> DataFrame:
 
     An order has one month but can span categories. So only the months and the grand total count
     distinct orders in the lines, and a category adds up its months.
+
+    Orders are counted exactly, as one bit each in blocks of 64 ids. The lines are rebalanced by
+    block first, so that whatever the ids, a task sums up a portion of bounded size, and does not
+    hold its groups beside the sorted rows of a join.
     """
-    counted = (
+    position = F.col("order_id").bitwiseAND(63).cast("int")
+    order_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("position"))
+    blocks = (
         _category_lines(shop)
-        .groupingSets([["category", "month"], []], "category", "month")
-        .agg(*sales_measures(), F.count_distinct("order_id").alias("orders"))
+        .withColumns({"block": F.shiftright("order_id", 6), "position": position})
+        .select("block", "position", "category", "month", "quantity", "price", "returned")
+        .hint("rebalance", "block")
+        .groupingSets([["block", "category", "month"], ["block"]], "block", "category", "month")
+        .agg(*sales_measures(), F.bit_count(F.bit_or(order_bit)).alias("orders"))
     )
+    measures = ("gross_revenue", "total_units", "returned_units", "orders")
+    sums = (F.sum(name).alias(name) for name in measures)
+    counted = blocks.groupBy("category", "month").agg(*sums)
     month_and_subtotal = F.array_distinct(F.array(year_month("month"), F.lit(None)))
     grain = (
         F.when(F.col("category").isNull(), "total")
